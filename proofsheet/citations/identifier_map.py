@@ -64,7 +64,7 @@ def suggest_pmids(identifier_map: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def verify_against_articles(identifier_map: DataFrame, articles: DataFrame) -> DataFrame:
-    """For each map row with a pmid, whether that article fits the row's code and DOI; null where there is no telling."""
+    """For each map row with a pmid, whether that article fits the row's code and DOI; null if that is unknown."""
     corpus = _coded_articles(articles).withColumn("in_corpus", F.lit(True))
     return attach(identifier_map.dropna(subset="pmid"), corpus, ["pmid"]).select(
         "row_ord",

@@ -26,7 +26,7 @@ def with_baseline_details(rows: DataFrame, baseline: DataFrame, scope: Sequence[
 
 
 def with_manual_codes(rows: DataFrame, manual_codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill a null ``table_code`` from the table's first hand-made entry, and say in ``code_source`` whose code it is."""
+    """Fill a null ``table_code`` from the table's first hand-made entry; ``code_source`` says whose code it is."""
     keys = [*scope, *TABLE_KEY]
     entries = manual_codes.select(*keys, "row_ord", F.col("table_code").alias("_manual_code"))
     joined = attach(rows, first_per_key(entries, keys, "row_ord").drop("row_ord"), keys)
@@ -48,7 +48,8 @@ def printed_tables(positioned: DataFrame, baseline: DataFrame, scope: Sequence[s
     were added by hand.
     """
     keys = [*scope, *TABLE_KEY]
-    rows = with_baseline_details(positioned.select(*keys, "row_ord", "id", *TABLE_CONSTANTS, "curator"), baseline, scope)
+    own_columns = [*keys, "row_ord", "id", *TABLE_CONSTANTS, "curator"]
+    rows = with_baseline_details(positioned.select(*own_columns), baseline, scope)
     coded_first = F.struct(F.isnull("table_code"), "row_ord")
     totals = F.count("*").alias("n_rows"), F.count_if(F.isnull("id")).alias("n_added")
     return first_per_key(rows, keys, coded_first, *totals).drop("id", "url")

@@ -62,11 +62,12 @@ def sheet_findings(
             for name in TABLE_CONSTANTS
         ),
     ]
+    page_columns = group_rules.broken_table_sequences(positioned, waivers, scope)
     findings = union_all(
         broken_row_rules(sheet, waivers, [*scope, "row_ord"]),
         unfold(group_rules.table_integrity(positioned, scope), [*scope, *TABLE_KEY], table_cases),
         _of_rule("duplicate_id", group_rules.reused_ids(positioned, scope), *scope, "row_ord"),
-        _of_rule("table_sequence", group_rules.broken_table_sequences(positioned, waivers, scope), *scope, *PAGE_COLUMN),
+        _of_rule("table_sequence", page_columns, *scope, *PAGE_COLUMN),
         _of_rule("missing_page", group_rules.missing_pages(positioned, waivers, scope), *scope, "part_nr", "page"),
     )
     return findings.select(*scope, "rule", _severity(), "row_ord", *TABLE_KEY, "column_name")
@@ -90,23 +91,26 @@ def reconciliation_findings(
 def all_findings(data: CurationInput) -> DataFrame:
     """The findings of all ``RULES``. ``row_ord`` points into the sheet, unless ``dataset`` names a side table."""
     scope = data.scope
+    differences = reconciliation_findings(data.sheet, data.baseline, data.waivers, scope)
     baseline_tables = group_rules.inconsistent_baseline_tables(data.baseline, scope)
     side_keys = group_rules.repeated_side_keys(
         scope, manual_codes=data.manual_codes, table_comments=data.table_comments
     )
     return union_all(
         sheet_findings(data.sheet, data.waivers, scope),
-        reconciliation_findings(data.sheet, data.baseline, data.waivers, scope).withColumnRenamed("sheet_row", "row_ord"),
+        differences.withColumnRenamed("sheet_row", "row_ord"),
         _of_rule("inconsistent_baseline_table", baseline_tables, *scope, "table_code", "column_name"),
         _of_rule("duplicate_side_key", side_keys, *scope, "dataset", "row_ord", *TABLE_KEY),
     ).withColumn("severity", _severity())
 
 
 def first_failed_rule() -> Column:
-    """An aggregate over findings: the first of the error rules among them, or null if there are only warnings."""
-    rules = F.lit(list(RULES))
-    step = F.when(F.col("severity") == "error", F.array_position(rules, F.col("rule")))
-    return F.element_at(rules, F.min(step).cast("int"))
+    """An aggregate over findings: the first of the error rules among them, or null if there are only warnings.
+
+    An error that is none of the ``RULES``, such as unreadable input, comes before them all.
+    """
+    step = F.array_position(F.lit(list(RULES)), F.col("rule"))
+    return F.min_by("rule", F.when(F.col("severity") == "error", step))
 
 
 def summarise_rules(findings: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def ambiguous_ids(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
 def changed_values(sheet: DataFrame, baseline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per protected cell that differs between a sheet row and a baseline row with its id.
 
-    Sheet rows meet only the distinct versions of their id, and just the differing ones are traced back to baseline rows.
+    Sheet rows meet only the distinct versions of their id, and just those that differ are traced to baseline rows.
     An id pasted many times into both tables therefore costs no more than the differences that it has.
     """
     keys = [*scope, "id"]
@@ -101,18 +101,16 @@ def reentered_rows(
 ) -> DataFrame:
     """Pairs of a sheet row and a baseline row with the same natural key, of which at least one has no id.
 
-    Such a row was probably typed in anew where the existing one should have been corrected. Each side offers its rows
-    under the ``_lacking`` values that they qualify for, so pairs with two ids, by far the most, never meet.
+    Such a row was probably typed in anew where the existing one should have been corrected. Whether the sheet row has
+    an id is part of the join key, so the pairs with two ids, which are by far the most, never meet.
     """
     keys = [*scope, *NATURAL_KEY]
-
-    def offers(rows: DataFrame, own: str, other: str) -> DataFrame:
-        lacking = F.when(F.isnull("id"), F.lit([own, other] if own == "baseline" else [own])).otherwise(F.lit([other]))
-        labels = F.col("row_ord").alias(f"{own}_row"), F.col("id").alias(f"{own}_id")
-        return rows.select(*keys, *labels, F.explode(lacking).alias("_lacking"))
-
-    unwaived = drop_waived(baseline, waivers, "reentered_row")
-    pairs = join_null_safe(offers(sheet, "sheet", "baseline"), offers(unwaived, "baseline", "sheet"), [*keys, "_lacking"])
+    typed = sheet.select(*keys, *_labels("sheet"), F.isnotnull("id").alias("_sheet_has_id"))
+    accepted = F.when(F.isnull("id"), F.lit([False, True])).otherwise(F.lit([False]))
+    originals = drop_waived(baseline, waivers, "reentered_row").select(
+        *keys, *_labels("baseline"), F.explode(accepted).alias("_sheet_has_id")
+    )
+    pairs = join_null_safe(typed, originals, [*keys, "_sheet_has_id"])
     return pairs.select(*scope, "sheet_row", "baseline_row", "sheet_id", "baseline_id", "reference")
 
 
@@ -143,6 +141,10 @@ def match_by_values(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
+def _labels(side: str) -> tuple[Column, Column]:
+    return F.col("row_ord").alias(f"{side}_row"), F.col("id").alias(f"{side}_id")
+
+
 def _protected_values(rows: DataFrame, keys: Sequence[str], row_name: str, values_name: str) -> DataFrame:
     labelled = F.col("row_ord").alias(row_name), F.struct(*PROTECTED).alias(values_name)
     return rows.filter(F.isnotnull("id")).select(*keys, *labelled)

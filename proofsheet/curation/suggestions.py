@@ -51,7 +51,7 @@ def tangled_tables(positioned: DataFrame, baseline: DataFrame) -> DataFrame:
 def outlying_constants(positioned: DataFrame, factor: float = 100, min_values: int = 3) -> DataFrame:
     """Rows whose ``k_prime`` is more than ``factor`` times above or below the median of its table's positive values.
 
-    These are the likely slips of sign or exponent. Tables with fewer than ``min_values`` positive values are not judged.
+    These are the likely slips of sign or exponent. A table needs ``min_values`` positive values to be judged.
     Only a table whose extremes are that far apart can hold such a row, so only those are sorted for their median.
     """
     k_prime, median = F.col("k_prime"), F.col("median")

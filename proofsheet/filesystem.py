@@ -1,4 +1,4 @@
-"""Looking at paths on whatever file system or object store Spark is configured for. PySpark has no public call for it."""
+"""Looking at paths on any file system or object store that Spark can reach. PySpark has no public call for this."""
 
 from collections.abc import Iterable
 

@@ -1,5 +1,7 @@
 """Words and phrases. A word is a maximal run of Unicode letters and numbers, in lower case."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,10 +24,16 @@ def padded_words(text: Column) -> Column:
     return F.concat(F.lit(" "), word_text(text), F.lit(" "))
 
 
-def phrases(word_array: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive words. Pass a stored column: an expression would be computed per phrase."""
+def phrases(word_array: Column, length: int, starts_well: Callable[[Column], Column] = F.isnotnull) -> Column:
+    """Every run of ``length`` consecutive words whose first word ``starts_well``; only those are put together.
+
+    Pass a stored column, as an expression would be computed once per phrase.
+    """
     if length == 1:
-        return word_array
-    n_phrases = F.size(word_array) - (length - 1)
-    runs = F.transform(F.sequence(F.lit(1), n_phrases), lambda at: F.concat_ws(" ", F.slice(word_array, at, length)))
-    return F.when(n_phrases > 0, runs).otherwise(F.array())
+        return F.filter(word_array, lambda word: starts_well(word))
+    starts = F.slice(word_array, 1, F.greatest(F.size(word_array) - (length - 1), F.lit(0)))
+    return F.array_compact(
+        F.transform(
+            starts, lambda word, at: F.when(starts_well(word), F.concat_ws(" ", F.slice(word_array, at + 1, length)))
+        )
+    )

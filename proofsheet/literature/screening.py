@@ -16,7 +16,7 @@ STATUSES = ("pending_title", "rejected_title", "pending_abstract", "rejected_abs
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each article's last ratings row, which replaces the earlier ones, and ``n_ratings``. Works on a stream as well."""
+    """Each article's last ratings row, which replaces earlier ones, and ``n_ratings``. Works on a stream as well."""
     return last_per_key(ratings.filter(F.isnotnull("pmid")), ["pmid"], "row_ord", F.count("*").alias("n_ratings"))
 
 
@@ -60,7 +60,7 @@ def funnel(statuses: DataFrame) -> DataFrame:
 
 
 def search_yield(hits: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per search, how many accepted articles it brings, its share of the decided ones, and its share of all accepted."""
+    """Per search, its accepted articles: their number, and their share of its decided and of all accepted ones."""
     # Hits without a pmid form one more row that counts for nothing, so that a search with only such hits is listed.
     pool = with_status(hits.groupBy("pmid").agg(search_names()), ratings)
     accepted = F.col("status") == "accepted"

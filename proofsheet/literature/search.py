@@ -16,7 +16,7 @@ REVIEW_YEARS = (2007, 3000)
 
 @dataclass(frozen=True)
 class Search:
-    """Finds the articles that hold a phrase from every group in ``all_of``, published within the inclusive ``years``."""
+    """Finds the articles that hold a phrase from every group in ``all_of``, published within ``years``."""
 
     name: str
     all_of: Sequence[Sequence[str]]

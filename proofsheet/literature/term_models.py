@@ -7,7 +7,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.literature.screening import UNINTERESTING, label_counts, with_label
+from proofsheet.literature.screening import INTERESTING, UNINTERESTING, label_counts, with_label
 from proofsheet.literature.terms import term_matches
 from proofsheet.operators.joins import attach
 from proofsheet.operators.reshape import small_table, union_all
@@ -58,15 +58,16 @@ def fit_term_weights(articles: DataFrame, ratings: DataFrame, terms: DataFrame,
     unless both labels occur. ``n_docs`` counts the labelled articles that a term matches.
     """
     labelled = with_label(articles, ratings).filter(F.isnotnull("label"))
-    held = term_matches(labelled, terms).groupBy("pmid").agg(F.collect_list("term").alias("terms"))
-    examples = materialize(
-        labelled.join(held, "pmid", "left").select("label", F.coalesce("terms", F.array()).alias("terms"))
-    )
-    n_rejected, n_accepted = examples.agg(*label_counts()).first()
-
-    mentions = examples.select(F.explode(F.array_append("terms", INTERCEPT)).alias("term"), F.lit(1).alias("mention"))
+    held = term_matches(labelled, terms).groupBy("pmid").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    # Articles with the same label and terms train as one weighted example.
+    alike = labelled.join(held, "pmid", "left").groupBy("label", F.coalesce("terms", F.array()).alias("terms"))
+    examples = materialize(alike.agg(F.count("*").alias("n_docs")))
+    totals = dict(examples.groupBy("label").sum("n_docs").collect())
+    n_rejected, n_accepted = totals.get(UNINTERESTING), totals.get(INTERESTING)
+
+    mentions = examples.select(F.explode(F.array_append("terms", INTERCEPT)).alias("term"), "n_docs")
     listed = union_all(terms.select("term"), small_table(terms.sparkSession, term=[INTERCEPT]), mentions)
-    counted = listed.groupBy("term").agg(F.count("mention").alias("n_docs"))
+    counted = listed.groupBy("term").agg(F.zeroifnull(F.sum("n_docs")).alias("n_docs"))
     if not (n_rejected and n_accepted):
         return counted.withColumn("weight", F.lit(None).cast("double"))
 
@@ -81,7 +82,9 @@ def _fit_logistic(examples: DataFrame, penalty: float) -> dict[str, float]:
     if not vectorizer.vocabulary:
         return {}
     # Spark's penalty is half of regParam times the squared weights.
-    learner = LogisticRegression(labelCol="rejected", regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-9)
+    learner = LogisticRegression(
+        labelCol="rejected", weightCol="n_docs", regParam=2 * penalty, standardization=False, maxIter=1000, tol=1e-9
+    )
     rejected = (F.col("label") == UNINTERESTING).cast("double")
     model = learner.fit(vectorizer.transform(examples).withColumn("rejected", rejected))
     return dict(zip(vectorizer.vocabulary, model.coefficients.toArray(), strict=True)) | {INTERCEPT: model.intercept}

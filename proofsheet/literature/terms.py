@@ -1,9 +1,14 @@
 """Exclusion terms: words and phrases that point to an abstract of no interest."""
 
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions.cells import finite
+from proofsheet.functions.predicates import is_one_of
 from proofsheet.functions.text import phrases, word_text, words
 from proofsheet.literature.hits import search_names
 from proofsheet.literature.screening import INTERESTING, PENDING, UNINTERESTING, label_counts, with_label, with_status
@@ -17,6 +22,9 @@ DEFAULT_WEIGHT = 1.0
 # Scores are ranked at this precision, so that the order in which weights were summed cannot break a tie.
 SCORE_DECIMALS = 6
 
+# Up to this many first words of terms are written into the plan, to skip hopeless phrases before the join.
+MAX_LISTED_STARTS = 2000
+
 
 def clean_terms(exclusion_terms: DataFrame) -> DataFrame:
     """Each distinct ``term`` as lower-case words with single spaces, and the highest ``weight`` given to it."""
@@ -28,13 +36,16 @@ def clean_terms(exclusion_terms: DataFrame) -> DataFrame:
 def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per article and clean term that its abstract holds, with the columns of both.
 
-    Each abstract is cut into its distinct phrases of the few lengths that terms have, and these are joined to the
-    terms. The work per abstract is thus independent of the number of terms.
+    Each abstract is cut into its distinct phrases that are as long as some term and start like it, and these are joined
+    to the terms. The work per abstract is thus independent of the number of terms.
     """
-    lengths = terms.agg(F.collect_set(F.size(F.split("term", " ")))).first()[0]
-    candidates = F.array_distinct(F.concat(*(phrases(F.col("_words"), length) for length in sorted(lengths or [1]))))
+    candidates = [
+        phrases(F.col("_words"), length, F.isnotnull if starts is None else partial(is_one_of, allowed=starts))
+        for length, starts in _first_words_by_length(terms).items()
+    ]
     worded = spread(articles, "pmid").withColumn("_words", words(F.col("abstract")))
-    return attach(worded.select(*articles.columns, F.explode(candidates).alias("term")), terms, ["term"], "inner")
+    held = F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *candidates)))
+    return attach(worded.select(*articles.columns, held.alias("term")), terms, ["term"], "inner")
 
 
 def score_articles(articles: DataFrame, terms: DataFrame) -> DataFrame:
@@ -126,5 +137,14 @@ def frequent_rejected_phrases(
     return counts.filter(F.col("n_rows") >= (min_share - error) * n_rejected).toDF("phrase", "n_docs")
 
 
+def _first_words_by_length(terms: DataFrame) -> dict[int, list[str] | None]:
+    """The words that terms of each length start with, or None for all lengths if there are too many to list."""
+    starts = terms.select(F.size(F.split("term", " ")).alias("length"), F.substring_index("term", " ", 1)).distinct()
+    listed = starts.take(MAX_LISTED_STARTS + 1)
+    if len(listed) > MAX_LISTED_STARTS:
+        return dict.fromkeys(starts.agg(F.collect_set("length")).first()[0])
+    return {length: [word for _, word in rows] for length, rows in groupby(sorted(listed), key=itemgetter(0))}
+
+
 def _reading_order() -> list[Column]:
     return [F.round("score", SCORE_DECIMALS), F.col("pmid")]

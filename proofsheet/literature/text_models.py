@@ -79,7 +79,7 @@ def _fold() -> Column:
 
 
 def _per_model(amount: Column) -> list[Column]:
-    """Aggregates ``rejected`` and ``accepted``: the label's total without each fold in turn, and last with all folds."""
+    """Aggregates ``rejected`` and ``accepted``: the label's total without each fold in turn, then with all."""
 
     def totals(label: int) -> Column:
         is_seen = ((F.col("label") == label) & (F.col("fold") != left_out) for left_out in range(N_FOLDS + 1))

@@ -12,7 +12,7 @@ from proofsheet.operators.joins import attach
 from proofsheet.operators.reshape import spread, union_all
 from proofsheet.workspace import materialize
 
-# A word is telling if this many rejected abstracts hold it, and it is this much more common there than in accepted ones.
+# A word is telling if this many rejected abstracts hold it, and it is this much rarer in accepted ones.
 MIN_ABSTRACTS = 3
 MIN_LIFT = 1.5
 
@@ -43,7 +43,7 @@ def assign_topics(articles: DataFrame, ratings: DataFrame, n_topics: int = 12, s
 
 
 def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
-    """Per topic, its ``n_articles`` and the ``typical_words`` that set it furthest apart from all rejected abstracts."""
+    """Per topic, its ``n_articles`` and the ``typical_words`` that most set it apart from the other topics."""
     members = assigned.filter(F.isnotnull("topic"))
     sizes = members.groupBy("topic").agg(F.count("*").alias("n_articles"))
     in_topic = members.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()

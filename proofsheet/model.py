@@ -35,6 +35,7 @@ def _fields(names: tuple[str, ...], data_type: str) -> str:
 
 _MEASUREMENT_FIELDS = _fields(MEASUREMENTS, "double")
 _KEY_FIELDS = _fields(TABLE_KEY, "int")
+_WAIVER_FIELDS = "rule string, reference string, part_nr int, page int, col int, id string"
 _SHEET_FIELDS = (
     f"id string, {_fields(TABLE_CONSTANTS, 'string')}, {_MEASUREMENT_FIELDS}, {_fields(POSITION, 'string')}, "
     "curator string"
@@ -47,7 +48,8 @@ SCHEMAS = {
     "curated": f"row_ord bigint, {_SHEET_FIELDS}",
     "manual_codes": f"row_ord bigint, {_KEY_FIELDS}, table_code string, description string, reference string",
     "table_comments": f"row_ord bigint, {_KEY_FIELDS}, reference string, manually_spellchecked string, comment string",
-    "waivers": "rule string, reference string, part_nr int, page int, col int, id string",
+    "waivers": _WAIVER_FIELDS,
+    "snapshot_waivers": _WAIVER_FIELDS,
     "sheet_revisions": (
         "revision_id bigint, row_ord bigint, saved_at timestamp_ntz, received_at timestamp_ntz, deleted boolean, "
         f"{_SHEET_FIELDS}"

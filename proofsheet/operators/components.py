@@ -42,7 +42,7 @@ def cluster_rows(rows: DataFrame, shared: Sequence[Sequence[str]], name: str) ->
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From pairs of bigint nodes, give each ``node`` the lowest node of its component as ``parent``, except that one."""
+    """From pairs of bigint nodes, give each ``node`` but the lowest of its component that lowest one as ``parent``."""
     edges = _merge_within_tasks(links.toDF("node", "parent"))
     while not _are_stars(edges):
         edges = _merge_within_tasks(_small_star(_large_star(edges)))

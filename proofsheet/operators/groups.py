@@ -52,8 +52,10 @@ def varying_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     The ``columns`` must share a type. ``n_values`` counts the values and ``n_rows`` the group's rows.
     """
     variants = rows.groupBy(*keys, *columns).agg(F.count("*").alias("n_rows"))
+    groups = variants.groupBy(*keys).agg((F.sum("n_rows") > F.max("n_rows")).alias("is_mixed"))
     return (
-        variants.unpivot([*keys, "n_rows"], list(columns), "column_name", "value")
+        join_null_safe(variants, groups.filter("is_mixed"), keys)
+        .unpivot([*keys, "n_rows"], list(columns), "column_name", "value")
         .groupBy(*keys, "column_name")
         .agg(F.count_distinct(F.struct("value")).alias("n_values"), F.sum("n_rows").alias("n_rows"))
         .filter(F.col("n_values") > 1)

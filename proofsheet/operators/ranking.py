@@ -41,7 +41,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> float | None:
-    """The exact chance that a row labelled 1 outscores one labelled 0, ties counting half; None if a label is absent."""
+    """The chance that a row labelled 1 outscores one labelled 0, ties counting half; None if a label is absent."""
     ranked = number_rows(rows.select(score, label).filter(F.isnotnull(label)), [score], "_place")
     ties = ranked.groupBy(score).agg(
         F.avg("_place").alias("mean_place"), F.sum(label).alias("n_positive"), F.count("*").alias("n_rows")

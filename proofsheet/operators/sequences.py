@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions.predicates import names_where
+from proofsheet.operators.joins import join_null_safe
 from proofsheet.operators.reshape import shuffle_partitions
 
 _MASK_BITS = 6
@@ -27,20 +28,25 @@ def summarise_numbering(rows: DataFrame, keys: Sequence[str], number: str, const
         F.bit_or(bit).alias("mask"),
         F.min(number).alias("lowest"),
         F.max(number).alias("highest"),
-        # Inside a struct, null takes part in min and max.
-        *(F.min(F.struct(name)).alias(f"min_{name}") for name in constants),
-        *(F.max(F.struct(name)).alias(f"max_{name}") for name in constants),
+        *(F.min(name).alias(f"min_{name}") for name in constants),
+        *(F.max(name).alias(f"max_{name}") for name in constants),
+        *(F.bool_or(F.isnull(name)).alias(f"null_{name}") for name in constants),
     )
     groups = blocks.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.bit_count("mask")).alias("n_distinct"),
         F.min("lowest").alias("lowest"),
         F.max("highest").alias("highest"),
-        names_where({name: F.min(f"min_{name}") != F.max(f"max_{name}") for name in constants}).alias("varying"),
+        names_where({name: _varies(name) for name in constants}).alias("varying"),
     )
     return groups.withColumn("gapless", (F.col("lowest") == 1) & (F.col("highest") == F.col("n_distinct")))
 
 
+def _varies(name: str) -> Column:
+    lowest, highest = F.min(f"min_{name}"), F.max(f"max_{name}")
+    return lowest.isNotNull() & ((lowest != highest) | F.bool_or(f"null_{name}"))
+
+
 def missing_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Every integer between a group's lowest and highest ``number`` that none of its rows has. Keys must be filled.
 
@@ -60,4 +66,4 @@ def missing_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFr
     start = F.shiftleft("_block", _GAP_BLOCK_BITS)
     expected = F.sequence(F.greatest(start, "_lowest"), F.least(start + ((1 << _GAP_BLOCK_BITS) - 1), "_highest"))
     absent = F.array_except(expected, F.coalesce("_present", F.array()))
-    return blocks.join(present, block_keys, "left").select(*keys, F.explode(absent).alias(number))
+    return join_null_safe(blocks, present, block_keys, "left").select(*keys, F.explode(absent).alias(number))

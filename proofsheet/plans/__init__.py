@@ -1,4 +1,4 @@
-"""Whole jobs. Each takes the input ``Tables`` and an output folder, writes below that folder and returns an ``Outcome``.
+"""Whole jobs. Each takes the input ``Tables`` and an output folder, writes below it and returns an ``Outcome``.
 
 No job changes its input, and each can be run again after a stop with the same result.
 """

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.concurrency import run_together
 from proofsheet.plans.outcome import Outcome
 from proofsheet.sinks.tables import write_table
 from proofsheet.sinks.versioned import VersionedTable
@@ -57,7 +58,11 @@ def load_tagged_exports(tables: Tables, output: str) -> Outcome:
 
 
 def _load(
-    tables: Tables, kinds: Sequence[str], datasets: Sequence[str], to_rows: Callable[[DataFrame], DataFrame], folder: str
+    tables: Tables,
+    kinds: Sequence[str],
+    datasets: Sequence[str],
+    to_rows: Callable[[DataFrame], DataFrame],
+    folder: str,
 ) -> Outcome:
     """Add the files that are not loaded yet to ``rows``, ``unusable_files`` and ``rejected_cells`` below ``folder``.
 
@@ -68,7 +73,10 @@ def _load(
         for name in ("rows", "unusable_files", "rejected_cells")
     )
     decoded = materialize(decode_files(rows.unseen(tables["source_files"].filter(F.col("kind").isin(*kinds)))))
-    unusable.append(unusable.unseen(downloads.unusable_files(decoded)))
-    rejected.append(rejected.unseen(downloads.rejected_cells(decoded, datasets)))
+    run_together(
+        tables.spark,
+        lambda: unusable.append(unusable.unseen(downloads.unusable_files(decoded))),
+        lambda: rejected.append(rejected.unseen(downloads.rejected_cells(decoded, datasets))),
+    )
     rows.append(to_rows(decoded))
     return Outcome(rows.read())

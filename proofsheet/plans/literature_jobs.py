@@ -1,16 +1,18 @@
 """Jobs of the literature review."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.concurrency import run_together
 from proofsheet.literature import hits, screening, search, term_models, terms, text_models, topics
 from proofsheet.operators.joins import attach
 from proofsheet.operators.ranking import area_under_roc
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.tables import write_table
+from proofsheet.sinks.tables import write_table, write_tables
 from proofsheet.sinks.worklists import write_worklist
 from proofsheet.sources.tables import Tables
-from proofsheet.workspace import materialize
 
 
 def review_literature(tables: Tables, output: str) -> Outcome:
@@ -19,17 +21,22 @@ def review_literature(tables: Tables, output: str) -> Outcome:
     counts = (F.count_if(F.col("search_name") == each.name).alias(each.name) for each in search.REVIEW_SEARCHES)
     queued = terms.reading_queues(found, tables["ratings"], terms.clean_terms(tables["exclusion_terms"]))
     pool = write_table(queued, f"{output}/review_pool")
-    for status in screening.PENDING:
+
+    def export_queue(status: str) -> None:
         queue = pool.filter(F.col("status") == status).select("queue_rank", "pmid", "title", "score")
         write_worklist(queue, f"{output}/{status}", ["queue_rank"])
+
+    run_together(tables.spark, *(partial(export_queue, status) for status in screening.PENDING))
     return Outcome(pool, {"hits": found.agg(*counts).first().asDict()})
 
 
 def pool_searches(tables: Tables, output: str) -> Outcome:
     """Store one list of all exported articles, and apart from it the hits that lack a pmid."""
     exported = tables["search_hits"]
-    write_table(exported.filter(F.isnull("pmid")), f"{output}/hits_without_pmid")
-    return Outcome(write_table(hits.pool_hits(exported), f"{output}/pooled_hits"))
+    stored = write_tables(
+        output, pooled_hits=hits.pool_hits(exported), hits_without_pmid=exported.filter(F.isnull("pmid"))
+    )
+    return Outcome(stored["pooled_hits"])
 
 
 def track_screening(tables: Tables, output: str) -> Outcome:
@@ -41,9 +48,8 @@ def track_screening(tables: Tables, output: str) -> Outcome:
 
 def export_new_literature(tables: Tables, output: str) -> Outcome:
     """Replace the worklist of accepted articles that the database does not cite yet."""
-    worklist = materialize(screening.uncited_articles(tables["articles"], tables["ratings"], tables["identifier_map"]))
-    write_worklist(worklist, f"{output}/new_literature", ["pmid"])
-    return Outcome(worklist)
+    worklist = screening.uncited_articles(tables["articles"], tables["ratings"], tables["identifier_map"])
+    return Outcome(write_worklist(worklist, f"{output}/new_literature", ["pmid"]))
 
 
 def fit_term_weights(tables: Tables, output: str) -> Outcome:

@@ -1,15 +1,18 @@
 """Jobs on one large measurement sheet."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.concurrency import run_together
 from proofsheet.curation import catalog, findings, group_rules, reconcile, release, revisions
 from proofsheet.curation.sheet import positioned_rows
 from proofsheet.functions.predicates import is_filled
 from proofsheet.model import POSITION, TABLE_KEY
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.tables import write_table
+from proofsheet.sinks.tables import write_table, write_tables
 from proofsheet.sinks.versioned import VersionedTable
 from proofsheet.sinks.worklists import write_worklist
 from proofsheet.sources.tables import Tables
@@ -19,7 +22,7 @@ from proofsheet.workspace import materialize
 def curate(tables: Tables, output: str) -> Outcome:
     """Check all rules, store the findings, and replace both worklists only if no fatal rule fails."""
     data = findings.CurationInput(
-        tables["curated"], tables["baseline"], tables["manual_codes"], tables["table_comments"], tables["waivers"]
+        tables["curated"], tables["baseline"], tables["manual_codes"], tables["table_comments"], tables.get("waivers")
     )
     stored = write_table(findings.all_findings(data), f"{output}/findings")
     failed_rule = _failed_rule(stored)
@@ -34,14 +37,14 @@ def audit_sheet(tables: Tables, output: str) -> Outcome:
     """Store the sheet's positioned rows and the findings of all row and numbering rules."""
     sheet = tables["curated"]
     positioned = write_table(positioned_rows(sheet), f"{output}/positioned_rows")
-    found = findings.sheet_findings(sheet, tables["waivers"], positioned=positioned)
+    found = findings.sheet_findings(sheet, tables.get("waivers"), positioned=positioned)
     stored = write_table(found, f"{output}/sheet_findings")
     return Outcome(stored, {"incomplete_rows": sheet.filter(~is_filled(POSITION)).count()}, _failed_rule(stored))
 
 
 def reconcile_sheet(tables: Tables, output: str) -> Outcome:
     """Store the differences between the sheet and its baseline. They are in sync if there are only warnings."""
-    found = findings.reconciliation_findings(tables["curated"], tables["baseline"], tables["waivers"])
+    found = findings.reconciliation_findings(tables["curated"], tables["baseline"], tables.get("waivers"))
     stored = write_table(found, f"{output}/reconciliation_findings")
     failed_rule = _failed_rule(stored)
     return Outcome(stored, {"in_sync": failed_rule is None}, failed_rule)
@@ -50,40 +53,51 @@ def reconcile_sheet(tables: Tables, output: str) -> Outcome:
 def build_catalog(tables: Tables, output: str) -> Outcome:
     """Store the catalog of printed tables, and the flaws in the two sources of its codes."""
     manual_codes = tables["manual_codes"]
-    write_table(group_rules.inconsistent_baseline_tables(tables["baseline"]), f"{output}/inconsistent_baseline_tables")
-    write_table(group_rules.repeated_side_keys(manual_codes=manual_codes), f"{output}/repeated_code_keys")
-    return Outcome(write_table(catalog.build_catalog(printed_tables(tables), manual_codes), f"{output}/catalog"))
+    stored = write_tables(
+        output,
+        catalog=catalog.build_catalog(printed_tables(tables), manual_codes),
+        inconsistent_baseline_tables=group_rules.inconsistent_baseline_tables(tables["baseline"]),
+        repeated_code_keys=group_rules.repeated_side_keys(manual_codes=manual_codes),
+    )
+    return Outcome(stored["catalog"])
 
 
 def export_missing_codes(tables: Tables, output: str) -> Outcome:
     """Replace the worklist of printed tables that still need a code."""
-    worklist = materialize(catalog.tables_missing_code(printed_tables(tables), tables["manual_codes"]))
-    write_worklist(worklist, f"{output}/missing_codes", TABLE_KEY)
-    return Outcome(worklist)
+    worklist = catalog.tables_missing_code(printed_tables(tables), tables["manual_codes"])
+    return Outcome(write_worklist(worklist, f"{output}/missing_codes", TABLE_KEY))
 
 
 def export_missing_comments(tables: Tables, output: str) -> Outcome:
     """Replace the worklist of printed tables that still need their comment, and store the repeated comment keys."""
     comments = tables["table_comments"]
-    write_table(group_rules.repeated_side_keys(table_comments=comments), f"{output}/repeated_comment_keys")
-    worklist = materialize(catalog.tables_missing_comment(printed_tables(tables), comments))
-    write_worklist(worklist, f"{output}/missing_comments", TABLE_KEY)
-    return Outcome(worklist)
+    worklist = catalog.tables_missing_comment(printed_tables(tables), comments)
+    exported, _ = run_together(
+        tables.spark,
+        lambda: write_worklist(worklist, f"{output}/missing_comments", TABLE_KEY),
+        lambda: write_table(group_rules.repeated_side_keys(table_comments=comments), f"{output}/repeated_comment_keys"),
+    )
+    return Outcome(exported)
 
 
 def merge_worklists(tables: Tables, output: str) -> Outcome:
     """Add the open worklist entries to stored copies of the two side tables, which the first run makes."""
     printed = materialize(printed_tables(tables).select(*catalog.WORKLIST_SOURCE_COLUMNS))
-    open_entries = {"manual_codes": catalog.tables_missing_code, "table_comments": catalog.tables_missing_comment}
-    merged = []
-    for name, find_open in open_entries.items():
+
+    def merge(name: str, find_open: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         copy = VersionedTable(tables.spark, f"{output}/{name}")
         if copy.exists():
             copy.append(_mark_new(find_open(printed, copy.read())))
         else:
             entered = tables[name].withColumn("is_new", F.lit(False))
             copy.replace(entered.unionByName(_mark_new(find_open(printed, entered))))
-        merged.append(copy.read().select(F.lit(name).alias("dataset"), "*"))
+        return copy.read().select(F.lit(name).alias("dataset"), "*")
+
+    merged = run_together(
+        tables.spark,
+        lambda: merge("manual_codes", catalog.tables_missing_code),
+        lambda: merge("table_comments", catalog.tables_missing_comment),
+    )
     cells = ["reference", "table_code", "description", "manually_spellchecked", "comment"]
     return Outcome(union_all(*merged).select("dataset", "row_ord", "is_new", *TABLE_KEY, *cells))
 
@@ -109,7 +123,8 @@ def reaudit_sheet(tables: Tables, output: str) -> Outcome:
     """Apply the saved edits, tell fixed, remaining and new findings apart, and bring the stored findings up to date."""
     sheet = tables["curated"]
     revised = write_table(revisions.revised_sheet(sheet, tables["sheet_revisions"]), f"{output}/revised_sheet")
-    changes = write_table(revisions.compare_findings(sheet, revised, tables["waivers"]), f"{output}/finding_changes")
+    compared = revisions.compare_findings(sheet, revised, tables.get("waivers"))
+    changes = write_table(compared, f"{output}/finding_changes")
     current = write_table(changes.filter(F.col("state") != "fixed").drop("state"), f"{output}/sheet_findings")
     return Outcome(changes, failed_rule=_failed_rule(current))
 

@@ -5,14 +5,16 @@ every key, so it does not matter whether there are millions of small ones or a f
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.concurrency import run_together
 from proofsheet.curation import catalog, findings
 from proofsheet.curation.sheet import positioned_rows
 from proofsheet.model import TABLE_KEY
-from proofsheet.operators.joins import keep_listed
+from proofsheet.operators.joins import attach, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
 from proofsheet.sinks.tables import write_table
@@ -34,18 +36,18 @@ _SCOPE = ("snapshot_id",)
 _DATASETS = ("curated", "baseline", "manual_codes", "table_comments")
 
 
-def curate_workbooks(tables: Tables, output: str, waivers: DataFrame | None = None) -> Outcome:
+def curate_workbooks(tables: Tables, output: str) -> Outcome:
     """Check every snapshot that was downloaded as a workbook, and write the worklists of those that pass."""
-    return curate_snapshots(tables["source_files"], WORKBOOK_KINDS, output, waivers)
+    return curate_snapshots(tables["source_files"], WORKBOOK_KINDS, output, tables.get("snapshot_waivers"))
 
 
-def curate_csv_snapshots(tables: Tables, output: str, waivers: DataFrame | None = None) -> Outcome:
+def curate_csv_snapshots(tables: Tables, output: str) -> Outcome:
     """Check every snapshot that was downloaded as three CSV files, and write the worklists of those that pass."""
-    return curate_snapshots(tables["source_files"], CSV_KINDS, output, waivers)
+    return curate_snapshots(tables["source_files"], CSV_KINDS, output, tables.get("snapshot_waivers"))
 
 
 def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waivers: DataFrame | None = None) -> Outcome:
-    """Curate each snapshot that has a file of one of the ``kinds``. Any ``waivers`` hold for all snapshots.
+    """Curate each snapshot that has a file of one of the ``kinds``. Any ``waivers`` hold for all of them.
 
     The outcome has one row per snapshot, with its first failed rule or else its counts. It names a failed rule if any
     snapshot failed: that of the lowest such snapshot.
@@ -57,15 +59,9 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     snapshots = staged.filter(F.isnull("dataset")).groupBy(*_SCOPE).agg(is_usable.alias("usable"))
     data = findings.CurationInput(*(_dataset(staged, name) for name in _DATASETS), waivers, _SCOPE)
 
-    unusable = snapshots.filter(~F.col("usable")).select(
-        *_SCOPE, F.lit(UNUSABLE_INPUT).alias("rule"), F.lit("error").alias("severity")
-    )
-    judged = keep_listed(materialize(findings.all_findings(data)), snapshots.filter("usable"), _SCOPE)
-    found = write_table(union_all(judged, unusable), f"{output}/findings")
+    found = write_table(_findings(data, snapshots), f"{output}/findings")
     verdicts = materialize(_verdicts(snapshots, found))
-    passing = verdicts.filter(F.isnull("failed_rule")).select(*_SCOPE)
-
-    counts = _export_worklists(data, passing, output)
+    counts = _export_worklists(data, verdicts.filter(F.isnull("failed_rule")).select(*_SCOPE), output)
     summary = write_table(verdicts.join(counts, list(_SCOPE), "left"), f"{output}/summary")
     n_snapshots, n_failed, first_failure = summary.agg(
         F.count("*"),
@@ -89,9 +85,15 @@ def _dataset(staged: DataFrame, name: str) -> DataFrame:
     return staged.filter(F.col("dataset") == name).select(*_SCOPE, "row_ord", f"{name}.*")
 
 
+def _findings(data: findings.CurationInput, snapshots: DataFrame) -> DataFrame:
+    """The findings of the usable snapshots. Those of any other would mislead, so it gets just one that says why."""
+    judged = attach(findings.all_findings(data), snapshots.filter("usable").select(*_SCOPE), _SCOPE, "inner")
+    unusable = snapshots.filter(~F.col("usable")).select(*_SCOPE)
+    return union_all(judged, unusable.withColumns({"rule": F.lit(UNUSABLE_INPUT), "severity": F.lit("error")}))
+
+
 def _verdicts(snapshots: DataFrame, found: DataFrame) -> DataFrame:
-    is_unusable = F.bool_or(F.col("rule") == UNUSABLE_INPUT)
-    failed_rule = F.when(is_unusable, UNUSABLE_INPUT).otherwise(findings.first_failed_rule())
+    failed_rule = findings.first_failed_rule()
     n_warnings = F.when(failed_rule.isNull(), F.count_if(F.col("severity") == "warning"))
     with_clean_ones = union_all(found, snapshots.select(*_SCOPE))
     return with_clean_ones.groupBy(*_SCOPE).agg(failed_rule.alias("failed_rule"), n_warnings.alias("n_warnings"))
@@ -103,10 +105,12 @@ def _export_worklists(data: findings.CurationInput, passing: DataFrame, output:
     printed = catalog.printed_tables(positioned, data.baseline, _SCOPE)
     printed = materialize(printed.select(*_SCOPE, *catalog.WORKLIST_SOURCE_COLUMNS))
     worklists = catalog.worklists(printed, data.manual_codes, data.table_comments, _SCOPE)
-    worklists = {name: materialize(rows) for name, rows in worklists.items()}
-    for name, rows in worklists.items():
-        write_worklist_per_group(rows, passing, f"{output}/{name}", TABLE_KEY)
+    exports = (
+        partial(write_worklist_per_group, rows, passing, f"{output}/{name}", TABLE_KEY)
+        for name, rows in worklists.items()
+    )
+    exported = run_together(passing.sparkSession, *exports)
 
-    counted = {"tables": printed, **worklists}
+    counted = {"tables": printed, **dict(zip(worklists, exported, strict=True))}
     entries = union_all(passing, *(rows.select(*_SCOPE, F.lit(name).alias("list")) for name, rows in counted.items()))
     return entries.groupBy(*_SCOPE).agg(*(F.count_if(F.col("list") == name).alias(f"n_{name}") for name in counted))

@@ -33,7 +33,7 @@ def count_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_marked_without_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows marked as duplicate or error that never came from the baseline."""
     tables = Tables(spark, data_dir)
-    return row_rules.marked_without_id(tables["curated"], tables["waivers"])
+    return row_rules.marked_without_id(tables["curated"], tables.get("waivers"))
 
 
 def check_partial_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +81,13 @@ def check_entry_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_table_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page columns whose tables are not numbered 1 to n, unless waived."""
     tables = Tables(spark, data_dir)
-    return group_rules.broken_table_sequences(sheet.positioned_rows(tables["curated"]), tables["waivers"])
+    return group_rules.broken_table_sequences(sheet.positioned_rows(tables["curated"]), tables.get("waivers"))
 
 
 def check_missing_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages within an instalment that no row is placed on, unless waived."""
     tables = Tables(spark, data_dir)
-    return group_rules.missing_pages(sheet.positioned_rows(tables["curated"]), tables["waivers"])
+    return group_rules.missing_pages(sheet.positioned_rows(tables["curated"]), tables.get("waivers"))
 
 
 def check_inconsistent_baseline_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,4 +111,4 @@ def waiver_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def curator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curator's rows and open findings."""
     tables = Tables(spark, data_dir)
-    return reports.curator_scorecard(tables["curated"], tables["baseline"], tables["waivers"])
+    return reports.curator_scorecard(tables["curated"], tables["baseline"], tables.get("waivers"))

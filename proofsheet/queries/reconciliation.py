@@ -39,7 +39,7 @@ def check_changed_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_reentered_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows typed in anew that match a baseline row, unless waived."""
     tables = Tables(spark, data_dir)
-    return reconcile.reentered_rows(tables["curated"], tables["baseline"], tables["waivers"])
+    return reconcile.reentered_rows(tables["curated"], tables["baseline"], tables.get("waivers"))
 
 
 def near_reentered_rows(spark: SparkSession, data_dir: str) -> DataFrame:

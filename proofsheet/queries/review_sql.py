@@ -145,7 +145,8 @@ _LABEL_TOTALS = f"(SELECT count(*) FILTER (label = 0) AS r, count(*) FILTER (lab
 MINE_EXCLUSION_TERMS = f"""
 SELECT term, (row_number() OVER (ORDER BY score DESC, term))::INT AS place, n_rejected, n_accepted, score
 FROM (
-    SELECT *, round(ln((n_rejected + 1) / (r - n_rejected + 1)) - ln((n_accepted + 1) / (a - n_accepted + 1)), 6) AS score
+    SELECT *,
+        round(ln((n_rejected + 1) / (r - n_rejected + 1)) - ln((n_accepted + 1) / (a - n_accepted + 1)), 6) AS score
     FROM {_LABEL_TOTALS}, (
         SELECT term, count(DISTINCT pmid) FILTER (label = 0) AS n_rejected,
             count(DISTINCT pmid) FILTER (label = 1) AS n_accepted

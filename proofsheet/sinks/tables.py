@@ -1,11 +1,21 @@
 """Result tables that each run computes anew."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from proofsheet.concurrency import run_together
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as Parquet in place of the earlier result, and read them back so that nothing is computed twice."""
+    """Write ``rows`` as Parquet in place of the earlier result, and return them as stored."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write several independent tables side by side, each below ``folder`` under its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, run_together(spark, *writes), strict=True))

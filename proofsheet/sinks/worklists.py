@@ -11,27 +11,35 @@ from pyspark.sql import functions as F
 from proofsheet.operators.joins import drop_listed
 from proofsheet.operators.reshape import shuffle_partitions
 from proofsheet.sources.layouts import SHEET_HEADERS
+from proofsheet.workspace import materialize
 
 # Spreadsheet conventions: quotes are doubled, spaces are kept, and null and empty text both give an empty field.
 CSV_OPTIONS = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_worklist(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace the list at ``path`` with ``rows``, under the headers that the sheets use."""
-    _writer(rows.orderBy(*order)).csv(path, header=True)
+def write_worklist(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
+    """Replace the list at ``path`` with ``rows``, under the headers that the sheets use, and return those rows.
+
+    They are computed first, so a failure there spares the earlier list and sorting does not compute them twice.
+    """
+    computed = materialize(rows)
+    _writer(computed.orderBy(*order)).csv(path, header=True)
+    return computed
 
 
-def write_worklist_per_group(rows: DataFrame, groups: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace one list, at ``path/<key>=<value>``, for each row of ``groups``, and leave all other lists untouched.
+def write_worklist_per_group(rows: DataFrame, groups: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
+    """Like ``write_worklist``, with one list at ``path/<key>=<value>`` per row of ``groups``. Other lists stay.
 
     ``groups`` has only key columns and covers all ``rows``. A group without rows gets a list of just the header.
     """
-    keys = groups.columns
+    keys, n_tasks = groups.columns, shuffle_partitions(rows)
+    computed = materialize(rows)
     headers = [F.lit(SHEET_HEADERS.get(name, name)).alias(name) for name in rows.columns if name not in keys]
-    filled = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order).sortWithinPartitions(*keys, *order)
-    empty = drop_listed(groups, rows, keys).repartition(shuffle_partitions(rows), *keys).select(*keys, *headers)
+    filled = computed.repartitionByRange(n_tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    empty = drop_listed(groups, computed, keys).repartition(n_tasks, *keys).select(*keys, *headers)
     for lists, add_header in ((filled, True), (empty, False)):
         _writer(lists).option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path, header=add_header)
+    return computed
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

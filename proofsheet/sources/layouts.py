@@ -107,6 +107,7 @@ class Layout:
 
 _MEASUREMENT_PARSERS = dict.fromkeys(MEASUREMENTS, decimal_number)
 _KEY_PARSERS = dict.fromkeys(TABLE_KEY, position_number)
+_WAIVERS = Layout(("rule", "reference", *PAGE_COLUMN, "id"), SHEET_HEADERS, dict.fromkeys(PAGE_COLUMN, position_number))
 
 LAYOUTS = {
     "curated": Layout(SHEET_COLUMNS, SHEET_HEADERS, _MEASUREMENT_PARSERS),
@@ -115,9 +116,8 @@ LAYOUTS = {
     "table_comments": Layout(
         (*TABLE_KEY, "reference", "manually_spellchecked", "comment"), SHEET_HEADERS, _KEY_PARSERS
     ),
-    "waivers": Layout(
-        ("rule", "reference", *PAGE_COLUMN, "id"), SHEET_HEADERS, dict.fromkeys(PAGE_COLUMN, position_number)
-    ),
+    "waivers": _WAIVERS,
+    "snapshot_waivers": _WAIVERS,
     "identifier_map": Layout(("reference_code", "pmid", "doi"), {}, {"pmid": unsigned_bigint}),
     "search_hits": Layout(
         tuple(SEARCH_HEADERS),

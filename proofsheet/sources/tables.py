@@ -15,16 +15,18 @@ from proofsheet.sources.layouts import LAYOUTS
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or dataset, ``<name>.parquet``, per table. Only ``waivers`` may be absent."""
+    """A folder with one Parquet file or dataset, ``<name>.parquet``, per table."""
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "waivers" and not find_paths(self.spark, f"{self.folder}/waivers.*"):
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        return self._read(name)
+        return _without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
+
+    def get(self, name: str) -> DataFrame | None:
+        """A table that a project need not have, such as its waivers."""
+        return self[name] if find_paths(self.spark, f"{self.folder}/{name}.*") else None
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up each Parquet file added to it, at most ``files_per_batch`` at a time."""
@@ -34,14 +36,11 @@ class Tables:
         # The braces make the path a glob, which unlike a plain path may name a single file as well as a folder.
         return _without_nan(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
-    def _read(self, name: str) -> DataFrame:
-        return _without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
-
 
 class RawTables(Tables):
     """A folder of files as people keep them: ``<name>.csv`` per table, and all its downloads as ``source_files``."""
 
-    def _read(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame:
         if name == "source_files":
             return scan_downloads(self.spark, self.folder)
         if name not in LAYOUTS:

@@ -42,7 +42,7 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
         edits = materialize(batch)
         changed = flag_changed_rows(edits, keep_listed(tables["baseline"], edits, ["id"])).filter("is_changed")
         broken = union_all(
-            broken_row_rules(edits, tables["waivers"], labels).drop("column_name").distinct(),
+            broken_row_rules(edits, tables.get("waivers"), labels).drop("column_name").distinct(),
             changed.select(*labels, F.lit("changed_value").alias("rule")),
         )
         alerts.append(broken.select("revision_id", "rule", "row_ord", "saved_at", "curator"), version)
@@ -52,7 +52,7 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
 
 
 def table_status(tables: Tables, output: str) -> Feed:
-    """Keep the integrity of every printed table current. A batch re-judges only the tables that its rows leave or enter."""
+    """Keep the integrity of every printed table current, judging again only those that edited rows leave or enter."""
     columns = ["row_ord", *POSITION, *TABLE_CONSTANTS]
     placed = VersionedTable(tables.spark, f"{output}/table_status/_placed_rows", ["row_ord"])
     status = VersionedTable(tables.spark, f"{output}/table_status", TABLE_KEY)
@@ -62,7 +62,7 @@ def table_status(tables: Tables, output: str) -> Feed:
     def update(batch: DataFrame, version: int) -> None:
         edits = materialize(batch)
         arrivals = edits.filter(~F.col(REMOVED)).drop(REMOVED)
-        # Reading the rows as of before this version makes a replay after a stop between the two writes come out the same.
+        # Read as of before this version, so that a replay after a stop between the two writes comes out the same.
         earlier = placed.read(before=version)
         departures = earlier.join(edits, "row_ord", "left_semi")
         touched = materialize(union_all(arrivals, departures).select(*TABLE_KEY).distinct())

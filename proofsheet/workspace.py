@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names so that they outlive executors."""
+"""Intermediate results. They go to the shared folder in ``spark.checkpoint.dir`` and so outlive any executor."""
 
 import re
 import tempfile
