@@ -7,7 +7,7 @@ from proofsheet.citations.reference_codes import with_derived_code
 from proofsheet.functions.codes import code_stem, doi_key
 from proofsheet.operators.components import cluster_rows
 from proofsheet.operators.groups import repeated_rows
-from proofsheet.operators.joins import attach, drop_listed
+from proofsheet.operators.joins import attach, drop_listed, splittable_join
 from proofsheet.operators.reshape import case, unfold, union_all
 
 IDENTIFIERS = ("reference_code", "pmid", "doi")
@@ -60,7 +60,8 @@ def suggest_pmids(identifier_map: DataFrame, articles: DataFrame) -> DataFrame:
     counts = candidates.groupBy("code").agg(F.count("*").alias("n_candidates"))
     lacking = identifier_map.filter(F.isnull("pmid")).drop("pmid")
     counted = attach(lacking.withColumn("code", code_stem(F.col("reference_code"))), counts, ["code"], "inner")
-    return counted.join(candidates, "code").select("row_ord", "pmid", "reference_code", "n_candidates", _doi_agrees())
+    pairs = splittable_join(counted, candidates, ["code"])
+    return pairs.select("row_ord", "pmid", "reference_code", "n_candidates", _doi_agrees())
 
 
 def verify_against_articles(identifier_map: DataFrame, articles: DataFrame) -> DataFrame:

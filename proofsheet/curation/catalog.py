@@ -9,7 +9,7 @@ from proofsheet.functions.codes import TABLE_CODE_PARAMETER, table_code
 from proofsheet.functions.predicates import differs
 from proofsheet.model import BASELINE_DETAILS, TABLE_CONSTANTS, TABLE_KEY
 from proofsheet.operators.groups import first_per_key
-from proofsheet.operators.joins import attach, drop_listed
+from proofsheet.operators.joins import attach
 from proofsheet.operators.reshape import case, unfold, union_all
 
 CATALOG_COLUMNS = (*TABLE_KEY, "row_ord", *TABLE_CONSTANTS, "curator", *BASELINE_DETAILS, "table_code", "comment")
@@ -25,20 +25,15 @@ def with_baseline_details(rows: DataFrame, baseline: DataFrame, scope: Sequence[
     return attach(rows, first_per_key(details, keys, "row_ord").drop("row_ord"), keys)
 
 
-def with_manual_codes(rows: DataFrame, manual_codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Fill a null ``table_code`` from the table's first hand-made entry; ``code_source`` says whose code it is."""
-    keys = [*scope, *TABLE_KEY]
-    entries = manual_codes.select(*keys, "row_ord", F.col("table_code").alias("_manual_code"))
-    joined = attach(rows, first_per_key(entries, keys, "row_ord").drop("row_ord"), keys)
-    source = F.when(F.isnotnull("table_code"), "baseline").when(F.isnotnull("_manual_code"), "manual").otherwise("none")
-    filled = joined.withColumns({"code_source": source, "table_code": F.coalesce("table_code", "_manual_code")})
-    return filled.drop("_manual_code")
+def with_manual_codes(tables: DataFrame, manual_codes: DataFrame) -> DataFrame:
+    """In a frame with one row per printed table, fill each null ``table_code`` from the first hand-made entry."""
+    return _prefer_baseline_code(tables.join(_first_entries(manual_codes), list(TABLE_KEY), "left"))
 
 
 def enrich_rows(positioned: DataFrame, baseline: DataFrame, manual_codes: DataFrame) -> DataFrame:
-    """Each positioned row's table key with its baseline details and table code."""
-    detailed = with_baseline_details(positioned.select("row_ord", "id", *TABLE_KEY), baseline)
-    return with_manual_codes(detailed, manual_codes).drop("id")
+    """Each positioned row's table key, baseline details and table code; ``code_source`` says whose code it is."""
+    detailed = with_baseline_details(positioned.select("row_ord", "id", *TABLE_KEY), baseline).drop("id")
+    return _prefer_baseline_code(attach(detailed, _first_entries(manual_codes), TABLE_KEY))
 
 
 def printed_tables(positioned: DataFrame, baseline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -60,15 +55,21 @@ def build_catalog(tables: DataFrame, manual_codes: DataFrame) -> DataFrame:
     return with_manual_codes(tables, manual_codes).withColumn("comment", F.lit("")).select(*CATALOG_COLUMNS)
 
 
+def unlisted_tables(tables: DataFrame, listed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Of a frame with one row per printed table, the rows whose key stands in no row of ``listed``."""
+    keys = [*scope, *TABLE_KEY]
+    return tables.join(listed.select(*keys).distinct(), keys, "left_anti")
+
+
 def tables_missing_code(tables: DataFrame, manual_codes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``printed_tables`` without a baseline code that the code table does not list, not even with a blank code."""
-    unlisted = drop_listed(tables.filter(F.isnull("table_code")), manual_codes, [*scope, *TABLE_KEY])
+    unlisted = unlisted_tables(tables.filter(F.isnull("table_code")), manual_codes, scope)
     return unlisted.select(*scope, *WORKLIST_SOURCE_COLUMNS)
 
 
 def tables_missing_comment(tables: DataFrame, table_comments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``printed_tables`` that the comment table does not list, with blank cells to fill in."""
-    unlisted = drop_listed(tables, table_comments, [*scope, *TABLE_KEY])
+    unlisted = unlisted_tables(tables, table_comments, scope)
     blanks = (F.lit("").alias(name) for name in ("manually_spellchecked", "comment"))
     return unlisted.select(*scope, *TABLE_KEY, "reference", *blanks)
 
@@ -115,3 +116,14 @@ def summarise_table_codes(baseline: DataFrame) -> DataFrame:
         F.min("row_ord").alias("first_row_ord"),
         F.bool_or(~url.contains(TABLE_CODE_PARAMETER)).alias("whole_url"),
     )
+
+
+def _first_entries(manual_codes: DataFrame) -> DataFrame:
+    entries = first_per_key(manual_codes, TABLE_KEY, "row_ord")
+    return entries.select(*TABLE_KEY, F.col("table_code").alias("manual_code"))
+
+
+def _prefer_baseline_code(rows: DataFrame) -> DataFrame:
+    source = F.when(F.isnotnull("table_code"), "baseline").when(F.isnotnull("manual_code"), "manual").otherwise("none")
+    filled = rows.withColumns({"code_source": source, "table_code": F.coalesce("table_code", "manual_code")})
+    return filled.drop("manual_code")

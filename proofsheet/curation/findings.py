@@ -104,13 +104,11 @@ def all_findings(data: CurationInput) -> DataFrame:
     ).withColumn("severity", _severity())
 
 
-def first_failed_rule() -> Column:
-    """An aggregate over findings: the first of the error rules among them, or null if there are only warnings.
-
-    An error that is none of the ``RULES``, such as unreadable input, comes before them all.
-    """
-    step = F.array_position(F.lit(list(RULES)), F.col("rule"))
-    return F.min_by("rule", F.when(F.col("severity") == "error", step))
+def first_failed_rule(precedence: Sequence[str] = RULES) -> Column:
+    """An aggregate over findings: the first of the error rules among them, or null if there are only warnings."""
+    rules = F.lit(list(precedence))
+    step = F.when(F.col("severity") == "error", F.array_position(rules, F.col("rule")))
+    return F.get(rules, F.min(step).cast("int") - 1)
 
 
 def summarise_rules(findings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from proofsheet.curation.waivers import drop_waived
 from proofsheet.functions.predicates import differs
 from proofsheet.model import MEASUREMENTS, NATURAL_KEY, PROTECTED
 from proofsheet.operators.groups import first_per_key
-from proofsheet.operators.joins import attach, drop_listed, join_null_safe, keep_listed
+from proofsheet.operators.joins import attach, drop_listed, join_null_safe, keep_listed, splittable_join
 from proofsheet.operators.neighbours import pairs_differing_in_one
 from proofsheet.operators.reshape import case, unfold, union_all
 
@@ -55,8 +55,8 @@ def changed_values(sheet: DataFrame, baseline: DataFrame, scope: Sequence[str] =
     originals = _protected_values(baseline, keys, "baseline_row", "expected")
     present = _protected_values(sheet, keys, "sheet_row", "actual")
     versions = originals.drop("baseline_row").distinct()
-    changed = present.join(versions, keys).filter(F.col("actual") != F.col("expected"))
-    pairs = originals.join(changed, [*keys, "expected"])
+    changed = splittable_join(present, versions, keys).filter(F.col("actual") != F.col("expected"))
+    pairs = splittable_join(originals, changed, [*keys, "expected"])
     cells = unfold(pairs, [*keys, "sheet_row", "baseline_row"], _cell_changes("expected", "actual"))
     values = ["expected_text", "actual_text", "expected_number", "actual_number"]
     return cells.select(*scope, "sheet_row", "baseline_row", "column_name", "id", *values)

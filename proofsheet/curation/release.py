@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.citations.identifier_map import resolve_references
-from proofsheet.curation.catalog import printed_tables, with_manual_codes
+from proofsheet.curation.catalog import printed_tables, unlisted_tables, with_manual_codes
 from proofsheet.curation.group_rules import table_integrity
 from proofsheet.functions.predicates import names_where
 from proofsheet.model import POSITION, PROTECTED, TABLE_KEY
 from proofsheet.operators.groups import first_per_key
-from proofsheet.operators.joins import attach, drop_listed
+from proofsheet.operators.joins import attach
 
 
 def held_back_rows(positioned: DataFrame) -> DataFrame:
@@ -25,13 +25,13 @@ def table_notes(
     """The code and the first listed comment of each printed table."""
     codes = with_manual_codes(printed_tables(positioned, baseline), manual_codes).select(*TABLE_KEY, "table_code")
     comments = first_per_key(table_comments, TABLE_KEY, "row_ord").select(*TABLE_KEY, "comment")
-    return attach(codes, comments, TABLE_KEY)
+    return codes.join(comments, list(TABLE_KEY), "left")
 
 
 def released_rows(
     positioned: DataFrame, held_back: DataFrame, notes: DataFrame, identifier_map: DataFrame
 ) -> DataFrame:
     """The rows of all tables that are not held back, with their ``table_notes``, pmid and DOI."""
-    rows = attach(positioned, drop_listed(notes, held_back, TABLE_KEY), TABLE_KEY, "inner")
+    rows = attach(positioned, unlisted_tables(notes, held_back), TABLE_KEY, "inner")
     resolved = resolve_references(rows, identifier_map)
     return resolved.select("row_ord", "id", *POSITION, *PROTECTED, "table_code", "comment", "pmid", "doi")

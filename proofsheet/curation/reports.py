@@ -18,7 +18,7 @@ from proofsheet.operators.reshape import union_all
 def curation_progress(tables: DataFrame, manual_codes: DataFrame, table_comments: DataFrame) -> DataFrame:
     """How many ``printed_tables`` are coded, commented and spellchecked, per page, per instalment and in all."""
     comments = table_comments.groupBy(*TABLE_KEY).agg(F.bool_or(_is_spellchecked()).alias("spellchecked"))
-    progress = attach(with_manual_codes(tables, manual_codes), comments, TABLE_KEY)
+    progress = with_manual_codes(tables, manual_codes).join(comments, list(TABLE_KEY), "left")
     # A rollup of nothing has no total. This row of nulls counts for nothing but makes sure that there is one.
     anchor = tables.sparkSession.range(1).select()
     levels = (

@@ -28,19 +28,14 @@ def revised_sheet(sheet: DataFrame, revisions: DataFrame) -> DataFrame:
 def sheet_changes(sheet: DataFrame, revisions: DataFrame) -> DataFrame:
     """The rows that the revisions add, remove or change in the end, with the names of the changed columns."""
     before = sheet.select("row_ord", F.struct(*SHEET_COLUMNS).alias("before"))
-    existed, deleted = F.isnotnull("before"), F.col("deleted")
-    edited = {name: existed & ~deleted & differs(F.col(name), F.col("before")[name]) for name in sorted(SHEET_COLUMNS)}
-    change = (
-        F.when(existed & deleted, "removed")
-        .when(~existed & ~deleted, "added")
-        .when(F.size("changed_columns") > 0, "changed")
-    )
-    return (
-        latest_revisions(revisions)
-        .join(before, "row_ord", "left")
-        .withColumn("changed_columns", names_where(edited))
-        .select("row_ord", change.alias("change"), "changed_columns")
-        .dropna(subset="change")
+    existed, is_kept = F.isnotnull("before"), ~F.col("deleted")
+    after = F.when(is_kept, F.struct(*SHEET_COLUMNS))
+    edited = names_where({name: differs(F.col(name), F.col("before")[name]) for name in sorted(SHEET_COLUMNS)})
+    compared = latest_revisions(revisions).join(before, "row_ord", "left")
+    return compared.filter(differs(F.col("before"), after)).select(
+        "row_ord",
+        F.when(~existed, "added").when(is_kept, "changed").otherwise("removed").alias("change"),
+        F.when(existed & is_kept, edited).otherwise(F.array()).alias("changed_columns"),
     )
 
 

@@ -1,5 +1,6 @@
 """Exclusion terms: words and phrases that point to an abstract of no interest."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -15,7 +16,7 @@ from proofsheet.literature.screening import INTERESTING, PENDING, UNINTERESTING,
 from proofsheet.operators.frequent import lossy_counts
 from proofsheet.operators.joins import attach
 from proofsheet.operators.ranking import number_rows, number_within
-from proofsheet.operators.reshape import spread
+from proofsheet.operators.reshape import spread, union_all
 
 DEFAULT_WEIGHT = 1.0
 
@@ -48,25 +49,25 @@ def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
     return attach(worded.select(*articles.columns, held.alias("term")), terms, ["term"], "inner")
 
 
-def score_articles(articles: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add ``n_terms`` and ``score``: the number of clean terms in the abstract and the sum of their weights."""
-    matches = term_matches(articles, terms)
-    scores = matches.groupBy("pmid").agg(F.count("*").alias("n_terms"), F.sum("weight").alias("score"))
-    return articles.join(scores, "pmid", "left").fillna(0, ["n_terms", "score"])
+def score_articles(articles: DataFrame, terms: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each ``pmid`` and its ``keep`` columns with ``n_terms`` and ``score``, the sum of the matching terms' weights."""
+    with_unmatched = union_all(term_matches(articles, terms), articles)
+    totals = F.count("term").alias("n_terms"), F.zeroifnull(F.sum("weight")).alias("score")
+    return with_unmatched.groupBy("pmid", *keep).agg(*totals)
 
 
 def rank_articles(articles: DataFrame, terms: DataFrame) -> DataFrame:
     """All articles with their score and their ``place``, the most promising first."""
-    return number_rows(score_articles(articles, terms).select("pmid", "n_terms", "score"), _reading_order(), "place")
+    return number_rows(score_articles(articles, terms), _reading_order(), "place")
 
 
 def reading_queues(found: DataFrame, ratings: DataFrame, terms: DataFrame) -> DataFrame:
     """Pool the hits of ``search_corpus``, and give the articles of each pending status their ``queue_rank``."""
-    pool = found.groupBy("pmid").agg(F.first("title").alias("title"), search_names())
-    scores = score_articles(found.select("pmid", "abstract").distinct(), terms).select("pmid", "score")
-    ranked = number_within(with_status(pool, ratings).join(scores, "pmid"), ["status"], _reading_order(), "queue_rank")
-    queue_rank = F.when(F.col("status").isin(*PENDING), F.col("queue_rank"))
-    return ranked.withColumn("queue_rank", queue_rank).drop("group_size")
+    pool = found.groupBy("pmid", "title", "abstract").agg(search_names())
+    scored = with_status(score_articles(pool, terms, keep=["title", "searches"]), ratings)
+    ranked = number_within(scored, ["status"], _reading_order(), "place")
+    queue_rank = F.when(F.col("status").isin(*PENDING), F.col("place"))
+    return ranked.select("pmid", "title", "searches", "status", "score", queue_rank.alias("queue_rank"))
 
 
 def review_terms(articles: DataFrame, ratings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def review_terms(articles: DataFrame, ratings: DataFrame, terms: DataFrame) -> D
 def recall_curve(articles: DataFrame, ratings: DataFrame, terms: DataFrame, step: int = 5) -> DataFrame:
     """How many interesting articles are among the best-ranked labelled ones, for every ``step`` percent read."""
     labelled = with_label(articles, ratings).filter(F.isnotnull("label"))
-    ranked = number_rows(score_articles(labelled, terms).select("pmid", "score", "label"), _reading_order(), "place")
+    ranked = number_rows(score_articles(labelled, terms, keep=["label"]), _reading_order(), "place")
     n_labelled = ranked.count()
     points = []
     for percent in range(step, 101, step):

@@ -2,13 +2,13 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions.text import words
 from proofsheet.literature.screening import UNINTERESTING, label_counts, with_label
-from proofsheet.operators.joins import attach
+from proofsheet.operators.joins import attach, keep_listed
 from proofsheet.operators.reshape import spread, union_all
 from proofsheet.workspace import materialize
 
@@ -16,30 +16,39 @@ from proofsheet.workspace import materialize
 MIN_ABSTRACTS = 3
 MIN_LIFT = 1.5
 
-# The length of a cluster centre, which every task holds. The most frequent telling words are used.
-MAX_FEATURES = 1 << 16
+# Words are hashed into this many slots each, which keeps collisions rare, up to a centre that any task can hold.
+SLOTS_PER_WORD = 8
+MAX_SLOTS = 1 << 18
 
 
 def assign_topics(articles: DataFrame, ratings: DataFrame, n_topics: int = 12, seed: int = 0) -> DataFrame:
-    """Give each rejected article its distinct ``words`` and a ``topic``, or null if it has no telling word.
+    """Give each rejected article its distinct telling ``words`` and a ``topic``, which is null if it has none.
 
     Abstracts are clustered by spherical k-means on their telling words, weighted by rarity. Words that accepted
     abstracts use just as much would only blur the fields.
     """
     labelled = spread(with_label(articles, ratings).filter(F.isnotnull("label")), "pmid")
     texts = materialize(labelled.select("pmid", "label", F.array_distinct(words(F.col("abstract"))).alias("words")))
-    rejected = texts.filter(F.col("label") == UNINTERESTING).drop("label")
-    vocabulary = _telling_words(texts)
-    if not vocabulary:
-        return rejected.withColumn("topic", F.lit(None).cast("int"))
+    rejected = texts.filter(F.col("label") == UNINTERESTING)
+    vocabulary = materialize(_telling_words(texts))
+    n_slots = min(SLOTS_PER_WORD * vocabulary.count(), MAX_SLOTS)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="held")
-    is_telling = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    clustering = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
-    steps = Pipeline(stages=[vectorizer, IDF(inputCol="held", outputCol="features"), clustering])
-    telling = rejected.filter(is_telling)
-    clustered = steps.fit(telling).transform(telling).select("pmid", "words", "topic")
-    return materialize(union_all(clustered, rejected.filter(~is_telling)))
+    held = keep_listed(rejected.select("pmid", F.explode("words").alias("word")), vocabulary, ["word"])
+    # k-means draws its first centres by position, so equal input must come in equal order.
+    telling = materialize(held.groupBy("pmid").agg(F.collect_list("word").alias("words")).sortWithinPartitions("pmid"))
+    if n_slots:
+        steps = [
+            HashingTF(inputCol="words", outputCol="held", numFeatures=n_slots, binary=True),
+            IDF(inputCol="held", outputCol="features"),
+        ]
+        # One more abstract without any word keeps a word that all others hold from weighing nothing.
+        blank = telling.sparkSession.range(1).select(F.array().alias("words"))
+        vectors = Pipeline(stages=steps).fit(union_all(telling, blank)).transform(telling)
+        clustering = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
+        clustered = clustering.fit(vectors).transform(vectors)
+    else:
+        clustered = telling.withColumn("topic", F.lit(None).cast("int"))
+    return materialize(rejected.select("pmid").join(clustered.select("pmid", "words", "topic"), "pmid", "left"))
 
 
 def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
@@ -61,9 +70,8 @@ def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
     return best.groupBy("topic", "n_articles").agg(typical_words.alias("typical_words"))
 
 
-def _telling_words(texts: DataFrame) -> list[str]:
+def _telling_words(texts: DataFrame) -> DataFrame:
     n_rejected, n_accepted = texts.agg(*label_counts()).first()
     counts = texts.select("label", F.explode("words").alias("word")).groupBy("word").agg(*label_counts())
     is_lifted = F.col("n_rejected") / max(n_rejected, 1) >= MIN_LIFT * F.col("n_accepted") / max(n_accepted, 1)
-    telling = counts.filter((F.col("n_rejected") >= MIN_ABSTRACTS) & is_lifted)
-    return [row.word for row in telling.orderBy(F.desc("n_rejected"), "word").take(MAX_FEATURES)]
+    return counts.filter((F.col("n_rejected") >= MIN_ABSTRACTS) & is_lifted).select("word")

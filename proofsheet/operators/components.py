@@ -45,7 +45,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """From pairs of bigint nodes, give each ``node`` but the lowest of its component that lowest one as ``parent``."""
     edges = _merge_within_tasks(links.toDF("node", "parent"))
     while not _are_stars(edges):
-        edges = _merge_within_tasks(_small_star(_large_star(edges)))
+        edges = _merge_within_tasks(_small_star(materialize(_large_star(edges))))
     return edges
 
 

@@ -1,30 +1,43 @@
-"""Equi-joins that stay parallel when one key is very common.
+"""Equi-joins that stay parallel when one key is very common. Where both sides are unique, a plain join is cheaper.
 
 Adaptive execution splits an oversized join partition over many tasks, but only if both inputs come straight from a
-shuffle. A lookup that was just aggregated on the join key does not: its partitioning is reused, and all rows of a hot
-key end up in one task. The joins here compare with ``<=>``, which Spark hashes differently from a grouping key. That
-costs one more shuffle of the lookup and makes every one of them splittable. None carries a broadcast hint, so a side is
-broadcast only if Spark finds it below ``spark.sql.autoBroadcastJoinThreshold``.
+shuffle. An input that was just aggregated or joined on the same key does not: Spark reuses its partitioning, and all
+rows of a hot key end up in one task. The joins here also compare a hash of the key, seeded per join. No earlier
+partitioning fits that, so each of them can be split. None carries a broadcast hint, so a side is broadcast only if
+Spark finds it below ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.functions.predicates import is_filled
 
+def splittable_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """Join on ``keys``, which must have the same types on both sides. The result keeps the key columns of ``left``."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if mismatched := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"Join keys differ in type between the two sides: {', '.join(mismatched)}")
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null matching null. The key columns of the result are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    seed = F.lit(zlib.crc32(f"{how} {left.columns} {right.columns}".encode()))
+    condition = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *aliases.values())]
+    for key, alias in aliases.items():
+        condition.append(F.equal_null(key, alias) if match_nulls else F.col(key) == F.col(alias))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null matching null."""
+    return splittable_join(left, right, keys, how, match_nulls=True)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key. A key with a null in it matches nothing."""
-    return join_null_safe(rows, lookup.filter(is_filled(keys)), keys, how)
+    return splittable_join(rows, lookup, keys, how)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,10 +14,10 @@ from proofsheet.concurrency import run_together
 from proofsheet.curation import catalog, findings
 from proofsheet.curation.sheet import positioned_rows
 from proofsheet.model import TABLE_KEY
-from proofsheet.operators.joins import attach, keep_listed
+from proofsheet.operators.joins import drop_listed, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.tables import write_table
+from proofsheet.sinks.tables import write_table, write_tables
 from proofsheet.sinks.worklists import write_worklist_per_group
 from proofsheet.sources import downloads
 from proofsheet.sources.decoding import decode_files
@@ -52,14 +52,13 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     The outcome has one row per snapshot, with its first failed rule or else its counts. It names a failed rule if any
     snapshot failed: that of the lowest such snapshot.
     """
-    needed = [*kinds, BASELINE_KIND]
-    inputs = keep_listed(files.filter(F.col("kind").isin(needed)), files.filter(F.col("kind").isin(*kinds)), _SCOPE)
-    staged = _stage(decode_files(inputs.select("file_id", "snapshot_id", "kind", "content")))
-    is_usable = (F.count("problem") == 0) & (F.size(F.collect_set("kind")) == len(needed))
-    snapshots = staged.filter(F.isnull("dataset")).groupBy(*_SCOPE).agg(is_usable.alias("usable"))
-    data = findings.CurationInput(*(_dataset(staged, name) for name in _DATASETS), waivers, _SCOPE)
+    snapshots, datasets = _load(files, kinds)
+    data = findings.CurationInput(*datasets, waivers, _SCOPE)
+    unusable = snapshots.filter(~F.col("usable")).select(
+        *_SCOPE, F.lit(UNUSABLE_INPUT).alias("rule"), F.lit("error").alias("severity")
+    )
+    found = write_table(union_all(findings.all_findings(data), unusable), f"{output}/findings")
 
-    found = write_table(_findings(data, snapshots), f"{output}/findings")
     verdicts = materialize(_verdicts(snapshots, found))
     counts = _export_worklists(data, verdicts.filter(F.isnull("failed_rule")).select(*_SCOPE), output)
     summary = write_table(verdicts.join(counts, list(_SCOPE), "left"), f"{output}/summary")
@@ -71,29 +70,27 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     return Outcome(summary, {"snapshots": n_snapshots, "failed_snapshots": n_failed}, first_failure)
 
 
-def _stage(decoded: DataFrame) -> DataFrame:
-    """Store the file verdicts and the rows of all datasets side by side, so that each rule reads only its columns."""
-    cells = {
-        name: F.when(F.col("dataset") == name, LAYOUTS[name].parse_cells(F.col("cells"))) for name in _DATASETS
-    }
-    rows = downloads.single_rows(decoded.withColumns(cells))
-    columns = [*_SCOPE, "kind", "problem", "dataset", F.struct("file_id", "row_nr").alias("row_ord"), *_DATASETS]
-    return write_table(rows.select(*columns), fresh_folder(decoded.sparkSession))
-
+def _load(files: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
+    """Each snapshot with whether it is ``usable``, and the rows of the usable ones for each of ``_DATASETS``.
 
-def _dataset(staged: DataFrame, name: str) -> DataFrame:
-    return staged.filter(F.col("dataset") == name).select(*_SCOPE, "row_ord", f"{name}.*")
+    The files are decoded once, and their rows stored as Parquet so that each rule reads only its columns.
+    """
+    needed = [*kinds, BASELINE_KIND]
+    inputs = keep_listed(files.filter(F.col("kind").isin(needed)), files.filter(F.col("kind").isin(*kinds)), _SCOPE)
+    decoded = materialize(decode_files(inputs.select("file_id", *_SCOPE, "kind", "content")))
+    is_usable = (F.count("problem") == 0) & (F.size(F.collect_set("kind")) == len(needed))
+    snapshots = materialize(downloads.file_verdicts(decoded).groupBy(*_SCOPE).agg(is_usable.alias("usable")))
 
+    def rows_of(dataset: str) -> DataFrame:
+        rows = drop_listed(downloads.typed_rows(decoded, dataset), snapshots.filter(~F.col("usable")), _SCOPE)
+        return rows.select(*_SCOPE, F.struct("file_id", "row_nr").alias("row_ord"), *LAYOUTS[dataset].columns)
 
-def _findings(data: findings.CurationInput, snapshots: DataFrame) -> DataFrame:
-    """The findings of the usable snapshots. Those of any other would mislead, so it gets just one that says why."""
-    judged = attach(findings.all_findings(data), snapshots.filter("usable").select(*_SCOPE), _SCOPE, "inner")
-    unusable = snapshots.filter(~F.col("usable")).select(*_SCOPE)
-    return union_all(judged, unusable.withColumns({"rule": F.lit(UNUSABLE_INPUT), "severity": F.lit("error")}))
+    stored = write_tables(fresh_folder(files.sparkSession), **{name: rows_of(name) for name in _DATASETS})
+    return snapshots, list(stored.values())
 
 
 def _verdicts(snapshots: DataFrame, found: DataFrame) -> DataFrame:
-    failed_rule = findings.first_failed_rule()
+    failed_rule = findings.first_failed_rule([UNUSABLE_INPUT, *findings.RULES])
     n_warnings = F.when(failed_rule.isNull(), F.count_if(F.col("severity") == "warning"))
     with_clean_ones = union_all(found, snapshots.select(*_SCOPE))
     return with_clean_ones.groupBy(*_SCOPE).agg(failed_rule.alias("failed_rule"), n_warnings.alias("n_warnings"))

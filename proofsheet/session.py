@@ -10,6 +10,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and broadcasts a side only after measuring it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows with equal keys compress so well that a hot partition is slow long before the default of 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept input however late it comes, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -40,3 +40,14 @@ class Feed:
             batch.write.format("noop").mode("append").save()
         else:
             self.write(batch, batch_id + 1)
+
+
+def stage(rows: DataFrame, table: VersionedTable, name: str) -> DataFrame:
+    """Store rows that a batch for ``table`` is going to join, in place of those of the batch before.
+
+    Spark then knows their size, and can broadcast a small batch rather than shuffle the large table that it meets. They
+    are also read back outside the stream's own session, in which adaptive execution is off and no hot key is split.
+    """
+    path = f"{table.path}/staged_{name}"
+    rows.write.parquet(path, "overwrite")
+    return table.spark.read.schema(rows.schema).parquet(path)

@@ -9,8 +9,7 @@ from proofsheet.operators.joins import drop_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.sinks.versioned import VersionedTable
 from proofsheet.sources.tables import Tables
-from proofsheet.streaming.feed import Feed
-from proofsheet.workspace import materialize
+from proofsheet.streaming.feed import Feed, stage
 
 
 def search_inbox(tables: Tables, output: str) -> Feed:
@@ -19,9 +18,7 @@ def search_inbox(tables: Tables, output: str) -> Feed:
     known = union_all(tables["ratings"].select("pmid"), tables["identifier_map"].select("pmid"))
 
     def add_unknown(batch: DataFrame, version: int) -> None:
-        # Joined after the aggregate, where a much-found article is one row, and from a copy, as a join with nothing
-        # to match may skip its other side and would leave the state behind.
-        inbox.upsert(drop_listed(materialize(batch), known, ["pmid"]), version)
+        inbox.upsert(drop_listed(stage(batch, inbox, "sightings"), known, ["pmid"]), version)
 
     return Feed(first_sightings(tables.stream("search_hits")), inbox, add_unknown)
 

@@ -14,8 +14,7 @@ from proofsheet.operators.joins import keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.sinks.versioned import REMOVED, VersionedTable
 from proofsheet.sources.tables import Tables
-from proofsheet.streaming.feed import Feed
-from proofsheet.workspace import materialize
+from proofsheet.streaming.feed import Feed, stage
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -39,7 +38,7 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
     labels = ["revision_id", "row_ord", "saved_at", "curator"]
 
     def judge(batch: DataFrame, version: int) -> None:
-        edits = materialize(batch)
+        edits = stage(batch, alerts, "edits")
         changed = flag_changed_rows(edits, keep_listed(tables["baseline"], edits, ["id"])).filter("is_changed")
         broken = union_all(
             broken_row_rules(edits, tables.get("waivers"), labels).drop("column_name").distinct(),
@@ -54,18 +53,18 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
 def table_status(tables: Tables, output: str) -> Feed:
     """Keep the integrity of every printed table current, judging again only those that edited rows leave or enter."""
     columns = ["row_ord", *POSITION, *TABLE_CONSTANTS]
-    placed = VersionedTable(tables.spark, f"{output}/table_status/_placed_rows", ["row_ord"])
+    placed = VersionedTable(tables.spark, f"{output}/table_status/placed_rows", ["row_ord"])
     status = VersionedTable(tables.spark, f"{output}/table_status", TABLE_KEY)
     if not status.exists():
         status.replace(_judge_tables(placed.replace(positioned_rows(tables["curated"]).select(*columns), version=0)))
 
     def update(batch: DataFrame, version: int) -> None:
-        edits = materialize(batch)
+        edits = stage(batch, status, "edits")
         arrivals = edits.filter(~F.col(REMOVED)).drop(REMOVED)
         # Read as of before this version, so that a replay after a stop between the two writes comes out the same.
         earlier = placed.read(before=version)
         departures = earlier.join(edits, "row_ord", "left_semi")
-        touched = materialize(union_all(arrivals, departures).select(*TABLE_KEY).distinct())
+        touched = stage(union_all(arrivals, departures).select(*TABLE_KEY).distinct(), status, "keys")
         stayed = keep_listed(earlier, touched, TABLE_KEY).join(edits, "row_ord", "left_anti")
         verdicts = touched.join(_judge_tables(union_all(stayed, arrivals)), list(TABLE_KEY), "left")
         placed.upsert(edits, version)

@@ -23,7 +23,7 @@ def table(spark, names, rows):
 
 @pytest.mark.parametrize("hot_key", [0, None])
 @pytest.mark.parametrize("join", [joins.attach, joins.drop_listed])
-def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark, configure, join, hot_key):
+def test_a_hot_key_is_split_even_right_after_an_aggregate_and_a_join_on_it(spark, configure, join, hot_key):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -33,9 +33,15 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark, config
     )
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
     rows = spark.range(30_000, numPartitions=8).select(key.alias("key"), F.sha2(F.hex("id"), 256).alias("load"))
-    joined = join(rows, rows.groupBy("key").count(), ["key"])
+    lookup = rows.groupBy("key").count()
+    joined = joins.attach(join(rows, lookup.filter("key % 2 = 1"), ["key"]), lookup.toDF("key", "again"), ["key"])
     joined.collect()
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
+
+
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="id"):
+        joins.attach(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
 
 
 def test_null_keys_match_only_in_the_null_safe_join(spark):
