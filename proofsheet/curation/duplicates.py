@@ -12,8 +12,8 @@ from proofsheet.operators.joins import attach, join_null_safe
 def twins_of_marked_duplicates(sheet: DataFrame) -> DataFrame:
     """Per row marked as a duplicate, its unmarked twins. With none, dropping the row would lose a measurement."""
     marked = sheet.filter(F.col("entry_nr") == DUPLICATE_MARK)
-    survivors = unmarked_rows(sheet).groupBy(*PROTECTED)
-    twins = survivors.agg(F.count("*").alias("n_twins"), F.min("row_ord").alias("twin_row"))
+    survivors = join_null_safe(unmarked_rows(sheet), marked.select(*PROTECTED).distinct(), PROTECTED, "left_semi")
+    twins = survivors.groupBy(*PROTECTED).agg(F.count("*").alias("n_twins"), F.min("row_ord").alias("twin_row"))
     matched = join_null_safe(marked, twins, PROTECTED, "left")
     return matched.select("row_ord", "id", F.zeroifnull("n_twins").alias("n_twins"), "twin_row")
 

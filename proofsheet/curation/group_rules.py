@@ -19,14 +19,14 @@ from proofsheet.operators.sequences import missing_numbers, summarise_numbering
 
 def reused_ids(positioned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rows whose id an earlier row has already, with that id's ``first_row_ord``."""
-    with_id = positioned.filter(F.isnotnull("id")).select(*scope, "row_ord", "id")
-    return later_repeats(with_id, [*scope, "id"]).drop("n_rows")
+    return later_repeats(positioned.filter(F.isnotnull("id")), [*scope, "id"]).drop("n_rows")
 
 
 def numbered_reused_ids(positioned: DataFrame) -> DataFrame:
     """``reused_ids`` with each row's place among all uses of its id as ``occurrence``."""
-    repeats = number_within(reused_ids(positioned), ["id"], ["row_ord"], "repeat")
-    return repeats.select("row_ord", "id", "first_row_ord", (F.col("repeat") + 1).alias("occurrence"))
+    columns = ["row_ord", "id", "first_row_ord"]
+    repeats = number_within(reused_ids(positioned).select(*columns), ["id"], ["row_ord"], "repeat")
+    return repeats.select(*columns, (F.col("repeat") + 1).alias("occurrence"))
 
 
 def table_integrity(positioned: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

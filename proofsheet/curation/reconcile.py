@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.curation.waivers import drop_waived
 from proofsheet.functions.predicates import differs
-from proofsheet.model import MEASUREMENTS, NATURAL_KEY, PROTECTED
+from proofsheet.model import MEASUREMENTS, NATURAL_KEY, PROTECTED, TABLE_KEY
 from proofsheet.operators.groups import first_per_key
 from proofsheet.operators.joins import attach, drop_listed, join_null_safe, keep_listed, splittable_join
 from proofsheet.operators.neighbours import pairs_differing_in_one
@@ -62,15 +62,15 @@ def changed_values(sheet: DataFrame, baseline: DataFrame, scope: Sequence[str] =
     return cells.select(*scope, "sheet_row", "baseline_row", "column_name", "id", *values)
 
 
-def flag_changed_rows(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Add ``is_changed``, true for the rows that ``changed_values`` lists, without forming any pairs.
+def changed_rows(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The sheet rows that ``changed_values`` lists, each once, found without forming any pairs.
 
     A row equals every baseline row of its id exactly if it equals both the lowest and the highest of them.
     """
     values = F.struct(*PROTECTED)
     extremes = baseline.groupBy("id").agg(F.min(values).alias("_lowest"), F.max(values).alias("_highest"))
-    is_changed = F.isnotnull("_lowest") & ((values != F.col("_lowest")) | (values != F.col("_highest")))
-    return attach(sheet, extremes, ["id"]).select(*sheet.columns, is_changed.alias("is_changed"))
+    is_changed = (values != F.col("_lowest")) | (values != F.col("_highest"))
+    return attach(sheet, extremes, ["id"], "inner").filter(is_changed).select(*sheet.columns)
 
 
 def restore_protected(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -122,6 +122,18 @@ def near_reentered_rows(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
     return pairs.toDF("sheet_row", "baseline_row", "column_name", "sheet_value", "baseline_value")
 
 
+def added_measurements(positioned: DataFrame) -> DataFrame:
+    """The rows that curators added, which the baseline has yet to take over.
+
+    ``in_new_table`` is true if no row of their printed table has an id, so that the baseline missed the whole table.
+    """
+    tables = positioned.groupBy(*TABLE_KEY).agg(
+        F.bool_and(F.isnull("id")).alias("in_new_table"), F.bool_or(F.isnull("id")).alias("has_added")
+    )
+    added = positioned.filter(F.isnull("id")).drop("id")
+    return attach(added, tables.filter("has_added").drop("has_added"), TABLE_KEY)
+
+
 def match_by_values(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
     """Per sheet row, how many baseline rows have its natural key, and whether one of them has its id.
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.citations.identifier_map import resolve_references
-from proofsheet.curation.catalog import printed_tables, unlisted_tables, with_manual_codes
+from proofsheet.curation.catalog import unlisted_tables, with_manual_codes
 from proofsheet.curation.group_rules import table_integrity
 from proofsheet.functions.predicates import names_where
 from proofsheet.model import POSITION, PROTECTED, TABLE_KEY
 from proofsheet.operators.groups import first_per_key
 from proofsheet.operators.joins import attach
 
+NOTES = ("table_code", "comment", "pmid", "doi")
+
 
 def held_back_rows(positioned: DataFrame) -> DataFrame:
     """All rows of the tables that are not fit for release, with the table's ``broken_rules``."""
@@ -20,18 +22,18 @@ def held_back_rows(positioned: DataFrame) -> DataFrame:
 
 
 def table_notes(
-    positioned: DataFrame, baseline: DataFrame, manual_codes: DataFrame, table_comments: DataFrame
+    tables: DataFrame, manual_codes: DataFrame, table_comments: DataFrame, identifier_map: DataFrame
 ) -> DataFrame:
-    """The code and the first listed comment of each printed table."""
-    codes = with_manual_codes(printed_tables(positioned, baseline), manual_codes).select(*TABLE_KEY, "table_code")
+    """The code, the first listed comment, the pmid and the DOI of each of the ``printed_tables``.
+
+    All rows of an intact table cite one publication, so it is looked up once per table and not once per row.
+    """
     comments = first_per_key(table_comments, TABLE_KEY, "row_ord").select(*TABLE_KEY, "comment")
-    return codes.join(comments, list(TABLE_KEY), "left")
+    commented = with_manual_codes(tables, manual_codes).join(comments, list(TABLE_KEY), "left")
+    return resolve_references(commented, identifier_map).select(*TABLE_KEY, *NOTES)
 
 
-def released_rows(
-    positioned: DataFrame, held_back: DataFrame, notes: DataFrame, identifier_map: DataFrame
-) -> DataFrame:
-    """The rows of all tables that are not held back, with their ``table_notes``, pmid and DOI."""
+def released_rows(positioned: DataFrame, held_back: DataFrame, notes: DataFrame) -> DataFrame:
+    """The rows of all tables that are not held back, with their ``table_notes``."""
     rows = attach(positioned, unlisted_tables(notes, held_back), TABLE_KEY, "inner")
-    resolved = resolve_references(rows, identifier_map)
-    return resolved.select("row_ord", "id", *POSITION, *PROTECTED, "table_code", "comment", "pmid", "doi")
+    return rows.select("row_ord", "id", *POSITION, *PROTECTED, *NOTES)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from proofsheet.curation import group_rules, row_rules
 from proofsheet.curation.catalog import with_manual_codes
-from proofsheet.curation.reconcile import flag_changed_rows
+from proofsheet.curation.reconcile import changed_rows
 from proofsheet.curation.sheet import is_marked, is_positioned, positioned_rows
 from proofsheet.curation.waivers import WAIVER_KEYS
 from proofsheet.functions.cells import folded, non_empty
 from proofsheet.functions.text import words
 from proofsheet.model import NATURAL_KEY, TABLE_KEY
-from proofsheet.operators.joins import attach, drop_listed, flag_listed, join_null_safe, keep_listed
+from proofsheet.operators.joins import attach, drop_listed, join_null_safe, keep_listed
 from proofsheet.operators.reshape import union_all
 
 
@@ -55,18 +55,24 @@ def baseline_coverage(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def curator_scorecard(sheet: DataFrame, baseline: DataFrame, waivers: DataFrame | None = None) -> DataFrame:
     """Per curator, their rows and how many of them break a row rule or differ from the baseline."""
-    flagged = union_all(
-        row_rules.broken_row_rules(sheet, waivers, ["row_ord"]), group_rules.reused_ids(positioned_rows(sheet))
+    findings = union_all(
+        row_rules.broken_row_rules(sheet, waivers, ["row_ord", "curator"]),
+        group_rules.reused_ids(positioned_rows(sheet)).select("row_ord", "curator"),
     )
-    rows = flag_listed(flag_changed_rows(sheet, baseline), flagged, ["row_ord"], "is_flagged")
-    return rows.groupBy(folded(F.col("curator")).alias("curator")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_positioned()).alias("n_positioned"),
-        F.count_if(is_marked()).alias("n_marked"),
-        F.count_if(F.isnull("id")).alias("n_added"),
-        F.count_if("is_flagged").alias("n_flagged"),
-        F.count_if("is_changed").alias("n_changed"),
+    states = {
+        "n_rows": F.lit(True),
+        "n_positioned": is_positioned(),
+        "n_marked": is_marked(),
+        "n_added": F.isnull("id"),
+    }
+    # Stacking the three kinds of tally marks spares joining them back to the sheet row by row.
+    marks = union_all(
+        sheet.withColumns(states).select("curator", *states),
+        findings.select("row_ord", "curator").distinct().select("curator", F.lit(True).alias("n_flagged")),
+        changed_rows(sheet, baseline).select("curator", F.lit(True).alias("n_changed")),
     )
+    counts = (F.count_if(name).alias(name) for name in (*states, "n_flagged", "n_changed"))
+    return marks.groupBy(folded(F.col("curator")).alias("curator")).agg(*counts)
 
 
 def waiver_usage(waivers: DataFrame, sheet: DataFrame, baseline: DataFrame) -> DataFrame:

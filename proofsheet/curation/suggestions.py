@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.curation.catalog import with_baseline_details
+from proofsheet.curation.group_rules import table_integrity
 from proofsheet.curation.sheet import is_unworked, positioned_rows
 from proofsheet.functions.cells import finite
 from proofsheet.functions.codes import table_code
-from proofsheet.model import TABLE_KEY
+from proofsheet.functions.predicates import differs
+from proofsheet.model import TABLE_CONSTANTS, TABLE_KEY
 from proofsheet.operators.components import cluster_rows
 from proofsheet.operators.groups import most_common
 from proofsheet.operators.joins import attach, keep_listed
@@ -31,6 +33,19 @@ def suggest_positions(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
     return attach(unworked, places, ["table_code"], "inner")
 
 
+def minority_cells(positioned: DataFrame) -> DataFrame:
+    """The cells that make a printed table inconsistent: those that differ from what most of its rows have there.
+
+    ``n_support`` counts the rows with that ``suggested`` value. Ties go to null, then to the lowest text.
+    """
+    keys = [*TABLE_KEY, "column_name"]
+    mixed_tables = table_integrity(positioned).filter(~F.col("consistent"))
+    rows = materialize(keep_listed(positioned.select("row_ord", *TABLE_KEY, *TABLE_CONSTANTS), mixed_tables, TABLE_KEY))
+    cells = rows.unpivot(["row_ord", *TABLE_KEY], TABLE_CONSTANTS, "column_name", "cell")
+    usual = most_common(cells.withColumnRenamed("cell", "suggested"), keys, ["suggested"]).drop("n_candidates")
+    return attach(cells, usual, keys).filter(differs(F.col("cell"), F.col("suggested")))
+
+
 def tangled_tables(positioned: DataFrame, baseline: DataFrame) -> DataFrame:
     """Printed tables that do not match a table code one to one, grouped into clusters that must be repaired together.
 
@@ -57,10 +72,11 @@ def outlying_constants(positioned: DataFrame, factor: float = 100, min_values: i
     k_prime, median = F.col("k_prime"), F.col("median")
     rows = positioned.filter(finite(k_prime).isNotNull()).select("row_ord", *TABLE_KEY, "k_prime")
     is_wide = (F.count_if(k_prime > 0) >= min_values) & (F.max(k_prime) > factor * F.min(k_prime))
-    suspects = keep_listed(rows, rows.groupBy(*TABLE_KEY).agg(is_wide.alias("is_wide")).filter("is_wide"), TABLE_KEY)
+    wide_tables = rows.groupBy(*TABLE_KEY).agg(is_wide.alias("is_wide")).filter("is_wide")
+    suspects = materialize(keep_listed(rows, wide_tables, TABLE_KEY))
     medians = lower_median(suspects.filter(k_prime > 0), TABLE_KEY, "k_prime")
     direction = F.when(k_prime > factor * median, "high").when(factor * k_prime < median, "low")
-    return attach(rows, medians, TABLE_KEY, "inner").withColumn("direction", direction).dropna(subset="direction")
+    return attach(suspects, medians, TABLE_KEY, "inner").withColumn("direction", direction).dropna(subset="direction")
 
 
 def _with_code(rows: DataFrame, baseline: DataFrame) -> DataFrame:

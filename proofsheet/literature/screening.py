@@ -38,7 +38,7 @@ def with_status(articles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def with_label(articles: DataFrame, ratings: DataFrame, rating: str = "abstract_rating") -> DataFrame:
-    """Add ``label`` to a frame with one row per pmid: the current value of ``rating``, or null if it is unrated."""
+    """Add ``label`` to a frame with few rows per pmid: the current value of ``rating``, or null if it is unrated."""
     rated = current_ratings(ratings).filter(F.col(rating).isin(UNINTERESTING, INTERESTING))
     return articles.join(rated.select("pmid", F.col(rating).alias("label")), "pmid", "left")
 

@@ -28,7 +28,7 @@ def predict_interest(articles: DataFrame, ratings: DataFrame, terms: DataFrame)
     """
     labelled = with_label(articles, ratings)
     n_rejected, n_accepted = labelled.agg(*label_counts()).first()
-    matches = materialize(term_matches(labelled, terms).select("pmid", "label", "term"))
+    matches = materialize(with_label(term_matches(articles, terms).select("pmid", "term"), ratings))
 
     if_rejected = (F.col("n_rejected") + 1) / (n_rejected + 2)
     if_accepted = (F.col("n_accepted") + 1) / (n_accepted + 2)

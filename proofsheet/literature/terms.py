@@ -72,7 +72,7 @@ def reading_queues(found: DataFrame, ratings: DataFrame, terms: DataFrame) -> Da
 
 def review_terms(articles: DataFrame, ratings: DataFrame, terms: DataFrame) -> DataFrame:
     """Per clean term, how many rejected, accepted and unrated articles it would exclude."""
-    matches = term_matches(with_label(articles, ratings), terms)
+    matches = with_label(term_matches(articles, terms), ratings)
     counts = matches.groupBy("term").agg(*label_counts(), F.count_if(F.isnull("label")).alias("n_unlabelled"))
     share = F.try_divide("n_rejected", F.col("n_rejected") + F.col("n_accepted"))
     return terms.select("term").join(counts, "term", "left").fillna(0).withColumn("rejected_share", share)

@@ -3,8 +3,8 @@
 Adaptive execution splits an oversized join partition over many tasks, but only if both inputs come straight from a
 shuffle. An input that was just aggregated or joined on the same key does not: Spark reuses its partitioning, and all
 rows of a hot key end up in one task. The joins here also compare a hash of the key, seeded per join. No earlier
-partitioning fits that, so each of them can be split. None carries a broadcast hint, so a side is broadcast only if
-Spark finds it below ``spark.sql.autoBroadcastJoinThreshold``.
+partitioning fits that, so each of them can be split. A side is broadcast only if Spark finds it below
+``spark.sql.autoBroadcastJoinThreshold``, or if ``broadcast_if_few`` has counted it.
 """
 
 import zlib
@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.workspace import materialize
+
+# This many bigint ids make a hash table of about 100 MB.
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -54,3 +59,13 @@ def flag_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
     """Add the boolean column ``flag``, which tells whether the row's key stands in ``listed``."""
     lookup = listed.select(*keys).distinct().withColumn(flag, F.lit(True))
     return attach(rows, lookup, keys).withColumn(flag, F.isnotnull(flag))
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Compute a column of distinct bigint ids now, and mark it for broadcast if they are few enough.
+
+    This pays before a join with very wide rows, such as whole files. Left to itself, Spark would start to shuffle those
+    before it learns how small their partner is.
+    """
+    computed = materialize(ids)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_IDS else computed

@@ -23,7 +23,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return ordered.withColumn(name, F.lit(list(starts))[partition] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
+    return ordered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

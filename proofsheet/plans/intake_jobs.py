@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.concurrency import run_together
+from proofsheet.operators.joins import broadcast_if_few
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.tables import write_table
+from proofsheet.sinks.tables import write_table, write_tables
 from proofsheet.sinks.versioned import VersionedTable
 from proofsheet.sources import downloads
 from proofsheet.sources.decoding import decode_files
@@ -18,11 +19,8 @@ from proofsheet.workspace import materialize
 
 def inspect_downloads(tables: Tables, output: str) -> Outcome:
     """Store a verdict on every downloaded file, and copy the unusable ones to a quarantine with their problem."""
-    files = tables["source_files"]
-    report = write_table(downloads.inspect_files(files), f"{output}/intake_report")
-    problems = report.filter(~F.col("usable")).select("file_id", "problem")
-    write_table(files.join(problems, "file_id"), f"{output}/quarantine")
-    return Outcome(report.select("file_id", "kind", "n_bytes", "usable", "n_rows", "copy_of"))
+    report, unusable = downloads.inspect_files(tables["source_files"])
+    return Outcome(write_tables(output, intake_report=report, quarantine=unusable)["intake_report"])
 
 
 def load_workbook_sheets(tables: Tables, output: str) -> Outcome:
@@ -72,7 +70,10 @@ def _load(
         VersionedTable(tables.spark, f"{folder}/{name}", ["file_id"])
         for name in ("rows", "unusable_files", "rejected_cells")
     )
-    decoded = materialize(decode_files(rows.unseen(tables["source_files"].filter(F.col("kind").isin(*kinds)))))
+    files = tables["source_files"].filter(F.col("kind").isin(*kinds))
+    if rows.exists():
+        files = files.join(broadcast_if_few(rows.unseen(files.select("file_id"))), "file_id", "left_semi")
+    decoded = materialize(decode_files(files, datasets))
     run_together(
         tables.spark,
         lambda: unusable.append(unusable.unseen(downloads.unusable_files(decoded))),

@@ -21,9 +21,7 @@ from proofsheet.workspace import materialize
 
 def curate(tables: Tables, output: str) -> Outcome:
     """Check all rules, store the findings, and replace both worklists only if no fatal rule fails."""
-    data = findings.CurationInput(
-        tables["curated"], tables["baseline"], tables["manual_codes"], tables["table_comments"], tables.get("waivers")
-    )
+    data = curation_input(tables)
     stored = write_table(findings.all_findings(data), f"{output}/findings")
     failed_rule = _failed_rule(stored)
     if failed_rule is None:
@@ -114,8 +112,10 @@ def publish_release(tables: Tables, output: str) -> Outcome:
     """Publish the rows of all intact printed tables in one step, and store the other positioned rows apart."""
     positioned = positioned_rows(tables["curated"])
     held_back = VersionedTable(tables.spark, f"{output}/held_back").replace(release.held_back_rows(positioned))
-    notes = release.table_notes(positioned, tables["baseline"], tables["manual_codes"], tables["table_comments"])
-    rows = release.released_rows(positioned, held_back, notes, tables["identifier_map"])
+    notes = release.table_notes(
+        printed_tables(tables), tables["manual_codes"], tables["table_comments"], tables["identifier_map"]
+    )
+    rows = release.released_rows(positioned, held_back, notes)
     return Outcome(VersionedTable(tables.spark, f"{output}/release").replace(rows))
 
 
@@ -129,6 +129,13 @@ def reaudit_sheet(tables: Tables, output: str) -> Outcome:
     return Outcome(changes, failed_rule=_failed_rule(current))
 
 
+def curation_input(tables: Tables) -> findings.CurationInput:
+    """The project's sheet with all that the rules compare it to."""
+    return findings.CurationInput(
+        tables["curated"], tables["baseline"], tables["manual_codes"], tables["table_comments"], tables.get("waivers")
+    )
+
+
 def printed_tables(tables: Tables) -> DataFrame:
     """One row per printed table in the project's sheet."""
     return catalog.printed_tables(positioned_rows(tables["curated"]), tables["baseline"])

@@ -14,7 +14,7 @@ from proofsheet.concurrency import run_together
 from proofsheet.curation import catalog, findings
 from proofsheet.curation.sheet import positioned_rows
 from proofsheet.model import TABLE_KEY
-from proofsheet.operators.joins import drop_listed, keep_listed
+from proofsheet.operators.joins import attach, broadcast_if_few, drop_listed, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
 from proofsheet.sinks.tables import write_table, write_tables
@@ -26,8 +26,8 @@ from proofsheet.sources.tables import Tables
 from proofsheet.workspace import fresh_folder, materialize
 
 # The kinds of file that make up a snapshot's sheet and side tables, in either format.
-WORKBOOK_KINDS = ("workbook",)
-CSV_KINDS = ("sheet_csv", "codes_csv", "comments_csv")
+WORKBOOK_FORMAT = ("workbook",)
+CSV_FORMAT = ("sheet_csv", "codes_csv", "comments_csv")
 BASELINE_KIND = "baseline_csv"
 
 UNUSABLE_INPUT = "unusable_input"
@@ -38,12 +38,12 @@ _DATASETS = ("curated", "baseline", "manual_codes", "table_comments")
 
 def curate_workbooks(tables: Tables, output: str) -> Outcome:
     """Check every snapshot that was downloaded as a workbook, and write the worklists of those that pass."""
-    return curate_snapshots(tables["source_files"], WORKBOOK_KINDS, output, tables.get("snapshot_waivers"))
+    return curate_snapshots(tables["source_files"], WORKBOOK_FORMAT, output, tables.get("snapshot_waivers"))
 
 
 def curate_csv_snapshots(tables: Tables, output: str) -> Outcome:
     """Check every snapshot that was downloaded as three CSV files, and write the worklists of those that pass."""
-    return curate_snapshots(tables["source_files"], CSV_KINDS, output, tables.get("snapshot_waivers"))
+    return curate_snapshots(tables["source_files"], CSV_FORMAT, output, tables.get("snapshot_waivers"))
 
 
 def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waivers: DataFrame | None = None) -> Outcome:
@@ -75,10 +75,11 @@ def _load(files: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataF
 
     The files are decoded once, and their rows stored as Parquet so that each rule reads only its columns.
     """
-    needed = [*kinds, BASELINE_KIND]
-    inputs = keep_listed(files.filter(F.col("kind").isin(needed)), files.filter(F.col("kind").isin(*kinds)), _SCOPE)
-    decoded = materialize(decode_files(inputs.select("file_id", *_SCOPE, "kind", "content")))
-    is_usable = (F.count("problem") == 0) & (F.size(F.collect_set("kind")) == len(needed))
+    sheets = files.filter(F.col("kind").isin(*kinds))
+    snapshot_ids = broadcast_if_few(sheets.select(*_SCOPE).distinct())
+    inputs = attach(files.filter(F.col("kind").isin(*kinds, BASELINE_KIND)), snapshot_ids, _SCOPE, "left_semi")
+    decoded = materialize(decode_files(inputs.select("file_id", *_SCOPE, "kind", "content"), _DATASETS))
+    is_usable = (F.count("problem") == 0) & (F.size(F.collect_set("kind")) == len(kinds) + 1)
     snapshots = materialize(downloads.file_verdicts(decoded).groupBy(*_SCOPE).agg(is_usable.alias("usable")))
 
     def rows_of(dataset: str) -> DataFrame:

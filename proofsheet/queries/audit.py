@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofsheet.curation import group_rules, reports, row_rules, sheet
+from proofsheet.curation import findings, group_rules, reports, row_rules, sheet, suggestions
 from proofsheet.plans import sheet_jobs
 from proofsheet.queries.running import job_result
 from proofsheet.sources.tables import Tables
@@ -13,6 +13,11 @@ def full_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_result(sheet_jobs.curate, spark, data_dir)
 
 
+def curation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finding of all sixteen rules."""
+    return findings.all_findings(sheet_jobs.curation_input(Tables(spark, data_dir)))
+
+
 def audit_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of the row and numbering rules."""
     return job_result(sheet_jobs.audit_sheet, spark, data_dir)
@@ -72,6 +77,12 @@ def check_inconsistent_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_rules.inconsistent_tables(sheet.positioned_rows(tables["curated"]))
 
 
+def table_minority_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells to correct in each inconsistent printed table, with the value that most of its rows have."""
+    tables = Tables(spark, data_dir)
+    return suggestions.minority_cells(sheet.positioned_rows(tables["curated"]))
+
+
 def check_entry_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed tables whose entries are not numbered 1 to n."""
     tables = Tables(spark, data_dir)

@@ -71,6 +71,17 @@ QUALIFY occurrence > 1
 
 CHECK_INCONSISTENT_TABLE = _varying(POSITIONED, KEY, TEXTS)
 
+TABLE_MINORITY_CELLS = union(
+    [
+        f"""SELECT row_ord, {KEY}, '{name}' AS column_name, {name} AS cell,
+                first({name}) OVER by_support AS suggested, first(n) OVER by_support AS n_support
+            FROM (SELECT *, count(*) OVER (PARTITION BY {KEY}, {name}) AS n FROM {POSITIONED})
+            WINDOW by_support AS (PARTITION BY {KEY} ORDER BY n DESC, {name} NULLS FIRST)
+            QUALIFY cell IS DISTINCT FROM suggested"""
+        for name in TEXTS
+    ]
+)
+
 CHECK_ENTRY_SEQUENCE = f"""
 SELECT {KEY}, count(*) AS n_rows, count(DISTINCT entry_nr) AS n_distinct,
     min(entry_nr) AS min_entry, max(entry_nr) AS max_entry
@@ -132,6 +143,17 @@ SELECT rule, {_SEVERITY}, row_ord, {KEY}, column_name
 FROM ({union([f"SELECT '{rule}' AS rule, {place} FROM ({check})" for rule, (check, place) in _SHEET_RULES.items()])})
 """
 
+CURATION_FINDINGS = union(
+    [
+        AUDIT_SHEET,
+        f"SELECT * RENAME (sheet_row AS row_ord) FROM ({reconciliation_sql.RECONCILE_WITH_BASELINE})",
+        f"""SELECT 'inconsistent_baseline_table' AS rule, 'error' AS severity, table_code, column_name
+            FROM ({CHECK_INCONSISTENT_BASELINE_TABLE})""",
+        f"""SELECT 'duplicate_side_key' AS rule, 'error' AS severity, dataset, row_ord, {KEY}
+            FROM ({CHECK_DUPLICATE_SIDE_KEY})""",
+    ]
+)
+
 _RULE_COUNTS = union(
     [
         f"SELECT '{rule}' AS rule, {step} AS step, count(*) AS n_findings FROM ({check})"

@@ -48,6 +48,12 @@ def near_reentered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.near_reentered_rows(tables["curated"], tables["baseline"])
 
 
+def added_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished rows that curators added, and whether their whole printed table is new."""
+    tables = Tables(spark, data_dir)
+    return reconcile.added_measurements(sheet.positioned_rows(tables["curated"]))
+
+
 def natural_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet row matched to the baseline by its values, to recover a lost or wrongly copied id."""
     tables = Tables(spark, data_dir)

@@ -81,6 +81,11 @@ NEAR_REENTERED_ROWS = union(
     ]
 )
 
+ADDED_MEASUREMENTS = f"""
+SELECT * EXCLUDE (id) FROM (SELECT *, count(id) OVER (PARTITION BY {KEY}) = 0 AS in_new_table FROM {POSITIONED})
+WHERE id IS NULL
+"""
+
 NATURAL_KEY_MATCHES = f"""
 SELECT s.row_ord, count(b.row_ord) AS n_matches, coalesce(bool_or(s.id = b.id), false) AS id_confirmed,
     CASE WHEN NOT id_confirmed AND count(DISTINCT b.id) = 1 THEN min(b.id) END AS suggested_id

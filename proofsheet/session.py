@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Rows with equal keys compress so well that a hot partition is slow long before the default of 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The audit generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept input however late it comes, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -4,9 +4,8 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.filesystem import find_paths
@@ -17,13 +16,7 @@ from proofsheet.operators.joins import drop_listed, join_null_safe
 REMOVED = "_removed"
 
 _VERSION = "_version"
-_COMMITTED = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|added|changed)-\w+)/_SUCCESS")
-
-
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    path: str
+_COMPLETE = re.compile(r"(?P<path>.*/(?P<number>\d+)-(?P<kind>added|changed|folded|full)-\w+)/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -31,76 +24,94 @@ class VersionedTable:
     """A table whose every write goes to a new numbered folder, which counts once Spark has marked it as complete.
 
     A stopped write is therefore invisible, and no write touches an earlier one. The table is its last full version plus
-    the rows added and changed since, so a small change costs a small write. After ``max_changes`` upserts the table is
-    written in full again, which keeps reads short. Folders before the last full version are no longer read and may be
-    expired. There must be one writer at a time.
+    the rows added or changed since, so a small change costs a small write. To keep reads short, ``max_changes`` upserts
+    are folded into one, or into a new full version if they have come to touch ``rewrite_share`` of the rows. Folders
+    before the last full version are no longer read and may be expired. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     max_changes: int = 16
+    rewrite_share: float = 0.1
 
-    def last_version(self) -> int | None:
-        """The number of the last complete write, or None before the first."""
-        return max((version.number for version in self._versions()), default=None)
+    def last_version(self) -> int:
+        """The number of the last complete write, or -1 before the first."""
+        return max((number for number, _, _ in self._versions()), default=-1)
 
     def exists(self) -> bool:
-        return self.last_version() is not None
+        return self.last_version() >= 0
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        versions = self._live_versions(before)
-        if not versions:
+        """The current rows, or the rows as they were before the given version. A reader need not know the keys."""
+        row_paths, change_paths = self._live_paths(before)
+        if not row_paths:
             raise FileNotFoundError(f"No complete version of {self.path}")
-        rows = self.spark.read.parquet(*(version.path for version in versions if version.kind != "changed"))
-        if changed := [version.path for version in versions if version.kind == "changed"]:
-            return self._apply(rows, last_per_key(self.spark.read.parquet(*changed), self.keys, _VERSION))
-        return rows
+        rows = self.spark.read.parquet(*row_paths)
+        if not change_paths:
+            return rows
+        keys, changes = self._latest_changes(change_paths)
+        untouched = join_null_safe(rows, changes.select(*keys), keys, "left_anti")
+        return untouched.unionByName(changes.filter(~F.col(REMOVED)).select(*rows.columns))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold yet."""
+        return drop_listed(rows, self.read(), self.keys) if self.exists() else rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        path = self._write(rows, "full", version)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", version))
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``. Not to be mixed with ``upsert`` on one table."""
         self._write(rows, "added", version)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table does not hold yet."""
-        return drop_listed(rows, self.read(), self.keys) if self.exists() else rows
-
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert, overwrite or remove one row per key, as the given version."""
         changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        n_live = len(self._live_versions())
-        if n_live == 0:
+        if not self.exists():
             self._write(changes.filter(~F.col(REMOVED)).drop(REMOVED), "full", version)
             return
-        self._write(changes.withColumn(_VERSION, F.lit(version).cast("bigint")), "changed", version)
-        if n_live >= self.max_changes:
+        stamp = F.lit(version).cast("bigint").alias(_VERSION, metadata={"keys": list(self.keys)})
+        self._write(changes.select("*", stamp), "changed", version)
+        self._fold_if_due(version, stamp)
+
+    def _fold_if_due(self, version: int, stamp: Column) -> None:
+        row_paths, change_paths = self._live_paths()
+        if len(change_paths) < self.max_changes:
+            return
+        _, changes = self._latest_changes(change_paths)
+        if changes.count() >= self.rewrite_share * self.spark.read.parquet(*row_paths).count():
             self._write(self.read(), "full", version)
+        else:
+            self._write(changes.drop(_VERSION).select("*", stamp), "folded", version)
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.filter(~F.col(REMOVED)).select(*rows.columns))
+    def _latest_changes(self, paths: list[str]) -> tuple[list[str], DataFrame]:
+        changes = self.spark.read.parquet(*paths)
+        keys = changes.schema[_VERSION].metadata["keys"]
+        return keys, last_per_key(changes, keys, _VERSION)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:
-        number = self._next_version() if version is None else version
+        number = self.last_version() + 1 if version is None else version
         path = f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return path
 
-    def _next_version(self) -> int:
-        return max((version.number + 1 for version in self._versions()), default=0)
-
-    def _versions(self) -> list[_Version]:
-        """Complete versions in order of writing; by name, a full rewrite follows the change of the same number."""
-        found = (_COMMITTED.fullmatch(path) for path in find_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return [_Version(int(match["number"]), match["kind"], match["path"]) for match in found if match]
-
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        versions = [version for version in self._versions() if before is None or version.number < before]
-        last_full = max((at for at, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[last_full:]
+    def _versions(self) -> list[tuple[int, str, str]]:
+        """Number, kind and path of the complete writes, in order: by name, a fold follows the change that caused it."""
+        found = (_COMPLETE.fullmatch(path) for path in find_paths(self.spark, f"{self.path}/*/_SUCCESS"))
+        return [(int(match["number"]), match["kind"], match["path"]) for match in found if match]
+
+    def _live_paths(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        """The folders of rows and the folders of changes that make up the table."""
+        rows, changes = [], []
+        for number, kind, path in self._versions():
+            if before is not None and number >= before:
+                break
+            if kind == "full":
+                rows, changes = [path], []
+            elif kind == "folded":
+                changes = [path]
+            else:
+                (rows if kind == "added" else changes).append(path)
+        return rows, changes

@@ -7,12 +7,15 @@ import csv
 import io
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
+from functools import partial
 from itertools import batched, chain, groupby
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from proofsheet.operators.reshape import spread
 from proofsheet.shipping import ship_with_tasks
@@ -25,7 +28,6 @@ _HEADERS = {dataset: layout.headers for dataset, layout in LAYOUTS.items()}
 _MISSING = frozenset(MISSING_WORDS)
 _ROWS_PER_BATCH = 10_000
 
-_RECORD_FIELDS = "dataset string, row_nr bigint, n_rows bigint, cells array<string>, problem string"
 _RECORD_SCHEMA = pa.schema(
     {
         "dataset": pa.string(),
@@ -33,6 +35,7 @@ _RECORD_SCHEMA = pa.schema(
         "n_rows": pa.int64(),
         "cells": pa.list_(pa.string()),
         "problem": pa.string(),
+        "content": pa.binary(),
     }
 )
 
@@ -51,41 +54,43 @@ _DAMAGE = (
 )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each file with records that carry the file's other columns.
+def decode_files(files: DataFrame, datasets: Collection[str]) -> DataFrame:
+    """Turn each file into records that carry its other columns. All of it is checked, but only ``datasets`` are kept.
 
     A record with a ``dataset`` stands for ``n_rows`` equal data rows, numbered from ``row_nr``; its ``cells`` follow
     the dataset's layout. Each file also gets one record without a dataset, which holds either its total ``n_rows`` or
-    the ``problem`` that makes it unusable. An unusable file has no other records.
+    the ``problem`` that makes it unusable. An unusable file has no other records, and it alone keeps its ``content``.
     """
-    labels = files.drop("content").schema
-    return spread(files, "file_id").mapInArrow(_decode_batches, f"{labels.toDDL()}, {_RECORD_FIELDS}")
+    schema = StructType([*files.drop("content").schema, *from_arrow_schema(_RECORD_SCHEMA)])
+    return spread(files, "file_id").mapInArrow(partial(_decode_batches, datasets), schema)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(datasets: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.drop_columns("content")
         for index, (kind, content) in enumerate(zip(batch["kind"], batch["content"], strict=True)):
-            for records in _decode_file(kind.as_py(), content.as_py()):
+            for records in _decode_file(kind.as_py(), content.as_py(), datasets):
                 repeated_labels = [pa.repeat(column[index], records.num_rows) for column in labels.columns]
                 yield pa.record_batch(repeated_labels + records.columns, labels.column_names + records.column_names)
 
 
-def _decode_file(kind: str, content: bytes) -> list[pa.RecordBatch]:
+def _decode_file(kind: str, content: bytes, datasets: Collection[str]) -> list[pa.RecordBatch]:
     """Records are held back, in compact columnar form, until the end of the file shows that it is intact."""
+    batches, n_rows = [], 0
     try:
-        batches = [_record_batch(chunk) for chunk in batched(_file_records(kind, content), _ROWS_PER_BATCH)]
+        for records in batched(_file_records(kind, content), _ROWS_PER_BATCH):
+            n_rows += sum(record["n_rows"] for record in records)
+            batches.append(_record_batch(*(record for record in records if record["dataset"] in datasets)))
     except _DAMAGE as error:
-        return [_record_batch([(None, None, None, None, str(error) or type(error).__name__)])]
-    n_rows = sum(batch["n_rows"].sum().as_py() for batch in batches)
-    return [*batches, _record_batch([(None, None, n_rows, None, None)])]
+        return [_record_batch({"problem": str(error) or type(error).__name__, "content": content})]
+    return [*filter(len, batches), _record_batch({"n_rows": n_rows})]
 
 
-def _record_batch(records: Iterable[tuple]) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*records, strict=True)), schema=_RECORD_SCHEMA)
+def _record_batch(*records: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
 
 
-def _file_records(kind: str, content: bytes) -> Iterator[tuple]:
+def _file_records(kind: str, content: bytes) -> Iterator[dict]:
     if kind in CSV_KINDS:
         csv.field_size_limit(max(len(content), csv.field_size_limit()))
         lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
@@ -100,7 +105,7 @@ def _file_records(kind: str, content: bytes) -> Iterator[tuple]:
         raise ValueError(f"unknown kind: {kind}")
 
 
-def _dataset_records(dataset: str, rows: Iterator[tuple[int, list[str]]]) -> Iterator[tuple]:
+def _dataset_records(dataset: str, rows: Iterator[tuple[int, list[str]]]) -> Iterator[dict]:
     """Find the columns by the header in the first row, drop blank rows and number the others."""
     header_repeats, header = next(rows, (1, []))
     if absent := [name for name in _HEADERS[dataset] if name not in header]:
@@ -110,5 +115,5 @@ def _dataset_records(dataset: str, rows: Iterator[tuple[int, list[str]]]) -> Ite
     for repeats, row in chain([(header_repeats - 1, header)], rows):
         cells = [row[at] if at < len(row) and row[at] not in _MISSING else None for at in positions]
         if repeats and any(cells):
-            yield dataset, row_nr, repeats, cells, None
+            yield {"dataset": dataset, "row_nr": row_nr, "n_rows": repeats, "cells": cells}
             row_nr += repeats

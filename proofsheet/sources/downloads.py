@@ -1,19 +1,22 @@
 """Downloaded workbooks and CSV files, held as one row per file in the layout of ``source_files``."""
 
+from codecs import BOM_UTF8
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.functions.codes import author_names, table_code
+from proofsheet.functions.predicates import matches
 from proofsheet.operators.joins import attach
 from proofsheet.operators.reshape import case, unfold, union_all
 from proofsheet.sources.decoding import decode_files
 from proofsheet.sources.layouts import LAYOUTS
+from proofsheet.workspace import materialize
 
 SIDE_DATASETS = ("manual_codes", "table_comments")
 
-# How the name of each kind of download ends. Search exports are known by their first header instead.
+# Downloads are known by how their names end, or else by their first headers.
 KIND_BY_ENDING = {
     ".ods": "workbook",
     "actual data.csv": "sheet_csv",
@@ -21,35 +24,38 @@ KIND_BY_ENDING = {
     "table metadata.csv": "comments_csv",
     "baseline.csv": "baseline_csv",
 }
+KIND_BY_HEADERS = {b"id,url,": "baseline_csv", b"PMID,": "search_csv"}
 
 
 def scan_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ``.ods`` and ``.csv`` files below ``folder`` as a ``source_files`` table.
+    """List the ``.ods`` and ``.csv`` files in the subfolders of ``folder`` as a ``source_files`` table.
 
-    The files of one subfolder form one snapshot, whose id is the subfolder's name if that is a number and a hash of its
-    path otherwise. A file's id hashes its path and modification time, so a file that is fetched again counts as new.
+    The files of one subfolder form one snapshot, whose id is the subfolder's name if that is a number and a hash of it
+    otherwise. A file's id hashes its name and modification time, so a file that is fetched again counts as new.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{ods,csv}")
-    path = F.col("path")
-    is_export = F.contains(F.substring("content", 1, 10), F.lit(b"PMID"))
-    kinds = [F.when(path.endswith(ending), kind) for ending, kind in KIND_BY_ENDING.items()]
-    parent = F.regexp_replace(path, r"/[^/]*\z", "")
-    in_numbered_subfolder = F.substring_index(F.substring_index(parent, "/", -2), "/", 1) == _last_name(folder)
-    number = F.when(in_numbered_subfolder, F.substring_index(parent, "/", -1)).try_cast("bigint")
-    return reader.load(folder).select(
-        F.xxhash64(path, "modificationTime").alias("file_id"),
-        F.when(~is_export, F.coalesce(number, F.xxhash64(parent))).alias("snapshot_id"),
-        F.coalesce(F.when(is_export, "search_csv"), *kinds, F.lit("unknown")).alias("kind"),
-        F.substring_index(path, "/", -2).alias("file_name"),
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*.{{ods,csv}}")
+    name = F.substring_index("path", "/", -2)
+    subfolder = F.substring_index(name, "/", 1)
+    number = F.when(matches(subfolder, "0|[1-9][0-9]*"), subfolder).try_cast("bigint")
+    kind = F.coalesce(
+        *(F.when(name.endswith(ending), kind) for ending, kind in KIND_BY_ENDING.items()),
+        *(
+            F.when(F.startswith("content", F.lit(mark + headers)), kind)
+            for headers, kind in KIND_BY_HEADERS.items()
+            for mark in (b"", BOM_UTF8)
+        ),
+        F.lit("unknown"),
+    )
+    return files.withColumn("kind", kind).select(
+        F.xxhash64(name, "modificationTime").alias("file_id"),
+        F.when(F.col("kind") != "search_csv", F.coalesce(number, F.xxhash64(subfolder))).alias("snapshot_id"),
+        "kind",
+        name.alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
         "content",
     )
 
 
-def _last_name(folder: str) -> str:
-    return folder.rstrip("/").rpartition("/")[2]
-
-
 def file_verdicts(decoded: DataFrame) -> DataFrame:
     """One row per decoded file, with its number of data rows or the ``problem`` that makes it unusable."""
     return decoded.filter(F.isnull("dataset")).drop("dataset", "row_nr", "cells")
@@ -60,17 +66,11 @@ def unusable_files(decoded: DataFrame) -> DataFrame:
     return file_verdicts(decoded).filter(F.isnotnull("problem")).drop("n_rows")
 
 
-def single_rows(decoded: DataFrame) -> DataFrame:
-    """Expand each record that stands for several equal rows into one per ``row_nr``. File verdicts pass through."""
-    row_numbers = F.sequence("row_nr", F.col("row_nr") + F.col("n_rows") - 1)
-    return decoded.withColumn("row_nr", F.explode_outer(row_numbers)).drop("n_rows")
-
-
 def typed_rows(decoded: DataFrame, dataset: str) -> DataFrame:
     """The data rows of one dataset, with the file's columns, ``row_nr`` and the columns of the dataset's layout."""
-    rows = single_rows(decoded.filter(F.col("dataset") == dataset))
+    rows = _single_rows(decoded.filter(F.col("dataset") == dataset))
     parsed = rows.withColumn("cells", LAYOUTS[dataset].parse_cells(F.col("cells")))
-    return parsed.select("*", "cells.*").drop("cells", "problem")
+    return parsed.select("*", "cells.*").drop("cells", "problem", "content")
 
 
 def rejected_cells(decoded: DataFrame, datasets: Iterable[str]) -> DataFrame:
@@ -80,7 +80,7 @@ def rejected_cells(decoded: DataFrame, datasets: Iterable[str]) -> DataFrame:
         for dataset in datasets
         for name, cell, is_rejected in LAYOUTS[dataset].rejections(F.col("cells"))
     )
-    return unfold(single_rows(decoded), ["file_id", "dataset", "row_nr"], cases)
+    return unfold(_single_rows(decoded), ["file_id", "dataset", "row_nr"], cases)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
@@ -116,10 +116,20 @@ def search_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Per file, its size, its verdict and as ``copy_of`` the lowest other file id with the same bytes."""
-    digests = files.select("file_id", F.sha2("content", 256).alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
-    copies = attach(digests, originals, ["digest"]).select("file_id", F.nullif("original", "file_id").alias("copy_of"))
-    verdicts = file_verdicts(decode_files(files.withColumn("n_bytes", F.length("content").cast("bigint"))))
-    return verdicts.withColumn("usable", F.isnull("problem")).join(copies, "file_id")
+def inspect_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over the files, a report on each and the ``unusable_files`` among them.
+
+    In the report, ``copy_of`` is the lowest other file id with the same bytes.
+    """
+    measured = files.withColumns({"n_bytes": F.length("content").cast("bigint"), "digest": F.sha2("content", 256)})
+    verdicts = materialize(decode_files(measured, datasets=()))
+    originals = verdicts.groupBy("digest").agg(F.min("file_id").alias("original"))
+    usable, copy_of = F.isnull("problem").alias("usable"), F.nullif("original", "file_id").alias("copy_of")
+    report = attach(verdicts, originals, ["digest"]).select("file_id", "kind", "n_bytes", usable, "n_rows", copy_of)
+    return report, unusable_files(verdicts)
+
+
+def _single_rows(decoded: DataFrame) -> DataFrame:
+    """Expand each record that stands for several equal rows into one per ``row_nr``."""
+    row_numbers = F.sequence("row_nr", F.col("row_nr") + F.col("n_rows") - 1)
+    return decoded.withColumn("row_nr", F.explode(row_numbers)).drop("n_rows")

@@ -35,11 +35,12 @@ class Feed:
         return writer.option("checkpointLocation", f"{self.table.path}/_checkpoint")
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < (self.table.last_version() or 0):
+        version = batch_id + 1
+        if version <= self.table.last_version():
             # The state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.write(batch, batch_id + 1)
+            self.write(batch, version)
 
 
 def stage(rows: DataFrame, table: VersionedTable, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.curation.group_rules import table_integrity
-from proofsheet.curation.reconcile import flag_changed_rows
+from proofsheet.curation.reconcile import changed_rows
 from proofsheet.curation.revisions import latest_revisions
 from proofsheet.curation.row_rules import broken_row_rules
 from proofsheet.curation.sheet import is_positioned, position_cell, positioned_rows
@@ -39,7 +39,7 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
 
     def judge(batch: DataFrame, version: int) -> None:
         edits = stage(batch, alerts, "edits")
-        changed = flag_changed_rows(edits, keep_listed(tables["baseline"], edits, ["id"])).filter("is_changed")
+        changed = changed_rows(edits, keep_listed(tables["baseline"], edits, ["id"]))
         broken = union_all(
             broken_row_rules(edits, tables.get("waivers"), labels).drop("column_name").distinct(),
             changed.select(*labels, F.lit("changed_value").alias("rule")),

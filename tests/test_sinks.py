@@ -40,18 +40,20 @@ def test_a_failed_write_leaves_the_earlier_version_in_place(spark, tmp_path):
     assert table.read().count() == 7
 
 
-def test_upserts_hold_across_a_full_rewrite(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["key"], max_changes=2)
+@pytest.mark.parametrize("rewrite_share", [0.1, 100], ids=["rewritten", "folded"])
+def test_upserts_hold_when_they_are_merged(spark, tmp_path, rewrite_share):
+    writer = VersionedTable(spark, str(tmp_path), ["key"], max_changes=2, rewrite_share=rewrite_share)
+    reader = VersionedTable(spark, str(tmp_path))
     steps = [{"a": 1, "b": 1, None: 1}, {"a": 2, "c": 2}, {"b": 0, None: 3}, {"b": 4, "unknown": 0}, {"a": 0}, {"c": 6}]
     states = [{}]
     for version, step in enumerate(steps):
         changes = small_table(spark, key=list(step), value=list(step.values()))
-        table.upsert(changes.withColumn(REMOVED, F.col("value") == 0), version)
+        writer.upsert(changes.withColumn(REMOVED, F.col("value") == 0), version)
         states.append({key: value for key, value in (states[-1] | step).items() if value})
-        assert dict(table.read().collect()) == states[-1]
+        assert dict(reader.read().collect()) == states[-1]
 
-    assert dict(table.read(before=2).collect()) == states[2]
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 2
+    assert dict(reader.read(before=2).collect()) == states[2]
+    assert len({Path(path).parent for path in reader.read().inputFiles()}) == 2
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
