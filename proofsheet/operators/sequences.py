@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions.predicates import names_where
-from proofsheet.operators.joins import join_null_safe
-from proofsheet.operators.reshape import shuffle_partitions
+from proofsheet.operators.reshape import shuffle_partitions, union_all
 
 _MASK_BITS = 6
 _GAP_BLOCK_BITS = 12
@@ -48,7 +47,7 @@ def _varies(name: str) -> Column:
 
 
 def missing_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """Every integer between a group's lowest and highest ``number`` that none of its rows has. Keys must be filled.
+    """Every integer between a group's lowest and highest ``number`` that none of its rows has.
 
     The blocks of a range are dealt out to all tasks before they are expanded, so a mistyped number that opens a gap
     of a billion is listed in parallel, and no array grows beyond one block.
@@ -61,9 +60,14 @@ def missing_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFr
         F.min(F.array_min("_present")).alias("_lowest"), F.max(F.array_max("_present")).alias("_highest")
     )
     block_numbers = F.sequence(F.shiftright("_lowest", _GAP_BLOCK_BITS), F.shiftright("_highest", _GAP_BLOCK_BITS))
-    blocks = ranges.withColumn("_block", F.explode(block_numbers)).repartition(shuffle_partitions(rows), *block_keys)
+    blocks = (
+        union_all(ranges.withColumn("_block", F.explode(block_numbers)), present)
+        .repartition(shuffle_partitions(rows), *block_keys)
+        .groupBy(*block_keys)
+        .agg(*(F.max(name).alias(name) for name in ("_lowest", "_highest", "_present")))
+    )
 
     start = F.shiftleft("_block", _GAP_BLOCK_BITS)
     expected = F.sequence(F.greatest(start, "_lowest"), F.least(start + ((1 << _GAP_BLOCK_BITS) - 1), "_highest"))
     absent = F.array_except(expected, F.coalesce("_present", F.array()))
-    return join_null_safe(blocks, present, block_keys, "left").select(*keys, F.explode(absent).alias(number))
+    return blocks.select(*keys, F.explode(absent).alias(number))

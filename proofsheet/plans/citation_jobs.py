@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from proofsheet.citations import identifier_map
 from proofsheet.plans.outcome import Outcome
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sinks.tables import write_table
-from proofsheet.sinks.versioned import VersionedTable
 from proofsheet.sources.tables import Tables
 
 DUPLICATE_IDENTIFIER = "duplicate_identifier"
@@ -21,7 +21,7 @@ def audit_identifiers(tables: Tables, output: str) -> Outcome:
 
 def backfill_identifiers(tables: Tables, output: str) -> Outcome:
     """Complete a stored copy of the map, which the first run makes, and store the clashes that it has afterwards."""
-    copy = VersionedTable(tables.spark, f"{output}/identifier_map")
+    copy = StoredTable(tables.spark, f"{output}/identifier_map")
     current = copy.read() if copy.exists() else tables["identifier_map"].withColumn("action", F.lit("kept"))
     merged = copy.replace(identifier_map.backfill(current, tables["articles"], tables["baseline"]))
     clashes = write_table(identifier_map.clashes(merged), f"{output}/clashes_after_backfill")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from proofsheet.concurrency import run_together
 from proofsheet.operators.joins import broadcast_if_few
 from proofsheet.plans.outcome import Outcome
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sinks.tables import write_table, write_tables
-from proofsheet.sinks.versioned import VersionedTable
 from proofsheet.sources import downloads
 from proofsheet.sources.decoding import decode_files
 from proofsheet.sources.tables import Tables
@@ -67,7 +67,7 @@ def _load(
     Each table takes a file only once. The rows come last, so a file counts as loaded only once its reports are stored.
     """
     rows, unusable, rejected = (
-        VersionedTable(tables.spark, f"{folder}/{name}", ["file_id"])
+        StoredTable(tables.spark, f"{folder}/{name}", ["file_id"])
         for name in ("rows", "unusable_files", "rejected_cells")
     )
     files = tables["source_files"].filter(F.col("kind").isin(*kinds))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from proofsheet.concurrency import run_together
 from proofsheet.curation import catalog, findings, group_rules, reconcile, release, revisions
-from proofsheet.curation.sheet import positioned_rows
-from proofsheet.functions.predicates import is_filled
-from proofsheet.model import POSITION, TABLE_KEY
+from proofsheet.curation.sheet import count_states, positioned_rows
+from proofsheet.model import TABLE_KEY
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sinks.tables import write_table, write_tables
-from proofsheet.sinks.versioned import VersionedTable
 from proofsheet.sinks.worklists import write_worklist
 from proofsheet.sources.tables import Tables
 from proofsheet.workspace import materialize
@@ -32,12 +31,16 @@ def curate(tables: Tables, output: str) -> Outcome:
 
 
 def audit_sheet(tables: Tables, output: str) -> Outcome:
-    """Store the sheet's positioned rows and the findings of all row and numbering rules."""
+    """Store the sheet's positioned rows and the findings of all row and numbering rules, and count rows by state."""
     sheet = tables["curated"]
-    positioned = write_table(positioned_rows(sheet), f"{output}/positioned_rows")
+    positioned, counts = run_together(
+        tables.spark,
+        lambda: write_table(positioned_rows(sheet), f"{output}/positioned_rows"),
+        lambda: count_states(sheet).first(),
+    )
     found = findings.sheet_findings(sheet, tables.get("waivers"), positioned=positioned)
     stored = write_table(found, f"{output}/sheet_findings")
-    return Outcome(stored, {"incomplete_rows": sheet.filter(~is_filled(POSITION)).count()}, _failed_rule(stored))
+    return Outcome(stored, counts.asDict(), _failed_rule(stored))
 
 
 def reconcile_sheet(tables: Tables, output: str) -> Outcome:
@@ -83,7 +86,7 @@ def merge_worklists(tables: Tables, output: str) -> Outcome:
     printed = materialize(printed_tables(tables).select(*catalog.WORKLIST_SOURCE_COLUMNS))
 
     def merge(name: str, find_open: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        copy = VersionedTable(tables.spark, f"{output}/{name}")
+        copy = StoredTable(tables.spark, f"{output}/{name}")
         if copy.exists():
             copy.append(_mark_new(find_open(printed, copy.read())))
         else:
@@ -111,12 +114,12 @@ def restore_sheet(tables: Tables, output: str) -> Outcome:
 def publish_release(tables: Tables, output: str) -> Outcome:
     """Publish the rows of all intact printed tables in one step, and store the other positioned rows apart."""
     positioned = positioned_rows(tables["curated"])
-    held_back = VersionedTable(tables.spark, f"{output}/held_back").replace(release.held_back_rows(positioned))
+    held_back = write_table(release.held_back_rows(positioned), f"{output}/held_back")
     notes = release.table_notes(
         printed_tables(tables), tables["manual_codes"], tables["table_comments"], tables["identifier_map"]
     )
     rows = release.released_rows(positioned, held_back, notes)
-    return Outcome(VersionedTable(tables.spark, f"{output}/release").replace(rows))
+    return Outcome(write_table(rows, f"{output}/release"))
 
 
 def reaudit_sheet(tables: Tables, output: str) -> Outcome:

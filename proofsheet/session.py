@@ -10,7 +10,8 @@ SETTINGS = {
     # Adaptive execution splits hot join keys and broadcasts a side only after measuring it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rows with equal keys compress so well that a hot partition is slow long before the default of 256 MB.
+    # Rows with equal keys compress so well that a hot partition is slow long before it reaches the default limits.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # The audit generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

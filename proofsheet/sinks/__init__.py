@@ -1 +1 @@
-"""Writers for result tables, CSV worklists and tables that change from run to run."""
+"""Writers for result tables and CSV worklists. A new result supersedes the earlier one in a single step."""

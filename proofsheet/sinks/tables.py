@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from proofsheet.concurrency import run_together
+from proofsheet.sinks.stored_table import StoredTable
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as Parquet in place of the earlier result, and return them as stored."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Replace the table at ``path`` with ``rows``, and return them as stored."""
+    return StoredTable(rows.sparkSession, path).replace(rows, partition_by=partition_by)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -19,3 +19,8 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, *writes), strict=True))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a batch or streaming job has written."""
+    return StoredTable(spark, path).read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.operators.joins import drop_listed
 from proofsheet.operators.reshape import shuffle_partitions
+from proofsheet.sinks.versions import MARK_COMPLETE, new_folder
 from proofsheet.sources.layouts import SHEET_HEADERS
 from proofsheet.workspace import materialize
 
@@ -18,29 +19,29 @@ CSV_OPTIONS = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False
 
 
 def write_worklist(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Replace the list at ``path`` with ``rows``, under the headers that the sheets use, and return those rows.
-
-    They are computed first, so a failure there spares the earlier list and sorting does not compute them twice.
-    """
+    """Replace the list at ``path`` with ``rows``, under the headers that the sheets use, and return those rows."""
+    # Sorting samples its input first, which would compute the rows twice.
     computed = materialize(rows)
-    _writer(computed.orderBy(*order)).csv(path, header=True)
+    _writer(computed.orderBy(*order), completes=True).csv(new_folder(rows.sparkSession, path), header=True)
     return computed
 
 
 def write_worklist_per_group(rows: DataFrame, groups: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
-    """Like ``write_worklist``, with one list at ``path/<key>=<value>`` per row of ``groups``. Other lists stay.
+    """Like ``write_worklist``, with one list per row of ``groups``, each in a subfolder named ``<key>=<value>``.
 
     ``groups`` has only key columns and covers all ``rows``. A group without rows gets a list of just the header.
     """
-    keys, n_tasks = groups.columns, shuffle_partitions(rows)
+    keys, n_tasks, folder = groups.columns, shuffle_partitions(rows), new_folder(rows.sparkSession, path)
     computed = materialize(rows)
-    headers = [F.lit(SHEET_HEADERS.get(name, name)).alias(name) for name in rows.columns if name not in keys]
     filled = computed.repartitionByRange(n_tasks, *keys, *order).sortWithinPartitions(*keys, *order)
+    _writer(filled, completes=False).partitionBy(*keys).csv(folder, header=True)
+
+    # Spark writes no file for a group without rows, so there the header is written as the only row.
+    headers = [F.lit(SHEET_HEADERS.get(name, name)).alias(name) for name in rows.columns if name not in keys]
     empty = drop_listed(groups, computed, keys).repartition(n_tasks, *keys).select(*keys, *headers)
-    for lists, add_header in ((filled, True), (empty, False)):
-        _writer(lists).option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path, header=add_header)
+    _writer(empty, completes=True).partitionBy(*keys).csv(folder, "append", header=False)
     return computed
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.withColumnsRenamed(SHEET_HEADERS).write.mode("overwrite").options(**CSV_OPTIONS)
+def _writer(rows: DataFrame, completes: bool) -> DataFrameWriter:
+    return rows.withColumnsRenamed(SHEET_HEADERS).write.options(**CSV_OPTIONS).option(MARK_COMPLETE, completes)

@@ -1,12 +1,13 @@
-"""Writing a stream into a versioned table exactly once."""
+"""Writing a stream into a stored table exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from proofsheet.sinks.versioned import VersionedTable
+from proofsheet.sinks.stored_table import StoredTable
+from proofsheet.workspace import fresh_folder
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,7 @@ class Feed:
     """
 
     updates: DataFrame
-    table: VersionedTable
+    table: StoredTable
     write: Callable[[DataFrame, int], None]
 
     def drain(self) -> DataFrame:
@@ -43,12 +44,18 @@ class Feed:
             self.write(batch, version)
 
 
-def stage(rows: DataFrame, table: VersionedTable, name: str) -> DataFrame:
-    """Store rows that a batch for ``table`` is going to join, in place of those of the batch before.
+class Stage:
+    """A place of this run's own for rows that a batch is going to join, used again by the next batch.
 
-    Spark then knows their size, and can broadcast a small batch rather than shuffle the large table that it meets. They
-    are also read back outside the stream's own session, in which adaptive execution is off and no hot key is split.
+    Once they are stored, Spark knows their size and can broadcast a small batch rather than shuffle the large table
+    that it meets. They are also read back outside the stream's session, which runs without adaptive execution.
     """
-    path = f"{table.path}/staged_{name}"
-    rows.write.parquet(path, "overwrite")
-    return table.spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = fresh_folder(spark)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of those held before, and return them as stored."""
+        rows.write.parquet(self._folder, "overwrite")
+        return self._spark.read.schema(rows.schema).parquet(self._folder)

@@ -7,25 +7,26 @@ from proofsheet.literature.hits import first_sightings
 from proofsheet.literature.screening import current_ratings, screening_status
 from proofsheet.operators.joins import drop_listed
 from proofsheet.operators.reshape import union_all
-from proofsheet.sinks.versioned import VersionedTable
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.tables import Tables
-from proofsheet.streaming.feed import Feed, stage
+from proofsheet.streaming.feed import Feed, Stage
 
 
 def search_inbox(tables: Tables, output: str) -> Feed:
     """Keep one row per found article that nobody has rated or cited."""
-    inbox = VersionedTable(tables.spark, f"{output}/search_inbox", ["pmid"])
+    inbox = StoredTable(tables.spark, f"{output}/search_inbox", ["pmid"])
     known = union_all(tables["ratings"].select("pmid"), tables["identifier_map"].select("pmid"))
+    stage = Stage(tables.spark)
 
     def add_unknown(batch: DataFrame, version: int) -> None:
-        inbox.upsert(drop_listed(stage(batch, inbox, "sightings"), known, ["pmid"]), version)
+        inbox.upsert(drop_listed(stage.hold(batch), known, ["pmid"]), version)
 
     return Feed(first_sightings(tables.stream("search_hits")), inbox, add_unknown)
 
 
 def article_status(tables: Tables, output: str) -> Feed:
     """Keep the screening status of every rated article."""
-    status = VersionedTable(tables.spark, f"{output}/article_status", ["pmid"])
+    status = StoredTable(tables.spark, f"{output}/article_status", ["pmid"])
     current = current_ratings(tables.stream("ratings"))
     updates = current.select("pmid", screening_status(), F.col("row_ord").alias("rating_row"), "n_ratings")
     return Feed(updates, status, status.upsert)

@@ -12,9 +12,9 @@ from proofsheet.functions.cells import folded, position_number
 from proofsheet.model import POSITION, SHEET_COLUMNS, TABLE_CONSTANTS, TABLE_KEY
 from proofsheet.operators.joins import keep_listed
 from proofsheet.operators.reshape import union_all
-from proofsheet.sinks.versioned import REMOVED, VersionedTable
+from proofsheet.sinks.stored_table import REMOVED, StoredTable
 from proofsheet.sources.tables import Tables
-from proofsheet.streaming.feed import Feed, stage
+from proofsheet.streaming.feed import Feed, Stage
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -24,7 +24,7 @@ def current_sheet(tables: Tables, output: str) -> Feed:
 
     The state remembers each edited row's latest revision, deletions included, so a late older one changes nothing.
     """
-    sheet = VersionedTable(tables.spark, f"{output}/current_sheet", ["row_ord"])
+    sheet = StoredTable(tables.spark, f"{output}/current_sheet", ["row_ord"])
     if not sheet.exists():
         sheet.replace(tables["curated"].withColumn("revision_id", F.lit(None).cast("bigint")))
     latest = latest_revisions(tables.stream("sheet_revisions"))
@@ -34,11 +34,12 @@ def current_sheet(tables: Tables, output: str) -> Feed:
 
 def revision_alerts(tables: Tables, output: str) -> Feed:
     """Append an alert for each saved edit and row rule that it breaks, a changed protected value included."""
-    alerts = VersionedTable(tables.spark, f"{output}/revision_alerts")
+    alerts = StoredTable(tables.spark, f"{output}/revision_alerts")
     labels = ["revision_id", "row_ord", "saved_at", "curator"]
+    stage = Stage(tables.spark)
 
     def judge(batch: DataFrame, version: int) -> None:
-        edits = stage(batch, alerts, "edits")
+        edits = stage.hold(batch)
         changed = changed_rows(edits, keep_listed(tables["baseline"], edits, ["id"]))
         broken = union_all(
             broken_row_rules(edits, tables.get("waivers"), labels).drop("column_name").distinct(),
@@ -53,18 +54,19 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
 def table_status(tables: Tables, output: str) -> Feed:
     """Keep the integrity of every printed table current, judging again only those that edited rows leave or enter."""
     columns = ["row_ord", *POSITION, *TABLE_CONSTANTS]
-    placed = VersionedTable(tables.spark, f"{output}/table_status/placed_rows", ["row_ord"])
-    status = VersionedTable(tables.spark, f"{output}/table_status", TABLE_KEY)
+    placed = StoredTable(tables.spark, f"{output}/table_status/placed_rows", ["row_ord"])
+    status = StoredTable(tables.spark, f"{output}/table_status", TABLE_KEY)
     if not status.exists():
         status.replace(_judge_tables(placed.replace(positioned_rows(tables["curated"]).select(*columns), version=0)))
+    edit_stage, key_stage = Stage(tables.spark), Stage(tables.spark)
 
     def update(batch: DataFrame, version: int) -> None:
-        edits = stage(batch, status, "edits")
+        edits = edit_stage.hold(batch)
         arrivals = edits.filter(~F.col(REMOVED)).drop(REMOVED)
         # Read as of before this version, so that a replay after a stop between the two writes comes out the same.
         earlier = placed.read(before=version)
         departures = earlier.join(edits, "row_ord", "left_semi")
-        touched = stage(union_all(arrivals, departures).select(*TABLE_KEY).distinct(), status, "keys")
+        touched = key_stage.hold(union_all(arrivals, departures).select(*TABLE_KEY).distinct())
         stayed = keep_listed(earlier, touched, TABLE_KEY).join(edits, "row_ord", "left_anti")
         verdicts = touched.join(_judge_tables(union_all(stayed, arrivals)), list(TABLE_KEY), "left")
         placed.upsert(edits, version)
@@ -83,7 +85,7 @@ def daily_activity(tables: Tables, output: str) -> Feed:
     events, one for itself and one for its row, and each event is counted the first time that it is seen.
     """
     keys = ["day", "curator"]
-    activity = VersionedTable(tables.spark, f"{output}/daily_activity", keys)
+    activity = StoredTable(tables.spark, f"{output}/daily_activity", keys)
     events = tables.stream("sheet_revisions").select(
         F.col("saved_at").cast("date").alias("day"),
         folded(F.col("curator")).alias("curator"),

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from proofsheet.model import SCHEMAS
+from proofsheet.sinks.tables import read_table
 
 TABLE_NAMES = [name for name in SCHEMAS if name != "snapshot_waivers"]
 
@@ -60,12 +61,17 @@ def bag(rows):
 
 
 def stored_rows(spark, path, *columns):
-    return bag(spark.read.parquet(str(path)).select(*columns).collect())
+    return bag(read_table(spark, str(path)).select(*columns).collect())
 
 
-def worklist_text(folder):
-    """The part files of a CSV list as one text with one header."""
-    parts = [path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("part-*.csv"))]
+def current_folder(path):
+    """The last complete version of a result."""
+    return max(Path(path).glob("*/_SUCCESS")).parent
+
+
+def worklist_text(path, subfolder=""):
+    """The part files of the current CSV list as one text with one header."""
+    parts = [part.read_text(encoding="utf-8") for part in sorted((current_folder(path) / subfolder).glob("part-*.csv"))]
     header = parts[0].partition("\n")[0]
     assert all(part.startswith(f"{header}\n") for part in parts)
     return f"{header}\n" + "".join(part.partition("\n")[2] for part in parts)

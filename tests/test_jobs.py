@@ -10,10 +10,10 @@ from proofsheet import cli
 from proofsheet.plans import citation_jobs, literature_jobs, sheet_jobs
 from proofsheet.plans.outcome import RuleFailure
 from proofsheet.queries import audit_sql, cataloguing_sql, identifiers_sql, review_sql
-from proofsheet.sinks.versioned import VersionedTable
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.tables import RawTables, Tables
 from tests.support import golden
-from tests.support.tables import bag, run_sql, stored_rows, worklist_text, write_tables
+from tests.support.tables import bag, current_folder, run_sql, stored_rows, worklist_text, write_tables
 
 
 @pytest.fixture
@@ -49,13 +49,13 @@ def test_the_command_line_runs_queries_and_feeds(spark, awkward, tmp_path):
         audit_sql.COUNT_INCOMPLETE_ROWS, awkward
     )
     assert cli.main(["follow-screening", awkward.folder, str(tmp_path)]) == 0
-    assert VersionedTable(spark, f"{tmp_path}/article_status").exists()
+    assert StoredTable(spark, f"{tmp_path}/article_status").exists()
 
 
 def test_the_audit_delivers_positioned_rows_and_counts_the_incomplete(spark, awkward, tmp_path):
     outcome = sheet_jobs.audit_sheet(awkward, str(tmp_path))
-    [(n_incomplete,)] = sql_rows(f"SELECT n_incomplete FROM ({audit_sql.COUNT_INCOMPLETE_ROWS})", awkward)
-    assert outcome.figures == {"incomplete_rows": n_incomplete}
+    names, [counts] = run_sql(audit_sql.COUNT_INCOMPLETE_ROWS, awkward.folder)
+    assert outcome.figures == dict(zip(names, counts))
     assert outcome.failed_rule == "marked_without_id"
     assert stored_rows(spark, tmp_path / "positioned_rows", "*") == sql_rows(audit_sql.POSITIONED_ROWS, awkward)
 
@@ -108,7 +108,7 @@ def test_merging_again_changes_nothing(awkward, tmp_path, job, sql):
 
 def test_every_positioned_row_is_either_released_or_held_back(spark, awkward, tmp_path):
     released = sheet_jobs.publish_release(awkward, str(tmp_path)).table.select("row_ord").collect()
-    held_back = VersionedTable(spark, f"{tmp_path}/held_back").read().collect()
+    held_back = StoredTable(spark, f"{tmp_path}/held_back").read().collect()
     assert bag(released + [(row.row_ord,) for row in held_back]) == sql_rows(
         f"SELECT row_ord FROM ({audit_sql.POSITIONED_ROWS})", awkward
     )
@@ -146,7 +146,8 @@ def test_the_review_stores_hits_per_search_and_queues_in_reading_order(spark, aw
 
     for name, n_hits in outcome.figures["hits"].items():
         expected = sql_rows(f"SELECT pmid FROM ({review_sql.SEARCH_CORPUS}) WHERE search_name = '{name}'", awkward)
-        assert stored_rows(spark, tmp_path / f"corpus_hits/search_name={name}", "pmid") == expected
+        own_folder = current_folder(tmp_path / "corpus_hits") / f"search_name={name}"
+        assert bag(spark.read.parquet(str(own_folder)).select("pmid").collect()) == expected
         assert n_hits == len(expected)
     for status in ("pending_title", "pending_abstract"):
         ranked = f"SELECT pmid FROM ({review_sql.LITERATURE_REVIEW_RUN}) WHERE status = '{status}' ORDER BY queue_rank"

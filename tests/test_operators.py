@@ -106,7 +106,8 @@ def test_numbering_is_judged_across_mask_blocks(spark):
     )
 
 
-def test_a_long_gap_is_listed_whole_and_by_many_tasks(spark):
+def test_a_long_gap_is_listed_whole_and_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     present = [("far", -4097), ("far", 4096), ("far", 2_000_000), ("top", 2**31 - 3), ("top", 2**31 - 1), ("one", 5)]
     rows = table(spark, "key n", present).withColumn("n", F.col("n").cast("int"))
     missing = sequences.missing_numbers(rows, ["key"], "n").withColumn("task", F.spark_partition_id())

@@ -1,4 +1,4 @@
-"""Worklist files, versioned tables and the folder for intermediate results."""
+"""Worklist files, stored tables and the folder for intermediate results."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from proofsheet import workspace
 from proofsheet.operators.reshape import small_table
-from proofsheet.sinks.versioned import REMOVED, VersionedTable
+from proofsheet.sinks.stored_table import REMOVED, StoredTable
 from proofsheet.sinks.worklists import write_worklist
 from tests.support.tables import worklist_text
 
@@ -25,7 +25,7 @@ def test_worklists_are_sorted_by_number_and_quoted_for_spreadsheets(spark, confi
 
 
 def test_a_failed_write_leaves_the_earlier_version_in_place(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
@@ -42,8 +42,8 @@ def test_a_failed_write_leaves_the_earlier_version_in_place(spark, tmp_path):
 
 @pytest.mark.parametrize("rewrite_share", [0.1, 100], ids=["rewritten", "folded"])
 def test_upserts_hold_when_they_are_merged(spark, tmp_path, rewrite_share):
-    writer = VersionedTable(spark, str(tmp_path), ["key"], max_changes=2, rewrite_share=rewrite_share)
-    reader = VersionedTable(spark, str(tmp_path))
+    writer = StoredTable(spark, str(tmp_path), ["key"], max_changes=2, rewrite_share=rewrite_share)
+    reader = StoredTable(spark, str(tmp_path))
     steps = [{"a": 1, "b": 1, None: 1}, {"a": 2, "c": 2}, {"b": 0, None: 3}, {"b": 4, "unknown": 0}, {"a": 0}, {"c": 6}]
     states = [{}]
     for version, step in enumerate(steps):

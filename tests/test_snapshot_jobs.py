@@ -7,7 +7,7 @@ from proofsheet.plans.outcome import RuleFailure
 from proofsheet.sources.tables import Tables
 from tests.support import golden
 from tests.support.files import source_files
-from tests.support.tables import bag, stored_rows, worklist_text, write_tables
+from tests.support.tables import bag, current_folder, stored_rows, worklist_text, write_tables
 
 
 @pytest.mark.parametrize(
@@ -37,11 +37,11 @@ def test_each_slip_fails_its_own_snapshot_only(spark, tmp_path, job, as_files):
     assert {*failures.items(), (1, "missing_page"), (1, "reentered_row")} <= set(found)
     assert [rule for snapshot_id, rule in found if snapshot_id == 2] == ["unusable_input"]
     for name, text in (("missing_codes", golden.MISSING_CODES), ("missing_comments", golden.MISSING_COMMENTS)):
-        assert [path.name for path in (tmp_path / name).glob("snapshot_id=*")] == ["snapshot_id=1"]
-        assert worklist_text(tmp_path / name / "snapshot_id=1") == text
+        assert [path.name for path in current_folder(tmp_path / name).glob("snapshot_id=*")] == ["snapshot_id=1"]
+        assert worklist_text(tmp_path / name, "snapshot_id=1") == text
 
 
-def test_a_later_run_replaces_the_worklists_of_passing_snapshots_only(spark, tmp_path):
+def test_a_later_run_replaces_the_worklists_and_leaves_no_stale_one(spark, tmp_path):
     def run(name, files, **more_tables):
         folder = write_tables(tmp_path / name, source_files=source_files(files), **more_tables)
         return snapshot_jobs.curate_csv_snapshots(Tables(spark, folder), str(tmp_path))
@@ -50,6 +50,7 @@ def test_a_later_run_replaces_the_worklists_of_passing_snapshots_only(spark, tmp
     in_two_files = golden.as_csv_files(2, golden.grids() | {"curated": halves[0]})
     in_two_files += golden.as_csv_files(2, {"curated": halves[1]})
     run("first", golden.as_csv_files(1, golden.grids()) + in_two_files).enforce()
+    assert worklist_text(tmp_path / "missing_codes", "snapshot_id=2") == golden.MISSING_CODES
 
     finished = golden.grids()
     finished["manual_codes"].append(["1", "12", "2", "1", "M2"])
@@ -59,6 +60,6 @@ def test_a_later_run_replaces_the_worklists_of_passing_snapshots_only(spark, tmp
 
     assert outcome.figures == {"snapshots": 2, "failed_snapshots": 1}
     assert stored_rows(spark, tmp_path / "findings", "snapshot_id", "rule") == bag([(2, "changed_value")])
-    assert worklist_text(tmp_path / "missing_codes/snapshot_id=1") == golden.MISSING_CODES.splitlines(True)[0]
-    assert worklist_text(tmp_path / "missing_codes/snapshot_id=2") == golden.MISSING_CODES
-    assert worklist_text(tmp_path / "missing_comments/snapshot_id=1") == golden.MISSING_COMMENTS
+    assert worklist_text(tmp_path / "missing_codes", "snapshot_id=1") == golden.MISSING_CODES.splitlines(True)[0]
+    assert not (current_folder(tmp_path / "missing_codes") / "snapshot_id=2").exists()
+    assert worklist_text(tmp_path / "missing_comments", "snapshot_id=1") == golden.MISSING_COMMENTS

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from proofsheet.plans import intake_jobs
-from proofsheet.sinks.versioned import VersionedTable
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources import ods
 from proofsheet.sources.csv_tables import read_csv_table
 from proofsheet.sources.downloads import scan_downloads
@@ -88,7 +88,7 @@ def test_csv_cells_are_found_by_header_and_stay_as_typed(spark, tmp_path):
     assert bag(rows.select("row_nr", "description", "k", "page").collect()) == bag(
         [(1, ' a, "b"\r\nc ', -1500.0, " 03"), (2, " NA", None, "l"), (3, long_text, None, None), (4, None, 0.5, None)]
     )
-    rejected = VersionedTable(spark, f"{tmp_path}/csv_sheets/rejected_cells").read()
+    rejected = StoredTable(spark, f"{tmp_path}/csv_sheets/rejected_cells").read()
     assert bag(rejected.select("row_nr", "column_name", "cell").collect()) == bag([(2, "k", "1,5"), (3, "k", "1d")])
 
 
@@ -156,7 +156,7 @@ def test_search_exports_are_typed_and_each_file_is_loaded_once(spark, tmp_path):
     )
     assert hits.select("search_name", "exported_at").distinct().collect() == [("folder", datetime(2025, 1, 1))]
     unusable, rejected = (
-        VersionedTable(spark, f"{tmp_path}/search_exports/{name}").read()
+        StoredTable(spark, f"{tmp_path}/search_exports/{name}").read()
         for name in ("unusable_files", "rejected_cells")
     )
     assert unusable.select("file_id").collect() == [(2,)]

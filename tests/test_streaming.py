@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from proofsheet.queries import updates_sql
-from proofsheet.sinks.versioned import VersionedTable
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.tables import Tables
 from proofsheet.streaming import literature_feeds, sheet_feeds
 from tests.support.awkward import awkward_tables
@@ -57,14 +57,14 @@ def test_a_feed_survives_a_stop_between_writing_and_committing(spark, configure,
 def test_table_status_survives_a_stop_between_its_two_writes(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.shuffle.partitions": "2"})
     tables, (second,) = deliveries(spark, tmp_path / "input", "sheet_revisions", 2)
-    upsert = VersionedTable.upsert
+    upsert = StoredTable.upsert
 
     def stop_after_upsert(*arguments):
         upsert(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(VersionedTable, "upsert", stop_after_upsert)
+        patch.setattr(StoredTable, "upsert", stop_after_upsert)
         sheet_feeds.table_status(tables, str(tmp_path)).drain()
 
     add_file(tables.folder, "sheet_revisions", second)
