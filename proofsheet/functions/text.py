@@ -29,11 +29,10 @@ def phrases(word_array: Column, length: int, starts_well: Callable[[Column], Col
 
     Pass a stored column, as an expression would be computed once per phrase.
     """
-    if length == 1:
-        return F.filter(word_array, lambda word: starts_well(word))
-    starts = F.slice(word_array, 1, F.greatest(F.size(word_array) - (length - 1), F.lit(0)))
-    return F.array_compact(
-        F.transform(
-            starts, lambda word, at: F.when(starts_well(word), F.concat_ws(" ", F.slice(word_array, at + 1, length)))
-        )
-    )
+
+    def phrase_from(word: Column, at: Column) -> Column:
+        # concat gives null for a run that would pass the end.
+        rest = (part for offset in range(1, length) for part in (F.lit(" "), F.get(word_array, at + offset)))
+        return F.when(starts_well(word), F.concat(word, *rest))
+
+    return F.array_compact(F.transform(word_array, phrase_from))

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions.text import words
@@ -21,31 +21,25 @@ SLOTS_PER_WORD = 8
 MAX_SLOTS = 1 << 18
 
 
-def assign_topics(articles: DataFrame, ratings: DataFrame, n_topics: int = 12, seed: int = 0) -> DataFrame:
-    """Give each rejected article its distinct telling ``words`` and a ``topic``, which is null if it has none.
+def assign_topics(articles: DataFrame, ratings: DataFrame, n_topics: int = 12, n_starts: int = 3) -> DataFrame:
+    """Give each rejected article its telling ``words`` and a ``topic``, which is null if it has none.
 
     Abstracts are clustered by spherical k-means on their telling words, weighted by rarity. Words that accepted
-    abstracts use just as much would only blur the fields.
+    abstracts use just as much would only blur the fields. The tightest of ``n_starts`` clusterings is kept.
     """
     labelled = spread(with_label(articles, ratings).filter(F.isnotnull("label")), "pmid")
-    texts = materialize(labelled.select("pmid", "label", F.array_distinct(words(F.col("abstract"))).alias("words")))
+    texts = materialize(labelled.select("pmid", "label", words(F.col("abstract")).alias("words")))
     rejected = texts.filter(F.col("label") == UNINTERESTING)
     vocabulary = materialize(_telling_words(texts))
-    n_slots = min(SLOTS_PER_WORD * vocabulary.count(), MAX_SLOTS)
 
     held = keep_listed(rejected.select("pmid", F.explode("words").alias("word")), vocabulary, ["word"])
     # k-means draws its first centres by position, so equal input must come in equal order.
     telling = materialize(held.groupBy("pmid").agg(F.collect_list("word").alias("words")).sortWithinPartitions("pmid"))
-    if n_slots:
-        steps = [
-            HashingTF(inputCol="words", outputCol="held", numFeatures=n_slots, binary=True),
-            IDF(inputCol="held", outputCol="features"),
-        ]
-        # One more abstract without any word keeps a word that all others hold from weighing nothing.
-        blank = telling.sparkSession.range(1).select(F.array().alias("words"))
-        vectors = Pipeline(stages=steps).fit(union_all(telling, blank)).transform(telling)
-        clustering = KMeans(k=n_topics, distanceMeasure="cosine", predictionCol="topic", seed=seed)
-        clustered = clustering.fit(vectors).transform(vectors)
+    if n_words := vocabulary.count():
+        vectors = _with_features(telling, min(SLOTS_PER_WORD * n_words, MAX_SLOTS))
+        starts = (KMeans(k=n_topics, distanceMeasure="cosine", seed=seed).fit(vectors) for seed in range(n_starts))
+        best = min(starts, key=lambda model: model.summary.trainingCost)
+        clustered = best.setPredictionCol("topic").transform(vectors)
     else:
         clustered = telling.withColumn("topic", F.lit(None).cast("int"))
     return materialize(rejected.select("pmid").join(clustered.select("pmid", "words", "topic"), "pmid", "left"))
@@ -55,7 +49,7 @@ def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
     """Per topic, its ``n_articles`` and the ``typical_words`` that most set it apart from the other topics."""
     members = assigned.filter(F.isnotnull("topic"))
     sizes = members.groupBy("topic").agg(F.count("*").alias("n_articles"))
-    in_topic = members.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    in_topic = members.select("topic", _distinct_words()).groupBy("topic", "word").count()
     overall = in_topic.groupBy("word").agg(F.sum("count").alias("overall"))
 
     share = F.col("count") / F.col("n_articles")
@@ -72,6 +66,20 @@ def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
 
 def _telling_words(texts: DataFrame) -> DataFrame:
     n_rejected, n_accepted = texts.agg(*label_counts()).first()
-    counts = texts.select("label", F.explode("words").alias("word")).groupBy("word").agg(*label_counts())
+    counts = texts.select("label", _distinct_words()).groupBy("word").agg(*label_counts())
     is_lifted = F.col("n_rejected") / max(n_rejected, 1) >= MIN_LIFT * F.col("n_accepted") / max(n_accepted, 1)
     return counts.filter((F.col("n_rejected") >= MIN_ABSTRACTS) & is_lifted).select("word")
+
+
+def _distinct_words() -> Column:
+    return F.explode(F.array_distinct("words")).alias("word")
+
+
+def _with_features(texts: DataFrame, n_slots: int) -> DataFrame:
+    steps = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=n_slots),
+        IDF(inputCol="counts", outputCol="features"),
+    ]
+    # One more text without any word keeps a word that all others hold from weighing nothing.
+    blank = texts.sparkSession.range(1).select(F.array().alias("words"))
+    return Pipeline(stages=steps).fit(union_all(texts, blank)).transform(texts)

@@ -31,17 +31,14 @@ def pairs_differing_in_one(left: DataFrame, right: DataFrame, keys: Sequence[str
 
 
 def _leave_one_out(columns: Sequence[str], value_name: str) -> Column:
-    views = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias(value_name),
-            F.struct(*(F.col(other).alias(f"_{at}") for at, other in enumerate(c for c in columns if c != name))).alias(
-                "others"
-            ),
-        )
-        for name in columns
-    )
-    return F.inline(F.array(*views))
+    """Rows of a ``column_name``, its value, and the ``others`` as one struct."""
+
+    def view(name: str) -> Column:
+        rest = [other for other in columns if other != name]
+        others = F.struct(*(F.col(other).alias(f"_{at}") for at, other in enumerate(rest)))
+        return F.struct(F.lit(name).alias("column_name"), F.col(name).alias(value_name), others.alias("others"))
+
+    return F.inline(F.array(*map(view, columns)))
 
 
 def best_one_edit_away(unknown: DataFrame, known: DataFrame, text: str, weight: str) -> DataFrame:
@@ -51,6 +48,7 @@ def best_one_edit_away(unknown: DataFrame, known: DataFrame, text: str, weight:
     their number as ``n_candidates`` and the one with the highest ``weight`` as ``best``, ties going to the lowest.
     Each true pair shares exactly one join key, so known texts are totalled per key and no pair is ever formed.
     """
+    unknown, known = _of_similar_length(unknown, known, text), _of_similar_length(known, unknown, text)
     preference = F.struct((-F.col(weight)).alias("rank"), F.col(text).alias("text"))
     offers = (
         known.select(preference.alias("best"), _edit_keys(F.col(text), whole=_TOO_LONG, shortened=_TOO_SHORT))
@@ -65,6 +63,12 @@ def best_one_edit_away(unknown: DataFrame, known: DataFrame, text: str, weight:
     )
 
 
+def _of_similar_length(rows: DataFrame, others: DataFrame, text: str) -> DataFrame:
+    """A text's keys grow with the square of its length, so a pasted essay that can have no neighbour gets none."""
+    lengths = others.agg(F.collect_set(F.length(text))).scalar()
+    return rows.filter(F.arrays_overlap(lengths, F.sequence(F.length(text) - 1, F.length(text) + 1)))
+
+
 def _edit_keys(text: Column, whole: int, shortened: int) -> Column:
     """Rows of (slot, rest): the whole text, each distinct shortening, and each shortening under its position."""
 

@@ -24,7 +24,8 @@ def curate(tables: Tables, output: str) -> Outcome:
     stored = write_table(findings.all_findings(data), f"{output}/findings")
     failed_rule = _failed_rule(stored)
     if failed_rule is None:
-        printed = materialize(printed_tables(tables).select(*catalog.WORKLIST_SOURCE_COLUMNS))
+        printed = catalog.printed_tables(positioned_rows(data.sheet), data.baseline)
+        printed = materialize(printed.select(*catalog.WORKLIST_SOURCE_COLUMNS))
         for name, worklist in catalog.worklists(printed, data.manual_codes, data.table_comments).items():
             write_worklist(worklist, f"{output}/{name}", TABLE_KEY)
     return Outcome(findings.summarise_rules(stored), failed_rule=failed_rule)
@@ -82,7 +83,10 @@ def export_missing_comments(tables: Tables, output: str) -> Outcome:
 
 
 def merge_worklists(tables: Tables, output: str) -> Outcome:
-    """Add the open worklist entries to stored copies of the two side tables, which the first run makes."""
+    """Add the open worklist entries to stored copies of the two side tables.
+
+    The first run makes the copies. Later runs add to them what is still open there, and so never add a row twice.
+    """
     printed = materialize(printed_tables(tables).select(*catalog.WORKLIST_SOURCE_COLUMNS))
 
     def merge(name: str, find_open: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
@@ -115,9 +119,8 @@ def publish_release(tables: Tables, output: str) -> Outcome:
     """Publish the rows of all intact printed tables in one step, and store the other positioned rows apart."""
     positioned = positioned_rows(tables["curated"])
     held_back = write_table(release.held_back_rows(positioned), f"{output}/held_back")
-    notes = release.table_notes(
-        printed_tables(tables), tables["manual_codes"], tables["table_comments"], tables["identifier_map"]
-    )
+    printed = catalog.printed_tables(positioned, tables["baseline"])
+    notes = release.table_notes(printed, tables["manual_codes"], tables["table_comments"], tables["identifier_map"])
     rows = release.released_rows(positioned, held_back, notes)
     return Outcome(write_table(rows, f"{output}/release"))
 

@@ -1,6 +1,7 @@
 """The input tables of a project, looked up by name in one folder."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,40 +13,52 @@ from proofsheet.sources.csv_tables import read_csv_table
 from proofsheet.sources.downloads import scan_downloads
 from proofsheet.sources.layouts import LAYOUTS
 
+# A stream works off a backlog in batches of at most this size, so that a stop loses little.
+MAX_BATCH_BYTES = 32 << 30
+
 
 @dataclass(frozen=True)
 class Tables:
     """A folder with one Parquet file or dataset, ``<name>.parquet``, per table."""
 
+    extension: ClassVar[str] = "parquet"
+
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return _without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"))
+        return _without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
 
     def get(self, name: str) -> DataFrame | None:
         """A table that a project need not have, such as its waivers."""
-        return self[name] if find_paths(self.spark, f"{self.folder}/{name}.*") else None
+        return self[name] if find_paths(self.spark, self._path(name)) else None
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up each Parquet file added to it, at most ``files_per_batch`` at a time."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # The braces make the path a glob, which unlike a plain path may name a single file as well as a folder.
         return _without_nan(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.{self.extension}"
+
 
 class RawTables(Tables):
-    """A folder of files as people keep them: ``<name>.csv`` per table, and all its downloads as ``source_files``."""
+    """A folder of files as people keep them: ``<name>.csv`` per table, and its subfolders as ``source_files``."""
+
+    extension = "csv"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "source_files":
             return scan_downloads(self.spark, self.folder)
         if name not in LAYOUTS:
             raise ValueError(f"The table {name} can only be read from Parquet.")
-        return read_csv_table(self.spark, f"{self.folder}/{name}.csv", LAYOUTS[name])
+        return read_csv_table(self.spark, self._path(name), LAYOUTS[name])
 
 
 def _without_nan(rows: DataFrame) -> DataFrame:

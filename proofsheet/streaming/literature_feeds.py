@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.literature.hits import first_sightings
 from proofsheet.literature.screening import current_ratings, screening_status
-from proofsheet.operators.joins import drop_listed
+from proofsheet.operators.joins import drop_listed, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.tables import Tables
@@ -19,7 +19,8 @@ def search_inbox(tables: Tables, output: str) -> Feed:
     stage = Stage(tables.spark)
 
     def add_unknown(batch: DataFrame, version: int) -> None:
-        inbox.upsert(drop_listed(stage.hold(batch), known, ["pmid"]), version)
+        found = stage.hold(batch)
+        inbox.upsert(drop_listed(found, keep_listed(known, found, ["pmid"]), ["pmid"]), version)
 
     return Feed(first_sightings(tables.stream("search_hits")), inbox, add_unknown)
 

@@ -33,22 +33,23 @@ def current_sheet(tables: Tables, output: str) -> Feed:
 
 
 def revision_alerts(tables: Tables, output: str) -> Feed:
-    """Append an alert for each saved edit and row rule that it breaks, a changed protected value included."""
-    alerts = StoredTable(tables.spark, f"{output}/revision_alerts")
-    labels = ["revision_id", "row_ord", "saved_at", "curator"]
-    stage = Stage(tables.spark)
+    """Add an alert for each saved edit and row rule that it breaks, a changed protected value included.
+
+    The stream keeps no state. An edit that is delivered again is judged again, and finds its alerts already stored.
+    """
+    alerts = StoredTable(tables.spark, f"{output}/revision_alerts", ["revision_id", "rule"])
+    baseline, waivers, stage = tables["baseline"], tables.get("waivers"), Stage(tables.spark)
+    details = ["row_ord", "saved_at", "curator"]
 
     def judge(batch: DataFrame, version: int) -> None:
         edits = stage.hold(batch)
-        changed = changed_rows(edits, keep_listed(tables["baseline"], edits, ["id"]))
         broken = union_all(
-            broken_row_rules(edits, tables.get("waivers"), labels).drop("column_name").distinct(),
-            changed.select(*labels, F.lit("changed_value").alias("rule")),
+            broken_row_rules(edits, waivers, ["revision_id", *details]),
+            changed_rows(edits, keep_listed(baseline, edits, ["id"])).withColumn("rule", F.lit("changed_value")),
         )
-        alerts.append(broken.select("revision_id", "rule", "row_ord", "saved_at", "curator"), version)
+        alerts.upsert(alerts.unseen(broken.select(*alerts.keys, *details).distinct()), version)
 
-    saved = tables.stream("sheet_revisions").filter(~F.col("deleted"))
-    return Feed(saved.dropDuplicates(["revision_id"]), alerts, judge)
+    return Feed(tables.stream("sheet_revisions").filter(~F.col("deleted")), alerts, judge)
 
 
 def table_status(tables: Tables, output: str) -> Feed:
