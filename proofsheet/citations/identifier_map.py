@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from proofsheet.citations.reference_codes import with_derived_code
 from proofsheet.functions.codes import code_stem, doi_key
 from proofsheet.operators.components import cluster_rows
-from proofsheet.operators.groups import repeated_rows
+from proofsheet.operators.groups import repeated_rows, repeated_values
 from proofsheet.operators.joins import attach, drop_listed, splittable_join
-from proofsheet.operators.reshape import case, unfold, union_all
+from proofsheet.operators.reshape import union_all
 
 IDENTIFIERS = ("reference_code", "pmid", "doi")
 
 
 def clashes(identifier_map: DataFrame) -> DataFrame:
     """One row per map row and identifier that another row has too, compared exactly."""
-    cases = (case(F.isnotnull(name), column_name=name, value=F.col(name).cast("string")) for name in IDENTIFIERS)
-    values = unfold(identifier_map, ["row_ord", *IDENTIFIERS], cases)
-    return repeated_rows(values, ["column_name", "value"]).select("row_ord", "column_name", "n_rows", *IDENTIFIERS)
+    return repeated_values(identifier_map, IDENTIFIERS).select("row_ord", "column_name", "n_rows", *IDENTIFIERS)
 
 
 def shared_dois(identifier_map: DataFrame) -> DataFrame:

@@ -27,14 +27,17 @@ def position_cell(name: str) -> Column:
 
 
 def is_marked() -> Column:
+    """A curator has given the row up."""
     return is_one_of(F.col("entry_nr"), MARKS)
 
 
 def is_unworked() -> Column:
+    """Nobody has started on the row's position."""
     return null_count(POSITION) == len(POSITION)
 
 
 def is_positioned() -> Column:
+    """All five position cells are numbers."""
     return all_of(is_position_number(position_cell(name)) for name in POSITION)
 
 

@@ -17,6 +17,7 @@ INTERCEPT = "(intercept)"
 
 
 def probability(log_odds: Column) -> Column:
+    """The logistic function. Extreme odds give 0 or 1 and never NaN."""
     return 1 / (1 + F.exp(-log_odds))
 
 

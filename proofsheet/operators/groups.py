@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.operators.joins import join_null_safe
+from proofsheet.operators.reshape import case, unfold
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, *totals: Column) -> DataFrame:
@@ -46,6 +47,15 @@ def later_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return repeated_rows(rows, keys).filter(F.col("row_ord") != F.col("first_row_ord"))
 
 
+def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Check each of the ``columns`` alone for uniqueness, in one pass.
+
+    Gives each row once per ``column_name`` whose non-null value another row has too, with the totals of that value.
+    """
+    cases = (case(F.isnotnull(name), column_name=name, _value=F.col(name).cast("string")) for name in columns)
+    return repeated_rows(unfold(rows, rows.columns, cases), ["column_name", "_value"]).drop("_value")
+
+
 def varying_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key and ``column_name`` with more than one value in the group, where null counts as a value.
 

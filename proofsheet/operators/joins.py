@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.functions.predicates import is_filled
 from proofsheet.workspace import materialize
 
 # This many bigint ids make a hash table of about 100 MB.
@@ -29,7 +30,10 @@ def splittable_join(
 
     aliases = {key: f"_right_{key}" for key in keys}
     seed = F.lit(zlib.crc32(f"{how} {left.columns} {right.columns}".encode()))
-    condition = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *aliases.values())]
+    # Null is often the most common key. Where such rows are kept although they match nothing, they can go anywhere.
+    keeps_unmatched_nulls = how in ("left", "left_anti") and not match_nulls
+    salt = [F.when(~is_filled(keys), F.col("row_ord"))] if keeps_unmatched_nulls and "row_ord" in left_types else []
+    condition = [F.xxhash64(seed, *keys, *salt) == F.xxhash64(seed, *aliases.values())]
     for key, alias in aliases.items():
         condition.append(F.equal_null(key, alias) if match_nulls else F.col(key) == F.col(alias))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

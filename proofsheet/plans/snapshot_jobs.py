@@ -52,8 +52,7 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     The outcome has one row per snapshot, with its first failed rule or else its counts. It names a failed rule if any
     snapshot failed: that of the lowest such snapshot.
     """
-    snapshots, datasets = _load(files, kinds)
-    data = findings.CurationInput(*datasets, waivers, _SCOPE)
+    snapshots, data = load_snapshots(files, kinds, waivers)
     unusable = snapshots.filter(~F.col("usable")).select(
         *_SCOPE, F.lit(UNUSABLE_INPUT).alias("rule"), F.lit("error").alias("severity")
     )
@@ -70,8 +69,10 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     return Outcome(summary, {"snapshots": n_snapshots, "failed_snapshots": n_failed}, first_failure)
 
 
-def _load(files: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
-    """Each snapshot with whether it is ``usable``, and the rows of the usable ones for each of ``_DATASETS``.
+def load_snapshots(
+    files: DataFrame, kinds: Sequence[str], waivers: DataFrame | None = None
+) -> tuple[DataFrame, findings.CurationInput]:
+    """Each snapshot with whether it is ``usable``, and the tables of the usable ones, in order of file and row.
 
     The files are decoded once, and their rows stored as Parquet so that each rule reads only its columns.
     """
@@ -87,7 +88,7 @@ def _load(files: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataF
         return rows.select(*_SCOPE, F.struct("file_id", "row_nr").alias("row_ord"), *LAYOUTS[dataset].columns)
 
     stored = write_tables(fresh_folder(files.sparkSession), **{name: rows_of(name) for name in _DATASETS})
-    return snapshots, list(stored.values())
+    return snapshots, findings.CurationInput(*stored.values(), waivers, _SCOPE)
 
 
 def _verdicts(snapshots: DataFrame, found: DataFrame) -> DataFrame:

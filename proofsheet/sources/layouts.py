@@ -89,6 +89,7 @@ class Layout:
 
     @property
     def headers(self) -> list[str]:
+        """The header of each column, as files spell it."""
         return [self.renamed.get(name, name) for name in self.columns]
 
     def parse_cells(self, cells: Column) -> Column:

@@ -1,8 +1,9 @@
 """Intermediate results. They go to the shared folder in ``spark.checkpoint.dir`` and so outlive any executor."""
 
 import re
-import tempfile
 import uuid
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="proofsheet-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -31,3 +32,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return TemporaryDirectory(prefix="proofsheet-", ignore_cleanup_errors=True)

@@ -39,6 +39,16 @@ def test_a_hot_key_is_split_even_right_after_an_aggregate_and_a_join_on_it(spark
     assert joined._jdf.queryExecution().executedPlan().toString().count("skew=true") == 2
 
 
+def test_rows_without_a_key_are_spread_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4000).select(F.col("id").alias("row_ord"), F.when(F.col("id") < 10, F.col("id")).alias("key"))
+    joined = joins.attach(rows, spark.range(5).select(F.col("id").alias("key"), F.lit(1).alias("found")), ["key"])
+    totals = F.count("*").alias("n"), F.count("found").alias("found")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(*totals).collect()
+    assert max(task.n for task in tasks) < 700
+    assert (sum(task.n for task in tasks), sum(task.found for task in tasks)) == (4000, 5)
+
+
 def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
     with pytest.raises(TypeError, match="id"):
         joins.attach(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
