@@ -58,7 +58,11 @@ class StoredTable:
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         folder = self._write(rows, "full", version, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        if partition_by and not stored.inputFiles():
+            # Without rows there are no partitions, and so no file that a later reader could take the schema from.
+            return self.replace(stored)
+        return stored
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``. Not to be mixed with ``upsert`` on one table."""

@@ -12,6 +12,7 @@ from proofsheet.operators.reshape import small_table
 from proofsheet.plans import literature_jobs
 from proofsheet.queries import review, review_sql
 from proofsheet.queries.shared_sql import LAST_RATINGS
+from proofsheet.sinks.tables import read_table
 from proofsheet.sources.tables import Tables
 from tests.support.tables import bag, run_sql, write_tables
 
@@ -67,7 +68,7 @@ def test_the_stored_model_scores_later_texts(spark, tmp_path):
     literature_jobs.model_abstracts(Tables(spark, folder), str(tmp_path))
 
     later = small_table(spark, pmid=[1, 2, 3], text=["EQUILIBRIUM", "mouse", None])
-    model = spark.read.parquet(str(tmp_path / "abstract_model"))
+    model = read_table(spark, str(tmp_path / "abstract_model"))
     scored = text_models.score(later.withColumn("label", F.lit(None).cast("int")), model)
     promising, dull, blank = (row.p_interest for row in scored.orderBy("pmid").collect())
     assert promising > blank == 0.5 > dull

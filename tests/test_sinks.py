@@ -40,6 +40,12 @@ def test_a_failed_write_leaves_the_earlier_version_in_place(spark, tmp_path):
     assert table.read().count() == 7
 
 
+def test_a_partitioned_table_without_rows_can_be_read(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(small_table(spark, name=["a"], n=[1]).filter("n = 0"), partition_by=["name"])
+    assert (table.read().columns, table.read().count()) == (["name", "n"], 0)
+
+
 @pytest.mark.parametrize("rewrite_share", [0.1, 100], ids=["rewritten", "folded"])
 def test_upserts_hold_when_they_are_merged(spark, tmp_path, rewrite_share):
     writer = StoredTable(spark, str(tmp_path), ["key"], max_changes=2, rewrite_share=rewrite_share)
