@@ -19,5 +19,5 @@ def drop_waived(rows: DataFrame, waivers: DataFrame | None, rule: str) -> DataFr
     """The rows that no waiver of ``rule`` names. If the rows have a ``rule`` column, those of other rules all stay."""
     if waivers is None:
         return rows
-    keys = [*WAIVER_KEYS[rule], *({"rule"} & set(rows.columns))]
+    keys = (*WAIVER_KEYS[rule], "rule") if "rule" in rows.columns else WAIVER_KEYS[rule]
     return drop_listed(rows, waivers.filter(F.col("rule") == rule), keys)

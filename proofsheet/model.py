@@ -49,6 +49,7 @@ SCHEMAS = {
     "manual_codes": f"row_ord bigint, {_KEY_FIELDS}, table_code string, description string, reference string",
     "table_comments": f"row_ord bigint, {_KEY_FIELDS}, reference string, manually_spellchecked string, comment string",
     "waivers": _WAIVER_FIELDS,
+    # Downloaded snapshots are sheets of their own, so the waivers of the large sheet do not hold for them.
     "snapshot_waivers": _WAIVER_FIELDS,
     "sheet_revisions": (
         "revision_id bigint, row_ord bigint, saved_at timestamp_ntz, received_at timestamp_ntz, deleted boolean, "

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a stored table current as input arrives.
 
-Edits and exports come in days late and none may be dropped, so there are no watermarks. The state holds one small row
+Edits and exports come in days late and none may be dropped, so there are no watermarks. Any state holds one small row
 per key that the stream has seen, and results do not depend on the order of arrival or the division into batches.
 """

@@ -74,6 +74,21 @@ def test_the_stored_model_scores_later_texts(spark, tmp_path):
     assert promising > blank == 0.5 > dull
 
 
+def test_a_title_comes_from_the_corpus_or_else_from_the_latest_export(spark, tmp_path):
+    rated = dict(enumerate([("Equilibrium", 1), ("Mouse", 0)] * 10, start=10))
+    titles = {1: "mouse", 2: None, -4: None} | {pmid: title for pmid, (title, _) in rated.items()}
+    exports = [(1, "equilibrium", 0), (2, "EQUILIBRIUM", 0), (3, "equilibrium", 0), (3, "mouse", 1), (None, "mouse", 0)]
+    folder = write_tables(
+        tmp_path,
+        articles=[{"pmid": pmid, "title": title} for pmid, title in titles.items()],
+        ratings=[{"pmid": pmid, "title_rating": label} for pmid, (_, label) in rated.items()],
+        search_hits=[dict(zip(["pmid", "title", "exported_at"], hit), search_name="a") for hit in exports],
+    )
+    scores = dict(review.title_interest_model(spark, folder).select("pmid", "p_interest").collect())
+    assert scores.keys() == {3, *titles}
+    assert scores[1] == scores[3] < scores[-4] == 0.5 < scores[2]
+
+
 def test_one_label_alone_gives_scores_but_no_weights(spark, tmp_path):
     folder = corpus(tmp_path, [("mouse", 0), (None, 0), ("mouse", None)], exclusion_terms=[{"term": "mouse"}])
     assert [0 < row.p_interest < 0.5 for row in review.abstract_interest_model(spark, folder).collect()] == [True] * 3

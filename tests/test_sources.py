@@ -92,6 +92,17 @@ def test_csv_cells_are_found_by_header_and_stay_as_typed(spark, tmp_path):
     assert bag(rejected.select("row_nr", "column_name", "cell").collect()) == bag([(2, "k", "1,5"), (3, "k", "1d")])
 
 
+def test_baseline_files_give_table_codes_and_load_only_once(spark, tmp_path):
+    urls = {"u&T1=A&T1=B&x=1": "B&x=1", "u&T1=": "", "plain": "plain", "NA": None}
+    grid = [golden.grids()["baseline"][0], *(["e1", url, "", "", "", "01.10"] for url in urls)]
+    tables = tables_of(spark, tmp_path, [(None, "baseline_csv", csv_bytes(grid)), (2, "baseline_csv", b"\xff")])
+    intake_jobs.load_baseline_files(tables, str(tmp_path))
+    rows = intake_jobs.load_baseline_files(tables, str(tmp_path)).table
+    assert bag(rows.select("row_nr", "table_code", "ec").collect()) == bag(
+        (row_nr, code, "01.10") for row_nr, code in enumerate(urls.values(), start=1)
+    )
+
+
 def test_side_sheets_load_alike_from_both_formats(spark, tmp_path):
     datasets = golden.with_cell("manual_codes", 1, "col l/r", "r")
     datasets["table_comments"][1][1::5] = [" 10.7", 'two\n"lines"']
