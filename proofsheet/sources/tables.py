@@ -36,6 +36,8 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up each Parquet file added to it, at most ``files_per_batch`` at a time."""
+        if not find_paths(self.spark, self._path(name)):
+            raise FileNotFoundError(self._path(name))
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -83,3 +83,8 @@ def test_a_followed_feed_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert feed.table.read().collect() == [(7, "pending_abstract", 2, 2)]
+
+
+def test_a_mistyped_input_folder_is_an_error_and_not_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ratings.parquet"):
+        literature_feeds.article_status(Tables(spark, str(tmp_path / "nowhere")), str(tmp_path))
