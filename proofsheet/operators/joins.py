@@ -4,20 +4,21 @@ Adaptive execution splits an oversized join partition over many tasks, but only
 shuffle. An input that was just aggregated or joined on the same key does not: Spark reuses its partitioning, and all
 rows of a hot key end up in one task. The joins here also compare a hash of the key, seeded per join. No earlier
 partitioning fits that, so each of them can be split. A side is broadcast only if Spark finds it below
-``spark.sql.autoBroadcastJoinThreshold``, or if ``broadcast_if_few`` has counted it.
+``spark.sql.autoBroadcastJoinThreshold``, or if one of the two functions at the end has measured it.
 """
 
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions.predicates import is_filled
-from proofsheet.workspace import materialize
+from proofsheet.workspace import materialize, store
 
 # This many bigint ids make a hash table of about 100 MB.
 MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def splittable_join(
@@ -73,3 +74,10 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """
     computed = materialize(ids)
     return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_IDS else computed
+
+
+def broadcast_if_small(lookup: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Like ``broadcast_if_few``, for any rows whose size in memory is ``row_bytes``. Larger lookups are shuffled."""
+    stored = store(lookup)
+    n_bytes = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.operators.joins import join_null_safe
@@ -21,10 +21,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
-    return ordered.withColumn(name, start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    rows_before = _sum_of_earlier_partitions(ordered, partition, F.lit(1))
+    return ordered.withColumn(name, rows_before + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1) + 1)
+
+
+def sum_before(rows: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add the bigint column ``name``, the sum of the integer ``value`` over all earlier rows in the given order."""
+    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    within_partition = F.sum(value).over(Window.partitionBy(partition).orderBy(name)) - F.col(value)
+    return ordered.withColumn(name, _sum_of_earlier_partitions(ordered, partition, F.col(value)) + within_partition)
+
+
+def _sum_of_earlier_partitions(ordered: DataFrame, partition: Column, value: Column) -> Column:
+    totals = dict(ordered.groupBy(partition).agg(F.sum(value)).collect())
+    sums = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.split(F.lit(",".join(map(str, sums))), ",").cast("array<bigint>")[partition]
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
