@@ -1,6 +1,6 @@
 """Looking at paths on any file system or object store that Spark can reach. PySpark has no public call for this."""
 
-from collections.abc import Iterable
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,15 +8,45 @@ from pyspark.sql import SparkSession
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return sorted(status.getPath().toString() for status in _file_system(spark, path).globStatus(path) or [])
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The number of bytes in the given files."""
-    paths = (spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)) for uri in uris)
-    return sum(_file_system(spark, path).getFileStatus(path).getLen() for path in paths)
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder of exactly this name. Nothing is listed."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
-def _file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small new file, which appears only once it is whole."""
+    file_system, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,39 +1,61 @@
 """A Parquet table that can be replaced, extended or upserted without ever showing half a write."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from proofsheet.filesystem import find_paths
 from proofsheet.operators.groups import last_per_key
 from proofsheet.operators.joins import drop_listed, join_null_safe
-from proofsheet.sinks.versions import MARK_COMPLETE, complete_versions, new_folder
+from proofsheet.operators.reshape import shuffle_partitions
+from proofsheet.sinks.versions import MARK_COMPLETE, add_note, folder_name, read_notes
 
 # In an upsert, this optional boolean column marks the keys to remove.
 REMOVED = "_removed"
 
 _VERSION = "_version"
+_BUCKET = "_bucket"
+
+
+@dataclass(frozen=True)
+class _State:
+    """A table as of one ``version``: its folders of ``rows`` and of ``changes``, and how to read them."""
+
+    version: int
+    schema: dict
+    keys: list[str]
+    bucket_by: list[str]
+    n_buckets: int
+    rows: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets))
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The table is its last full version plus the rows added or changed since, so a small change is a small write.
 
-    To keep reads short, ``max_changes`` upserts are folded into one, or into a new full version if they have come to
-    touch ``rewrite_share`` of the rows. Folders before the last full version are no longer read and may be expired.
-    There must be one writer at a time.
+    To keep reads short, ``max_changes`` appends or upserts are folded into one, or into a new full version if they have
+    come to ``rewrite_share`` of the rows. Folders before the last full version are no longer read and may be expired.
+    With ``bucket_by``, which must be among any ``keys``, rows are filed by a hash of those columns, in as many buckets
+    as the session that made the table had shuffle partitions. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
     max_changes: int = 16
     rewrite_share: float = 0.1
 
     def last_version(self) -> int:
         """The number of the last complete write, or -1 before the first."""
-        return max((version.number for version in complete_versions(self.spark, self.path)), default=-1)
+        return next((note["version"] for note in read_notes(self.spark, self.path)), -1)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -41,15 +63,13 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given version. A reader need not know the keys."""
-        row_folders, change_folders = self._live_folders(before)
-        if not row_folders:
-            raise FileNotFoundError(f"No complete version of {self.path}")
-        rows = self.spark.read.parquet(*row_folders)
-        if not change_folders:
-            return rows
-        keys, changes = self._latest_changes(change_folders)
-        untouched = join_null_safe(rows, changes.select(*keys), keys, "left_anti")
-        return untouched.unionByName(changes.filter(~F.col(REMOVED)).select(*rows.columns))
+        return self._assemble(self._state(before), self._whole)
+
+    def read_buckets_of(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, but only the buckets in which the ``bucket_by`` values of ``rows`` are filed."""
+        state = self._state(before)
+        buckets = ",".join(str(bucket) for (bucket,) in rows.select(state.bucket()).distinct().collect())
+        return self._assemble(state, lambda name: find_paths(self.spark, f"{self.path}/{name}/{_BUCKET}={{{buckets}}}"))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet."""
@@ -57,60 +77,74 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        folder = self._write(rows, "full", version, partition_by)
-        stored = self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-        if partition_by and not stored.inputFiles():
-            # Without rows there are no partitions, and so no file that a later reader could take the schema from.
-            return self.replace(stored)
-        return stored
+        version = self.last_version() + 1 if version is None else version
+        state = _State(version, rows.schema.jsonValue(), [*self.keys], [*self.bucket_by], shuffle_partitions(rows))
+        state = replace(state, rows=[self._write(state, rows, "full", partition_by)])
+        add_note(self.spark, self.path, asdict(state))
+        return self._assemble(state, self._whole)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``. Not to be mixed with ``upsert`` on one table."""
-        self._write(rows, "added", version)
+        if not self.exists():
+            self.replace(rows, version)
+            return
+        state = self._state()
+        state = replace(state, version=state.version + 1 if version is None else version)
+        self._commit(replace(state, rows=[*state.rows, self._write(state, rows, "added")]))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert, overwrite or remove one row per key, as the given version."""
         changes = rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))
-        if self.exists():
-            self._write(self._stamp(changes, version), "changed", version)
-            self._fold_if_due(version)
-        else:
-            self._write(changes.filter(~F.col(REMOVED)).drop(REMOVED), "full", version)
-
-    def _fold_if_due(self, version: int) -> None:
-        """Both kinds of fold sort after the change of the same number that they include."""
-        row_folders, change_folders = self._live_folders()
-        if len(change_folders) < self.max_changes:
+        if not self.exists():
+            self.replace(changes.filter(~F.col(REMOVED)).drop(REMOVED), version)
             return
-        _, changes = self._latest_changes(change_folders)
-        if changes.count() >= self.rewrite_share * self.spark.read.parquet(*row_folders).count():
-            self._write(self.read(), "full", version)
-        else:
-            self._write(self._stamp(changes, version), "folded", version)
-
-    def _stamp(self, changes: DataFrame, version: int) -> DataFrame:
-        return changes.select("*", F.lit(version).cast("bigint").alias(_VERSION, metadata={"keys": list(self.keys)}))
-
-    def _latest_changes(self, folders: list[str]) -> tuple[list[str], DataFrame]:
-        changes = self.spark.read.parquet(*folders)
-        keys = changes.schema[_VERSION].metadata["keys"]
-        return keys, last_per_key(changes, keys, _VERSION).drop(_VERSION)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()) -> str:
-        folder = new_folder(self.spark, self.path, kind, version)
-        rows.write.option(MARK_COMPLETE, True).parquet(folder, partitionBy=list(partition_by))
-        return folder
-
-    def _live_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
-        """The folders of rows and the folders of changes that make up the table."""
-        rows, changes = [], []
-        for number, kind, folder in complete_versions(self.spark, self.path):
-            if before is not None and number >= before:
-                break
-            if kind == "full":
-                rows, changes = [folder], []
-            elif kind == "folded":
-                changes = [folder]
-            else:
-                (rows if kind == "added" else changes).append(folder)
-        return rows, changes
+        state = replace(self._state(), version=version, keys=[*self.keys])
+        stamped = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        self._commit(replace(state, changes=[*state.changes, self._write(state, stamped, "changed")]))
+
+    def _commit(self, state: _State) -> None:
+        if len(state.rows) + len(state.changes) > self.max_changes:
+            state = self._fold(state)
+        add_note(self.spark, self.path, asdict(state))
+
+    def _fold(self, state: _State) -> _State:
+        full, *added = state.rows
+        recent = self._scan(state, added, self._whole) if added else self._latest_changes(state, self._whole)
+        if recent.count() >= self.rewrite_share * self._scan(state, [full], self._whole).count():
+            return replace(state, rows=[self._write(state, self._assemble(state, self._whole), "full")], changes=[])
+        folded = self._write(state, recent, "folded")
+        return replace(state, rows=[full, folded]) if added else replace(state, changes=[folded])
+
+    def _state(self, before: int | None = None) -> _State:
+        for note in read_notes(self.spark, self.path):
+            if before is None or note["version"] < before:
+                return _State(**note)
+        raise FileNotFoundError(f"No complete version of {self.path}")
+
+    def _assemble(self, state: _State, paths_in: Callable[[str], list[str]]) -> DataFrame:
+        rows = self._scan(state, state.rows, paths_in)
+        if not state.changes:
+            return rows
+        changes = self._latest_changes(state, paths_in)
+        untouched = join_null_safe(rows, changes.select(*state.keys), state.keys, "left_anti")
+        return untouched.unionByName(changes.filter(~F.col(REMOVED)).select(*rows.columns))
+
+    def _latest_changes(self, state: _State, paths_in: Callable[[str], list[str]]) -> DataFrame:
+        schema = StructType.fromJson(state.schema).add(REMOVED, "boolean").add(_VERSION, "long")
+        changes = self._scan(replace(state, schema=schema.jsonValue()), state.changes, paths_in)
+        return last_per_key(changes, state.keys, _VERSION)
+
+    def _scan(self, state: _State, folders: list[str], paths_in: Callable[[str], list[str]]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", bool(state.bucket_by))
+        return reader.parquet(*(path for name in folders for path in paths_in(name))).select(*schema.names)
+
+    def _whole(self, name: str) -> list[str]:
+        return [f"{self.path}/{name}"]
+
+    def _write(self, state: _State, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
+        if state.bucket_by:
+            rows, partition_by = rows.withColumn(_BUCKET, state.bucket()).hint("rebalance", _BUCKET), [_BUCKET]
+        name = folder_name(state.version, kind)
+        rows.write.option(MARK_COMPLETE, True).parquet(f"{self.path}/{name}", partitionBy=list(partition_by))
+        return name

@@ -1,37 +1,59 @@
 """The numbered folders that every result is written to.
 
 A write never touches an earlier one. It goes to a new folder such as ``000000000007-full-3fa9c2d1``, which counts once
-Spark has marked it as complete. A stopped run therefore leaves the earlier result in force, and nothing is deleted.
+it is complete. A stopped run therefore leaves the earlier result in force, and nothing is deleted.
+
+A stream adds thousands of folders a day, too many to list. So each write to a table ends with a small numbered *note*
+of the folders that now make up the table, and the last note is found by bisection.
 """
 
+import json
 import re
 import uuid
-from typing import NamedTuple
+from bisect import bisect_left
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-from proofsheet.filesystem import find_paths
+from proofsheet import filesystem
 
 # The writer option that decides whether Spark ends a write with its _SUCCESS marker.
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_COMPLETE = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
+_COMPLETE = re.compile(r".*/(\d+)-[a-z]+-\w+/_SUCCESS")
+
+
+def folder_name(number: int, kind: str) -> str:
+    """An unused name for a folder of the given version."""
+    return f"{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+
+
+def next_folder(spark: SparkSession, path: str) -> str:
+    """For a result that people open by hand, an unused folder that sorts after all complete ones below ``path``."""
+    found = (_COMPLETE.fullmatch(marker) for marker in filesystem.find_paths(spark, f"{path}/*/_SUCCESS"))
+    return f"{path}/{folder_name(max((int(match[1]) + 1 for match in found if match), default=0), 'full')}"
+
+
+def read_notes(spark: SparkSession, path: str) -> Iterator[dict]:
+    """The notes of the table at ``path``, latest first. Each is read only when it is asked for."""
+    for number in reversed(range(_count_notes(spark, path))):
+        yield json.loads(filesystem.read_text(spark, _note_path(path, number)))
+
 
+def add_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Put a new state of the table at ``path`` in force."""
+    filesystem.create_text(spark, _note_path(path, _count_notes(spark, path)), json.dumps(note))
 
-class Version(NamedTuple):
-    number: int
-    kind: str
-    folder: str
 
+def _count_notes(spark: SparkSession, path: str) -> int:
+    def is_absent(number: int) -> bool:
+        return not filesystem.exists(spark, _note_path(path, number))
 
-def complete_versions(spark: SparkSession, path: str) -> list[Version]:
-    """The complete versions below ``path``, ordered by number and then by kind."""
-    found = (_COMPLETE.fullmatch(marker) for marker in find_paths(spark, f"{path}/*/_SUCCESS"))
-    return [Version(int(match["number"]), match["kind"], match["folder"]) for match in found if match]
+    absent = 0
+    while not is_absent(absent):
+        absent = 2 * absent + 1
+    return bisect_left(range(absent), True, lo=(absent + 1) // 2, key=is_absent)
 
 
-def new_folder(spark: SparkSession, path: str, kind: str = "full", number: int | None = None) -> str:
-    """An unused folder for the given version, or else for the next one."""
-    if number is None:
-        number = max((version.number + 1 for version in complete_versions(spark, path)), default=0)
-    return f"{path}/{number:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+def _note_path(path: str, number: int) -> str:
+    return f"{path}/_notes/{number:012d}.json"

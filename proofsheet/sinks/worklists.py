@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.operators.joins import drop_listed
 from proofsheet.operators.reshape import shuffle_partitions
-from proofsheet.sinks.versions import MARK_COMPLETE, new_folder
+from proofsheet.sinks.versions import MARK_COMPLETE, next_folder
 from proofsheet.sources.layouts import SHEET_HEADERS
 from proofsheet.workspace import materialize
 
@@ -22,7 +22,7 @@ def write_worklist(rows: DataFrame, path: str, order: Sequence[str]) -> DataFram
     """Replace the list at ``path`` with ``rows``, under the headers that the sheets use, and return those rows."""
     # Sorting samples its input first, which would compute the rows twice.
     computed = materialize(rows)
-    _writer(computed.orderBy(*order), completes=True).csv(new_folder(rows.sparkSession, path), header=True)
+    _writer(computed.orderBy(*order), completes=True).csv(next_folder(rows.sparkSession, path), header=True)
     return computed
 
 
@@ -31,7 +31,7 @@ def write_worklist_per_group(rows: DataFrame, groups: DataFrame, path: str, orde
 
     ``groups`` has only key columns and covers all ``rows``. A group without rows gets a list of just the header.
     """
-    keys, n_tasks, folder = groups.columns, shuffle_partitions(rows), new_folder(rows.sparkSession, path)
+    keys, n_tasks, folder = groups.columns, shuffle_partitions(rows), next_folder(rows.sparkSession, path)
     computed = materialize(rows)
     filled = computed.repartitionByRange(n_tasks, *keys, *order).sortWithinPartitions(*keys, *order)
     _writer(filled, completes=False).partitionBy(*keys).csv(folder, header=True)

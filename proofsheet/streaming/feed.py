@@ -1,6 +1,6 @@
 """Writing a stream into a stored table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ class Feed:
     def drain(self) -> DataFrame:
         """Process all input that has arrived since the last run, then stop and return the table."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
+        if not self.table.exists():
+            self.write(self.table.spark.createDataFrame([], self.updates.schema), 0)
         return self.table.read()
 
     def follow(self, interval: str) -> StreamingQuery:
@@ -44,6 +46,13 @@ class Feed:
             self.write(batch, version)
 
 
+def bucketed_copy(rows: DataFrame, keys: Sequence[str]) -> StoredTable:
+    """This run's own copy of a table that every batch looks keys up in, so that a batch need not read all of it."""
+    copy = StoredTable(rows.sparkSession, fresh_folder(rows.sparkSession), bucket_by=keys)
+    copy.replace(rows)
+    return copy
+
+
 class Stage:
     """A place of this run's own for rows that a batch is going to join, used again by the next batch.
 

@@ -9,18 +9,18 @@ from proofsheet.operators.joins import drop_listed, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.tables import Tables
-from proofsheet.streaming.feed import Feed, Stage
+from proofsheet.streaming.feed import Feed, Stage, bucketed_copy
 
 
 def search_inbox(tables: Tables, output: str) -> Feed:
     """Keep one row per found article that nobody has rated or cited."""
     inbox = StoredTable(tables.spark, f"{output}/search_inbox", ["pmid"])
-    known = union_all(tables["ratings"].select("pmid"), tables["identifier_map"].select("pmid"))
-    stage = Stage(tables.spark)
+    pmids = union_all(tables["ratings"].select("pmid"), tables["identifier_map"].select("pmid"))
+    known, stage = bucketed_copy(pmids.dropna().distinct(), ["pmid"]), Stage(tables.spark)
 
     def add_unknown(batch: DataFrame, version: int) -> None:
         found = stage.hold(batch)
-        inbox.upsert(drop_listed(found, keep_listed(known, found, ["pmid"]), ["pmid"]), version)
+        inbox.upsert(drop_listed(found, keep_listed(known.read_buckets_of(found), found, ["pmid"]), ["pmid"]), version)
 
     return Feed(first_sightings(tables.stream("search_hits")), inbox, add_unknown)
 

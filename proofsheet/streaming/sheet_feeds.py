@@ -9,12 +9,12 @@ from proofsheet.curation.revisions import latest_revisions
 from proofsheet.curation.row_rules import broken_row_rules
 from proofsheet.curation.sheet import is_positioned, position_cell, positioned_rows
 from proofsheet.functions.cells import folded, position_number
-from proofsheet.model import POSITION, SHEET_COLUMNS, TABLE_CONSTANTS, TABLE_KEY
-from proofsheet.operators.joins import keep_listed
+from proofsheet.model import POSITION, PROTECTED, SHEET_COLUMNS, TABLE_CONSTANTS, TABLE_KEY
+from proofsheet.operators.joins import drop_listed, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.sinks.stored_table import REMOVED, StoredTable
 from proofsheet.sources.tables import Tables
-from proofsheet.streaming.feed import Feed, Stage
+from proofsheet.streaming.feed import Feed, Stage, bucketed_copy
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -37,46 +37,60 @@ def revision_alerts(tables: Tables, output: str) -> Feed:
 
     The stream keeps no state. An edit that is delivered again is judged again, and finds its alerts already stored.
     """
-    alerts = StoredTable(tables.spark, f"{output}/revision_alerts", ["revision_id", "rule"])
-    baseline, waivers, stage = tables["baseline"], tables.get("waivers"), Stage(tables.spark)
+    alerts = StoredTable(tables.spark, f"{output}/revision_alerts", ["revision_id", "rule"], bucket_by=["revision_id"])
+    baseline = bucketed_copy(tables["baseline"].select("id", *PROTECTED).dropna(subset="id"), ["id"])
+    waivers, stage = tables.get("waivers"), Stage(tables.spark)
     details = ["row_ord", "saved_at", "curator"]
 
     def judge(batch: DataFrame, version: int) -> None:
         edits = stage.hold(batch)
+        originals = keep_listed(baseline.read_buckets_of(edits), edits, ["id"])
         broken = union_all(
             broken_row_rules(edits, waivers, ["revision_id", *details]),
-            changed_rows(edits, keep_listed(baseline, edits, ["id"])).withColumn("rule", F.lit("changed_value")),
+            changed_rows(edits, originals).withColumn("rule", F.lit("changed_value")),
         )
-        alerts.upsert(alerts.unseen(broken.select(*alerts.keys, *details).distinct()), version)
+        raised = broken.select(*alerts.keys, *details).distinct()
+        if alerts.exists():
+            earlier = keep_listed(alerts.read_buckets_of(edits), edits, ["revision_id"])
+            raised = drop_listed(raised, earlier, alerts.keys)
+        alerts.append(raised, version)
 
     return Feed(tables.stream("sheet_revisions").filter(~F.col("deleted")), alerts, judge)
 
 
 def table_status(tables: Tables, output: str) -> Feed:
-    """Keep the integrity of every printed table current, judging again only those that edited rows leave or enter."""
-    columns = ["row_ord", *POSITION, *TABLE_CONSTANTS]
-    placed = StoredTable(tables.spark, f"{output}/table_status/placed_rows", ["row_ord"])
+    """Keep the integrity of every printed table current, judging again only those that edited rows leave or enter.
+
+    The positioned rows are kept twice: by row, to find the tables that they leave, and by table, to judge those.
+    """
+    columns, place = ["row_ord", *POSITION, *TABLE_CONSTANTS], ["row_ord", *TABLE_KEY]
     status = StoredTable(tables.spark, f"{output}/table_status", TABLE_KEY)
+    by_row = StoredTable(tables.spark, f"{status.path}/by_row", ["row_ord"], bucket_by=["row_ord"])
+    by_table = StoredTable(tables.spark, f"{status.path}/by_table", place, bucket_by=TABLE_KEY)
     if not status.exists():
-        status.replace(_judge_tables(placed.replace(positioned_rows(tables["curated"]).select(*columns), version=0)))
-    edit_stage, key_stage = Stage(tables.spark), Stage(tables.spark)
+        positioned = by_table.replace(positioned_rows(tables["curated"]).select(*columns), version=0)
+        by_row.replace(positioned.select(*place), version=0)
+        status.replace(_judge_tables(positioned))
+    edit_stage, move_stage = Stage(tables.spark), Stage(tables.spark)
 
     def update(batch: DataFrame, version: int) -> None:
         edits = edit_stage.hold(batch)
-        arrivals = edits.filter(~F.col(REMOVED)).drop(REMOVED)
-        # Read as of before this version, so that a replay after a stop between the two writes comes out the same.
-        earlier = placed.read(before=version)
-        departures = earlier.join(edits, "row_ord", "left_semi")
-        touched = key_stage.hold(union_all(arrivals, departures).select(*TABLE_KEY).distinct())
-        stayed = keep_listed(earlier, touched, TABLE_KEY).join(edits, "row_ord", "left_anti")
-        verdicts = touched.join(_judge_tables(union_all(stayed, arrivals)), list(TABLE_KEY), "left")
-        placed.upsert(edits, version)
+        arrivals = edits.filter(~F.col(REMOVED))
+        # Read as of before this version, so that a replay after a stop between the writes comes out the same.
+        old_places = by_row.read_buckets_of(edits, before=version).join(edits, "row_ord", "left_semi")
+        departures = old_places.join(arrivals, place, "left_anti").withColumn(REMOVED, F.lit(True))
+        moves = move_stage.hold(union_all(arrivals, departures))
+        neighbours = keep_listed(by_table.read_buckets_of(moves, before=version), moves, TABLE_KEY)
+        judged = _judge_tables(union_all(neighbours.join(edits, "row_ord", "left_anti"), arrivals))
+        verdicts = moves.select(*TABLE_KEY).distinct().join(judged, list(TABLE_KEY), "left")
+        by_row.upsert(edits.select(*place, REMOVED), version)
+        by_table.upsert(moves, version)
         status.upsert(verdicts.withColumn(REMOVED, F.isnull("n_rows")), version)
 
     latest = latest_revisions(tables.stream("sheet_revisions"), [*POSITION, *TABLE_CONSTANTS])
     numbers = {name: position_number(position_cell(name)) for name in POSITION}
-    moves = latest.withColumns({REMOVED: F.col("deleted") | ~is_positioned(), **numbers})
-    return Feed(moves.select(*columns, REMOVED), status, update)
+    placed = latest.withColumns({REMOVED: F.col("deleted") | ~is_positioned(), **numbers})
+    return Feed(placed.select(*columns, REMOVED), status, update)
 
 
 def daily_activity(tables: Tables, output: str) -> Feed:

@@ -1,7 +1,10 @@
 """Intermediate results. They go to the shared folder in ``spark.checkpoint.dir`` and so outlive any executor."""
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,21 +39,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
-    Unlike a checkpoint, the table can be read column by column. It replaces the shuffle files that led to it, so those
-    are released at once and not whenever garbage is next collected.
+    Unlike a checkpoint, the table can be read column by column, and the planner knows its true size. It replaces the
+    shuffle files that led to it, so those are released at once and not whenever garbage is next collected.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _releasing_shuffles(spark):
+        rows.write.parquet(folder, partitionBy=list(partition_by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads, only the one that turned the setting on turns it off again."""
+    with _SETTING_LOCK:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
-    return spark.read.schema(rows.schema).parquet(folder)
+        if was_off:
+            with _SETTING_LOCK:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 @cache

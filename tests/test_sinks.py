@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from proofsheet import workspace
+from proofsheet import filesystem, workspace
 from proofsheet.operators.reshape import small_table
 from proofsheet.sinks.stored_table import REMOVED, StoredTable
 from proofsheet.sinks.worklists import write_worklist
@@ -62,6 +62,38 @@ def test_upserts_hold_when_they_are_merged(spark, tmp_path, rewrite_share):
     assert len({Path(path).parent for path in reader.read().inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("rewrite_share", [0.1, 100], ids=["rewritten", "folded"])
+def test_appended_folders_are_merged(spark, tmp_path, rewrite_share):
+    table = StoredTable(spark, str(tmp_path), max_changes=2, rewrite_share=rewrite_share)
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert sorted(table.read().collect()) == [(number,) for number in range(5)]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) <= 2
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"], bucket_by=["id"])
+    table.replace(spark.range(800).withColumn("value", F.lit("old")))
+    table.upsert(spark.range(0, 800, 2).withColumn("value", F.lit("new")), 1)
+
+    near = table.read_buckets_of(spark.range(6, 7))
+    assert len({Path(path).parent.name for path in near.inputFiles()}) == 1
+    assert dict(near.collect())[6] == "new"
+    assert dict(table.read_buckets_of(spark.range(6, 7), before=1).collect())[6] == "old"
+    assert (table.read_buckets_of(spark.range(0)).count(), table.read().count()) == (0, 800)
+
+
+def test_the_current_version_is_found_without_listing_the_history(spark, monkeypatch, tmp_path):
+    (tmp_path / "_notes").mkdir()
+    for number in range(5000):
+        (tmp_path / f"_notes/{number:012d}.json").write_text(f'{{"version": {number}}}')
+    probes, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda spark, path: probes.append(path) or exists(spark, path))
+    monkeypatch.delattr(filesystem, "find_paths")
+    assert StoredTable(spark, str(tmp_path)).last_version() == 4999
+    assert len(probes) < 30
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert workspace.fresh_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert workspace.fresh_folder(spark) != workspace.fresh_folder(spark)

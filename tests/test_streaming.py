@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.tables import Tables
 from proofsheet.streaming import literature_feeds, sheet_feeds
 from tests.support.awkward import awkward_tables
-from tests.support.tables import add_file, bag, run_sql, write_tables
+from tests.support.tables import add_file, arrow_table, bag, run_sql, write_tables
 
 FEEDS = {
     sheet_feeds.current_sheet: ("sheet_revisions", updates_sql.STREAM_SHEET_UPSERT),
@@ -54,7 +55,7 @@ def test_a_feed_survives_a_stop_between_writing_and_committing(spark, configure,
     assert resumed.table.last_version() == 3
 
 
-def test_table_status_survives_a_stop_between_its_two_writes(spark, configure, monkeypatch, tmp_path):
+def test_table_status_survives_a_stop_between_its_writes(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.shuffle.partitions": "2"})
     tables, (second,) = deliveries(spark, tmp_path / "input", "sheet_revisions", 2)
     upsert = StoredTable.upsert
@@ -72,6 +73,25 @@ def test_table_status_survives_a_stop_between_its_two_writes(spark, configure, m
     assert bag(status.collect()) == bag(run_sql(updates_sql.STREAM_TABLE_INTEGRITY, tables.folder)[1])
 
 
+@pytest.mark.parametrize("make_feed", FEEDS, ids=lambda make_feed: make_feed.__name__)
+def test_a_feed_starts_on_an_empty_folder_and_reads_partitions(spark, configure, tmp_path, make_feed):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    streamed, sql = FEEDS[make_feed]
+    rows, folder = awkward_tables(seed=3), tmp_path / "input"
+    for name in rows.keys() - {streamed}:
+        add_file(folder, name, rows[name])
+    (folder / f"{streamed}.parquet").mkdir()
+
+    def matches_sql(name, streamed_rows):
+        expected = run_sql(sql, write_tables(tmp_path / name, **rows | {streamed: streamed_rows}))[1]
+        return bag(make_feed(Tables(spark, str(folder)), str(tmp_path)).drain().collect()) == bag(expected)
+
+    assert matches_sql("nothing", [])
+    partition = {"sheet_revisions": "deleted", "search_hits": "publication_year", "ratings": "title_rating"}[streamed]
+    pq.write_to_dataset(arrow_table(streamed, rows[streamed]), folder / f"{streamed}.parquet/month=3", [partition])
+    assert matches_sql("everything", rows[streamed])
+
+
 def test_a_followed_feed_picks_up_new_files(spark, tmp_path):
     folder = write_tables(tmp_path / "input", ratings=[{"row_ord": 2, "pmid": 7, "title_rating": 1}])
     feed = literature_feeds.article_status(Tables(spark, folder), str(tmp_path))
