@@ -46,6 +46,16 @@ def unsigned_int(cell: Column) -> Column:
     return unsigned_bigint(cell).try_cast("int")
 
 
+def whole_bigint(cell: Column) -> Column:
+    """A whole number as a bigint. Spreadsheets and data frames write those with outer spaces or as ``123.0``."""
+    return F.when(matches(cell, r" *-?[0-9]+(?:\.0+)? *"), F.substring_index(cell, ".", 1)).try_cast("bigint")
+
+
+def whole_int(cell: Column) -> Column:
+    """Like ``whole_bigint``, as an int."""
+    return whole_bigint(cell).try_cast("int")
+
+
 def slashed_date(cell: Column) -> Column:
     """A real calendar date written ``yyyy/MM/dd``."""
     written_right = matches(cell, "(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}")

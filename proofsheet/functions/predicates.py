@@ -1,8 +1,9 @@
 """Conditions that are true or false but never null, so that negating one cannot lose a row."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +11,19 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Every condition holds; true if there is none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """At least one condition holds."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
+
+
+def _balanced(combine: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """A chain of thousands of conditions would overflow the planner's stack."""
+    while len(conditions) > 1:
+        conditions = [reduce(combine, pair) for pair in batched(conditions, 2)]
+    return conditions[0]
 
 
 def null_count(columns: Sequence[str]) -> Column:

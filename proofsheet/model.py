@@ -36,6 +36,7 @@ def _fields(names: tuple[str, ...], data_type: str) -> str:
 _MEASUREMENT_FIELDS = _fields(MEASUREMENTS, "double")
 _KEY_FIELDS = _fields(TABLE_KEY, "int")
 _WAIVER_FIELDS = "rule string, reference string, part_nr int, page int, col int, id string"
+_REVIEW_FILE_FIELDS = "file_id bigint, kind string, file_name string, fetched_at timestamp_ntz, content binary"
 _SHEET_FIELDS = (
     f"id string, {_fields(TABLE_CONSTANTS, 'string')}, {_MEASUREMENT_FIELDS}, {_fields(POSITION, 'string')}, "
     "curator string"
@@ -70,4 +71,6 @@ SCHEMAS = {
     ),
     "ratings": "row_ord bigint, pmid bigint, title_rating int, abstract_rating int",
     "exclusion_terms": "term string, weight double",
+    "review_files": _REVIEW_FILE_FIELDS,
+    "review_criteria": _REVIEW_FILE_FIELDS,
 }

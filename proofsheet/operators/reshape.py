@@ -1,4 +1,4 @@
-"""Stacking, unfolding and spreading rows."""
+"""Stacking and unfolding rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,11 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proofsheet.filesystem import total_size
-
-# The usual size of a Parquet row group, below which a scan cannot be split.
-_BYTES_PER_SCAN_TASK = 128 << 20
-
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Append frames by column name, filling the columns that one lacks with null."""
@@ -34,18 +29,6 @@ def unfold(rows: DataFrame, keep: Sequence[str], cases: Iterable[Column]) -> Dat
     return unfolded.filter(F.isnotnull("_case")).select(*keep, "_case.*")
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
-
-    An input that fills a scan task on each core by itself is returned as it is, and so is never shuffled.
-    """
-    spark = rows.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    is_small = 0 < len(files) < n_cores and total_size(spark, files) < n_cores * _BYTES_PER_SCAN_TASK
-    return rows.repartition(n_cores, unique_key) if is_small else rows
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's shuffle width, for a step whose input is small but whose work is not and must not be coalesced."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -49,8 +49,8 @@ def load_search_exports(tables: Tables, output: str) -> Outcome:
     return _load(tables, ["search_csv"], ["search_hits"], downloads.search_rows, f"{output}/search_exports")
 
 
-def load_tagged_exports(tables: Tables, output: str) -> Outcome:
-    """Store the records of the tagged text exports, the ``.txt`` files in the input folder, as article rows."""
+def load_tagged_dump(tables: Tables, output: str) -> Outcome:
+    """Store tagged text of any size, the ``.txt`` files in the input folder, as article rows."""
     records = write_table(read_tagged_exports(tables.spark, f"{tables.folder}/*.txt"), f"{output}/tagged_articles")
     return Outcome(records, {"records_without_pmid": records.filter(F.isnull("pmid")).count()})
 

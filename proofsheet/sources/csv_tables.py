@@ -1,25 +1,72 @@
-"""CSV files of any size, read with Spark's own reader."""
+"""Tables that are kept as CSV files, read by the same rules as downloaded files."""
+
+import csv
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.operators.ranking import number_rows
-from proofsheet.sources.layouts import MISSING_WORDS, Layout
+from proofsheet.operators.reshape import case, unfold
+from proofsheet.sources.decoding import column_positions, decode_files
+from proofsheet.sources.layouts import LAYOUTS, MISSING_WORDS
+from proofsheet.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
-def read_csv_table(spark: SparkSession, path: str, layout: Layout, line_breaks_in_cells: bool = True) -> DataFrame:
-    """Read CSV files that share one header into typed rows, with ``row_ord`` in order of file name and line.
+def read_csv_table(spark: SparkSession, path: str, dataset: str, line_breaks_in_cells: bool = True) -> DataFrame:
+    """Read CSV files into the typed rows of a ``dataset``, with ``row_ord`` in order of file name and line.
 
-    Columns are found by header, and blank rows are dropped. A file whose cells may hold line breaks has to be read by
-    one task; rule them out to have large files split.
+    Columns are found by header, and blank rows are dropped. A file that lacks a header or is not UTF-8 is an error, and
+    cells that do not fit their column are logged. A file whose cells may hold line breaks is read whole by one task.
+    Rule them out to have files of any size split; all files must then have the same first line.
     """
-    text = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_cells, enforceSchema=False)
-    if absent := [header for header in layout.headers if header not in text.columns]:
-        raise ValueError(f"{path} lacks the headers: {', '.join(absent)}")
+    rows = (_whole_files if line_breaks_in_cells else _split_files)(spark, path, dataset)
+    numbered = number_rows(rows, ["place"], "row_ord")
+    _log_rejected_cells(numbered, path, dataset)
+    return numbered.withColumn("row", LAYOUTS[dataset].parse_cells(F.col("cells"))).select("row_ord", "row.*")
+
+
+def _whole_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path).select("path", F.lit("csv").alias("kind"), "content")
+    decoded = materialize(decode_files(files, [dataset], {"csv": dataset}).drop("content"))
+    if unusable := decoded.filter(F.isnotnull("problem")).first():
+        raise ValueError(f"{unusable.path}: {unusable.problem}")
+    if decoded.isEmpty():
+        raise ValueError(f"{path} is empty")
+    return decoded.filter(F.isnotnull("dataset")).select(F.struct("path", "row_nr").alias("place"), "cells")
+
 
-    cells = F.array(*(F.when(~text[header].isin(*MISSING_WORDS), text[header]) for header in layout.headers))
+def _split_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    header = _shared_header(spark, path)
+    fields = ", ".join(f"cell_{at} string" for at in range(len(header)))
+    columns = [F.col(f"cell_{at}") for at in column_positions(dataset, header)]
+    cells = F.array(*(F.when(~cell.isin(*MISSING_WORDS), cell) for cell in columns))
     # Spark packs file splits into tasks by size, so the id alone would not follow file order.
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    rows = text.select(place.alias("place"), cells.alias("cells")).filter(F.array_max("cells").isNotNull())
-    typed = rows.select("place", layout.parse_cells(F.col("cells")).alias("row"))
-    return number_rows(typed, ["place"], "row_ord").select("row_ord", "row.*")
+    rows = spark.read.csv(path, fields, header=True, escape='"').select(place.alias("place"), cells.alias("cells"))
+    return rows.filter(F.array_max("cells").isNotNull())
+
+
+def _shared_header(spark: SparkSession, path: str) -> list[str]:
+    """The first row of all files. Spark's CSV reader would replace invalid bytes unasked, so they are sought here."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    files = (
+        spark.read.text(path)
+        .select("_metadata.file_path", "value", place)
+        .groupBy("file_path")
+        .agg(F.when(F.bool_and(F.is_valid_utf8("value")), F.min_by("value", "place")).alias("header"))
+    )
+    headers = [header for (header,) in files.select(F.regexp_replace("header", r"\A﻿", "")).distinct().take(2)]
+    if len(headers) != 1 or None in headers:
+        raise ValueError(f"{path} must be files of valid utf-8 that all have the same first line")
+    return next(csv.reader(headers))
+
+
+def _log_rejected_cells(rows: DataFrame, path: str, dataset: str) -> None:
+    rejections = LAYOUTS[dataset].rejections(F.col("cells"))
+    cases = (case(is_rejected, column_name=name, cell=cell) for name, cell, is_rejected in rejections)
+    totals = F.count("*"), F.min("row_ord"), F.min_by("cell", "row_ord")
+    for report in sorted(unfold(rows, ["row_ord"], cases).groupBy("column_name").agg(*totals).collect()):
+        log.warning("%s: %s reads as null in %d rows, first in row %d, which has %r", path, *report)

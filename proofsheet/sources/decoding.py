@@ -5,9 +5,11 @@ Spark deals the files out to tasks. Everything after the cut, from types to rule
 
 import csv
 import io
+import lzma
+import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, chain, groupby
 from xml.etree.ElementTree import ParseError
@@ -17,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from proofsheet.operators.reshape import spread
 from proofsheet.shipping import ship_with_tasks
-from proofsheet.sources.layouts import CSV_KINDS, LAYOUTS, MISSING_WORDS, WORKBOOK_KIND, WORKBOOK_SHEETS
-from proofsheet.sources.ods import sheet_rows
+from proofsheet.sources.layouts import CSV_KINDS, LAYOUTS, MISSING_WORDS, SPREADSHEET_KINDS
+from proofsheet.sources.ods import Cells, sheet_rows
 
 ship_with_tasks(__name__)
 
@@ -42,19 +43,22 @@ _RECORD_SCHEMA = pa.schema(
 # What the standard library raises on damaged archives, XML, UTF-8 and CSV.
 _DAMAGE = (
     csv.Error,
+    lzma.LZMAError,
+    struct.error,
     zipfile.BadZipFile,
     zlib.error,
     ParseError,
     ArithmeticError,
     EOFError,
     LookupError,
+    MemoryError,
     OSError,
     RuntimeError,
     ValueError,
 )
 
 
-def decode_files(files: DataFrame, datasets: Collection[str]) -> DataFrame:
+def decode_files(files: DataFrame, datasets: Collection[str], csv_kinds: Mapping[str, str] = CSV_KINDS) -> DataFrame:
     """Turn each file into records that carry its other columns. All of it is checked, but only ``datasets`` are kept.
 
     A record with a ``dataset`` stands for ``n_rows`` equal data rows, numbered from ``row_nr``; its ``cells`` follow
@@ -62,42 +66,46 @@ def decode_files(files: DataFrame, datasets: Collection[str]) -> DataFrame:
     the ``problem`` that makes it unusable. An unusable file has no other records, and it alone keeps its ``content``.
     """
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_RECORD_SCHEMA)])
-    return spread(files, "file_id").mapInArrow(partial(_decode_batches, datasets), schema)
+    return files.mapInArrow(partial(_decode_batches, datasets, csv_kinds), schema)
 
 
-def _decode_batches(datasets: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    datasets: Collection[str], csv_kinds: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.drop_columns("content")
         for index, (kind, content) in enumerate(zip(batch["kind"], batch["content"], strict=True)):
-            for records in _decode_file(kind.as_py(), content.as_py(), datasets):
+            for records in _decode_file(kind.as_py(), content.as_py(), datasets, csv_kinds):
                 repeated_labels = [pa.repeat(column[index], records.num_rows) for column in labels.columns]
                 yield pa.record_batch(repeated_labels + records.columns, labels.column_names + records.column_names)
 
 
-def _decode_file(kind: str, content: bytes, datasets: Collection[str]) -> list[pa.RecordBatch]:
+def _decode_file(
+    kind: str, content: bytes, datasets: Collection[str], csv_kinds: Mapping[str, str]
+) -> list[pa.RecordBatch]:
     """Records are held back, in compact columnar form, until the end of the file shows that it is intact."""
     batches, n_rows = [], 0
     try:
-        for records in batched(_file_records(kind, content), _ROWS_PER_BATCH):
+        for records in batched(_file_records(kind, content, csv_kinds), _ROWS_PER_BATCH):
             n_rows += sum(record["n_rows"] for record in records)
             batches.append(_record_batch(*(record for record in records if record["dataset"] in datasets)))
+        return [*filter(len, batches), _record_batch({"n_rows": n_rows})]
     except _DAMAGE as error:
         return [_record_batch({"problem": str(error) or type(error).__name__, "content": content})]
-    return [*filter(len, batches), _record_batch({"n_rows": n_rows})]
 
 
 def _record_batch(*records: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(records, _RECORD_SCHEMA)
 
 
-def _file_records(kind: str, content: bytes) -> Iterator[dict]:
-    if kind in CSV_KINDS:
+def _file_records(kind: str, content: bytes, csv_kinds: Mapping[str, str]) -> Iterator[dict]:
+    if kind in csv_kinds:
         csv.field_size_limit(max(len(content), csv.field_size_limit()))
         lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-        yield from _dataset_records(CSV_KINDS[kind], ((1, cells) for cells in csv.reader(lines)))
-    elif kind == WORKBOOK_KIND:
-        absent = dict(WORKBOOK_SHEETS)
-        for sheet, rows in groupby(sheet_rows(content, WORKBOOK_SHEETS), key=lambda row: row[0]):
+        yield from _dataset_records(csv_kinds[kind], ((1, cells) for cells in csv.reader(lines)))
+    elif kind in SPREADSHEET_KINDS:
+        absent = dict(SPREADSHEET_KINDS[kind])
+        for sheet, rows in groupby(sheet_rows(content, SPREADSHEET_KINDS[kind]), key=lambda row: row[0]):
             yield from _dataset_records(absent.pop(sheet), (row[1:] for row in rows))
         if absent:
             raise ValueError(f"missing sheets: {', '.join(absent)}")
@@ -105,15 +113,22 @@ def _file_records(kind: str, content: bytes) -> Iterator[dict]:
         raise ValueError(f"unknown kind: {kind}")
 
 
-def _dataset_records(dataset: str, rows: Iterator[tuple[int, list[str]]]) -> Iterator[dict]:
+def column_positions(dataset: str, header: Sequence[str]) -> list[int]:
+    """Where each column of a dataset stands in a file with the given first row. Of equal headers the first counts."""
+    first = header.first_positions() if isinstance(header, Cells) else dict(zip(header[::-1], range(len(header))[::-1]))
+    if absent := [name for name in _HEADERS[dataset] if name not in first]:
+        raise ValueError(f"missing headers for {dataset}: {', '.join(absent)}")
+    return [first[name] for name in _HEADERS[dataset]]
+
+
+def _dataset_records(dataset: str, rows: Iterator[tuple[int, Sequence[str]]]) -> Iterator[dict]:
     """Find the columns by the header in the first row, drop blank rows and number the others."""
     header_repeats, header = next(rows, (1, []))
-    if absent := [name for name in _HEADERS[dataset] if name not in header]:
-        raise ValueError(f"missing headers for {dataset}: {', '.join(absent)}")
-    positions = [header.index(name) for name in _HEADERS[dataset]]
+    positions = column_positions(dataset, header)
     row_nr = 1
     for repeats, row in chain([(header_repeats - 1, header)], rows):
-        cells = [row[at] if at < len(row) and row[at] not in _MISSING else None for at in positions]
+        width = len(row)
+        cells = [cell if at < width and (cell := row[at]) not in _MISSING else None for at in positions]
         if repeats and any(cells):
             yield {"dataset": dataset, "row_nr": row_nr, "n_rows": repeats, "cells": cells}
             row_nr += repeats

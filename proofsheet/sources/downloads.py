@@ -1,9 +1,9 @@
 """Downloaded workbooks and CSV files, held as one row per file in the layout of ``source_files``."""
 
 from codecs import BOM_UTF8
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.functions.codes import author_names, table_code
@@ -12,7 +12,7 @@ from proofsheet.operators.joins import attach
 from proofsheet.operators.reshape import case, unfold, union_all
 from proofsheet.sources.decoding import decode_files
 from proofsheet.sources.layouts import LAYOUTS
-from proofsheet.workspace import materialize
+from proofsheet.workspace import materialize, store
 
 SIDE_DATASETS = ("manual_codes", "table_comments")
 
@@ -24,21 +24,31 @@ KIND_BY_ENDING = {
     "table metadata.csv": "comments_csv",
     "baseline.csv": "baseline_csv",
 }
-KIND_BY_HEADERS = {b"id,url,": "baseline_csv", b"PMID,": "search_csv"}
+KIND_BY_HEADERS = {b"id,url,": "baseline_csv", b"PMID,Title,": "search_csv"}
+REVIEW_KIND_BY_ENDING = {
+    "ratings.ods": "ratings_ods",
+    "ratings.csv": "ratings_csv",
+    "terms.ods": "terms_ods",
+    "terms.csv": "terms_csv",
+    "search.txt": "search_expression",
+    ".txt": "search_tagged",
+}
+
+_ROWS_PER_BLOCK = 1 << 16
 
 
 def scan_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """List the ``.ods`` and ``.csv`` files in the subfolders of ``folder`` as a ``source_files`` table.
 
     The files of one subfolder form one snapshot, whose id is the subfolder's name if that is a number and a hash of it
-    otherwise. A file's id hashes its name and modification time, so a file that is fetched again counts as new.
+    otherwise. A file's id hashes its name and content, so a file that is fetched again is new only if it differs.
     """
     files = spark.read.format("binaryFile").load(f"{folder}/*/*.{{ods,csv}}")
     name = F.substring_index("path", "/", -2)
     subfolder = F.substring_index(name, "/", 1)
     number = F.when(matches(subfolder, "0|[1-9][0-9]*"), subfolder).try_cast("bigint")
     kind = F.coalesce(
-        *(F.when(name.endswith(ending), kind) for ending, kind in KIND_BY_ENDING.items()),
+        _kind_by_ending(name, KIND_BY_ENDING),
         *(
             F.when(F.startswith("content", F.lit(mark + headers)), kind)
             for headers, kind in KIND_BY_HEADERS.items()
@@ -46,16 +56,44 @@ def scan_downloads(spark: SparkSession, folder: str) -> DataFrame:
         ),
         F.lit("unknown"),
     )
-    return files.withColumn("kind", kind).select(
-        F.xxhash64(name, "modificationTime").alias("file_id"),
+    own_files = files.filter(_kind_by_ending(name, REVIEW_KIND_BY_ENDING).isNull())
+    return own_files.withColumn("kind", kind).select(
+        F.xxhash64(name, "content").alias("file_id"),
         F.when(F.col("kind") != "search_csv", F.coalesce(number, F.xxhash64(subfolder))).alias("snapshot_id"),
         "kind",
         name.alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        _fetched_at(),
+        "content",
+    )
+
+
+def scan_review_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the reviewers' files in the subfolders of ``folder`` as a ``review_files`` or ``review_criteria`` table.
+
+    Later ratings and search expressions replace earlier ones, so here ids rise with the second of modification.
+    """
+    endings = ",".join(REVIEW_KIND_BY_ENDING)
+    files = spark.read.format("binaryFile").load(f"{folder}/*", pathGlobFilter=f"*{{{endings}}}")
+    name = F.substring_index("path", "/", -2)
+    return files.select(
+        (F.shiftleft(F.unix_seconds("modificationTime"), 31) + F.shiftrightunsigned(F.hash(name), 1)).alias("file_id"),
+        _kind_by_ending(name, REVIEW_KIND_BY_ENDING).alias("kind"),
+        name.alias("file_name"),
+        _fetched_at(),
         "content",
     )
 
 
+def file_text() -> Column:
+    """A file's ``content`` as text without its byte-order mark, or null if it is not UTF-8."""
+    return F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\ufeff", "")
+
+
+def search_name() -> Column:
+    """The search that a file belongs to, which its folder names."""
+    return F.substring_index("file_name", "/", 1).alias("search_name")
+
+
 def file_verdicts(decoded: DataFrame) -> DataFrame:
     """One row per decoded file, with its number of data rows or the ``problem`` that makes it unusable."""
     return decoded.filter(F.isnull("dataset")).drop("dataset", "row_nr", "cells")
@@ -73,6 +111,17 @@ def typed_rows(decoded: DataFrame, dataset: str) -> DataFrame:
     return parsed.select("*", "cells.*").drop("cells", "problem", "content")
 
 
+def store_typed(decoded: DataFrame, datasets: Iterable[str]) -> DataFrame:
+    """Write decoded files once, with a partition per ``dataset`` and each row typed in a struct of that name.
+
+    Whoever reads the result reads only their dataset's files, and of those only their own columns.
+    """
+    # A file's verdict passes as one row with the number 0.
+    counted = decoded.withColumns({"row_nr": F.zeroifnull("row_nr"), "n_rows": F.nvl2("dataset", "n_rows", F.lit(1))})
+    typed = {name: F.when(F.col("dataset") == name, LAYOUTS[name].parse_cells(F.col("cells"))) for name in datasets}
+    return store(_single_rows(counted.drop("content")).withColumns(typed).drop("cells"), partition_by=["dataset"])
+
+
 def rejected_cells(decoded: DataFrame, datasets: Iterable[str]) -> DataFrame:
     """The cells that read as null although something was typed into them, and the absent required ones."""
     cases = (
@@ -109,7 +158,7 @@ def search_rows(decoded: DataFrame) -> DataFrame:
         .select(
             "file_id",
             "row_nr",
-            F.substring_index("file_name", "/", 1).alias("search_name"),
+            search_name(),
             F.col("fetched_at").alias("exported_at"),
             *LAYOUTS["search_hits"].columns,
         )
@@ -130,6 +179,20 @@ def inspect_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _single_rows(decoded: DataFrame) -> DataFrame:
-    """Expand each record that stands for several equal rows into one per ``row_nr``."""
-    row_numbers = F.sequence("row_nr", F.col("row_nr") + F.col("n_rows") - 1)
-    return decoded.withColumn("row_nr", F.explode(row_numbers)).drop("n_rows")
+    """Expand each record that stands for several equal rows into one per ``row_nr``, a block of numbers at a time."""
+    row_nr = F.col("row_nr")
+    block_starts = F.sequence("row_nr", "last_row", F.lit(_ROWS_PER_BLOCK))
+    return (
+        decoded.withColumn("last_row", row_nr + F.col("n_rows") - 1)
+        .withColumn("row_nr", F.explode(block_starts))
+        .withColumn("row_nr", F.explode(F.sequence("row_nr", F.least(row_nr + _ROWS_PER_BLOCK - 1, "last_row"))))
+        .drop("n_rows", "last_row")
+    )
+
+
+def _kind_by_ending(name: Column, kinds: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(name.endswith(ending), kind) for ending, kind in kinds.items()))
+
+
+def _fetched_at() -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at")

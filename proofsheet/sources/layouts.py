@@ -6,7 +6,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from proofsheet.functions.cells import decimal_number, position_number, slashed_date, unsigned_bigint, unsigned_int
+from proofsheet.functions.cells import (
+    decimal_number,
+    position_number,
+    slashed_date,
+    unsigned_bigint,
+    unsigned_int,
+    whole_bigint,
+    whole_int,
+)
 from proofsheet.model import BASELINE_CONSTANTS, MEASUREMENTS, PAGE_COLUMN, SHEET_COLUMNS, TABLE_KEY
 
 # What spreadsheet and data-frame tools write for a missing value.
@@ -59,15 +67,23 @@ SEARCH_HEADERS = {
     "doi": "DOI",
 }
 
-WORKBOOK_KIND = "workbook"
+# The headers in the reviewers' rating sheets.
+RATING_HEADERS = {"pmid": "PMID", "title_rating": "title rating", "abstract_rating": "abstract rating"}
 
-# The dataset in each sheet of a workbook.
+# The dataset in each sheet of the curators' workbook.
 WORKBOOK_SHEETS = {
     "actual data": "curated",
     "manually mapped table codes": "manual_codes",
     "table comments": "table_comments",
 }
 
+# The sheets in each kind of spreadsheet download.
+SPREADSHEET_KINDS = {
+    "workbook": WORKBOOK_SHEETS,
+    "ratings_ods": {"ratings": "ratings"},
+    "terms_ods": {"terms": "exclusion_terms"},
+}
+
 # The dataset in each kind of CSV download.
 CSV_KINDS = {
     "sheet_csv": "curated",
@@ -75,6 +91,8 @@ CSV_KINDS = {
     "comments_csv": "table_comments",
     "baseline_csv": "baseline",
     "search_csv": "search_hits",
+    "ratings_csv": "ratings",
+    "terms_csv": "exclusion_terms",
 }
 
 
@@ -119,7 +137,13 @@ LAYOUTS = {
     ),
     "waivers": _WAIVERS,
     "snapshot_waivers": _WAIVERS,
-    "identifier_map": Layout(("reference_code", "pmid", "doi"), {}, {"pmid": unsigned_bigint}),
+    "identifier_map": Layout(("reference_code", "pmid", "doi"), {}, {"pmid": whole_bigint}),
+    "ratings": Layout(
+        tuple(RATING_HEADERS),
+        RATING_HEADERS,
+        {"pmid": whole_bigint, "title_rating": whole_int, "abstract_rating": whole_int},
+    ),
+    "exclusion_terms": Layout(("term", "weight"), {}, {"weight": decimal_number}),
     "search_hits": Layout(
         tuple(SEARCH_HEADERS),
         SEARCH_HEADERS,

@@ -2,8 +2,10 @@
 
 import io
 import zipfile
-from collections.abc import Container, Iterator
+from bisect import bisect_right
+from collections.abc import Container, Iterator, Sequence
 from decimal import Decimal
+from itertools import accumulate
 from xml.etree.ElementTree import Element, iterparse
 
 from proofsheet.shipping import ship_with_tasks
@@ -14,14 +16,31 @@ _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
 _TABLE = "{urn:oasis:names:tc:opendocument:xmlns:table:1.0}"
 _TEXT = "{urn:oasis:names:tc:opendocument:xmlns:text:1.0}"
 
+_COLUMN_REPEATS = f"{_TABLE}number-columns-repeated"
 _NUMERIC_TYPES = ("float", "percentage", "currency")
 _WHITE_SPACE = {f"{_TEXT}s": " ", f"{_TEXT}tab": "\t", f"{_TEXT}line-break": "\n"}
 
-# The most rows that any spreadsheet program allows. A higher repeat count can only come from a damaged file.
-_MAX_REPEATS = 1 << 24
 
+class Cells(Sequence[str]):
+    """A row's cell values. Repeated cells stay one run, and a value is worked out only if someone asks for it."""
 
-def sheet_rows(content: bytes, wanted: Container[str]) -> Iterator[tuple[str, int, list[str]]]:
+    def __init__(self, row: Element):
+        self._runs = list(row)
+        self._bounds = list(accumulate((_repeats(cell, _COLUMN_REPEATS) for cell in row), initial=0))
+
+    def __len__(self) -> int:
+        return self._bounds[-1]
+
+    def __getitem__(self, at: int) -> str:
+        return _cell_value(self._runs[bisect_right(self._bounds, at) - 1])
+
+    def first_positions(self) -> dict[str, int]:
+        """Where each value first stands."""
+        starts = sorted({start for start in self._bounds if start < len(self)}, reverse=True)
+        return {self[start]: start for start in starts}
+
+
+def sheet_rows(content: bytes, wanted: Container[str]) -> Iterator[tuple[str, int, Cells]]:
     """Yield (sheet name, repeat count, cells) for each stored row of the first sheet of each wanted name."""
     sheet, seen = None, set()
     with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open("content.xml") as document:
@@ -32,30 +51,26 @@ def sheet_rows(content: bytes, wanted: Container[str]) -> Iterator[tuple[str, in
                     sheet = name if name in wanted and name not in seen else None
                     seen.add(name)
             elif element.tag == f"{_TABLE}table-row":
-                if sheet is not None:
-                    yield sheet, _repeats(element, f"{_TABLE}number-rows-repeated"), _row_cells(element)
+                if sheet is not None and (repeats := _repeats(element, f"{_TABLE}number-rows-repeated")):
+                    yield sheet, repeats, Cells(element)
                 element.clear()
 
 
-def _row_cells(row: Element) -> list[str]:
-    """The row's values up to its last filled cell; the blank run after that is never expanded."""
-    values, n_blank = [], 0
-    for cell in row:
-        repeats = _repeats(cell, f"{_TABLE}number-columns-repeated")
-        value = _cell_value(cell) if cell.tag == f"{_TABLE}table-cell" else ""
-        if value:
-            values += [""] * n_blank + [value] * repeats
-            n_blank = 0
-        else:
-            n_blank += repeats
-    return values
-
-
 def _cell_value(cell: Element) -> str:
+    if cell.tag != f"{_TABLE}table-cell":
+        return ""
     stored = cell.get(f"{_OFFICE}value")
     if stored and cell.get(f"{_OFFICE}value-type") in _NUMERIC_TYPES:
+        return _without_zero_fraction(stored)
+    return "\n".join(map(_text, cell.findall(f"{_TEXT}p")))
+
+
+def _without_zero_fraction(stored: str) -> str:
+    """A stored value that is no number passes on as text, to be rejected like any mistyped cell."""
+    try:
         return f"{Decimal(stored):.0f}" if float(stored).is_integer() else stored
-    return "\n".join(_text(paragraph) for paragraph in cell.findall(f"{_TEXT}p"))
+    except (ValueError, ArithmeticError):
+        return stored
 
 
 def _text(element: Element) -> str:
@@ -67,7 +82,6 @@ def _text(element: Element) -> str:
 
 
 def _repeats(element: Element, attribute: str) -> int:
-    count = int(element.get(attribute, 1))
-    if not 0 < count <= _MAX_REPEATS:
-        raise ValueError(f"impossible repeat count {count}")
-    return count
+    """How often an element counts: once, unless it states a count."""
+    count = element.get(attribute)
+    return int(count) if count and count.strip().removeprefix("+").isdecimal() else 1

@@ -5,12 +5,14 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from proofsheet.filesystem import find_paths
+from proofsheet import filesystem
 from proofsheet.functions.cells import nan_to_null
 from proofsheet.model import SCHEMAS
+from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sources.csv_tables import read_csv_table
-from proofsheet.sources.downloads import scan_downloads
+from proofsheet.sources.downloads import scan_downloads, scan_review_files
 from proofsheet.sources.layouts import LAYOUTS
 
 # A stream works off a backlog in batches of at most this size, so that a stop loses little.
@@ -19,49 +21,71 @@ MAX_BATCH_BYTES = 32 << 30
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or dataset, ``<name>.parquet``, per table."""
+    """A folder with one Parquet file or dataset, ``<name>.parquet``, per table.
+
+    A table that an earlier job has written below the output folder ``results`` is read from there instead.
+    """
 
     extension: ClassVar[str] = "parquet"
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    results: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return _without_nan(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        if self.results and (stored := StoredTable(self.spark, f"{self.results}/{name}")).exists():
+            return _conformed(stored.read(), name)
+        return self._read(name)
 
     def get(self, name: str) -> DataFrame | None:
         """A table that a project need not have, such as its waivers."""
-        return self[name] if find_paths(self.spark, self._path(name)) else None
+        return self[name] if filesystem.exists(self.spark, self._path(name)) else None
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that picks up each Parquet file added to it, at most ``files_per_batch`` at a time."""
-        if not find_paths(self.spark, self._path(name)):
-            raise FileNotFoundError(self._path(name))
+        path = self._path(name)
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(path)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        # The braces make the path a glob, which unlike a plain path may name a single file as well as a folder.
-        return _without_nan(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        if not filesystem.is_folder(self.spark, path):
+            # The braces make the path a glob, which unlike a plain path may name a single file.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return _conformed(reader.parquet(path), name)
+
+    def _read(self, name: str) -> DataFrame:
+        return _conformed(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.extension}"
 
 
+@dataclass(frozen=True)
 class RawTables(Tables):
-    """A folder of files as people keep them: ``<name>.csv`` per table, and its subfolders as ``source_files``."""
+    """A folder of files as people keep them: ``<name>.csv`` per table, and downloads in its subfolders.
 
-    extension = "csv"
+    Large CSV tables are split over many tasks if ``line_breaks_in_cells`` can be ruled out.
+    """
 
-    def __getitem__(self, name: str) -> DataFrame:
+    extension: ClassVar[str] = "csv"
+
+    line_breaks_in_cells: bool = True
+
+    def _read(self, name: str) -> DataFrame:
         if name == "source_files":
             return scan_downloads(self.spark, self.folder)
-        if name not in LAYOUTS:
-            raise ValueError(f"The table {name} can only be read from Parquet.")
-        return read_csv_table(self.spark, self._path(name), LAYOUTS[name])
+        if name in ("review_files", "review_criteria"):
+            return scan_review_files(self.spark, self.folder)
+        if name not in LAYOUTS or name == "search_hits":
+            raise ValueError(f"The table {name} can only be read from Parquet, or from the results of a loading job.")
+        return read_csv_table(self.spark, self._path(name), name, self.line_breaks_in_cells)
 
 
-def _without_nan(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+def _conformed(rows: DataFrame, name: str) -> DataFrame:
+    """The table's own columns in their usual order, which partitioning changes, with NaN as null."""
+    own = rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    return own.withColumns({column: nan_to_null(F.col(column)) for column, kind in own.dtypes if kind == "double"})

@@ -1,43 +1,86 @@
 """The search service's tagged text export, which unlike its CSV export includes abstracts.
 
 A record is a run of lines such as ``TI  - A title``: a tag padded to four characters, a dash and a value. A long value
-continues on indented lines, and every record starts with its ``PMID`` line.
+continues on lines indented by six spaces, any other line is ignored, and every record starts with its ``PMID``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.functions.cells import non_empty, slashed_date, unsigned_bigint, unsigned_int
+from proofsheet.sources.downloads import file_text, search_name
 
-_FIRST_TAG = "PMID- "
+TAGGED_KIND = "search_tagged"
+
+_FIRST_TAG = "PMID-"
+_END_OF_TAG = r"(?=[ \n]|\z)"
+
+
+def tagged_records(files: DataFrame) -> DataFrame:
+    """One row per record of each usable tagged export among ``review_files``, with its search and its ``record_nr``.
+
+    Of a repeated field the first filled one counts, and ``authors`` lists persons and groups in their order. A value
+    that is absent, empty or not of its type is null.
+    """
+    exports = _exports(files).filter(F.isnull("problem"))
+    records = F.split(F.regexp_replace("text", r"\A[ \n]+", ""), rf"\n(?={_FIRST_TAG}{_END_OF_TAG})")
+    labels = exports.select("file_id", search_name(), F.col("fetched_at").alias("exported_at"), "text")
+    numbered = labels.select(*labels.drop("text").columns, F.posexplode(records).alias("at", "record"))
+    record_nr = (F.col("at") + 1).cast("bigint").alias("record_nr")
+    return numbered.select("file_id", record_nr, "search_name", "exported_at", *_article_fields())
+
+
+def unusable_exports(files: DataFrame) -> DataFrame:
+    """The tagged exports that give no records, each with its ``problem``."""
+    return _exports(files).filter(F.isnotnull("problem")).drop("text")
 
 
 def read_tagged_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Read tagged exports into rows laid out like ``articles``; ``pmid`` is null for text that is no valid record.
+    """Read tagged files of any size into rows laid out like ``articles``; text that is no record has a null ``pmid``.
 
     The start of a record serves as the line separator, so Spark can split one large export over many tasks.
     """
-    chunks = spark.read.text(path, lineSep=f"\n{_FIRST_TAG}").filter(F.col("value").rlike(r"[^\s\ufeff]"))
-    # Only a file's first record keeps its first tag.
-    untagged = F.regexp_replace("value", rf"\A\ufeff?{_FIRST_TAG}|\r", "")
-    records = chunks.select(F.regexp_replace(untagged, r"\n {6}", " ").alias("record"))
-
-    authors = non_empty(F.array_join(F.regexp_extract_all("record", F.lit(_field_pattern("AU", "CN"))), ", "))
-    return records.select(
-        unsigned_bigint(F.trim(F.substring_index("record", "\n", 1))).alias("pmid"),
-        _first("TI").alias("title"),
-        _first("AB").alias("abstract"),
-        F.concat(authors, F.lit(".")).alias("authors"),
-        _first("TA").alias("journal"),
-        unsigned_int(_first("DP", value="([0-9]+)")).alias("publication_year"),
-        slashed_date(_first("CRDT", value=r"(\S+)")).alias("create_date"),
-        _first("LID", "AID", value=r"([^\n]+) \[doi\]").alias("doi"),
+    chunks = spark.read.text(path, lineSep=f"\n{_FIRST_TAG}").filter(F.col("value").rlike(r"[^\s﻿]"))
+    # Only a file's first record has kept its first tag.
+    untagged = F.regexp_replace("value", rf"\A﻿?{_FIRST_TAG}|\r(?=\n|\z)", "")
+    records = chunks.select(F.concat(F.lit(_FIRST_TAG), untagged).alias("record"))
+    return records.select(*_article_fields()).withColumn("authors", author_text(F.col("authors")))
+
+
+def author_text(names: Column) -> Column:
+    """An array of names as the corpus writes them, ``Abc A, Def B.``, or null if there is none."""
+    return F.concat(non_empty(F.array_join(names, ", ")), F.lit("."))
+
+
+def _exports(files: DataFrame) -> DataFrame:
+    text = F.col("text")
+    problem = F.when(text.isNull(), "not valid UTF-8").when(
+        ~text.rlike(rf"\A(?: *+\n)*+{_FIRST_TAG}{_END_OF_TAG}"), "does not start with a PMID field"
     )
+    exports = files.filter(F.col("kind") == TAGGED_KIND)
+    return exports.withColumn("text", F.regexp_replace(file_text(), r"\r\n", "\n")).withColumn("problem", problem)
+
 
+def _article_fields() -> list[Column]:
+    def first(tag: str) -> Column:
+        return F.get(_values(tag), 0)
 
-def _field_pattern(*tags: str, value: str = r"([^\n]*)") -> str:
-    return rf"\n(?:{'|'.join(tag.ljust(4) for tag in tags)})- {value}"
+    marked_doi = F.get(F.filter(_values("LID", "AID"), lambda value: value.endswith(" [doi]")), 0)
+    return [
+        unsigned_bigint(first("PMID")).alias("pmid"),
+        first("TI").alias("title"),
+        first("AB").alias("abstract"),
+        _values("AU", "CN").alias("authors"),
+        first("TA").alias("journal"),
+        unsigned_int(F.regexp_extract(first("DP"), r"\A[0-9]{4}(?![0-9])", 0)).alias("publication_year"),
+        slashed_date(F.substring_index(first("CRDT"), " ", 1)).alias("create_date"),
+        F.rtrim(F.regexp_replace(marked_doi, r"\[doi\]\z", "")).alias("doi"),
+    ]
 
 
-def _first(*tags: str, value: str = r"([^\n]*)") -> Column:
-    return non_empty(F.regexp_extract("record", _field_pattern(*tags, value=value), 1))
+def _values(*tags: str) -> Column:
+    """The filled values of the record's fields with one of the ``tags``, each with its lines joined by a space."""
+    start = rf"(?<![^\n])(?:{'|'.join(tag.ljust(4) for tag in tags)})-{_END_OF_TAG}"
+    fields = F.regexp_extract_all("record", F.lit(rf"{start}([^\n]*+(?:\n {{6}}[^\n]*+)*+)"))
+    joined = F.transform(fields, lambda lines: F.trim(F.regexp_replace(lines, r"(?<! ) *+\n[ \n]*", " ")))
+    return F.array_remove(joined, "")

@@ -27,12 +27,12 @@ def rows_xml(grid):
     return "".join(f"<table:table-row>{''.join(map(cell_xml, row))}</table:table-row>" for row in grid)
 
 
-def workbook_bytes(sheets):
+def workbook_bytes(sheets, compression=zipfile.ZIP_DEFLATED):
     """A workbook from pairs of a sheet name and the XML of its rows."""
     tables = "".join(f'<table:table table:name="{name}">{rows}</table:table>' for name, rows in sheets)
     body = f"<office:body><office:spreadsheet>{tables}</office:spreadsheet></office:body>"
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", compression) as archive:
         archive.writestr("content.xml", f"<office:document-content {_NAMESPACES}>{body}</office:document-content>")
     return content.getvalue()
 

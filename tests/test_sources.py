@@ -1,19 +1,23 @@
 """Reading downloads. All file contents here, the damaged ones included, are made up for the tests."""
 
 import codecs
+import os
+import random
+import zipfile
 from datetime import date, datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from proofsheet import cli
 from proofsheet.plans import intake_jobs
 from proofsheet.sinks.stored_table import StoredTable
-from proofsheet.sources import ods
+from proofsheet.sources import decoding, ods
 from proofsheet.sources.csv_tables import read_csv_table
 from proofsheet.sources.downloads import scan_downloads
-from proofsheet.sources.layouts import LAYOUTS, MISSING_WORDS
-from proofsheet.sources.tables import Tables
+from proofsheet.sources.layouts import CSV_KINDS, MISSING_WORDS
+from proofsheet.sources.tables import RawTables, Tables
 from proofsheet.sources.tagged_exports import read_tagged_exports
 from tests.support import golden
 from tests.support.files import cell_xml, csv_bytes, rows_xml, source_files, workbook_bytes
@@ -31,7 +35,7 @@ def tables_of(spark, folder, files):
 @given(st.lists(st.lists(st.text(' \t\n<&"éa1', min_size=1), max_size=4), max_size=4))
 def test_any_text_survives_a_workbook(grid):
     content = workbook_bytes([("other", rows_xml([["x"]])), ("wanted", rows_xml(grid)), ("wanted", rows_xml([["y"]]))])
-    assert [cells for _, _, cells in ods.sheet_rows(content, {"wanted"})] == grid
+    assert [list(cells) for _, _, cells in ods.sheet_rows(content, {"wanted"})] == grid
 
 
 def test_workbook_cells_mean_their_stored_content():
@@ -48,7 +52,8 @@ def test_workbook_cells_mean_their_stored_content():
     </table:table-row>"""
     content = workbook_bytes([("sheet", f"<table:table-row-group>{row}</table:table-row-group>")])
     cells = ["0.123456", "12", "12", str(10**22), "", "", "", "a   b\tc\n\nd\ne"]
-    assert list(ods.sheet_rows(content, {"sheet"})) == [("sheet", 3, cells)]
+    [(sheet, repeats, found)] = ods.sheet_rows(content, {"sheet"})
+    assert (sheet, repeats, list(found)) == ("sheet", 3, cells + [""] * 16_000)
 
 
 def test_repeated_workbook_rows_are_numbered_and_blank_ones_are_not(spark, tmp_path):
@@ -69,6 +74,45 @@ def test_repeated_workbook_rows_are_numbered_and_blank_ones_are_not(spark, tmp_p
     assert bag(rows.select("row_nr", "id").collect()) == bag([(1, "a"), (2, "a"), (3, "b")])
 
 
+def test_odd_counts_and_stored_values_cost_no_workbook(spark, tmp_path):
+    def row(cells, repeats=1):
+        return f'<table:table-row table:number-rows-repeated="{repeats}">{cells}</table:table-row>'
+
+    def blanks(count):
+        return f'<table:table-cell table:number-columns-repeated="{count}"/>'
+
+    def spaced(count):
+        return f'<table:table-cell><text:p>a<text:s text:c="{count}"/>b</text:p></table:table-cell>'
+
+    comma = '<table:table-cell office:value-type="float" office:value="1,5"/>'
+    sheet = [
+        rows_xml([SHEET_HEADER]),
+        row(blanks(3), repeats=10**15),
+        row(spaced(0) + blanks(10**12) + comma + spaced(10**15)),
+        row(cell_xml("never"), repeats=0),
+        row(cell_xml("comma") + blanks(3) + comma),
+        row(cell_xml("many"), repeats=70_000),
+    ]
+    sides = [("table comments", "table_comments"), ("manually mapped table codes", "manual_codes")]
+    sheets = [("actual data", "".join(sheet)), *((sheet, rows_xml(golden.grids()[name])) for sheet, name in sides)]
+    tables = tables_of(spark, tmp_path, [(1, "workbook", workbook_bytes(sheets))])
+    rows = intake_jobs.load_workbook_sheets(tables, str(tmp_path)).table
+
+    assert bag(rows.select("row_nr", "id").collect()) == bag(enumerate(["ab", "comma", *["many"] * 70_000], start=1))
+    assert stored_rows(spark, tmp_path / "workbook_sheets/rejected_cells", "column_name", "cell") == bag([("k", "1,5")])
+
+
+@pytest.mark.parametrize("compression", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_no_changed_byte_stops_the_decoder(compression):
+    chance = random.Random(0)
+    content = workbook_bytes([("terms", rows_xml([["term", "weight"], ["a b", "1"]]))], compression)
+    for at in range(len(content)):
+        for byte in (0, 255, content[at] ^ 1, chance.randrange(256)):
+            damaged = content[:at] + bytes([byte]) + content[at + 1 :]
+            [verdict] = decoding._decode_file("terms_ods", damaged, (), CSV_KINDS)[-1].to_pylist()
+            assert verdict["problem"] or verdict["n_rows"] == 1
+
+
 def test_csv_cells_are_found_by_header_and_stay_as_typed(spark, tmp_path):
     header = ["extra", "description", "K", "page", *SHEET_HEADER]
     long_text = "x" * 200_000
@@ -203,10 +247,47 @@ def test_split_csv_files_keep_their_row_order(spark, configure, tmp_path):
         grid = [["doi", "pmid", "reference_code"], ["", "NA", ""], *(['a "b"', pmid, "n/a"] for pmid in pmids)]
         (tmp_path / name).write_bytes(csv_bytes(grid))
 
-    rows = read_csv_table(spark, str(tmp_path), LAYOUTS["identifier_map"], line_breaks_in_cells=False)
+    rows = read_csv_table(spark, str(tmp_path), "identifier_map", line_breaks_in_cells=False)
     assert bag(rows.collect()) == bag((pmid, None, pmid, 'a "b"') for pmid in range(1, 1001))
-    with pytest.raises(ValueError, match="lacks the headers: id"):
-        read_csv_table(spark, str(tmp_path), LAYOUTS["curated"])
+    with pytest.raises(ValueError, match="missing headers for curated: id"):
+        read_csv_table(spark, str(tmp_path), "curated")
+
+
+@pytest.mark.parametrize("line_breaks", [True, False], ids=["whole", "split"])
+def test_csv_tables_follow_the_rules_of_downloaded_files(spark, tmp_path, caplog, line_breaks):
+    grid = [
+        ["K", "description", *SHEET_HEADER, "extra"],
+        ["1,5", ' a, "b" ' + "\r\nc" * line_breaks, "e1"],
+        [],
+        ["NA", "n/a"],
+        ["2", "é", *[""] * len(SHEET_HEADER), "x", "beyond the header"],
+    ]
+    content = codecs.BOM_UTF8 + csv_bytes(grid) + b'3,5" disk'
+    loaded = intake_jobs.load_csv_sheets(tables_of(spark, tmp_path, [(1, "sheet_csv", content)]), str(tmp_path)).table
+    raw = RawTables(spark, str(tmp_path), line_breaks_in_cells=line_breaks)
+
+    (tmp_path / "curated.csv").write_bytes(content)
+    assert bag(raw["curated"].collect()) == bag(loaded.drop("file_id").collect())
+    assert "k reads as null in 1 rows, first in row 1, which has '1,5'" in caplog.text
+    (tmp_path / "curated.csv").write_bytes(content + b"\xff")
+    with pytest.raises(ValueError, match="utf-8"):
+        raw["curated"]
+
+
+@pytest.mark.parametrize("option", ["--raw", "--split-csv"])
+def test_a_pmid_written_as_a_float_still_clashes(spark, tmp_path, option):
+    (tmp_path / "identifier_map.csv").write_text("reference_code,pmid,doi\n90AAA,123.0,\n90BBB,123.0,\n")
+    assert cli.main(["audit-identifiers", option, str(tmp_path), str(tmp_path / "output")]) == cli.EXIT_RULE_FAILED
+
+
+def test_a_touched_file_is_not_loaded_again(spark, tmp_path):
+    file = tmp_path / "input/1/baseline.csv"
+    file.parent.mkdir(parents=True)
+    file.write_bytes(csv_bytes(golden.grids()["baseline"]))
+    tables = RawTables(spark, str(tmp_path / "input"))
+    intake_jobs.load_baseline_files(tables, str(tmp_path))
+    os.utime(file, (1e9, 1e9))
+    assert intake_jobs.load_baseline_files(tables, str(tmp_path)).table.count() == 5
 
 
 TAGGED_RECORD = """\
@@ -247,7 +328,7 @@ def test_a_large_tagged_export_is_split_between_records(spark, configure, tmp_pa
         "10.1/abc",
     )
     expected = [(pmid, *fields) for pmid in range(1, 101)] + [(pmid, *[None] * 7) for pmid in (101, None)]
-    outcome = intake_jobs.load_tagged_exports(Tables(spark, str(tmp_path)), str(tmp_path / "output"))
+    outcome = intake_jobs.load_tagged_dump(Tables(spark, str(tmp_path)), str(tmp_path / "output"))
     assert bag(outcome.table.collect()) == bag(expected)
     assert outcome.figures == {"records_without_pmid": 1}
     assert read_tagged_exports(spark, str(tmp_path / "windows.txt")).rdd.getNumPartitions() > 4
