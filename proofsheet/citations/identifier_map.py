@@ -7,8 +7,9 @@ from proofsheet.citations.reference_codes import with_derived_code
 from proofsheet.functions.codes import code_stem, doi_key
 from proofsheet.operators.components import cluster_rows
 from proofsheet.operators.groups import repeated_rows, repeated_values
-from proofsheet.operators.joins import attach, drop_listed, splittable_join
+from proofsheet.operators.joins import attach, drop_listed, pair_join
 from proofsheet.operators.reshape import union_all
+from proofsheet.workspace import store
 
 IDENTIFIERS = ("reference_code", "pmid", "doi")
 
@@ -54,11 +55,11 @@ def resolve_references(rows: DataFrame, identifier_map: DataFrame) -> DataFrame:
 
 def suggest_pmids(identifier_map: DataFrame, articles: DataFrame) -> DataFrame:
     """For each map row without a pmid, every unmapped article whose derived code is the row's code stem."""
-    candidates = drop_listed(_coded_articles(articles), identifier_map, ["pmid"])
+    candidates = store(drop_listed(_coded_articles(articles), identifier_map, ["pmid"]))
     counts = candidates.groupBy("code").agg(F.count("*").alias("n_candidates"))
     lacking = identifier_map.filter(F.isnull("pmid")).drop("pmid")
     counted = attach(lacking.withColumn("code", code_stem(F.col("reference_code"))), counts, ["code"], "inner")
-    pairs = splittable_join(counted, candidates, ["code"])
+    pairs = pair_join(counted, candidates, ["code"])
     return pairs.select("row_ord", "pmid", "reference_code", "n_candidates", _doi_agrees())
 
 
@@ -79,7 +80,7 @@ def verify_against_articles(identifier_map: DataFrame, articles: DataFrame) -> D
 def backfill(identifier_map: DataFrame, articles: DataFrame, baseline: DataFrame) -> DataFrame:
     """Fill missing pmids and DOIs from the corpus, and add a row for each cited code that the map lacks.
 
-    The map's ``action`` column is updated for the rows that change. No present value is overwritten.
+    ``action`` tells what became of each row. No present value is overwritten.
     """
     with_doi = articles.select("pmid", "doi", doi_key(F.col("doi")).alias("doi_key")).dropna(subset="doi_key")
     dois = with_doi.select("pmid", F.col("doi").alias("corpus_doi"))
@@ -93,7 +94,7 @@ def backfill(identifier_map: DataFrame, articles: DataFrame, baseline: DataFrame
         "reference_code",
         F.coalesce("pmid", "corpus_pmid").alias("pmid"),
         F.when(fills_doi, F.col("corpus_doi")).otherwise(F.col("doi")).alias("doi"),
-        F.when(fills_doi, "doi_filled").when(fills_pmid, "pmid_filled").otherwise(F.col("action")).alias("action"),
+        F.when(fills_doi, "doi_filled").when(fills_pmid, "pmid_filled").otherwise("kept").alias("action"),
     )
     cited = baseline.select(F.col("reference").alias("reference_code")).dropna().distinct()
     inserted = drop_listed(cited, identifier_map, ["reference_code"]).withColumn("action", F.lit("inserted"))

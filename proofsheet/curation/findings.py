@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.concurrency import run_together
 from proofsheet.curation import group_rules, reconcile
+from proofsheet.curation.reconcile import BY_ID, BY_VALUES, CHANGE_COLUMNS, Suspects, find_suspects
 from proofsheet.curation.row_rules import broken_row_rules
-from proofsheet.curation.sheet import positioned_rows
+from proofsheet.curation.sheet import is_positioned, positioned_rows
 from proofsheet.model import PAGE_COLUMN, TABLE_CONSTANTS, TABLE_KEY
 from proofsheet.operators.reshape import case, unfold, union_all
+from proofsheet.workspace import materialize
 
 # In order of precedence: a failed run is blamed on the first error rule with findings.
 RULES = (
@@ -49,59 +52,63 @@ class CurationInput:
     waivers: DataFrame | None = None
     scope: tuple[str, ...] = ()
 
+    def datasets(self) -> dict[str, DataFrame]:
+        """The four tables by the names that findings give them."""
+        side_tables = {"manual_codes": self.manual_codes, "table_comments": self.table_comments}
+        return {"curated": self.sheet, "baseline": self.baseline, **side_tables}
+
 
 def sheet_findings(
     sheet: DataFrame, waivers: DataFrame | None = None, scope: Sequence[str] = (), positioned: DataFrame | None = None
 ) -> DataFrame:
     """The findings of the ten rules that need only the sheet. Pass its ``positioned`` rows if they are stored."""
     positioned = positioned_rows(sheet) if positioned is None else positioned
-    table_cases = [
-        case(~F.col("entries_ok"), rule="entry_sequence", column_name=F.lit(None).cast("string")),
-        *(
-            case(F.array_contains("varying", name), rule="inconsistent_table", column_name=name)
-            for name in TABLE_CONSTANTS
-        ),
-    ]
-    page_columns = group_rules.broken_table_sequences(positioned, waivers, scope)
-    findings = union_all(
-        broken_row_rules(sheet, waivers, [*scope, "row_ord"]),
-        unfold(group_rules.table_integrity(positioned, scope), [*scope, *TABLE_KEY], table_cases),
-        _of_rule("duplicate_id", group_rules.reused_ids(positioned, scope), *scope, "row_ord"),
-        _of_rule("table_sequence", page_columns, *scope, *PAGE_COLUMN),
-        _of_rule("missing_page", group_rules.missing_pages(positioned, waivers, scope), *scope, "part_nr", "page"),
-    )
+    findings = union_all(_row_and_table_findings(sheet, positioned, waivers, scope), _reused_ids(positioned, scope))
     return findings.select(*scope, "rule", _severity(), "row_ord", *TABLE_KEY, "column_name")
 
 
 def reconciliation_findings(
     sheet: DataFrame, baseline: DataFrame, waivers: DataFrame | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The findings of the four rules that compare the sheet with the baseline."""
-    id_cases = [case(F.col("deleted"), rule="deleted_id"), case(F.col("ambiguous"), rule="not_one_to_one")]
-    pair = [*scope, "id", "sheet_row", "baseline_row"]
-    reentered = reconcile.reentered_rows(sheet, baseline, waivers, scope).withColumnRenamed("baseline_id", "id")
-    findings = union_all(
-        unfold(reconcile.count_id_uses(sheet, baseline, scope), [*scope, "id"], id_cases),
-        _of_rule("changed_value", reconcile.changed_values(sheet, baseline, scope), *pair, "column_name"),
-        _of_rule("reentered_row", reentered, *pair),
-    )
-    return findings.select(*scope, "rule", _severity(), "id", "sheet_row", "baseline_row", "column_name")
+    """The findings of the four rules that compare the sheet with the baseline, and both values of a changed cell."""
+    findings = _differences(*find_suspects(sheet, baseline, BY_ID, BY_VALUES, scope=scope), waivers, scope)
+    location = ["id", "sheet_row", "baseline_row", "column_name"]
+    return findings.select(*scope, "rule", _severity(), *location, *CHANGE_COLUMNS)
 
 
 def all_findings(data: CurationInput) -> DataFrame:
-    """The findings of all ``RULES``. ``row_ord`` points into the sheet, unless ``dataset`` names a side table."""
-    scope = data.scope
-    differences = reconciliation_findings(data.sheet, data.baseline, data.waivers, scope)
-    baseline_tables = group_rules.inconsistent_baseline_tables(data.baseline, scope)
-    side_keys = group_rules.repeated_side_keys(
-        scope, manual_codes=data.manual_codes, table_comments=data.table_comments
+    """The findings of all ``RULES``. ``row_ord`` points into the sheet, unless ``dataset`` names a side table.
+
+    The sheet is read four times: for the row rules, for one summary per printed table, and twice to find the suspects
+    that all rules on ids and values then work on. The baseline is read as often.
+    """
+    sheet, waivers, scope = data.sheet, data.waivers, data.scope
+
+    def on_suspects() -> DataFrame:
+        placed = is_positioned().alias("is_positioned")
+        by_id, by_values = find_suspects(sheet, data.baseline, BY_ID, BY_VALUES, scope=scope, keep=[placed])
+        differences = _differences(by_id, by_values, waivers, scope).withColumnRenamed("sheet_row", "row_ord")
+        return union_all(differences, _reused_ids(by_id.sheet.filter("is_positioned"), scope))
+
+    def on_other_tables() -> DataFrame:
+        baseline_tables = group_rules.inconsistent_baseline_tables(data.baseline, scope)
+        side_keys = group_rules.repeated_side_keys(
+            scope, manual_codes=data.manual_codes, table_comments=data.table_comments
+        )
+        return union_all(
+            _of_rule("inconsistent_baseline_table", baseline_tables, *scope, "table_code", "column_name"),
+            _of_rule("duplicate_side_key", side_keys, *scope, "dataset", "row_ord", *TABLE_KEY),
+        )
+
+    # Three small plans side by side are planned, and planned again after each stage, much faster than one large one.
+    parts = run_together(
+        sheet.sparkSession,
+        lambda: materialize(_row_and_table_findings(sheet, positioned_rows(sheet), waivers, scope)),
+        on_suspects,
+        lambda: materialize(on_other_tables()),
     )
-    return union_all(
-        sheet_findings(data.sheet, data.waivers, scope),
-        differences.withColumnRenamed("sheet_row", "row_ord"),
-        _of_rule("inconsistent_baseline_table", baseline_tables, *scope, "table_code", "column_name"),
-        _of_rule("duplicate_side_key", side_keys, *scope, "dataset", "row_ord", *TABLE_KEY),
-    ).withColumn("severity", _severity())
+    location = ["row_ord", *TABLE_KEY, "column_name", "id", "baseline_row", "table_code", "dataset"]
+    return union_all(*parts).select(*scope, "rule", _severity(), *location, *CHANGE_COLUMNS)
 
 
 def first_failed_rule(precedence: Sequence[str] = RULES) -> Column:
@@ -127,6 +134,46 @@ def summarise_rules(findings: DataFrame) -> DataFrame:
     )
 
 
+def _row_and_table_findings(
+    sheet: DataFrame, positioned: DataFrame, waivers: DataFrame | None, scope: Sequence[str]
+) -> DataFrame:
+    """The summary of the printed tables also has all that the rules on page columns and pages need."""
+    keys = [*scope, *TABLE_KEY]
+    tables = materialize(group_rules.table_integrity(positioned, scope).select(*keys, "entries_ok", "varying"))
+    table_cases = [
+        case(~F.col("entries_ok"), rule="entry_sequence", column_name=F.lit(None).cast("string")),
+        *(
+            case(F.array_contains("varying", name), rule="inconsistent_table", column_name=name)
+            for name in TABLE_CONSTANTS
+        ),
+    ]
+    return union_all(
+        broken_row_rules(sheet, waivers, [*scope, "row_ord"]),
+        unfold(tables, keys, table_cases),
+        _of_rule("table_sequence", group_rules.broken_table_sequences(tables, waivers, scope), *scope, *PAGE_COLUMN),
+        _of_rule("missing_page", group_rules.missing_pages(tables, waivers, scope), *scope, "part_nr", "page"),
+    )
+
+
+def _reused_ids(positioned: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return _of_rule("duplicate_id", group_rules.reused_ids(positioned, scope), *scope, "row_ord")
+
+
+def _differences(by_id: Suspects, by_values: Suspects, waivers: DataFrame | None, scope: Sequence[str]) -> DataFrame:
+    id_cases = [case(F.col("deleted"), rule="deleted_id"), case(F.col("ambiguous"), rule="not_one_to_one")]
+    pair = [*scope, "id", "sheet_row", "baseline_row"]
+    changed, reentered = run_together(
+        by_id.sheet.sparkSession,
+        lambda: reconcile.changed_values(*by_id, scope),
+        lambda: materialize(reconcile.reentered_rows(*by_values, waivers, scope)),
+    )
+    return union_all(
+        unfold(reconcile.count_id_uses(*by_id, scope), [*scope, "id"], id_cases),
+        _of_rule("changed_value", changed, *pair, "column_name", *CHANGE_COLUMNS),
+        _of_rule("reentered_row", reentered.withColumnRenamed("baseline_id", "id"), *pair),
+    )
+
+
 def _of_rule(rule: str, violations: DataFrame, *location: str) -> DataFrame:
     return violations.select(F.lit(rule).alias("rule"), *location)
 

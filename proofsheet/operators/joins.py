@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.functions.predicates import is_filled
+from proofsheet.operators.reshape import shuffle_partitions, union_all
 from proofsheet.workspace import materialize, store
 
 # This many bigint ids make a hash table of about 100 MB.
 MAX_BROADCAST_IDS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
 
+# In a many-to-many join, each side of a key is cut into blocks of about this many rows.
+_PAIR_BLOCK_ROWS = 250
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -45,6 +49,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return splittable_join(left, right, keys, how, match_nulls=True)
 
 
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, with null matching null, for keys that may have many rows on both sides.
+
+    Adaptive execution judges a key by the bytes that go in, and so leaves all pairs of a small key to one task. Here
+    both sides are counted and cut into blocks, and each pair of blocks is a join key of its own. The partition count is
+    fixed, so that they are not merged again for being small. Both inputs are read twice.
+    """
+    sides = {"left": left, "right": right}
+    tagged = union_all(*(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()))
+    n_blocks = (F.ceil(F.count_if(F.col("_side") == side) / _PAIR_BLOCK_ROWS).alias(f"_n_{side}") for side in sides)
+    grids = tagged.groupBy(*keys).agg(*n_blocks).filter(F.least("_n_left", "_n_right") > 0)
+    grids = store(grids.withColumn("_grid", F.monotonically_increasing_id()))
+    cell = ["_grid", "_left", "_right"]
+
+    def dealt(side: str, other: str) -> DataFrame:
+        rows = sides[side]
+        return (
+            join_null_safe(rows, grids, keys)
+            .withColumn(f"_{side}", F.pmod(F.xxhash64(*rows.columns), F.col(f"_n_{side}")))
+            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)))
+            .select(*cell, *rows.columns)
+            .repartition(shuffle_partitions(rows), *cell)
+        )
+
+    return dealt("left", "right").join(dealt("right", "left").drop(*keys), cell).drop(*cell)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key. A key with a null in it matches nothing."""
     return splittable_join(rows, lookup, keys, how)

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions.predicates import differs
-from proofsheet.operators.joins import attach, join_null_safe
+from proofsheet.operators.joins import attach, pair_join
+from proofsheet.operators.ranking import number_rows
+from proofsheet.operators.reshape import case, unfold
+from proofsheet.workspace import store
 
-# Join slots for a text that lacks a character and one that has a character too many. Replacements use 1 and up.
-_TOO_SHORT = 0
-_TOO_LONG = -1
+# The three ways in which an unknown text can differ from a known one.
+_TOO_SHORT, _TOO_LONG, _REPLACED = range(3)
 
 
 def pairs_differing_in_one(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -23,10 +25,10 @@ def pairs_differing_in_one(left: DataFrame, right: DataFrame, keys: Sequence[str
     content = [*keys, *columns]
     left_views = left.select(*content).distinct().select(*content, _leave_one_out(columns, "left_value"))
     right_views = right.select(F.col("row_ord").alias("right_row"), *keys, _leave_one_out(columns, "right_value"))
-    near = join_null_safe(left_views, right_views, [*keys, "column_name", "others"]).filter(
-        differs(F.col("left_value"), F.col("right_value"))
-    )
-    pairs = join_null_safe(left.select(F.col("row_ord").alias("left_row"), *content), near, content)
+    # Equal rows meet here too, but only once per distinct left row.
+    near = pair_join(left_views, right_views, [*keys, "column_name", "others"])
+    near = store(near.filter(differs(F.col("left_value"), F.col("right_value"))).drop("others"))
+    pairs = pair_join(left.select(F.col("row_ord").alias("left_row"), *content), near, content)
     return pairs.select("left_row", "right_row", "column_name", "left_value", "right_value")
 
 
@@ -46,43 +48,54 @@ def best_one_edit_away(unknown: DataFrame, known: DataFrame, text: str, weight:
 
     Both frames hold distinct values of ``text``, and none in common. An unknown text with any such neighbour gets
     their number as ``n_candidates`` and the one with the highest ``weight`` as ``best``, ties going to the lowest.
-    Each true pair shares exactly one join key, so known texts are totalled per key and no pair is ever formed.
+    Each true pair shares exactly one join key, so known texts are totalled per key and no pair is ever formed. Keys are
+    128-bit hashes, and all work is linear in the length of a text.
     """
-    unknown, known = _of_similar_length(unknown, known, text), _of_similar_length(known, unknown, text)
-    preference = F.struct((-F.col(weight)).alias("rank"), F.col(text).alias("text"))
+    known = number_rows(known, [F.desc(weight), text], "rank")
+    unknown = unknown.select(text, F.unhex(F.sha2(text, 256)).alias("digest"))
     offers = (
-        known.select(preference.alias("best"), _edit_keys(F.col(text), whole=_TOO_LONG, shortened=_TOO_SHORT))
+        _edit_keys(known, text, "rank", whole=_TOO_LONG, shortened=_TOO_SHORT)
         .groupBy("slot", "rest")
-        .agg(F.count("*").alias("n_candidates"), F.min("best").alias("best"))
+        .agg(F.count("*").alias("n_candidates"), F.min("rank").alias("rank"))
     )
-    requests = unknown.select(text, _edit_keys(F.col(text), whole=_TOO_SHORT, shortened=_TOO_LONG))
-    return (
+    requests = _edit_keys(unknown, text, "digest", whole=_TOO_SHORT, shortened=_TOO_LONG)
+    found = (
         attach(requests, offers, ["slot", "rest"], "inner")
-        .groupBy(text)
-        .agg(F.sum("n_candidates").alias("n_candidates"), F.min("best")["text"].alias("best"))
+        .groupBy("digest")
+        .agg(F.sum("n_candidates").alias("n_candidates"), F.min("rank").alias("rank"))
     )
+    named = attach(unknown.join(found, "digest"), known.select("rank", F.col(text).alias("best")), ["rank"], "inner")
+    return named.filter(F.levenshtein(text, "best", threshold=1) == 1).select(text, "n_candidates", "best")
 
 
-def _of_similar_length(rows: DataFrame, others: DataFrame, text: str) -> DataFrame:
-    """A text's keys grow with the square of its length, so a pasted essay that can have no neighbour gets none."""
-    lengths = others.agg(F.collect_set(F.length(text))).scalar()
-    return rows.filter(F.arrays_overlap(lengths, F.sequence(F.length(text) - 1, F.length(text) + 1)))
-
-
-def _edit_keys(text: Column, whole: int, shortened: int) -> Column:
-    """Rows of (slot, rest): the whole text, each distinct shortening, and each shortening under its position."""
-
-    def key(slot: Column | int, rest: Column) -> Column:
-        return F.struct(F.lit(slot).alias("slot"), rest.alias("rest"))
+def _edit_keys(rows: DataFrame, text: str, label: str, whole: int, shortened: int) -> DataFrame:
+    """Rows of (``label``, slot, rest), where rest hashes what stands before and after a place in the text.
 
-    def without(at: Column) -> Column:
-        return F.overlay(text, F.lit(""), at, 1)
-
-    positions = F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
-    return F.inline(
-        F.concat(
-            F.array(key(whole, text)),
-            F.transform(F.array_distinct(F.transform(positions, without)), lambda rest: key(shortened, rest)),
-            F.transform(positions, lambda at: key(at, without(at))),
-        )
-    )
+    A place is a gap between characters, under the slot ``whole``, or a character that is left out. Characters before it
+    are hashed with their distance from the start and those after it with theirs from the end, so that every rest is
+    made of two running totals.
+    """
+    characters = F.array_append(F.array_remove(F.split(text, ""), ""), "")
+    sized = rows.select(label, text, F.length(text).alias("length"))
+    places = sized.select(label, "length", F.posexplode(characters).alias("at", "character"))
+    in_order = Window.partitionBy(label).orderBy("at")
+
+    def rest(leaves_out: bool) -> Column:
+        halves = []
+        for seed in ("low", "high"):
+            as_before = F.xxhash64(F.lit(seed), "character", "at")
+            as_after = F.xxhash64(F.lit(seed), "character", F.col("at") - F.col("length") - 1)
+            before = F.bit_xor(as_before).over(in_order).bitwiseXOR(as_before)
+            after = F.bit_xor(as_after).over(Window.partitionBy(label).orderBy(F.desc("at")))
+            halves.append(before.bitwiseXOR(after).bitwiseXOR(as_after if leaves_out else 0).alias(seed))
+        return F.struct(*halves)
+
+    # Leaving out any character of a run gives the same text, so only the last one counts.
+    ends_run = F.col("character") != F.lead("character").over(in_order)
+    keyed = places.withColumns({"around_gap": rest(False), "around_character": rest(True), "ends_run": ends_run})
+    keys = [
+        case(F.lit(True), slot=F.lit(whole), rest=F.col("around_gap")),
+        case(F.col("character") != "", slot=F.lit(_REPLACED), rest=F.col("around_character")),
+        case(F.col("ends_run"), slot=F.lit(shortened), rest=F.col("around_character")),
+    ]
+    return unfold(keyed, [label], keys)

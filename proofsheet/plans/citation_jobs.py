@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from proofsheet.citations import identifier_map
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sinks.tables import write_table
 from proofsheet.sources.tables import Tables
 
@@ -20,10 +19,9 @@ def audit_identifiers(tables: Tables, output: str) -> Outcome:
 
 
 def backfill_identifiers(tables: Tables, output: str) -> Outcome:
-    """Complete a stored copy of the map, which the first run makes, and store the clashes that it has afterwards."""
-    copy = StoredTable(tables.spark, f"{output}/identifier_map")
-    current = copy.read() if copy.exists() else tables["identifier_map"].withColumn("action", F.lit("kept"))
-    merged = copy.replace(identifier_map.backfill(current, tables["articles"], tables["baseline"]))
+    """Store a copy of the current map that is completed from the corpus, and the clashes that it has afterwards."""
+    completed = identifier_map.backfill(tables["identifier_map"], tables["articles"], tables["baseline"])
+    merged = write_table(completed, f"{output}/identifier_map")
     clashes = write_table(identifier_map.clashes(merged), f"{output}/clashes_after_backfill")
     return Outcome(merged, _count_clashes(clashes))
 

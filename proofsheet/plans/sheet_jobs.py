@@ -11,7 +11,6 @@ from proofsheet.curation.sheet import count_states, positioned_rows
 from proofsheet.model import TABLE_KEY
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.stored_table import StoredTable
 from proofsheet.sinks.tables import write_table, write_tables
 from proofsheet.sinks.worklists import write_worklist
 from proofsheet.sources.tables import Tables
@@ -49,7 +48,7 @@ def reconcile_sheet(tables: Tables, output: str) -> Outcome:
     found = findings.reconciliation_findings(tables["curated"], tables["baseline"], tables.get("waivers"))
     stored = write_table(found, f"{output}/reconciliation_findings")
     failed_rule = _failed_rule(stored)
-    return Outcome(stored, {"in_sync": failed_rule is None}, failed_rule)
+    return Outcome(stored.drop(*reconcile.CHANGE_COLUMNS), {"in_sync": failed_rule is None}, failed_rule)
 
 
 def build_catalog(tables: Tables, output: str) -> Outcome:
@@ -83,20 +82,16 @@ def export_missing_comments(tables: Tables, output: str) -> Outcome:
 
 
 def merge_worklists(tables: Tables, output: str) -> Outcome:
-    """Add the open worklist entries to stored copies of the two side tables.
+    """Store copies of the two side tables with the open worklist entries added.
 
-    The first run makes the copies. Later runs add to them what is still open there, and so never add a row twice.
+    Every run starts from what curators have entered by then, so their entries take the place of earlier blank ones.
     """
     printed = materialize(printed_tables(tables).select(*catalog.WORKLIST_SOURCE_COLUMNS))
 
     def merge(name: str, find_open: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        copy = StoredTable(tables.spark, f"{output}/{name}")
-        if copy.exists():
-            copy.append(_mark_new(find_open(printed, copy.read())))
-        else:
-            entered = tables[name].withColumn("is_new", F.lit(False))
-            copy.replace(entered.unionByName(_mark_new(find_open(printed, entered))))
-        return copy.read().select(F.lit(name).alias("dataset"), "*")
+        entered = tables[name].withColumn("is_new", F.lit(False))
+        copy = write_table(entered.unionByName(_mark_new(find_open(printed, entered))), f"{output}/{name}")
+        return copy.select(F.lit(name).alias("dataset"), "*")
 
     merged = run_together(
         tables.spark,

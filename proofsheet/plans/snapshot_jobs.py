@@ -7,27 +7,28 @@ every key, so it does not matter whether there are millions of small ones or a f
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.concurrency import run_together
 from proofsheet.curation import catalog, findings
+from proofsheet.curation.evidence import offending_cells
 from proofsheet.curation.sheet import positioned_rows
 from proofsheet.model import TABLE_KEY
 from proofsheet.operators.joins import attach, broadcast_if_few, drop_listed, keep_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.tables import write_table, write_tables
+from proofsheet.sinks.tables import write_table
 from proofsheet.sinks.worklists import write_worklist_per_group
 from proofsheet.sources import downloads
 from proofsheet.sources.decoding import decode_files
-from proofsheet.sources.layouts import LAYOUTS
 from proofsheet.sources.tables import Tables
-from proofsheet.workspace import fresh_folder, materialize
+from proofsheet.workspace import materialize
 
 # The kinds of file that make up a snapshot's sheet and side tables, in either format.
 WORKBOOK_FORMAT = ("workbook",)
 CSV_FORMAT = ("sheet_csv", "codes_csv", "comments_csv")
+FORMATS = {"workbook": WORKBOOK_FORMAT, "csv": CSV_FORMAT}
 BASELINE_KIND = "baseline_csv"
 
 UNUSABLE_INPUT = "unusable_input"
@@ -53,10 +54,7 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     snapshot failed: that of the lowest such snapshot.
     """
     snapshots, data = load_snapshots(files, kinds, waivers)
-    unusable = snapshots.filter(~F.col("usable")).select(
-        *_SCOPE, F.lit(UNUSABLE_INPUT).alias("rule"), F.lit("error").alias("severity")
-    )
-    found = write_table(union_all(findings.all_findings(data), unusable), f"{output}/findings")
+    found = write_table(_findings(snapshots, data), f"{output}/findings")
 
     verdicts = materialize(_verdicts(snapshots, found))
     counts = _export_worklists(data, verdicts.filter(F.isnull("failed_rule")).select(*_SCOPE), output)
@@ -69,26 +67,64 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     return Outcome(summary, {"snapshots": n_snapshots, "failed_snapshots": n_failed}, first_failure)
 
 
+def explain_snapshots(tables: Tables, output: str) -> Outcome:
+    """Store the findings of the snapshots in both formats, and beside them the cells behind each fatal one."""
+    loads = (partial(load_snapshots, tables["source_files"], kinds) for kinds in FORMATS.values())
+    loaded = [(snapshots, *data.datasets().values()) for snapshots, data in run_together(tables.spark, *loads)]
+    snapshots, *datasets = (
+        union_all(*(rows.withColumn("format", F.lit(name)) for name, rows in zip(FORMATS, versions, strict=True)))
+        for versions in zip(*loaded, strict=True)
+    )
+    data = findings.CurationInput(*datasets, tables.get("snapshot_waivers"), (*_SCOPE, "format"))
+    found = write_table(_findings(snapshots, data), f"{output}/findings")
+    return Outcome(write_table(_with_row_numbers(offending_cells(data, found), data), f"{output}/evidence"))
+
+
 def load_snapshots(
     files: DataFrame, kinds: Sequence[str], waivers: DataFrame | None = None
 ) -> tuple[DataFrame, findings.CurationInput]:
-    """Each snapshot with whether it is ``usable``, and the tables of the usable ones, in order of file and row.
+    """Each snapshot with whether it is ``usable``, and the rows of all usable files, in order of file and row.
 
-    The files are decoded once, and their rows stored as Parquet so that each rule reads only its columns.
+    The files are decoded and stored once, as Parquet, so that each rule reads only its columns.
     """
     sheets = files.filter(F.col("kind").isin(*kinds))
     snapshot_ids = broadcast_if_few(sheets.select(*_SCOPE).distinct())
     inputs = attach(files.filter(F.col("kind").isin(*kinds, BASELINE_KIND)), snapshot_ids, _SCOPE, "left_semi")
-    decoded = materialize(decode_files(inputs.select("file_id", *_SCOPE, "kind", "content"), _DATASETS))
+    decoded = decode_files(inputs.select("file_id", *_SCOPE, "kind", "content"), _DATASETS)
+    stored = downloads.store_typed(decoded, _DATASETS)
     is_usable = (F.count("problem") == 0) & (F.size(F.collect_set("kind")) == len(kinds) + 1)
-    snapshots = materialize(downloads.file_verdicts(decoded).groupBy(*_SCOPE).agg(is_usable.alias("usable")))
+    snapshots = materialize(downloads.file_verdicts(stored).groupBy(*_SCOPE).agg(is_usable.alias("usable")))
 
     def rows_of(dataset: str) -> DataFrame:
-        rows = drop_listed(downloads.typed_rows(decoded, dataset), snapshots.filter(~F.col("usable")), _SCOPE)
-        return rows.select(*_SCOPE, F.struct("file_id", "row_nr").alias("row_ord"), *LAYOUTS[dataset].columns)
+        rows = stored.filter(F.col("dataset") == dataset)
+        return rows.select(*_SCOPE, F.struct("file_id", "row_nr").alias("row_ord"), f"{dataset}.*")
 
-    stored = write_tables(fresh_folder(files.sparkSession), **{name: rows_of(name) for name in _DATASETS})
-    return snapshots, findings.CurationInput(*stored.values(), waivers, _SCOPE)
+    return snapshots, findings.CurationInput(*map(rows_of, _DATASETS), waivers, _SCOPE)
+
+
+def _findings(snapshots: DataFrame, data: findings.CurationInput) -> DataFrame:
+    """An unusable snapshot gets just one finding, as whatever the rules make of its remaining files means nothing."""
+    unusable = snapshots.filter(~F.col("usable")).select(
+        *data.scope, F.lit(UNUSABLE_INPUT).alias("rule"), F.lit("error").alias("severity")
+    )
+    return union_all(drop_listed(findings.all_findings(data), unusable, data.scope), unusable)
+
+
+def _with_row_numbers(cells: DataFrame, data: findings.CurationInput) -> DataFrame:
+    """Turn pairs of a file and a row in it into numbers that run through all files of a snapshot's dataset."""
+    keys = [*data.scope, "dataset"]
+    named = (rows.withColumn("dataset", F.lit(name)) for name, rows in data.datasets().items())
+    places = (rows.select(*keys, "row_ord.file_id") for rows in named)
+    sizes = union_all(*places).groupBy(*keys, "file_id").agg(F.count("*").alias("n_rows"))
+    rows_before = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("file_id")) - F.col("n_rows")
+    file = F.struct("dataset", "file_id").alias("file")
+    files = materialize(sizes.select(*data.scope, file, rows_before.alias("shift")))
+
+    for name, dataset in (("row_ord", F.col("dataset")), ("baseline_row", F.lit("baseline"))):
+        located = cells.withColumn("file", F.struct(dataset.alias("dataset"), F.col(f"{name}.file_id")))
+        shifted = attach(located, files, [*data.scope, "file"])
+        cells = shifted.withColumn(name, F.col("shift") + F.col(f"{name}.row_nr")).drop("file", "shift")
+    return cells.withColumnRenamed("row_ord", "row_nr")
 
 
 def _verdicts(snapshots: DataFrame, found: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proofsheet.curation import findings, group_rules, reports, row_rules, sheet, suggestions
+from proofsheet.curation.reconcile import CHANGE_COLUMNS
 from proofsheet.plans import sheet_jobs
 from proofsheet.queries.running import job_result
 from proofsheet.sources.tables import Tables
@@ -14,8 +15,8 @@ def full_curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finding of all sixteen rules."""
-    return findings.all_findings(sheet_jobs.curation_input(Tables(spark, data_dir)))
+    """Where each finding of all sixteen rules lies."""
+    return findings.all_findings(sheet_jobs.curation_input(Tables(spark, data_dir))).drop(*CHANGE_COLUMNS)
 
 
 def audit_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

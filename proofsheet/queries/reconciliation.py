@@ -33,13 +33,15 @@ def check_not_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_changed_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Protected cells that were changed, with the original and the present value."""
     tables = Tables(spark, data_dir)
-    return reconcile.changed_values(tables["curated"], tables["baseline"])
+    [suspects] = reconcile.find_suspects(tables["curated"], tables["baseline"], reconcile.BY_ID)
+    return reconcile.changed_values(*suspects)
 
 
 def check_reentered_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows typed in anew that match a baseline row, unless waived."""
     tables = Tables(spark, data_dir)
-    return reconcile.reentered_rows(tables["curated"], tables["baseline"], tables.get("waivers"))
+    [suspects] = reconcile.find_suspects(tables["curated"], tables["baseline"], reconcile.BY_VALUES)
+    return reconcile.reentered_rows(*suspects, tables.get("waivers"))
 
 
 def near_reentered_rows(spark: SparkSession, data_dir: str) -> DataFrame:

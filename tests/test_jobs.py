@@ -106,6 +106,25 @@ def test_merging_again_changes_nothing(awkward, tmp_path, job, sql):
     assert bag(job(awkward, str(tmp_path)).table.collect()) == sql_rows(sql, awkward)
 
 
+def test_a_second_merge_takes_in_what_curators_entered_meanwhile(spark, empty_folder, tmp_path):
+    def merge(name, datasets, map_rows):
+        identifiers = {"identifier_map": [["reference_code", "pmid", "doi"], *map_rows]}
+        folder = golden.write_csv_tables(tmp_path / name, datasets | identifiers)
+        tables = RawTables(spark, folder, results=f"{tmp_path}/corpus")
+        codes = sheet_jobs.merge_worklists(tables, str(tmp_path)).table.filter("dataset = 'manual_codes'")
+        mapped = citation_jobs.backfill_identifiers(tables, str(tmp_path)).table
+        return (
+            codes.filter("reference = '99GGG'").select("table_code", "is_new").collect(),
+            mapped.filter("reference_code = '85CCC'").select("pmid", "action").collect(),
+        )
+
+    StoredTable(spark, f"{tmp_path}/corpus/articles").replace(Tables(spark, empty_folder)["articles"])
+    assert merge("first", golden.grids(), []) == ([(None, True)], [(None, "inserted")])
+    entered = golden.grids()
+    entered["manual_codes"].append(["1", "12", "2", "1", "M2", "k = l", "99GGG"])
+    assert merge("second", entered, [["85CCC", "7", ""]]) == ([("M2", False)], [(7, "kept")])
+
+
 def test_every_positioned_row_is_either_released_or_held_back(spark, awkward, tmp_path):
     released = sheet_jobs.publish_release(awkward, str(tmp_path)).table.select("row_ord").collect()
     held_back = StoredTable(spark, f"{tmp_path}/held_back").read().collect()

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from proofsheet.curation import findings, row_rules
-from proofsheet.plans.sheet_jobs import curation_input
-from proofsheet.queries import audit, cataloguing, identifiers, reconciliation, review
+from proofsheet.curation import row_rules
+from proofsheet.queries import audit, cataloguing, identifiers, intake, reconciliation, review
 from proofsheet.sources.tables import Tables
-from tests.support.tables import write_tables
+from tests.support.tables import bag, write_tables
 
 
 @pytest.fixture
@@ -17,6 +18,25 @@ def plan_of(configure):
     return lambda frame: frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def all_plans_of(spark, sample_folder, plan_of, monkeypatch):
+    """The plans of a query's result and of everything that it writes or checkpoints on the way, as one text."""
+    plans = []
+
+    def record(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def recording(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recording)
+
+    record(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return lambda query: plan_of(query(spark, sample_folder)) + "".join(plans)
+
+
 def columns_read(plan):
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -31,8 +51,8 @@ def test_the_catalog_carries_only_the_baseline_details_that_are_used(spark, samp
     assert {"row_ord", "id", "url"} in columns_read(plan_of(cataloguing.curation_progress(spark, sample_folder)))
 
 
-def test_the_search_for_added_rows_reaches_the_scan(spark, sample_folder, plan_of):
-    plan = plan_of(reconciliation.near_reentered_rows(spark, sample_folder))
+def test_the_search_for_added_rows_reaches_the_scan(all_plans_of):
+    plan = all_plans_of(reconciliation.near_reentered_rows)
     assert re.search(r"PushedFilters: \[[^]]*IsNull\(id\)", plan)
 
 
@@ -42,9 +62,53 @@ def test_all_row_rules_share_one_pass_without_a_shuffle(spark, sample_folder, pl
     assert "Exchange" not in plan
 
 
-def test_no_rule_needs_a_window_a_broadcast_or_python(spark, sample_folder, plan_of):
-    plan = plan_of(findings.all_findings(curation_input(Tables(spark, sample_folder))))
-    assert not re.search("Window|Broadcast|SinglePartition|Cartesian|Python", plan)
+def test_all_rules_take_four_passes_without_a_window_a_broadcast_or_python(all_plans_of):
+    plans = all_plans_of(audit.curation_findings)
+    assert not re.search("Window|Broadcast|Exchange SinglePartition|Cartesian|Python", plans)
+    assert (plans.count("/curated.parquet"), plans.count("/baseline.parquet")) == (4, 4)
+
+
+def test_a_snapshot_run_decodes_and_stores_its_files_once(all_plans_of):
+    plans = all_plans_of(intake.workbook_curation_run)
+    assert plans.count("MapInArrow") == 1
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|ExistingRDD\[[^]]*cells", plans)
+
+
+N_HOT = 3000
+MEASUREMENT = {"reference": "90ABC", "description": "a", "k": 1.0}
+HOT_PAIRS = {
+    reconciliation.check_reentered_row: {"curated": [{}] * N_HOT, "baseline": [{"id": "e"}] * N_HOT},
+    reconciliation.check_changed_value: {"curated": [{"id": "e", "k": 1}] * N_HOT, "baseline": [{"id": "e"}] * N_HOT},
+    reconciliation.near_reentered_rows: {
+        "curated": [MEASUREMENT] * N_HOT,
+        "baseline": [MEASUREMENT | {"k": 2}] * N_HOT,
+    },
+    identifiers.suggest_pmids_for_codes: {
+        "identifier_map": [{"reference_code": "90ABC"}] * N_HOT,
+        "articles": [{"pmid": pmid, "authors": "Abc A.", "publication_year": 1990} for pmid in range(N_HOT)],
+    },
+}
+
+
+@pytest.mark.parametrize("query", HOT_PAIRS, ids=lambda query: query.__name__)
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, tmp_path, query):
+    pairs = query(spark, write_tables(tmp_path, **HOT_PAIRS[query]))
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == N_HOT**2
+    assert max(sizes) < N_HOT**2 / 4
+
+
+@pytest.mark.parametrize("query", [review.rejected_abstract_topics, review.approx_frequent_rejected_phrases])
+def test_themes_and_phrases_do_not_depend_on_partitioning(spark, configure, sample_folder, query):
+    usual = bag(query(spark, sample_folder).collect())
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "3",
+        }
+    )
+    assert bag(query(spark, sample_folder).collect()) == usual
 
 
 def test_a_very_long_abstract_is_read_to_its_end(spark, tmp_path):
@@ -64,3 +128,10 @@ def test_an_essay_pasted_as_a_reference_does_not_blow_up_the_typo_search(spark,
     folder = write_tables(tmp_path, curated=curated, identifier_map=[{"reference_code": "07ABC"}])
     rows = identifiers.reference_typo_candidates(spark, folder).orderBy("reference").collect()
     assert [row.suggested_code for row in rows] == ["07ABC", None]
+
+
+def test_two_long_texts_one_edit_apart_are_matched_in_little_memory(spark, tmp_path):
+    essay = "".join(f"{number:05d}" for number in range(8000))
+    folder = write_tables(tmp_path, curated=[{"reference": essay[1:]}], identifier_map=[{"reference_code": essay}])
+    [row] = identifiers.reference_typo_candidates(spark, folder).collect()
+    assert (row.n_candidates, row.suggested_code) == (1, essay)

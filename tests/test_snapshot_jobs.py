@@ -2,6 +2,7 @@
 
 import pytest
 
+from proofsheet.model import POSITION, TABLE_KEY
 from proofsheet.plans import snapshot_jobs
 from proofsheet.plans.outcome import RuleFailure
 from proofsheet.sources.tables import Tables
@@ -63,3 +64,41 @@ def test_a_later_run_replaces_the_worklists_and_leaves_no_stale_one(spark, tmp_p
     assert worklist_text(tmp_path / "missing_codes", "snapshot_id=1") == golden.MISSING_CODES.splitlines(True)[0]
     assert not (current_folder(tmp_path / "missing_codes") / "snapshot_id=2").exists()
     assert worklist_text(tmp_path / "missing_comments", "snapshot_id=1") == golden.MISSING_COMMENTS
+    assert stored_rows(spark, tmp_path / "findings", "expected_number", "actual_number") == bag([(3.0, None)])
+
+
+# For each slip, the (dataset, row, column, value) of the cells that its own rule blames.
+EVIDENCE = {
+    "marked_without_id": [("curated", 3, "entry_nr", "duplicate")],
+    "partial_position": [("curated", 6, name, "1" if name == "part_nr" else None) for name in POSITION],
+    "space_in_reference": [("curated", 7, "reference", "99 EEE")],
+    "non_numeric_position": [("curated", 7, "page", "x")],
+    "duplicate_id": [("curated", 2, "id", "e1")],
+    "inconsistent_table": [("curated", 9, "ec", "1.1.1.1"), ("curated", 10, "ec", None)],
+    "entry_sequence": [("curated", 9, "entry_nr", "1"), ("curated", 10, "entry_nr", "1")],
+    "table_sequence": [("curated", 7, "table_nr", "1"), ("curated", 8, "table_nr", "3")],
+    "column_domain": [("curated", 8, "col", "3")],
+    "deleted_id": [("baseline", 5, "id", "e5")],
+    "not_one_to_one": [("curated", 3, "id", "e3"), ("curated", 11, "id", "e3"), ("baseline", 3, "id", "e3")],
+    "changed_value": [("curated", 6, "p_mg", None)],
+    "inconsistent_baseline_table": [("baseline", row, "method", None if row == 2 else "m1") for row in (1, 2, 3)],
+    "duplicate_side_key": [("table_comments", 3, name, "10" if name == "page" else "1") for name in TABLE_KEY],
+}
+
+
+def test_the_evidence_shows_the_cells_behind_each_slip(spark, tmp_path):
+    slips = dict(enumerate(golden.SLIPS, start=10))
+    files = [*golden.as_workbook(1, golden.grids()), *golden.as_csv_files(2, golden.SLIPS["duplicate_id"])[:-1]]
+    for snapshot_id, rule in slips.items():
+        header, *rows = golden.SLIPS[rule]["curated"]
+        files += golden.as_workbook(snapshot_id, golden.SLIPS[rule])[:1]
+        files += golden.as_csv_files(snapshot_id, golden.SLIPS[rule] | {"curated": [header, *rows[:4]]})
+        files += golden.as_csv_files(snapshot_id, {"curated": [header, *rows[4:]]})
+    tables = Tables(spark, write_tables(tmp_path / "input", source_files=source_files(files)))
+    evidence = snapshot_jobs.explain_snapshots(tables, str(tmp_path)).table.collect()
+
+    own = [row for row in evidence if row.rule == slips[row.snapshot_id]]
+    expected = [(name, rule, *cell) for name in ("workbook", "csv") for rule in EVIDENCE for cell in EVIDENCE[rule]]
+    assert bag(row[1:7] for row in own) == bag(expected)
+    assert {row[7:] for row in own if row.rule == "changed_value"} == {(None, 5, None, 3.0)}
+    assert {row[7:] for row in own if row.rule != "changed_value"} == {(None,) * 4}
