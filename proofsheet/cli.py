@@ -5,7 +5,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
-from proofsheet.plans import citation_jobs, intake_jobs, literature_jobs, sheet_jobs, snapshot_jobs
+from proofsheet.plans import citation_jobs, intake_jobs, literature_jobs, review_file_jobs, sheet_jobs, snapshot_jobs
 from proofsheet.queries.registry import QUERIES
 from proofsheet.session import build_session
 from proofsheet.sinks.tables import write_table
@@ -16,6 +16,7 @@ JOBS = {
     "curate": sheet_jobs.curate,
     "curate-workbooks": snapshot_jobs.curate_workbooks,
     "curate-csv-snapshots": snapshot_jobs.curate_csv_snapshots,
+    "explain-snapshots": snapshot_jobs.explain_snapshots,
     "audit": sheet_jobs.audit_sheet,
     "reaudit": sheet_jobs.reaudit_sheet,
     "reconcile": sheet_jobs.reconcile_sheet,
@@ -31,16 +32,24 @@ JOBS = {
     "load-baseline-files": intake_jobs.load_baseline_files,
     "load-side-sheets": intake_jobs.load_side_sheets,
     "load-search-exports": intake_jobs.load_search_exports,
-    "load-tagged-exports": intake_jobs.load_tagged_exports,
+    "load-tagged-exports": review_file_jobs.load_tagged_records,
+    "load-tagged-dump": intake_jobs.load_tagged_dump,
+    "load-review-sheets": review_file_jobs.load_review_sheets,
+    "screen-exports": review_file_jobs.screen_exports,
+    "update-corpus": review_file_jobs.update_corpus,
     "audit-identifiers": citation_jobs.audit_identifiers,
     "backfill-identifiers": citation_jobs.backfill_identifiers,
     "review-literature": literature_jobs.review_literature,
+    "run-saved-searches": literature_jobs.run_saved_searches,
     "pool-searches": literature_jobs.pool_searches,
     "track-screening": literature_jobs.track_screening,
     "new-literature": literature_jobs.export_new_literature,
     "fit-term-weights": literature_jobs.fit_term_weights,
     "model-abstracts": literature_jobs.model_abstracts,
     "model-titles": literature_jobs.model_titles,
+    "store-review-model": literature_jobs.store_review_model,
+    "apply-review-model": literature_jobs.apply_review_model,
+    "score-later-articles": literature_jobs.score_later_articles,
     "find-topics": literature_jobs.find_topics,
 }
 
@@ -64,7 +73,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run_job(args: argparse.Namespace) -> int:
-    tables = (RawTables if args.raw else Tables)(build_session(), args.input)
+    if args.raw or args.split_csv:
+        tables = RawTables(build_session(), args.input, results=args.results, line_breaks_in_cells=not args.split_csv)
+    else:
+        tables = Tables(build_session(), args.input, results=args.results)
     outcome = JOBS[args.command](tables, args.output)
     print(json.dumps({"failed_rule": outcome.failed_rule, **outcome.figures}))
     if outcome.failed_rule is None:
@@ -100,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command = add_command(name, job.__doc__, _run_job)
         command.add_argument("--raw", action="store_true", help="read CSV files and workbooks instead of Parquet")
+        command.add_argument("--split-csv", action="store_true", help="like --raw, for large CSV without cell breaks")
+        command.add_argument("--results", metavar="FOLDER", help="prefer the tables that earlier jobs wrote there")
     for name, feed in FEEDS.items():
         command = add_command(name, feed.__doc__, _run_feed)
         command.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "30 seconds", say')

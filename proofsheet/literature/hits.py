@@ -39,6 +39,11 @@ def pool_hits(hits: DataFrame) -> DataFrame:
     )
 
 
+def pool_texts(hits: DataFrame) -> DataFrame:
+    """From hits that have an ``abstract``, one row per article with its searches and its latest title and abstract."""
+    return _with_pmid(hits).groupBy("pmid").agg(search_names(), _latest_text("title"), _latest_text("abstract"))
+
+
 def first_sightings(hits: DataFrame) -> DataFrame:
     """Per article, when and by which search it was first found, and by how many in all. Works on a stream as well."""
     first = F.min(F.struct("exported_at", "search_name"))

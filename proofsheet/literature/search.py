@@ -1,39 +1,95 @@
-"""Word and phrase searches over the corpus."""
+"""Searches over the corpus, written as the reviewers save them.
 
+An expression joins operands by ``AND``, ``OR`` and ``NOT``, which have equal rank and apply from left to right. An
+operand is a word, a phrase in double quotes, an expression in parentheses, or a range of publication years::
+
+    ("equilibrium constant" OR keq) AND "2007"[Date - Publication] : "3000"[Date - Publication] NOT binding
+"""
+
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.functions.predicates import all_of, any_of, names_where
+from proofsheet.functions.predicates import all_of, any_of
 from proofsheet.functions.text import padded_words
-from proofsheet.operators.reshape import spread
 
 # The years that the printed series does not cover. The search service takes 3000 as an open end.
 REVIEW_YEARS = (2007, 3000)
 
+_OPERATORS = ("AND", "OR", "NOT")
+_WORD = re.compile(r"[^\W_]+")
+_YEARS = re.compile(r'"([0-9]{4})"\[Date - Publication\] : "([0-9]{4})"\[Date - Publication\]')
+_TOKEN = re.compile(rf'{_YEARS.pattern}|"[^"]*"|{_WORD.pattern}|[^ \t\r\n]')
+
 
 @dataclass(frozen=True)
 class Search:
-    """Finds the articles that hold a phrase from every group in ``all_of``, published within ``years``."""
+    """A named search. A malformed ``expression`` raises a ``ValueError`` that says what is wrong with it."""
 
     name: str
-    all_of: Sequence[Sequence[str]]
-    years: tuple[int, int] | None = None
+    expression: str
+
+    def __post_init__(self) -> None:
+        _postfix(self.expression)
+
+    def condition(self, text: Column) -> Column:
+        """Whether an article is a hit, given its ``padded_words``. It is never null."""
+        # Each entry is a run of conditions with the function that combines them, so long lists do not nest.
+        stack = []
+        for token in _postfix(self.expression):
+            if token in _OPERATORS:
+                (combine_right, right), (combine_left, left) = stack.pop(), stack.pop()
+                combine = any_of if token == "OR" else all_of
+                run = left if combine_left is combine else [combine_left(left)]
+                run.append(~combine_right(right) if token == "NOT" else combine_right(right))
+                stack.append((combine, run))
+            elif years := _YEARS.fullmatch(token):
+                stack.append((all_of, [published_within((int(years[1]), int(years[2])))]))
+            else:
+                stack.append((all_of, [text.contains(padded_words(F.lit(token)))]))
+        combine, conditions = stack.pop()
+        return combine(conditions)
+
+
+def _postfix(expression: str) -> list[str]:
+    """The operands and operators in the order in which they apply."""
+    ordered, waiting, needs_operand = [], [], True
+    for match in _TOKEN.finditer(expression):
+        token = match[0]
+        if token == "(" if needs_operand else token in _OPERATORS:
+            waiting.append(token)
+            needs_operand = True
+            continue
+        if needs_operand and token not in _OPERATORS and _WORD.search(token):
+            ordered.append(token)
+        elif not needs_operand and token == ")" and waiting:
+            waiting.pop()
+        else:
+            raise ValueError(f"unexpected {token!r} at character {match.start() + 1}")
+        needs_operand = False
+        if waiting and waiting[-1] != "(":
+            ordered.append(waiting.pop())
+    if needs_operand or waiting:
+        raise ValueError("the expression is incomplete")
+    return ordered
+
 
+_IN_REVIEW_YEARS = '"{}"[Date - Publication] : "{}"[Date - Publication]'.format(*REVIEW_YEARS)
 
 # The review's three standing searches.
 REVIEW_SEARCHES = (
-    Search("equilibrium_constant", [["equilibrium constant"], ["enzyme"]], REVIEW_YEARS),
-    Search("energy_of_reaction", [["energy of reaction"], ["enzyme", "enzymatic"]]),
-    Search("keq", [["keq"], ["enzyme", "enzymatic"]], REVIEW_YEARS),
+    Search("equilibrium_constant", f'"equilibrium constant" AND enzyme AND {_IN_REVIEW_YEARS}'),
+    Search("energy_of_reaction", '"energy of reaction" AND (enzyme OR enzymatic)'),
+    Search("keq", f"keq AND (enzyme OR enzymatic) AND {_IN_REVIEW_YEARS}"),
 )
 
 
-def published_within(years: tuple[int, int] | None) -> Column:
-    """The publication year is in the inclusive range. Without a range, even an unknown year is."""
-    return F.col("publication_year").between(*years) if years else F.lit(True)
+def published_within(years: tuple[int, int]) -> Column:
+    """The publication year is known and in the inclusive range."""
+    return F.isnotnull("publication_year") & F.col("publication_year").between(*years)
 
 
 def search_corpus(articles: DataFrame, searches: Sequence[Search] = REVIEW_SEARCHES) -> DataFrame:
@@ -42,12 +98,7 @@ def search_corpus(articles: DataFrame, searches: Sequence[Search] = REVIEW_SEARC
     A phrase must stand within the title or within the abstract. Both are padded, so the two spaces where they meet
     keep a phrase from running across.
     """
-    text = F.col("_text")
-    conditions = {
-        search.name: published_within(search.years)
-        & all_of(any_of(text.contains(padded_words(F.lit(phrase))) for phrase in group) for group in search.all_of)
-        for search in searches
-    }
-    in_range = spread(articles.filter(any_of(published_within(search.years) for search in searches)), "pmid")
-    texts = in_range.withColumn("_text", F.concat(padded_words(F.col("title")), padded_words(F.col("abstract"))))
-    return texts.select(F.explode(names_where(conditions)).alias("search_name"), *articles.columns)
+    texts = articles.withColumn("_text", F.concat(padded_words(F.col("title")), padded_words(F.col("abstract"))))
+    names = F.array(*(F.when(search.condition(F.col("_text")), search.name) for search in searches))
+    named = texts.select(F.explode(names.cast("array<string>")).alias("search_name"), *articles.columns)
+    return named.filter(F.isnotnull("search_name"))

@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 from proofsheet.functions.cells import finite
 from proofsheet.functions.predicates import is_one_of
 from proofsheet.functions.text import phrases, word_text, words
-from proofsheet.literature.hits import search_names
 from proofsheet.literature.screening import INTERESTING, PENDING, UNINTERESTING, label_counts, with_label, with_status
 from proofsheet.operators.frequent import lossy_counts
-from proofsheet.operators.joins import attach
+from proofsheet.operators.joins import attach, keep_listed
 from proofsheet.operators.ranking import number_rows, number_within
-from proofsheet.operators.reshape import spread, union_all
+from proofsheet.operators.reshape import union_all
+from proofsheet.workspace import materialize, store
 
 DEFAULT_WEIGHT = 1.0
 
 # Scores are ranked at this precision, so that the order in which weights were summed cannot break a tie.
 SCORE_DECIMALS = 6
 
-# Up to this many first words of terms are written into the plan, to skip hopeless phrases before the join.
-MAX_LISTED_STARTS = 2000
-
 
 def clean_terms(exclusion_terms: DataFrame) -> DataFrame:
     """Each distinct ``term`` as lower-case words with single spaces, and the highest ``weight`` given to it."""
@@ -41,10 +38,10 @@ def term_matches(articles: DataFrame, terms: DataFrame) -> DataFrame:
     to the terms. The work per abstract is thus independent of the number of terms.
     """
     candidates = [
-        phrases(F.col("_words"), length, F.isnotnull if starts is None else partial(is_one_of, allowed=starts))
+        phrases(F.col("_words"), length, partial(is_one_of, allowed=starts))
         for length, starts in _first_words_by_length(terms).items()
     ]
-    worded = spread(articles, "pmid").withColumn("_words", words(F.col("abstract")))
+    worded = articles.withColumn("_words", words(F.col("abstract")))
     held = F.explode(F.array_distinct(F.concat(F.array().cast("array<string>"), *candidates)))
     return attach(worded.select(*articles.columns, held.alias("term")), terms, ["term"], "inner")
 
@@ -61,13 +58,12 @@ def rank_articles(articles: DataFrame, terms: DataFrame) -> DataFrame:
     return number_rows(score_articles(articles, terms), _reading_order(), "place")
 
 
-def reading_queues(found: DataFrame, ratings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Pool the hits of ``search_corpus``, and give the articles of each pending status their ``queue_rank``."""
-    pool = found.groupBy("pmid", "title", "abstract").agg(search_names())
-    scored = with_status(score_articles(pool, terms, keep=["title", "searches"]), ratings)
+def reading_queues(pool: DataFrame, ratings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``status`` and ``score`` to articles, and within each pending status their ``queue_rank`` by that score."""
+    scored = with_status(score_articles(pool.select("pmid", "abstract"), terms), ratings)
     ranked = number_within(scored, ["status"], _reading_order(), "place")
-    queue_rank = F.when(F.col("status").isin(*PENDING), F.col("place"))
-    return ranked.select("pmid", "title", "searches", "status", "score", queue_rank.alias("queue_rank"))
+    queue_rank = F.when(F.col("status").isin(*PENDING), F.col("place")).alias("queue_rank")
+    return pool.join(ranked.select("pmid", "status", "score", queue_rank), "pmid")
 
 
 def review_terms(articles: DataFrame, ratings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -106,7 +102,7 @@ def mine_terms(articles: DataFrame, ratings: DataFrame, n_terms: int = 100, min_
     def log_odds(count: str) -> Column:
         return F.ln((F.col(count) + 1) / (totals[count] - F.col(count) + 1))
 
-    held = spread(labelled, "pmid").select("label", F.explode(F.array_distinct(words(F.col("abstract")))).alias("term"))
+    held = labelled.select("label", F.explode(F.array_distinct(words(F.col("abstract")))).alias("term"))
     best = (
         held.groupBy("term")
         .agg(*label_counts())
@@ -124,27 +120,27 @@ def mine_terms(articles: DataFrame, ratings: DataFrame, n_terms: int = 100, min_
 def frequent_rejected_phrases(
     articles: DataFrame, ratings: DataFrame, min_share: float = 0.02, error: float = 0.004, min_word_length: int = 4
 ) -> DataFrame:
-    """Two-word phrases that many rejected abstracts hold, with an estimate of how many as ``n_docs``.
+    """The two-word phrases that at least ``min_share`` of the rejected abstracts hold, with how many as ``n_docs``.
 
-    Every phrase in at least ``min_share`` of them is reported. Estimates are too low by at most the share ``error``,
-    so no phrase in less than ``min_share - error`` is.
+    Lossy counting with the given ``error`` finds the candidates without shuffling the long tail of rare phrases. A
+    second pass counts those exactly, so the result does not depend on how the abstracts fall into batches.
     """
     rejected = with_label(articles, ratings).filter(F.col("label") == UNINTERESTING)
     long_words = rf"\A[^ ]{{{min_word_length},}} [^ ]{{{min_word_length}}}"
     pairs = F.filter(phrases(F.col("words"), 2), lambda phrase: phrase.rlike(long_words))
-    worded = spread(rejected, "pmid").select(words(F.col("abstract")).alias("words"))
-    counts = lossy_counts(worded.select(F.array_distinct(pairs).alias("phrases")), "phrases", error)
-    n_rejected = rejected.agg(F.count("*")).scalar()
-    return counts.filter(F.col("n_rows") >= (min_share - error) * n_rejected).toDF("phrase", "n_docs")
-
-
-def _first_words_by_length(terms: DataFrame) -> dict[int, list[str] | None]:
-    """The words that terms of each length start with, or None for all lengths if there are too many to list."""
-    starts = terms.select(F.size(F.split("term", " ")).alias("length"), F.substring_index("term", " ", 1)).distinct()
-    listed = starts.take(MAX_LISTED_STARTS + 1)
-    if len(listed) > MAX_LISTED_STARTS:
-        return dict.fromkeys(starts.agg(F.collect_set("length")).first()[0])
-    return {length: [word for _, word in rows] for length, rows in groupby(sorted(listed), key=itemgetter(0))}
+    worded = rejected.select(words(F.col("abstract")).alias("words"))
+    held = materialize(worded.select(F.array_distinct(pairs).alias("phrases")))
+    n_rejected = held.count()
+    candidates = lossy_counts(held, "phrases", error).filter(F.col("n_rows") + 1 >= (min_share - error) * n_rejected)
+    occurrences = held.select(F.explode("phrases").alias("item"))
+    counts = keep_listed(occurrences, store(candidates), ["item"]).groupBy("item").count()
+    return counts.filter(F.col("count") >= min_share * n_rejected).toDF("phrase", "n_docs")
+
+
+def _first_words_by_length(terms: DataFrame) -> dict[int, list[str]]:
+    """The words that terms of each length start with. People pick the terms by hand, so they fit into the plan."""
+    starts = terms.select(F.size(F.split("term", " ")), F.substring_index("term", " ", 1)).distinct().collect()
+    return {length: [word for _, word in rows] for length, rows in groupby(sorted(starts), key=itemgetter(0))}
 
 
 def _reading_order() -> list[Column]:

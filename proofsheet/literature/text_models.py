@@ -13,7 +13,7 @@ from proofsheet.literature.hits import pool_hits
 from proofsheet.literature.screening import INTERESTING, UNINTERESTING, with_label
 from proofsheet.literature.term_models import INTERCEPT, probability
 from proofsheet.operators.joins import attach
-from proofsheet.operators.reshape import spread, union_all
+from proofsheet.operators.reshape import union_all
 from proofsheet.workspace import materialize
 
 N_FOLDS = 5
@@ -24,7 +24,7 @@ NEUTRAL_SIGHTINGS = 4
 
 def abstract_examples(articles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each article's title and abstract as ``text``, with its abstract rating as ``label``."""
-    return with_label(articles.select("pmid", F.concat_ws(" ", "title", "abstract").alias("text")), ratings)
+    return with_label(_whole_texts(articles), ratings)
 
 
 def title_examples(articles: DataFrame, hits: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def train(examples: DataFrame) -> DataFrame:
 
     ``weight`` is learnt from all labels, and ``fold_weights[f]`` without those of fold f.
     """
-    labelled = spread(examples.filter(F.isnotnull("label")), "pmid")
+    labelled = examples.filter(F.isnotnull("label"))
     texts = materialize(labelled.select("label", _fold(), _word_set().alias("words")))
 
     n_words = texts.agg(*_per_model(F.size("words"))).first()
@@ -63,13 +63,23 @@ def train(examples: DataFrame) -> DataFrame:
 def score(examples: DataFrame, model: DataFrame) -> DataFrame:
     """Give each text its ``p_interest``. A labelled one is scored without the labels of its ``fold``."""
     features = F.explode(F.array_append(_word_set(), INTERCEPT)).alias("word")
-    held = spread(examples, "pmid").select("pmid", "label", _fold(), features)
+    held = examples.select("pmid", "label", _fold(), features)
     log_odds = F.sum(F.coalesce(F.get("fold_weights", "fold"), "weight"))
     weighted = attach(held, model, ["word"], "inner")
     # Sums in a different order must not tell equal texts apart.
     return weighted.groupBy("pmid", "label", "fold").agg(probability(F.round(log_odds, 9)).alias("p_interest"))
 
 
+def apply_model(articles: DataFrame, model: DataFrame) -> DataFrame:
+    """Give articles that the model has not learned from their ``p_interest``, by title and abstract alone."""
+    unlabelled = _whole_texts(articles).withColumn("label", F.lit(None).cast("int"))
+    return score(unlabelled, model).select("pmid", "p_interest")
+
+
+def _whole_texts(articles: DataFrame) -> DataFrame:
+    return articles.select("pmid", F.concat_ws(" ", "title", "abstract").alias("text"))
+
+
 def _word_set() -> Column:
     return F.array_distinct(words(F.col("text")))
 

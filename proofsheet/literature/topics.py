@@ -1,48 +1,42 @@
 """Themes among the rejected abstracts, so that a whole off-topic field can be excluded at once."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions.text import words
 from proofsheet.literature.screening import UNINTERESTING, label_counts, with_label
-from proofsheet.operators.joins import attach, keep_listed
-from proofsheet.operators.reshape import spread, union_all
+from proofsheet.operators.groups import first_per_key
+from proofsheet.operators.joins import attach, splittable_join
 from proofsheet.workspace import materialize
 
 # A word is telling if this many rejected abstracts hold it, and it is this much rarer in accepted ones.
 MIN_ABSTRACTS = 3
 MIN_LIFT = 1.5
 
-# Words are hashed into this many slots each, which keeps collisions rare, up to a centre that any task can hold.
-SLOTS_PER_WORD = 8
-MAX_SLOTS = 1 << 18
+# Unit vectors are held as whole multiples of one over this number. Sums of those are the same in any order, and so
+# the themes are the same under any partitioning.
+_UNIT = 100_000
+_MAX_STEPS = 12
+# The clustering ends once a step adds less than this share to the summed similarity.
+_MIN_GAIN = 0.005
 
 
 def assign_topics(articles: DataFrame, ratings: DataFrame, n_topics: int = 12, n_starts: int = 3) -> DataFrame:
-    """Give each rejected article its telling ``words`` and a ``topic``, which is null if it has none.
+    """Give each rejected article its telling ``words`` and a ``topic``, which is null if no topic has any of them.
 
     Abstracts are clustered by spherical k-means on their telling words, weighted by rarity. Words that accepted
-    abstracts use just as much would only blur the fields. The tightest of ``n_starts`` clusterings is kept.
+    abstracts use just as much would only blur the fields. Abstracts and centres are tables of word weights, so the
+    vocabulary can be of any size. ``n_starts`` clusterings run side by side, and the tightest is kept.
     """
-    labelled = spread(with_label(articles, ratings).filter(F.isnotnull("label")), "pmid")
+    labelled = with_label(articles, ratings).filter(F.isnotnull("label"))
     texts = materialize(labelled.select("pmid", "label", words(F.col("abstract")).alias("words")))
     rejected = texts.filter(F.col("label") == UNINTERESTING)
-    vocabulary = materialize(_telling_words(texts))
+    held = attach(rejected.select("pmid", F.explode("words").alias("word")), _telling_words(texts), ["word"], "inner")
+    vectors = materialize(_unit_sums(held, ["pmid"]))
 
-    held = keep_listed(rejected.select("pmid", F.explode("words").alias("word")), vocabulary, ["word"])
-    # k-means draws its first centres by position, so equal input must come in equal order.
-    telling = materialize(held.groupBy("pmid").agg(F.collect_list("word").alias("words")).sortWithinPartitions("pmid"))
-    if n_words := vocabulary.count():
-        vectors = _with_features(telling, min(SLOTS_PER_WORD * n_words, MAX_SLOTS))
-        starts = (KMeans(k=n_topics, distanceMeasure="cosine", seed=seed).fit(vectors) for seed in range(n_starts))
-        best = min(starts, key=lambda model: model.summary.trainingCost)
-        clustered = best.setPredictionCol("topic").transform(vectors)
-    else:
-        clustered = telling.withColumn("topic", F.lit(None).cast("int"))
-    return materialize(rejected.select("pmid").join(clustered.select("pmid", "words", "topic"), "pmid", "left"))
+    telling = vectors.groupBy("pmid").agg(F.sort_array(F.collect_list("word")).alias("words"))
+    topics = _cluster(vectors, n_topics, n_starts)
+    return materialize(rejected.select("pmid").join(telling, "pmid", "left").join(topics, "pmid", "left"))
 
 
 def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
@@ -65,21 +59,42 @@ def describe_topics(assigned: DataFrame, n_words: int = 10) -> DataFrame:
 
 
 def _telling_words(texts: DataFrame) -> DataFrame:
+    """Each telling ``word`` with a ``weight`` that grows with its rarity among the rejected abstracts."""
     n_rejected, n_accepted = texts.agg(*label_counts()).first()
     counts = texts.select("label", _distinct_words()).groupBy("word").agg(*label_counts())
     is_lifted = F.col("n_rejected") / max(n_rejected, 1) >= MIN_LIFT * F.col("n_accepted") / max(n_accepted, 1)
-    return counts.filter((F.col("n_rejected") >= MIN_ABSTRACTS) & is_lifted).select("word")
+    weight = F.ceil(_UNIT * F.ln((n_rejected + 2) / (F.col("n_rejected") + 1))).alias("weight")
+    return counts.filter((F.col("n_rejected") >= MIN_ABSTRACTS) & is_lifted).select("word", weight)
 
 
 def _distinct_words() -> Column:
     return F.explode(F.array_distinct("words")).alias("word")
 
 
-def _with_features(texts: DataFrame, n_slots: int) -> DataFrame:
-    steps = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=n_slots),
-        IDF(inputCol="counts", outputCol="features"),
-    ]
-    # One more text without any word keeps a word that all others hold from weighing nothing.
-    blank = texts.sparkSession.range(1).select(F.array().alias("words"))
-    return Pipeline(stages=steps).fit(union_all(texts, blank)).transform(texts)
+def _unit_sums(weights: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the sum of its rows' word weights, scaled to unit length."""
+    sums = weights.groupBy(*keys, "word").agg(F.sum("weight").alias("weight"))
+    exact = F.col("weight").cast("decimal(18, 0)")
+    lengths = sums.groupBy(*keys).agg(F.sqrt(F.sum(exact * exact)).alias("length"))
+    scaled = F.ceil(F.col("weight") / F.col("length") * _UNIT).alias("weight")
+    return attach(sums, lengths, keys, "inner").select(*keys, "word", scaled)
+
+
+def _cluster(vectors: DataFrame, n_topics: int, n_starts: int) -> DataFrame:
+    """The ``topic`` of each ``pmid``. The first centres are the abstracts whose pmids hash lowest."""
+    seeds = vectors.select("pmid").distinct().orderBy(F.xxhash64("pmid")).take(n_topics * n_starts)
+    firsts = [(pmid, *divmod(number, n_topics)) for number, (pmid,) in enumerate(seeds)]
+    members, fits = vectors.sparkSession.createDataFrame(firsts, "pmid bigint, start int, topic int"), {}
+    for _ in range(_MAX_STEPS):
+        centres = _unit_sums(vectors.join(members, "pmid"), ["start", "topic"]).withColumnRenamed("weight", "centre")
+        similarities = (
+            splittable_join(vectors, centres, ["word"])
+            .groupBy("pmid", "start", "topic")
+            .agg(F.sum(F.col("weight") * F.col("centre")).alias("similarity"))
+        )
+        members = materialize(first_per_key(similarities, ["pmid", "start"], F.struct(-F.col("similarity"), "topic")))
+        earlier = sum(fits.values())
+        fits = dict(members.groupBy("start").agg(F.sum(F.floor(F.col("similarity") / _UNIT))).collect())
+        if sum(fits.values()) <= (1 + _MIN_GAIN) * earlier:
+            break
+    return members.filter(F.col("start") == max(sorted(fits), key=fits.get, default=0)).select("pmid", "topic")

@@ -1,33 +1,58 @@
 """Jobs of the literature review."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.concurrency import run_together
-from proofsheet.literature import hits, screening, search, term_models, terms, text_models, topics
-from proofsheet.operators.joins import attach
+from proofsheet.literature import hits, screening, term_models, terms, text_models, topics
+from proofsheet.literature.search import REVIEW_SEARCHES, Search, search_corpus
+from proofsheet.operators.joins import attach, flag_listed
 from proofsheet.operators.ranking import area_under_roc
 from proofsheet.plans.outcome import Outcome
-from proofsheet.sinks.tables import write_table, write_tables
+from proofsheet.sinks.stored_table import StoredTable
+from proofsheet.sinks.tables import read_table, write_table, write_tables
 from proofsheet.sinks.worklists import write_worklist
+from proofsheet.sources.saved_searches import read_saved_searches
 from proofsheet.sources.tables import Tables
+from proofsheet.workspace import materialize
 
+# The day up to which the reviewers have searched and rated.
+REVIEW_DATE = date(2021, 6, 1)
 
-def review_literature(tables: Tables, output: str) -> Outcome:
+
+def review_literature(tables: Tables, output: str, searches: Sequence[Search] = REVIEW_SEARCHES) -> Outcome:
     """Search the corpus, store each search's hits in its own folder, and replace the two reading queues."""
-    found = write_table(search.search_corpus(tables["articles"]), f"{output}/corpus_hits", partition_by=["search_name"])
-    counts = (F.count_if(F.col("search_name") == each.name).alias(each.name) for each in search.REVIEW_SEARCHES)
-    queued = terms.reading_queues(found, tables["ratings"], terms.clean_terms(tables["exclusion_terms"]))
+    found = write_table(search_corpus(tables["articles"], searches), f"{output}/corpus_hits", ["search_name"])
+    pool = found.groupBy("pmid", "title", "abstract").agg(hits.search_names())
+    queued = terms.reading_queues(pool, tables["ratings"], terms.clean_terms(tables["exclusion_terms"]))
+    return Outcome(write_queues(queued.drop("abstract"), output), {"hits": _count_hits(found, searches)})
+
+
+def write_queues(queued: DataFrame, output: str) -> DataFrame:
+    """Store the result of ``terms.reading_queues``, and replace the list of each pending status."""
     pool = write_table(queued, f"{output}/review_pool")
 
     def export_queue(status: str) -> None:
         queue = pool.filter(F.col("status") == status).select("queue_rank", "pmid", "title", "score")
         write_worklist(queue, f"{output}/{status}", ["queue_rank"])
 
-    run_together(tables.spark, *(partial(export_queue, status) for status in screening.PENDING))
-    return Outcome(pool, {"hits": found.agg(*counts).first().asDict()})
+    run_together(pool.sparkSession, *(partial(export_queue, status) for status in screening.PENDING))
+    return pool
+
+
+def run_saved_searches(tables: Tables, output: str) -> Outcome:
+    """Run the reviewers' saved search expressions over the corpus, and tell which hits no export has shown yet."""
+    searches, unusable = read_saved_searches(tables["review_criteria"])
+    keys = ["search_name", "pmid"]
+    found = flag_listed(search_corpus(tables["articles"], searches), tables["search_hits"], keys, "is_old")
+    rated = materialize(screening.with_status(found.select(*keys, (~found.is_old).alias("is_new")), tables["ratings"]))
+    write_table(unusable, f"{output}/unusable_searches")
+    write_table(rated, f"{output}/saved_search_hits", ["search_name"])
+    return Outcome(rated, {"hits": _count_hits(rated, searches)})
 
 
 def pool_searches(tables: Tables, output: str) -> Outcome:
@@ -70,6 +95,32 @@ def model_titles(tables: Tables, output: str) -> Outcome:
     return _fit_and_score(examples, f"{output}/title")
 
 
+def store_review_model(tables: Tables, output: str, until: date = REVIEW_DATE) -> Outcome:
+    """Learn interest from the articles up to the review date, or without a date, and store the model."""
+    earlier = tables["articles"].filter(~_is_later(until))
+    model = text_models.train(text_models.abstract_examples(earlier, tables["ratings"]))
+    return Outcome(write_table(model, f"{output}/review_model"))
+
+
+def apply_review_model(tables: Tables, output: str, after: date | None = REVIEW_DATE) -> Outcome:
+    """Score the articles after the review date with the model stored below the output folder. No rating is read.
+
+    Without a date, all articles are scored. An article that was scored before has its score replaced.
+    """
+    articles = tables["articles"].filter(_is_later(after)) if after else tables["articles"]
+    scored = text_models.apply_model(articles, read_table(tables.spark, f"{output}/review_model"))
+    scores = StoredTable(tables.spark, f"{output}/later_scores", ["pmid"])
+    scores.upsert(scored, scores.last_version() + 1)
+    return Outcome(scores.read())
+
+
+def score_later_articles(tables: Tables, output: str, review_date: date = REVIEW_DATE) -> Outcome:
+    """Store the review's model, apply it to the later articles, and report how well it foresaw their ratings."""
+    store_review_model(tables, output, review_date)
+    scores = screening.with_label(apply_review_model(tables, output, review_date).table, tables["ratings"])
+    return Outcome(scores.select("pmid", "label", "p_interest"), {"auc": area_under_roc(scores, "p_interest", "label")})
+
+
 def find_topics(tables: Tables, output: str) -> Outcome:
     """Store the themes of the rejected abstracts with their typical words, and the theme of each such article."""
     assigned = topics.assign_topics(tables["articles"], tables["ratings"])
@@ -82,3 +133,11 @@ def _fit_and_score(examples: DataFrame, prefix: str) -> Outcome:
     model = write_table(text_models.train(examples), f"{prefix}_model")
     scores = write_table(text_models.score(examples, model), f"{prefix}_scores")
     return Outcome(scores, {"held_out_auc": area_under_roc(scores, "p_interest", "label")})
+
+
+def _is_later(day: date) -> Column:
+    return F.coalesce(F.col("create_date") > day, F.lit(False))
+
+
+def _count_hits(found: DataFrame, searches: Sequence[Search]) -> dict[str, int]:
+    return {search.name: 0 for search in searches} | dict(found.groupBy("search_name").count().collect())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proofsheet.plans import intake_jobs, snapshot_jobs
+from proofsheet.plans import intake_jobs, review_file_jobs, snapshot_jobs
 from proofsheet.queries.running import job_result
 
 
@@ -44,3 +44,18 @@ def load_side_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_search_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed hits of all usable search exports, with the search that each came from."""
     return job_result(intake_jobs.load_search_exports, spark, data_dir)
+
+
+def ingest_tagged_search_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all usable tagged search exports as article rows, with the file and search that each came from."""
+    return job_result(review_file_jobs.load_tagged_records, spark, data_dir)
+
+
+def load_review_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the reviewers' rating and term sheets, from spreadsheets and CSV files alike."""
+    return job_result(review_file_jobs.load_review_sheets, spark, data_dir)
+
+
+def snapshot_finding_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell behind a fatal finding in a downloaded snapshot, with its value and, if changed, the original."""
+    return job_result(snapshot_jobs.explain_snapshots, spark, data_dir)

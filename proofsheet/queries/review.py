@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proofsheet.literature import hits, screening, search, term_models, terms
-from proofsheet.plans import literature_jobs
+from proofsheet.plans import literature_jobs, review_file_jobs
 from proofsheet.queries.running import job_result
 from proofsheet.sources.tables import Tables
 
@@ -13,6 +13,21 @@ def literature_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_result(literature_jobs.review_literature, spark, data_dir)
 
 
+def export_screening_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles in all export files, with their status by the rating sheets and their place in a reading queue."""
+    return job_result(review_file_jobs.screen_exports, spark, data_dir)
+
+
+def run_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that each saved search expression finds, whether they are new to it, and their status."""
+    return job_result(literature_jobs.run_saved_searches, spark, data_dir)
+
+
+def merge_exports_into_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus with the new articles and the corrections from all tagged exports."""
+    return job_result(review_file_jobs.update_corpus, spark, data_dir)
+
+
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that each of the standing searches finds."""
     tables = Tables(spark, data_dir)
@@ -110,6 +125,11 @@ def title_interest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_result(literature_jobs.model_titles, spark, data_dir)
 
 
+def score_later_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of interest of each article after the review date, by a stored model of the earlier ones."""
+    return job_result(literature_jobs.score_later_articles, spark, data_dir)
+
+
 def rejected_abstract_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected article's theme, with the theme's size and typical words."""
     return job_result(literature_jobs.find_topics, spark, data_dir)
