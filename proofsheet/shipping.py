@@ -1,10 +1,28 @@
 """Sending the few Python helpers that run inside tasks to executors."""
 
+import pickle
 import sys
+from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Serialise a module's functions and classes into each task, so that executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a shipped class. A plain broadcast would only name the class, for executors to import."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    """Unpickles as the object that ``data`` holds."""
+
+    data: bytes
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.data,)
