@@ -24,7 +24,7 @@ from proofsheet.llm.blocks import Columns, expand_texts, offsets_of, ragged_posi
 from proofsheet.llm.corpus import KEY_BYTES, document_key, document_text, whole_row
 from proofsheet.llm.edit_distance import character_masks, substring_distance, substring_distances
 from proofsheet.operators.joins import broadcast_if_small
-from proofsheet.shipping import ship_with_tasks
+from proofsheet.shipping import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -50,8 +50,8 @@ def find_leaks(
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and below 100.")
     texts = docs.select(document_key(), document_text())
-    context = docs.sparkSession.sparkContext
-    indexes = (context.broadcast(PieceIndex(block, error_percent)) for block in _item_blocks(items, index_chars))
+    blocks = _item_blocks(items, index_chars)
+    indexes = (broadcast_with_code(docs.sparkSession, PieceIndex(block, error_percent)) for block in blocks)
     columns = "item_id bigint, distance bigint"
     return reduce(DataFrame.union, (expand_texts(texts, ["doc"], partial(_scan, index), columns) for index in indexes))
 

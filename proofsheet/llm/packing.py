@@ -18,7 +18,7 @@ from proofsheet.llm.hilbert import hilbert_keys
 from proofsheet.llm.token_ids import Encoder
 from proofsheet.llm.words import mix
 from proofsheet.operators.ranking import sum_before
-from proofsheet.shipping import ship_with_tasks
+from proofsheet.shipping import broadcast_with_code, ship_with_tasks
 from proofsheet.workspace import store
 
 ship_with_tasks(__name__)
@@ -38,7 +38,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
     encoder = Encoder(tokenizer_path)
     n_ids = max(encoder.n_ids, end_id + 1)
     stored_type = "<u2" if n_ids <= 1 << 16 else "<u4"
-    tools = docs.sparkSession.sparkContext.broadcast((encoder, _hashed_directions(n_ids)))
+    tools = broadcast_with_code(docs.sparkSession, (encoder, _hashed_directions(n_ids)))
     tokenise = partial(_tokenise, tools=tools, end_id=end_id, stored_type=stored_type)
     tokenised = measure_texts(
         docs.select(document_key(), document_text()), tokenise, "curve_key bigint, doc_tokens bigint, ids binary"

@@ -22,7 +22,7 @@ from proofsheet.llm.span_candidates import KINDS, Span, candidate_spans
 from proofsheet.llm.span_labelers import LABELERS, Mention
 from proofsheet.llm.weak_supervision import estimate_reliabilities, fit_logistic, soft_labels
 from proofsheet.operators.joins import attach
-from proofsheet.shipping import ship_with_tasks
+from proofsheet.shipping import broadcast_with_code, ship_with_tasks
 from proofsheet.workspace import store
 
 ship_with_tasks(__name__)
@@ -96,7 +96,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     addresses, card numbers and international phone numbers that pass their tests; they are reported whatever the model
     says, and may overlap if their kinds differ. ``redacted`` is null without a span, as for a null or empty text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(docs.sparkSession, model)
 
     def find(block: pa.Array) -> Columns:
         texts = block.to_pylist()

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from proofsheet.llm.blocks import Columns, binary_array, binary_values, measure_texts, offsets_of
 from proofsheet.llm.corpus import document_id, document_text
-from proofsheet.shipping import ship_with_tasks
+from proofsheet.shipping import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     No begin or end token is added, and strings such as ``<s>`` are ordinary text. A null or empty text has no token.
     Of equally ranked pairs the leftmost is merged first. Only the submitting machine has to have the model file.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(model_path))
+    counter = broadcast_with_code(docs.sparkSession, TokenCounter(model_path))
 
     def measure(texts: pa.Array) -> Columns:
         return pc.binary_length(texts), counter.value.count(texts.to_pylist())
