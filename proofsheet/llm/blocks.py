@@ -20,16 +20,21 @@ BLOCK_BYTES = 1 << 20
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Recut batches into blocks of whole rows with about ``block_bytes`` of ``text``."""
+    for batch in batches:
+        for start, stop in even_cuts(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
+            yield batch[start:stop]
+
+
 def map_blocks(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: StructType, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Turn each block of rows with about ``block_bytes`` of ``text`` into the columns of ``schema``."""
+    """Turn each of the ``text_blocks`` into the columns of ``schema``."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in even_cuts(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _as_batch(compute(batch[start:stop]), arrow_schema)
+        return (_as_batch(compute(block), arrow_schema) for block in text_blocks(batches, block_bytes))
 
     return rows.mapInArrow(run, schema)
 

@@ -5,15 +5,15 @@ text each get a bag-of-n-grams model over hashed words and word pairs. A documen
 probabilities under the two. The k highest log weights plus Gumbel noise are a weighted sample without replacement.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from proofsheet.llm.blocks import Columns, map_blocks, measure_texts
+from proofsheet.llm.blocks import Columns, measure_texts, text_blocks
 from proofsheet.llm.corpus import document_key, document_text
 from proofsheet.llm.words import ngram_hashes, word_hashes
 from proofsheet.operators.ranking import number_rows
@@ -22,7 +22,10 @@ from proofsheet.workspace import store
 
 ship_with_tasks(__name__)
 
-_COUNT_BLOCK_BYTES = 8 << 20
+# Words come in bursts, so a bucket's count may be off by this share, on top of its standard error, by mere chance.
+_CHANCE_SHARE = 0.3
+# The tasks' vectors of counts are added up in this many parts side by side.
+_N_PARTS = 64
 
 
 @dataclass(frozen=True)
@@ -32,15 +35,18 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
 
-def fit_importance(raw: DataFrame, target: DataFrame, n_buckets: int = 1 << 18) -> ImportanceModel:
+def fit_importance(raw: DataFrame, target: DataFrame, n_buckets: int = 1 << 20) -> ImportanceModel:
     """Count the hashed n-grams of every ``text`` of both tables, repeated rows as often as they occur.
 
-    The target model is smoothed towards the raw one, so that a bucket that a small target set happens to lack is no
-    evidence. With an empty target set, all documents weigh the same.
+    The target model is the raw one, changed in each bucket only by what chance does not explain. Otherwise the noise of
+    a thousand ordinary words would drown the few that matter. Its normalising constant is left out, as that would add
+    the same for every word and so merely favour long texts. With an empty target set, all documents weigh the same.
     """
     raw_counts, target_counts = _count_buckets(raw, n_buckets), _count_buckets(target, n_buckets)
-    raw_model = (raw_counts + 1) / (raw_counts.sum() + n_buckets)
-    return ImportanceModel(np.log((target_counts / raw_model + n_buckets) / (target_counts.sum() + n_buckets)))
+    expected = raw_counts * (target_counts.sum() / max(1, raw_counts.sum()))
+    by_chance = np.sqrt(expected + 1) + _CHANCE_SHARE * expected
+    trusted = target_counts - np.clip(target_counts - expected, -by_chance, by_chance)
+    return ImportanceModel(np.log((trusted + 1) / (expected + 1)))
 
 
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
@@ -79,11 +85,21 @@ def _buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _count_buckets(docs: DataFrame, n_buckets: int) -> np.ndarray:
-    def count(block: pa.RecordBatch) -> Columns:
-        counts = np.bincount(_buckets(block["text"], n_buckets)[0])
-        return np.flatnonzero(counts), counts[counts > 0]
-
-    schema = StructType.fromDDL("bucket bigint, n bigint")
-    partial_counts = map_blocks(docs.select(document_text()), count, schema, _COUNT_BLOCK_BYTES)
-    buckets, counts = partial_counts.groupBy("bucket").sum("n").toArrow().columns
-    return np.bincount(buckets.to_numpy(), counts.to_numpy(), n_buckets)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_buckets, np.int64)
+        for block in text_blocks(batches):
+            np.add.at(counts, _buckets(block["text"], n_buckets)[0], 1)
+        yield pa.record_batch({"part": range(_N_PARTS), "counts": np.array_split(counts, _N_PARTS)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                totals[part] = totals.get(part, 0) + counts.values.to_numpy()
+        if totals:
+            yield pa.record_batch({"part": list(totals), "counts": list(totals.values())})
+
+    schema = "part bigint, counts array<bigint>"
+    partial_counts = docs.select(document_text()).mapInArrow(count, schema)
+    totals = partial_counts.repartition("part").mapInArrow(add_up, schema).toArrow().sort_by("part")
+    return totals["counts"].combine_chunks().flatten().to_numpy() if len(totals) else np.zeros(n_buckets)
