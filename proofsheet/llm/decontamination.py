@@ -85,6 +85,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = 10
     return docs.select(document_key(), whole_row()).join(leaking, "doc", "left_anti").select("row.*")
 
 
+def with_long_lines(items: DataFrame, min_letters: int = 60) -> DataFrame:
+    """The test items, and under the same ids those of their lines that are too long to turn up by chance.
+
+    Line filters take the inner lines of a much-quoted item for boilerplate. Its other lines are then found this way.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(r"[\p{L}\p{N}]")) >= min_letters)
+    return items.select("item_id", F.explode(F.array_distinct(F.array_append(lines, F.col("text")))).alias("text"))
+
+
 def normalise(texts: pa.Array) -> list[str]:
     """The texts in lower case, with each inner run of anything but letters and digits as one space."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN]{2,}|[^\pL\pN ]", " ")

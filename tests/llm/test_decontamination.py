@@ -8,7 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from proofsheet.llm.decontamination import PieceIndex, contamination_report, drop_contaminated, find_leaks
+from proofsheet.llm.decontamination import (
+    PieceIndex,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+    with_long_lines,
+)
 from proofsheet.llm.edit_distance import substring_distance
 from tests.llm.support import bag, documents, odd_rows, prose
 
@@ -89,6 +95,13 @@ def test_odd_rows_and_odd_items(spark):
     assert bag(row[:1] for row in bag(docs.collect()) - bag(kept.collect())) == bag([(7,), (4,), (None,), (5,)])
 
 
+def test_an_item_that_lost_its_inner_line_is_found_by_its_long_lines(spark):
+    items = benchmark(spark, [(1, f"{prose(1, 20)}\n{prose(2, 20)}\nThe end."), (2, None)])
+    docs = documents(spark, [(1, f"Quote: {prose(1, 20)}\nThe end."), (2, "The end.")])
+    assert drop_contaminated(docs, items).count() == 2
+    assert [row.doc_id for row in drop_contaminated(docs, with_long_lines(items)).collect()] == [2]
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "item")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "text")]), benchmark(spark, [])).count() == 1
