@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.llm.boilerplate import remove_boilerplate
 from proofsheet.llm.corpus import read_table
-from proofsheet.llm.decontamination import drop_contaminated
+from proofsheet.llm.decontamination import drop_contaminated, with_long_lines
 from proofsheet.llm.jaccard_join import drop_near_copies
 from proofsheet.llm.packing import pack_documents
 from proofsheet.llm.quality_rules import apply_quality_rules
@@ -34,8 +34,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of ``benchmark``, or a long line of one that the line filters have left."""
+    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
