@@ -4,17 +4,18 @@ Every rule runs whatever the others find, so one run shows all there is to fix.
 ``severity``, and fills those of the other columns that locate it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proofsheet.concurrency import run_together
 from proofsheet.curation import group_rules, reconcile
-from proofsheet.curation.reconcile import BY_ID, BY_VALUES, CHANGE_COLUMNS, Suspects, find_suspects
+from proofsheet.curation.reconcile import CHANGE_COLUMNS
 from proofsheet.curation.row_rules import broken_row_rules
 from proofsheet.curation.sheet import is_positioned, positioned_rows
+from proofsheet.curation.suspects import BY_ID, BY_VALUES, Suspects, find_suspects
 from proofsheet.model import PAGE_COLUMN, TABLE_CONSTANTS, TABLE_KEY
 from proofsheet.operators.reshape import case, unfold, union_all
 from proofsheet.workspace import materialize
@@ -58,12 +59,14 @@ class CurationInput:
         return {"curated": self.sheet, "baseline": self.baseline, **side_tables}
 
 
-def sheet_findings(
-    sheet: DataFrame, waivers: DataFrame | None = None, scope: Sequence[str] = (), positioned: DataFrame | None = None
-) -> DataFrame:
-    """The findings of the ten rules that need only the sheet. Pass its ``positioned`` rows if they are stored."""
-    positioned = positioned_rows(sheet) if positioned is None else positioned
-    findings = union_all(_row_and_table_findings(sheet, positioned, waivers, scope), _reused_ids(positioned, scope))
+def sheet_findings(sheet: DataFrame, waivers: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+    """The findings of the ten rules that need only the sheet."""
+    findings = _side_by_side(
+        sheet.sparkSession,
+        lambda: broken_row_rules(sheet, waivers, [*scope, "row_ord"]),
+        lambda: _table_findings(sheet, waivers, scope),
+        lambda: _reused_ids(sheet.filter(is_positioned()), scope),
+    )
     return findings.select(*scope, "rule", _severity(), "row_ord", *TABLE_KEY, "column_name")
 
 
@@ -100,15 +103,15 @@ def all_findings(data: CurationInput) -> DataFrame:
             _of_rule("duplicate_side_key", side_keys, *scope, "dataset", "row_ord", *TABLE_KEY),
         )
 
-    # Three small plans side by side are planned, and planned again after each stage, much faster than one large one.
-    parts = run_together(
+    findings = _side_by_side(
         sheet.sparkSession,
-        lambda: materialize(_row_and_table_findings(sheet, positioned_rows(sheet), waivers, scope)),
         on_suspects,
-        lambda: materialize(on_other_tables()),
+        lambda: broken_row_rules(sheet, waivers, [*scope, "row_ord"]),
+        lambda: _table_findings(sheet, waivers, scope),
+        on_other_tables,
     )
     location = ["row_ord", *TABLE_KEY, "column_name", "id", "baseline_row", "table_code", "dataset"]
-    return union_all(*parts).select(*scope, "rule", _severity(), *location, *CHANGE_COLUMNS)
+    return findings.select(*scope, "rule", _severity(), *location, *CHANGE_COLUMNS)
 
 
 def first_failed_rule(precedence: Sequence[str] = RULES) -> Column:
@@ -134,12 +137,16 @@ def summarise_rules(findings: DataFrame) -> DataFrame:
     )
 
 
-def _row_and_table_findings(
-    sheet: DataFrame, positioned: DataFrame, waivers: DataFrame | None, scope: Sequence[str]
-) -> DataFrame:
+def _side_by_side(spark: SparkSession, *checks: Callable[[], DataFrame]) -> DataFrame:
+    """Run the checks at once, so that none waits for the intermediate results of another, and stack their findings."""
+    return union_all(*run_together(spark, *(lambda check=check: materialize(check()) for check in checks)))
+
+
+def _table_findings(sheet: DataFrame, waivers: DataFrame | None, scope: Sequence[str]) -> DataFrame:
     """The summary of the printed tables also has all that the rules on page columns and pages need."""
     keys = [*scope, *TABLE_KEY]
-    tables = materialize(group_rules.table_integrity(positioned, scope).select(*keys, "entries_ok", "varying"))
+    summary = group_rules.table_integrity(positioned_rows(sheet), scope)
+    tables = materialize(summary.select(*keys, "entries_ok", "varying"))
     table_cases = [
         case(~F.col("entries_ok"), rule="entry_sequence", column_name=F.lit(None).cast("string")),
         *(
@@ -148,7 +155,6 @@ def _row_and_table_findings(
         ),
     ]
     return union_all(
-        broken_row_rules(sheet, waivers, [*scope, "row_ord"]),
         unfold(tables, keys, table_cases),
         _of_rule("table_sequence", group_rules.broken_table_sequences(tables, waivers, scope), *scope, *PAGE_COLUMN),
         _of_rule("missing_page", group_rules.missing_pages(tables, waivers, scope), *scope, "part_nr", "page"),
@@ -162,11 +168,7 @@ def _reused_ids(positioned: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _differences(by_id: Suspects, by_values: Suspects, waivers: DataFrame | None, scope: Sequence[str]) -> DataFrame:
     id_cases = [case(F.col("deleted"), rule="deleted_id"), case(F.col("ambiguous"), rule="not_one_to_one")]
     pair = [*scope, "id", "sheet_row", "baseline_row"]
-    changed, reentered = run_together(
-        by_id.sheet.sparkSession,
-        lambda: reconcile.changed_values(*by_id, scope),
-        lambda: materialize(reconcile.reentered_rows(*by_values, waivers, scope)),
-    )
+    changed, reentered = reconcile.changes_among(by_id, scope), reconcile.reentries_among(by_values, waivers, scope)
     return union_all(
         unfold(reconcile.count_id_uses(*by_id, scope), [*scope, "id"], id_cases),
         _of_rule("changed_value", changed, *pair, "column_name", *CHANGE_COLUMNS),

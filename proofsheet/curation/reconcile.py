@@ -1,69 +1,24 @@
 """Comparing the sheet with the baseline that it was copied from. All sheet rows count, marked and unworked ones too."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proofsheet.curation.suspects import BY_ID, BY_VALUES, Suspects, find_suspects
 from proofsheet.curation.waivers import drop_waived
 from proofsheet.functions.predicates import differs
 from proofsheet.model import MEASUREMENTS, NATURAL_KEY, PROTECTED, TABLE_KEY
 from proofsheet.operators.groups import first_per_key
-from proofsheet.operators.joins import attach, drop_listed, join_null_safe, keep_listed, pair_join
+from proofsheet.operators.joins import attach, drop_listed, join_null_safe, keep_listed
 from proofsheet.operators.neighbours import pairs_differing_in_one
 from proofsheet.operators.reshape import case, unfold, union_all
 from proofsheet.workspace import store
 
-BY_ID, BY_VALUES = "id", "values"
-
 # The two values of a changed cell. Text and numbers keep their types.
 CHANGE_COLUMNS = ("expected_text", "actual_text", "expected_number", "actual_number")
 
 
-class Suspects(NamedTuple):
-    """Those rows of both tables on which some rules find all that they would find on the whole tables."""
-
-    sheet: DataFrame
-    baseline: DataFrame
-
-
-def find_suspects(
-    sheet: DataFrame, baseline: DataFrame, *screens: str, scope: Sequence[str] = (), keep: Sequence[Column] = ()
-) -> list[Suspects]:
-    """Narrow both tables down, in two passes over each however many ``screens`` and rules there are.
-
-    ``BY_ID`` keeps the rows of every id that is deleted, repeated or changed. ``BY_VALUES`` keeps those of every
-    natural key that both tables have and that some row without an id has. The first pass finds these keys and shuffles
-    nothing but hashes. The second fetches their rows, the sheet's with any columns in ``keep``.
-    """
-    columns, in_baseline = [*scope, "row_ord", "id", *PROTECTED], F.col("in_baseline")
-    rows = union_all(
-        sheet.select(*columns, *keep, F.lit(False).alias("in_baseline")),
-        baseline.select(*columns, F.lit(True).alias("in_baseline")),
-    )
-    views = {
-        BY_ID: case(in_baseline | F.isnotnull("id"), screen=BY_ID, key=_fingerprint([*scope, "id"])),
-        BY_VALUES: case(F.lit(True), screen=BY_VALUES, key=_fingerprint([*scope, *NATURAL_KEY])),
-    }
-    keyed = unfold(rows, rows.columns, (views[screen] for screen in screens))
-
-    n_baseline, n_sheet = F.count_if(in_baseline), F.count_if(~in_baseline)
-    is_intact = (n_baseline <= 1) & (n_sheet == 1) & (F.min("content") == F.max("content"))
-    is_reentered = (n_baseline > 0) & (n_sheet > 0) & F.bool_or(F.isnull("id"))
-    verdicts = (
-        keyed.withColumn("content", F.when(F.col("screen") == BY_ID, _fingerprint(["id", *PROTECTED])))
-        .groupBy("screen", "key")
-        .agg(F.when(F.col("screen") == BY_ID, ~is_intact).otherwise(is_reentered).alias("is_suspect"))
-    )
-    fetched = store(keyed.join(store(verdicts.filter("is_suspect").select("key")), "key", "left_semi"))
-
-    def part(screen: str, side: Column) -> DataFrame:
-        return fetched.filter((F.col("screen") == screen) & side).drop("screen", "key", "in_baseline")
-
-    return [Suspects(part(screen, ~in_baseline), part(screen, in_baseline)) for screen in screens]
-
-
 def count_id_uses(sheet: DataFrame, baseline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per id, its rows in each table and whether it was ``deleted`` from the sheet or is ``ambiguous``.
 
@@ -96,19 +51,15 @@ def ambiguous_ids(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def changed_values(sheet: DataFrame, baseline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per protected cell that differs between a sheet row and a baseline row with its id.
+    """One row per protected cell that differs between a sheet row and a baseline row with its id."""
+    return changes_among(*find_suspects(sheet, baseline, BY_ID, scope=scope), scope)
 
-    Sheet rows meet only the distinct versions of their id, and just those that differ are traced to baseline rows.
-    An id pasted many times into both tables therefore costs no more than the differences that it has. Both tables are
-    read several times, so narrow large ones with ``find_suspects`` first.
-    """
-    keys = [*scope, "id"]
-    originals = _protected_values(baseline, keys, "baseline_row", "expected")
-    present = _protected_values(sheet, keys, "sheet_row", "actual")
-    versions = originals.drop("baseline_row").distinct()
-    changed = store(pair_join(present, versions, keys).filter(F.col("actual") != F.col("expected")))
-    pairs = pair_join(originals, changed, [*keys, "expected"])
-    cells = unfold(pairs, [*keys, "sheet_row", "baseline_row"], _cell_changes("expected", "actual"))
+
+def changes_among(by_id: Suspects, scope: Sequence[str] = ()) -> DataFrame:
+    """``changed_values``, from suspects that other rules use too."""
+    values = F.struct(*PROTECTED)
+    pairs = by_id.pairs([*scope, "id", values.alias("actual")], [values.alias("expected")])
+    cells = unfold(pairs, [*scope, "id", "sheet_row", "baseline_row"], _cell_changes("expected", "actual"))
     return cells.select(*scope, "sheet_row", "baseline_row", "column_name", "id", *CHANGE_COLUMNS)
 
 
@@ -151,17 +102,15 @@ def reentered_rows(
 ) -> DataFrame:
     """Pairs of a sheet row and a baseline row with the same natural key, of which at least one has no id.
 
-    Such a row was probably typed in anew where the existing one should have been corrected. Whether the sheet row has
-    an id is part of the join key, so the pairs with two ids, which are by far the most, never meet. Both tables are
-    read twice, so narrow large ones with ``find_suspects`` first.
+    Such a row was probably typed in anew where the existing one should have been corrected.
     """
-    keys = [*scope, *NATURAL_KEY]
-    typed = sheet.select(*keys, *_labels("sheet"), F.isnotnull("id").alias("_sheet_has_id"))
-    accepted = F.when(F.isnull("id"), F.lit([False, True])).otherwise(F.lit([False]))
-    originals = drop_waived(baseline, waivers, "reentered_row").select(
-        *keys, *_labels("baseline"), F.explode(accepted).alias("_sheet_has_id")
-    )
-    pairs = pair_join(typed, originals, [*keys, "_sheet_has_id"])
+    return reentries_among(*find_suspects(sheet, baseline, BY_VALUES, scope=scope), waivers, scope)
+
+
+def reentries_among(by_values: Suspects, waivers: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+    """``reentered_rows``, from suspects that were found along with others."""
+    unwaived = Suspects(by_values.sheet, drop_waived(by_values.baseline, waivers, "reentered_row"))
+    pairs = unwaived.pairs([*scope, "reference", F.col("id").alias("sheet_id")], [F.col("id").alias("baseline_id")])
     return pairs.select(*scope, "sheet_row", "baseline_row", "sheet_id", "baseline_id", "reference")
 
 
@@ -205,20 +154,6 @@ def match_by_values(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    # The hash function skips nulls, which would make (1, null) and (null, 1) alike.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
-
-
-def _labels(side: str) -> tuple[Column, Column]:
-    return F.col("row_ord").alias(f"{side}_row"), F.col("id").alias(f"{side}_id")
-
-
-def _protected_values(rows: DataFrame, keys: Sequence[str], row_name: str, values_name: str) -> DataFrame:
-    labelled = F.col("row_ord").alias(row_name), F.struct(*PROTECTED).alias(values_name)
-    return rows.filter(F.isnotnull("id")).select(*keys, *labelled)
-
-
 def _cell_changes(before: str, after: str) -> list[Column]:
     """Cases for each protected field that differs between two struct columns. Text and numbers keep their types."""
 

@@ -50,30 +50,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join, with null matching null, for keys that may have many rows on both sides.
+    """An inner join, with null matching null, for keys that may have many rows on both sides. Each is read twice."""
+    sides = left.select(*keys, F.lit(True).alias("_is_left")), right.select(*keys, F.lit(False).alias("_is_left"))
+    sizes = F.count_if("_is_left").alias("n_left"), F.count_if(~F.col("_is_left")).alias("n_right")
+    counts = union_all(*sides).groupBy(*keys).agg(*sizes).filter(F.least("n_left", "n_right") > 0)
+    grids = store(counts.withColumn("_grid", F.monotonically_increasing_id()))
+    return grid_join(join_null_safe(left, grids, keys), join_null_safe(right, grids, keys).drop(*keys), ["_grid"])
+
+
+def grid_join(left: DataFrame, right: DataFrame, grid: Sequence[str]) -> DataFrame:
+    """All pairs within each ``grid``, a non-null key without floats whose rows know its ``n_left`` and ``n_right``.
 
     Adaptive execution judges a key by the bytes that go in, and so leaves all pairs of a small key to one task. Here
-    both sides are counted and cut into blocks, and each pair of blocks is a join key of its own. The partition count is
-    fixed, so that they are not merged again for being small. Both inputs are read twice.
+    both sides are cut into blocks, and each pair of blocks is a join key of its own. The partition count is fixed, so
+    that they are not merged again for being small.
     """
-    sides = {"left": left, "right": right}
-    tagged = union_all(*(rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()))
-    n_blocks = (F.ceil(F.count_if(F.col("_side") == side) / _PAIR_BLOCK_ROWS).alias(f"_n_{side}") for side in sides)
-    grids = tagged.groupBy(*keys).agg(*n_blocks).filter(F.least("_n_left", "_n_right") > 0)
-    grids = store(grids.withColumn("_grid", F.monotonically_increasing_id()))
-    cell = ["_grid", "_left", "_right"]
-
-    def dealt(side: str, other: str) -> DataFrame:
-        rows = sides[side]
+    cell = [*grid, "_left_block", "_right_block"]
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(f"n_{name}") / _PAIR_BLOCK_ROWS) for name in (side, other))
         return (
-            join_null_safe(rows, grids, keys)
-            .withColumn(f"_{side}", F.pmod(F.xxhash64(*rows.columns), F.col(f"_n_{side}")))
-            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), F.col(f"_n_{other}") - 1)))
-            .select(*cell, *rows.columns)
+            rows.withColumn(f"_{side}_block", F.pmod(F.xxhash64(*rows.columns), n_own))
+            .withColumn(f"_{other}_block", F.explode(F.when(n_other > 0, F.sequence(F.lit(0), n_other - 1))))
+            .drop("n_left", "n_right")
             .repartition(shuffle_partitions(rows), *cell)
         )
 
-    return dealt("left", "right").join(dealt("right", "left").drop(*keys), cell).drop(*cell)
+    return dealt(left, "left", "right").join(dealt(right, "right", "left"), cell).drop(*cell)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

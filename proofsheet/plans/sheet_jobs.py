@@ -33,13 +33,12 @@ def curate(tables: Tables, output: str) -> Outcome:
 def audit_sheet(tables: Tables, output: str) -> Outcome:
     """Store the sheet's positioned rows and the findings of all row and numbering rules, and count rows by state."""
     sheet = tables["curated"]
-    positioned, counts = run_together(
+    stored, _, counts = run_together(
         tables.spark,
+        lambda: write_table(findings.sheet_findings(sheet, tables.get("waivers")), f"{output}/sheet_findings"),
         lambda: write_table(positioned_rows(sheet), f"{output}/positioned_rows"),
         lambda: count_states(sheet).first(),
     )
-    found = findings.sheet_findings(sheet, tables.get("waivers"), positioned=positioned)
-    stored = write_table(found, f"{output}/sheet_findings")
     return Outcome(stored, counts.asDict(), _failed_rule(stored))
 
 

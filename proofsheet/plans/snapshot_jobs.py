@@ -15,7 +15,7 @@ from proofsheet.curation import catalog, findings
 from proofsheet.curation.evidence import offending_cells
 from proofsheet.curation.sheet import positioned_rows
 from proofsheet.model import TABLE_KEY
-from proofsheet.operators.joins import attach, broadcast_if_few, drop_listed, keep_listed
+from proofsheet.operators.joins import attach, broadcast_if_few, drop_listed
 from proofsheet.operators.reshape import union_all
 from proofsheet.plans.outcome import Outcome
 from proofsheet.sinks.tables import write_table
@@ -23,7 +23,7 @@ from proofsheet.sinks.worklists import write_worklist_per_group
 from proofsheet.sources import downloads
 from proofsheet.sources.decoding import decode_files
 from proofsheet.sources.tables import Tables
-from proofsheet.workspace import materialize
+from proofsheet.workspace import materialize, store
 
 # The kinds of file that make up a snapshot's sheet and side tables, in either format.
 WORKBOOK_FORMAT = ("workbook",)
@@ -54,10 +54,13 @@ def curate_snapshots(files: DataFrame, kinds: Sequence[str], output: str, waiver
     snapshot failed: that of the lowest such snapshot.
     """
     snapshots, data = load_snapshots(files, kinds, waivers)
-    found = write_table(_findings(snapshots, data), f"{output}/findings")
-
-    verdicts = materialize(_verdicts(snapshots, found))
-    counts = _export_worklists(data, verdicts.filter(F.isnull("failed_rule")).select(*_SCOPE), output)
+    verdicts, printed = run_together(
+        files.sparkSession,
+        lambda: store(_verdicts(snapshots, write_table(_findings(snapshots, data), f"{output}/findings"))),
+        lambda: _printed_tables(data),
+    )
+    passing = verdicts.filter(F.isnull("failed_rule")).select(*_SCOPE)
+    counts = _export_worklists(data, attach(printed, passing, _SCOPE, "left_semi"), passing, output)
     summary = write_table(verdicts.join(counts, list(_SCOPE), "left"), f"{output}/summary")
     n_snapshots, n_failed, first_failure = summary.agg(
         F.count("*"),
@@ -93,7 +96,7 @@ def load_snapshots(
     decoded = decode_files(inputs.select("file_id", *_SCOPE, "kind", "content"), _DATASETS)
     stored = downloads.store_typed(decoded, _DATASETS)
     is_usable = (F.count("problem") == 0) & (F.size(F.collect_set("kind")) == len(kinds) + 1)
-    snapshots = materialize(downloads.file_verdicts(stored).groupBy(*_SCOPE).agg(is_usable.alias("usable")))
+    snapshots = downloads.file_verdicts(stored).groupBy(*_SCOPE).agg(is_usable.alias("usable"))
 
     def rows_of(dataset: str) -> DataFrame:
         rows = stored.filter(F.col("dataset") == dataset)
@@ -134,11 +137,13 @@ def _verdicts(snapshots: DataFrame, found: DataFrame) -> DataFrame:
     return with_clean_ones.groupBy(*_SCOPE).agg(failed_rule.alias("failed_rule"), n_warnings.alias("n_warnings"))
 
 
-def _export_worklists(data: findings.CurationInput, passing: DataFrame, output: str) -> DataFrame:
+def _printed_tables(data: findings.CurationInput) -> DataFrame:
+    printed = catalog.printed_tables(positioned_rows(data.sheet), data.baseline, _SCOPE)
+    return store(printed.select(*_SCOPE, *catalog.WORKLIST_SOURCE_COLUMNS))
+
+
+def _export_worklists(data: findings.CurationInput, printed: DataFrame, passing: DataFrame, output: str) -> DataFrame:
     """Write both worklists of each passing snapshot, and count its printed tables and the entries of each list."""
-    positioned = positioned_rows(keep_listed(data.sheet, passing, _SCOPE))
-    printed = catalog.printed_tables(positioned, data.baseline, _SCOPE)
-    printed = materialize(printed.select(*_SCOPE, *catalog.WORKLIST_SOURCE_COLUMNS))
     worklists = catalog.worklists(printed, data.manual_codes, data.table_comments, _SCOPE)
     exports = (
         partial(write_worklist_per_group, rows, passing, f"{output}/{name}", TABLE_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.operators.ranking import number_rows
 from proofsheet.operators.reshape import case, unfold
-from proofsheet.sources.decoding import column_positions, decode_files
+from proofsheet.sources.decoding import column_positions, decode_in_place
 from proofsheet.sources.layouts import LAYOUTS, MISSING_WORDS
 from proofsheet.workspace import materialize
 
@@ -30,7 +30,7 @@ def read_csv_table(spark: SparkSession, path: str, dataset: str, line_breaks_in_
 
 def _whole_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).select("path", F.lit("csv").alias("kind"), "content")
-    decoded = materialize(decode_files(files, [dataset], {"csv": dataset}).drop("content"))
+    decoded = materialize(decode_in_place(files, [dataset], {"csv": dataset}).drop("content"))
     if unusable := decoded.filter(F.isnotnull("problem")).first():
         raise ValueError(f"{unusable.path}: {unusable.problem}")
     if decoded.isEmpty():

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from proofsheet.operators.reshape import shuffle_partitions
 from proofsheet.shipping import ship_with_tasks
 from proofsheet.sources.layouts import CSV_KINDS, LAYOUTS, MISSING_WORDS, SPREADSHEET_KINDS
 from proofsheet.sources.ods import Cells, sheet_rows
@@ -58,7 +59,15 @@ _DAMAGE = (
 )
 
 
-def decode_files(files: DataFrame, datasets: Collection[str], csv_kinds: Mapping[str, str] = CSV_KINDS) -> DataFrame:
+def decode_files(files: DataFrame, datasets: Collection[str]) -> DataFrame:
+    """``decode_in_place`` for downloads, which are first dealt out evenly by ``file_id``.
+
+    Decoding a file takes far longer than moving it, and the files of one input split can keep a task busy for minutes.
+    """
+    return decode_in_place(files.repartition(shuffle_partitions(files), "file_id"), datasets, CSV_KINDS)
+
+
+def decode_in_place(files: DataFrame, datasets: Collection[str], csv_kinds: Mapping[str, str]) -> DataFrame:
     """Turn each file into records that carry its other columns. All of it is checked, but only ``datasets`` are kept.
 
     A record with a ``dataset`` stands for ``n_rows`` equal data rows, numbered from ``row_nr``; its ``cells`` follow
