@@ -1,4 +1,4 @@
-"""Searches over the corpus, written as the reviewers save them.
+"""Searches over the corpus, written as the screeners save them.
 
 An expression joins operands by ``AND``, ``OR`` and ``NOT``, which have equal rank and apply from left to right. An
 operand is a word, a phrase in double quotes, an expression in parentheses, or a range of publication years::

@@ -20,7 +20,7 @@ from proofsheet.sources.saved_searches import read_saved_searches
 from proofsheet.sources.tables import Tables
 from proofsheet.workspace import materialize
 
-# The day up to which the reviewers have searched and rated.
+# The day up to which the screeners have searched and rated.
 REVIEW_DATE = date(2021, 6, 1)
 
 
@@ -45,7 +45,7 @@ def write_queues(queued: DataFrame, output: str) -> DataFrame:
 
 
 def run_saved_searches(tables: Tables, output: str) -> Outcome:
-    """Run the reviewers' saved search expressions over the corpus, and tell which hits no export has shown yet."""
+    """Run the screeners' saved search expressions over the corpus, and tell which hits no export has shown yet."""
     searches, unusable = read_saved_searches(tables["review_criteria"])
     keys = ["search_name", "pmid"]
     found = flag_listed(search_corpus(tables["articles"], searches), tables["search_hits"], keys, "is_old")

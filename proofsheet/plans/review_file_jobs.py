@@ -1,6 +1,6 @@
 """The literature review straight from its files: search exports, rating sheets and lists of exclusion terms.
 
-Reviewers edit their sheets in place, so these jobs read all files on every run and replace what they wrote before. They
+Screeners edit their sheets in place, so these jobs read all files on every run and replace what they wrote before. They
 store ``search_hits``, ``ratings``, ``exclusion_terms`` and ``articles`` under those names; give the output folder to
 ``Tables`` as ``results`` to have any other job read them.
 """
@@ -26,7 +26,7 @@ _SHEET_DATASETS = ("ratings", "exclusion_terms")
 
 
 def load_review_sheets(tables: Tables, output: str) -> Outcome:
-    """Load the ratings and exclusion terms from the reviewers' spreadsheets and CSV files."""
+    """Load the ratings and exclusion terms from the screeners' spreadsheets and CSV files."""
     files = union_all(
         tables["review_files"].filter(F.col("kind").isin("ratings_ods", "ratings_csv")),
         tables["review_criteria"].filter(F.col("kind").isin("terms_ods", "terms_csv")),

@@ -52,7 +52,7 @@ def ingest_tagged_search_exports(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def load_review_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the reviewers' rating and term sheets, from spreadsheets and CSV files alike."""
+    """The rows of the screeners' rating and term sheets, from spreadsheets and CSV files alike."""
     return job_result(review_file_jobs.load_review_sheets, spark, data_dir)
 
 

@@ -68,7 +68,7 @@ def scan_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_review_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the reviewers' files in the subfolders of ``folder`` as a ``review_files`` or ``review_criteria`` table.
+    """List the screeners' files in the subfolders of ``folder`` as a ``review_files`` or ``review_criteria`` table.
 
     Later ratings and search expressions replace earlier ones, so here ids rise with the second of modification.
     """

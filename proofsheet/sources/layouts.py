@@ -67,7 +67,7 @@ SEARCH_HEADERS = {
     "doi": "DOI",
 }
 
-# The headers in the reviewers' rating sheets.
+# The headers in the screeners' rating sheets.
 RATING_HEADERS = {"pmid": "PMID", "title_rating": "title rating", "abstract_rating": "abstract rating"}
 
 # The dataset in each sheet of the curators' workbook.

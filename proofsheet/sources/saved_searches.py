@@ -1,4 +1,4 @@
-"""The search expressions that reviewers save as text files, one folder per search."""
+"""The search expressions that screeners save as text files, one folder per search."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

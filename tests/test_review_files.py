@@ -1,4 +1,4 @@
-"""From the reviewers' files to reading queues. All records and ratings, the damaged ones included, are made up."""
+"""From the screeners' files to reading queues. All records and ratings, the damaged ones included, are made up."""
 
 import codecs
 import csv
