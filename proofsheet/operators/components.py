@@ -21,8 +21,9 @@ from proofsheet.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# Bounds a task's memory: about two million edges at Spark's default Arrow batch size.
-_BATCHES_PER_MERGE = 200
+# Bounds a task's memory, at Spark's default of 10,000 rows per Arrow batch.
+EDGES_PER_MERGE = 2_000_000
+_BATCHES_PER_MERGE = EDGES_PER_MERGE // 10_000
 
 
 def cluster_rows(rows: DataFrame, shared: Sequence[Sequence[str]], name: str) -> DataFrame:
@@ -37,15 +38,19 @@ def cluster_rows(rows: DataFrame, shared: Sequence[Sequence[str]], name: str) ->
             for keys in shared
         )
     )
-    roots = component_roots(links).toDF("row_ord", name)
+    roots = component_roots(links.hint("rebalance", "first_row_ord")).toDF("row_ord", name)
     return rows.join(roots, "row_ord", "left").withColumn(name, F.coalesce(name, "row_ord"))
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From pairs of bigint nodes, give each ``node`` but the lowest of its component that lowest one as ``parent``."""
+    """From pairs of bigint nodes, give each ``node`` but the lowest of its component that lowest one as ``parent``.
+
+    The links are first merged where they lie, so it pays to hand over related ones in the same partition.
+    """
     edges = _merge_within_tasks(links.toDF("node", "parent"))
     while not _are_stars(edges):
-        edges = _merge_within_tasks(_small_star(materialize(_large_star(edges))))
+        # Unlike repartition, rebalance splits the partition of a parent that has very many children.
+        edges = _merge_within_tasks(_small_star(materialize(_large_star(edges))).hint("rebalance", "parent"))
     return edges
 
 
@@ -71,9 +76,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
-    # Unlike repartition, rebalance splits the partition of a parent that has very many children.
-    neighbours_together = edges.hint("rebalance", "parent")
-    return materialize(neighbours_together.mapInArrow(_merge_batches, "node bigint, parent bigint"))
+    return materialize(edges.mapInArrow(_merge_batches, "node bigint, parent bigint"))
 
 
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
