@@ -31,3 +31,11 @@ def document_key(*also: str) -> Column:
 def whole_row() -> Column:
     """``row``: all columns in one struct, where working columns cannot clash with them. Select ``row.*`` to undo it."""
     return F.struct("*").alias("row")
+
+
+def join_per_document(rows: DataFrame, lookup: DataFrame, key: str = "doc", how: str = "left") -> DataFrame:
+    """Join a lookup that has one row each for a good share of all documents.
+
+    It grows with the corpus, so it is shuffled at every size. Hashing it spares sorting the texts that it meets.
+    """
+    return rows.join(lookup.hint("shuffle_hash"), key, how)

@@ -28,10 +28,10 @@ from proofsheet.llm.blocks import (
     opens_run,
     ragged_positions,
 )
-from proofsheet.llm.corpus import KEY_BYTES, document_key, document_text
+from proofsheet.llm.corpus import document_key, document_text, join_per_document
 from proofsheet.llm.suffix_sort import repeated_windows
 from proofsheet.llm.words import mix
-from proofsheet.operators.joins import attach, broadcast_if_small, keep_listed, splittable_join
+from proofsheet.operators.joins import attach, keep_listed, splittable_join
 from proofsheet.shipping import ship_with_tasks
 from proofsheet.workspace import store
 
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_segments
     )
     runs = _repeated_runs(strings, min_bytes, max(_MIN_GRAM_BYTES, min_bytes // 4), max_segments)
     by_document = runs.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    marked = strings.join(broadcast_if_small(by_document, KEY_BYTES + 32 * F.size("runs")), "id", "left")
+    marked = join_per_document(strings, store(by_document), "id")
     return expand_texts(
         marked.select("id.doc_id", "text", "runs"),
         ["doc_id"],
@@ -101,7 +101,7 @@ def _distinct_segments(strings: DataFrame, places: DataFrame) -> DataFrame:
     counted = attach(segments, segments.groupBy("anchor").agg(F.count("*").alias("n_segments")), ["anchor"], "inner")
     request = F.struct("place.start", "place.size", "anchor", "segment", "copies", "n_segments")
     requests = counted.groupBy(F.col("place.id").alias("id")).agg(F.collect_list(request).alias("requests"))
-    sources = strings.join(broadcast_if_small(requests, KEY_BYTES + 80 * F.size("requests")), "id")
+    sources = join_per_document(strings, store(requests), "id", "inner")
     columns = "anchor bigint, segment binary, copies bigint, n_segments bigint, text binary"
     return store(expand_texts(sources.select("text", "requests"), [], _fetch_segments, columns))
 
