@@ -61,10 +61,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_segments
         document_text().cast("binary").alias("text"),
     )
     runs = _repeated_runs(strings, min_bytes, max(_MIN_GRAM_BYTES, min_bytes // 4), max_segments)
-    by_document = runs.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    marked = join_per_document(strings, store(by_document), "id")
     return expand_texts(
-        marked.select("id.doc_id", "text", "runs"),
+        join_per_document(strings, runs, "id").select("id.doc_id", "text", "runs"),
         ["doc_id"],
         partial(_cut_out, length=min_bytes),
         "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary",
@@ -72,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_segments
 
 
 def _repeated_runs(strings: DataFrame, length: int, gram_bytes: int, max_segments: int) -> DataFrame:
-    """The ``first`` and ``last`` start of runs of repeated windows, per ``id`` of a ``text`` that has ``copies``."""
+    """Per ``id`` of a ``text`` with ``copies``, the maximal ``runs`` of positions at which a repeated window starts."""
     columns = "anchor bigint, segment binary, start int, size int, anchor_recurs boolean"
     cut = partial(_cut_segments, length=length, gram_bytes=gram_bytes)
     places = store(expand_texts(strings, ["id", "copies"], cut, columns))
@@ -83,14 +81,16 @@ def _repeated_runs(strings: DataFrame, length: int, gram_bytes: int, max_segment
     is_crowded = (F.col("n_segments") > max_segments) & F.lit(gram_bytes < length)
     sort = partial(_sort_segments, length=length)
     block_rows = max(1, _SORT_BYTES // length)
-    runs = map_groups(segments.filter(~is_crowded), "anchor", sort, "segment binary, first int, last int", block_rows)
+    runs = map_groups(segments.filter(~is_crowded), "anchor", sort, "segment binary, first int, stop int", block_rows)
     crowded = segments.filter(is_crowded).select(F.col("segment").alias("id"), "copies", "text")
     if not crowded.isEmpty():
         longer_grams = length - (length - gram_bytes) // _REACH_DIVISOR
-        runs = runs.union(_repeated_runs(crowded, length, longer_grams, max_segments))
+        runs = runs.union(_repeated_runs(crowded, length, longer_grams, max_segments).select("id", F.inline("runs")))
 
-    shifted = ((F.col("start") + F.col(name)).alias(name) for name in ("first", "last"))
-    return splittable_join(places, runs, ["segment"]).select("id", *shifted)
+    # Where one run stops at the first position of the next, the two are one.
+    firsts, stops = (F.collect_set(F.col("start") + F.col(name)) for name in ("first", "stop"))
+    merged = F.arrays_zip(F.sort_array(F.array_except(firsts, stops)), F.sort_array(F.array_except(stops, firsts)))
+    return store(splittable_join(places, runs, ["segment"]).groupBy("id").agg(merged.alias("runs")))
 
 
 def _distinct_segments(strings: DataFrame, places: DataFrame) -> DataFrame:
@@ -159,18 +159,17 @@ def _sort_segments(block: pa.RecordBatch, length: int) -> Columns:
     weights = block["copies"].to_numpy()[owners] * (places <= (sizes - length)[owners])
     edges = np.flatnonzero(np.diff(repeated_windows(data, weights, length), prepend=False))
     firsts, lasts = edges[::2], edges[1::2] - 1
-    return block["segment"].take(owners[firsts]), places[firsts], places[lasts]
+    return block["segment"].take(owners[firsts]), places[firsts], places[lasts] + 1
 
 
 def _cut_out(block: pa.RecordBatch, length: int) -> Columns:
     data, sizes = binary_values(block["text"])
     text_bounds = offsets_of(sizes)
     shifts = text_bounds[block["runs"].value_parent_indices().to_numpy()]
-    # No two runs share a window, so both ends of the runs sort into the same order.
-    firsts, lasts = (np.sort(shifts + column.to_numpy()) for column in block["runs"].flatten().flatten())
-    owners = np.searchsorted(text_bounds, firsts, "right") - 1
-    opens_span = opens_run(owners) | (firsts > np.roll(lasts, 1) + length)
-    starts, stops, owners = firsts[opens_span], lasts[np.roll(opens_span, -1)] + length, owners[opens_span]
+    firsts, run_stops = (shifts + column.to_numpy() for column in block["runs"].flatten().flatten())
+    covered_to, owners = run_stops + length - 1, np.searchsorted(text_bounds, firsts, "right") - 1
+    opens_span = opens_run(owners) | (firsts > np.roll(covered_to, 1))
+    starts, stops, owners = firsts[opens_span], covered_to[np.roll(opens_span, -1)], owners[opens_span]
 
     n_removed = np.bincount(owners, stops - starts, len(sizes)).astype(np.int64)
     kept = np.concatenate([data[stop:start] for stop, start in zip([0, *stops], [*starts, len(data)])])
