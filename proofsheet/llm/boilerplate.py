@@ -1,7 +1,7 @@
 """Removing lines that are spread over many sites, such as cookie notices and licence footers.
 
 A line that one site repeats a million times may be that site's content. One that many sites share is boilerplate.
-Everything here is a built-in expression, and only hashes of lines are shuffled.
+Everything here is a built-in expression, and lines are counted by their hashes alone.
 """
 
 from math import sqrt
@@ -9,7 +9,7 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.llm.corpus import document_key, whole_row
+from proofsheet.llm.corpus import document_key, join_per_document, whole_row
 from proofsheet.llm.lines import apply_removals, hashed_lines, lines_with_words, removals_by_document
 from proofsheet.operators.joins import keep_listed
 from proofsheet.workspace import store
@@ -28,7 +28,7 @@ def remove_boilerplate(
     """
     lines = hashed_lines(docs, site, _trimmed)
     unwanted = keep_listed(lines, widespread_lines(lines, min_sites, sketch_bits), ["line_hash"])
-    rows = docs.select(document_key(site), whole_row()).join(removals_by_document(unwanted), "doc", "left")
+    rows = join_per_document(docs.select(document_key(site), whole_row()), removals_by_document(unwanted))
     if drop_emptied:
         n_lines = F.size(lines_with_words(F.col("row.text")))
         rows = rows.filter(F.isnull("removed_lines") | (F.size("removed_lines") < n_lines))

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.llm.corpus import KEY_BYTES, WORD, document_key, document_text
-from proofsheet.operators.joins import broadcast_if_small
+from proofsheet.llm.corpus import WORD, document_key, document_text
 from proofsheet.workspace import store
 
 
@@ -44,7 +43,7 @@ def removals_by_document(unwanted: DataFrame) -> DataFrame:
         .groupBy("doc")
         .agg(F.collect_list("line_nr").alias("removed_lines"), F.sum("n_chars").alias("removed_chars"))
     )
-    return broadcast_if_small(removals, KEY_BYTES + 8 * F.size("removed_lines"))
+    return store(removals)
 
 
 def apply_removals(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Rejecting documents that are too short, repeat themselves, or consist mostly of their host's template.
 
 A host's template is found by counting on how many of its documents each line stands. Everything here is a built-in
-expression, and only hashes of lines are shuffled.
+expression, and lines are counted by their hashes alone.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.llm.corpus import WORD, document_key, document_text, whole_row
+from proofsheet.llm.corpus import WORD, document_key, document_text, join_per_document, whole_row
 from proofsheet.llm.lines import apply_removals, hashed_lines, let, lines_with_words, removals_by_document
 from proofsheet.operators.joins import attach, keep_listed
 from proofsheet.workspace import store
@@ -72,7 +72,7 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     depleted = 100 * F.col("removed_chars") > rules.max_removed_percent * F.col("n_chars")
     return (
-        measured.join(removals, "doc", "left")
+        join_per_document(measured, removals)
         .fillna({"removed_chars": 0})
         .withColumns({"base_failed": failed, "depleted": depleted, "kept": ~failed & ~depleted})
     )
