@@ -26,7 +26,7 @@ from proofsheet.llm.blocks import Columns, map_groups, measure_texts, opens_run
 from proofsheet.llm.corpus import KEY_BYTES, document_key, document_text, whole_row
 from proofsheet.llm.divide_skip import connecting_links
 from proofsheet.llm.words import ngram_hashes, word_hashes
-from proofsheet.operators.components import component_roots
+from proofsheet.operators.components import EDGES_PER_MERGE, component_roots
 from proofsheet.operators.joins import attach, broadcast_if_small
 from proofsheet.shipping import ship_with_tasks
 from proofsheet.workspace import store
@@ -97,15 +97,17 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     filled = summaries.filter(F.col("n_shingles") > 0)
     copies = broadcast_if_small(_links_of_equal_sets(filled), KEY_BYTES)
     hopeful = broadcast_if_small(_mostly_shared(filled.join(copies, "node", "left_anti"), similarity), KEY_BYTES)
-    sets = measure_texts(
-        texts.join(hopeful, "doc").drop("doc"),
-        lambda block: [_shingle_sets(block, similarity)],
-        "shingles array<bigint>",
-    )
-    links = _links_of_similar_sets(store(sets.dropDuplicates(["node"])), similarity)
-    roots = component_roots(links.union(copies))
-    rooted = summaries.join(roots, "node", "left")
-    return rooted.select("doc", "n_shingles", F.coalesce("parent", "node").alias("root"))
+    roots = _roots_of_similar_sets(_whole_sets(texts, hopeful, similarity), similarity)
+    originals = summaries.join(copies, "node", "left").withColumn("node", F.coalesce("other", "node"))
+    return attach(originals, roots, ["node"]).select("doc", "n_shingles", F.coalesce("parent", "node").alias("root"))
+
+
+def _whole_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored table of all ``shingles`` of each wanted ``node``."""
+    chosen = texts.join(wanted, "doc").drop("doc")
+    sets = store(measure_texts(chosen, lambda block: [_shingle_sets(block, similarity)], "shingles array<bigint>"))
+    has_repeated_rows = sets.count() > wanted.count()
+    return store(sets.dropDuplicates(["node"])) if has_repeated_rows else sets
 
 
 def _shingle_sets(texts: pa.Array, similarity: Similarity) -> list[np.ndarray]:
@@ -162,10 +164,11 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     extremes = entries.groupBy("hub").agg(F.min(size).alias("smallest"), F.max("largest_partner").alias("largest"))
     has_partner = (F.col("largest_partner") >= F.col("smallest")) & (size <= F.col("largest"))
-    return store(attach(entries, extremes, ["hub"], "inner").filter(has_partner).select("hub", "node", "n_shingles"))
+    return attach(entries, extremes, ["hub"], "inner").filter(has_partner).select("hub", "node", "n_shingles")
 
 
-def _links_of_similar_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _roots_of_similar_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` but the lowest of its component, with that one as ``parent``."""
     members = _neighbourhoods(sets, similarity)
     hubs = members.groupBy("hub").agg(F.count("*").alias("n_sets"), _n_tiles(similarity).alias("n_tiles"))
     tiled = attach(members, hubs.filter(F.col("n_sets") > 1), ["hub"], "inner")
@@ -176,21 +179,27 @@ def _links_of_similar_sets(sets: DataFrame, similarity: Similarity) -> DataFrame
     pairs = F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), F.least("tile", last_pair))
     adjacent = tiled.select("hub", "node", F.explode(pairs).alias("pair"))
     cells = adjacent.select(F.xxhash64("hub", "pair").alias("cell"), "node", F.col("node").alias("root"))
-    links = _search_cells(cells, sets, similarity)
+    roots = _roots(_search_cells(cells, sets, similarity))
 
     large = tiled.filter(F.col("n_tiles") > 2)
     if large.isEmpty():
-        return links
-    roots = component_roots(links)
+        return roots
     rooted = store(large.join(roots, "node", "left").withColumn("root", F.coalesce("parent", "node")))
-    return _search_cells(_cells_of_outsiders(rooted, similarity), sets, similarity).union(roots)
+    classes = rooted.groupBy("hub", "root").count()
+    largest = classes.groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
+    outsiders = store(attach(rooted, largest, ["hub", "root"], "left_anti"))
+    if outsiders.isEmpty():
+        return roots
+    return _roots(_search_cells(_cells_of_outsiders(outsiders, rooted, similarity), sets, similarity).union(roots))
 
 
-def _cells_of_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which each member outside its hub's largest class meets every member of the hub."""
-    classes = members.groupBy("hub", "root").count()
-    largest = classes.groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    outsiders = store(attach(members, largest, ["hub", "root"], "left_anti"))
+def _roots(links: DataFrame) -> DataFrame:
+    """Links are far smaller than the sets that they come from, so far fewer tasks can take them on."""
+    return component_roots(links.coalesce(1 + links.count() // EDGES_PER_MERGE))
+
+
+def _cells_of_outsiders(outsiders: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells in which each of the ``outsiders`` meets all ``members`` of its hub."""
     batches = outsiders.groupBy("hub").agg(_n_tiles(similarity).alias("n_batches"))
 
     def every(count: str) -> Column:
