@@ -8,8 +8,8 @@ sets each task has to index, and none of them can lose a link:
    is enough to prove that for most sets.
 3. With all shingles ordered rarest first, similar sets share one early in both. Sets join a *neighbourhood* for each
    such shingle, named after the first set that has it.
-4. A large neighbourhood is cut into tiles, and adjacent tiles are searched together. That connects a group of near
-   copies of any size with linear work.
+4. A large neighbourhood is cut into tiles, and adjacent tiles are searched together with its most central set. That
+   connects a group of any size with linear work, whether its members resemble each other or only their original.
 5. The sets of a large neighbourhood that are still outside its largest class are searched against all its tiles.
 """
 
@@ -147,7 +147,10 @@ def _mostly_shared(summaries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``hub``, ``node`` and ``n_shingles``, such that any two similar sets have a hub in common."""
+    """Rows of ``hub`` and ``node``, such that any two similar sets have a hub in common.
+
+    ``largest_partner`` is the size of the largest set that the node could be linked to by way of that hub.
+    """
     percent, size = similarity.min_percent, F.col("n_shingles")
     postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("node").alias("hub"))
@@ -164,22 +167,26 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     extremes = entries.groupBy("hub").agg(F.min(size).alias("smallest"), F.max("largest_partner").alias("largest"))
     has_partner = (F.col("largest_partner") >= F.col("smallest")) & (size <= F.col("largest"))
-    return attach(entries, extremes, ["hub"], "inner").filter(has_partner).select("hub", "node", "n_shingles")
+    return attach(entries, extremes, ["hub"], "inner").filter(has_partner).drop("smallest", "largest")
 
 
 def _roots_of_similar_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` but the lowest of its component, with that one as ``parent``."""
     members = _neighbourhoods(sets, similarity)
-    hubs = members.groupBy("hub").agg(F.count("*").alias("n_sets"), _n_tiles(similarity).alias("n_tiles"))
+    hubs = members.groupBy("hub").agg(
+        F.count("*").alias("n_sets"),
+        _n_tiles(similarity).alias("n_tiles"),
+        F.max_by("node", "largest_partner").alias("centre"),
+    )
     tiled = attach(members, hubs.filter(F.col("n_sets") > 1), ["hub"], "inner")
     tiled = store(tiled.withColumn("tile", _tile("n_tiles")))
 
     # Pair number n holds the tiles n and n + 1.
     last_pair = F.greatest(F.col("n_tiles") - 2, F.lit(0))
     pairs = F.sequence(F.greatest(F.col("tile") - 1, F.lit(0)), F.least("tile", last_pair))
-    adjacent = tiled.select("hub", "node", F.explode(pairs).alias("pair"))
-    cells = adjacent.select(F.xxhash64("hub", "pair").alias("cell"), "node", F.col("node").alias("root"))
-    roots = _roots(_search_cells(cells, sets, similarity))
+    adjacent = tiled.select("hub", "node", "centre", F.explode(pairs).alias("pair"))
+    cells = adjacent.select(F.xxhash64("hub", "pair").alias("cell"), F.explode(F.array("node", "centre")).alias("node"))
+    roots = _roots(_search_cells(cells.distinct().withColumn("root", F.col("node")), sets, similarity))
 
     large = tiled.filter(F.col("n_tiles") > 2)
     if large.isEmpty():

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from proofsheet.llm import jaccard_join
 from proofsheet.llm.divide_skip import InvertedList, connecting_links, divide_skip
 from proofsheet.llm.jaccard_join import Similarity, drop_near_copies, similarity_classes
 from tests.llm.support import bag, documents, lower_ascii, odd_rows, prose, words_of
@@ -68,6 +69,14 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert bag(classes.collect()) == bag(plain_classes(rows, similarity.shingle_words, similarity.min_percent))
 
 
+def test_copies_that_resemble_only_their_original_need_no_second_search(spark, monkeypatch):
+    words = prose("original", 70).split()
+    rows = [(at, " ".join([*words[: at % 60 + 4], f"edit{at}", *words[at % 60 + 5 :]])) for at in range(600)]
+    monkeypatch.delattr(jaccard_join, "_cells_of_outsiders")
+    classes = similarity_classes(documents(spark, [*rows, (600, " ".join(words))]), Similarity(4, 85, tile_sets=4))
+    assert {(row.component_id, row.component_size) for row in classes.collect()} == {(0, 601)}
+
+
 def test_one_document_of_each_class_stays(spark):
     text = prose("copied", 80)
     copies = [(None, text, "a"), (21, f"{text} more", "a"), (22, text.upper().replace("É", "é"), "a")]
