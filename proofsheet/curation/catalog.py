@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from proofsheet.functions.codes import TABLE_CODE_PARAMETER, table_code
 from proofsheet.functions.predicates import differs
 from proofsheet.model import BASELINE_DETAILS, TABLE_CONSTANTS, TABLE_KEY
-from proofsheet.operators.groups import first_per_key
-from proofsheet.operators.joins import attach
+from proofsheet.operators.groups import first_per_key, later_repeats
+from proofsheet.operators.joins import attach, broadcast_if_few
 from proofsheet.operators.reshape import case, unfold, union_all
 
 CATALOG_COLUMNS = (*TABLE_KEY, "row_ord", *TABLE_CONSTANTS, "curator", *BASELINE_DETAILS, "table_code", "comment")
@@ -19,10 +19,15 @@ WORKLIST_SOURCE_COLUMNS = (*TABLE_KEY, "table_code", "description", "reference",
 
 
 def with_baseline_details(rows: DataFrame, baseline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``url``, ``table_code`` and the details of the first baseline row with each row's id."""
-    keys = [*scope, "id"]
-    details = baseline.select(*keys, "row_ord", "url", *BASELINE_DETAILS, table_code(F.col("url")).alias("table_code"))
-    return attach(rows, first_per_key(details, keys, "row_ord").drop("row_ord"), keys)
+    """Add ``url``, ``table_code`` and the details of the first baseline row with each row's id.
+
+    Repeated ids are mistakes and so usually few. They are found on the ids alone, and the details are shuffled once.
+    """
+    keys, row = [*scope, "id"], [*scope, "row_ord"]
+    repeats = later_repeats(baseline.select(*row, "id").filter(F.isnotnull("id")), keys).select(*row)
+    firsts = baseline.join(broadcast_if_few(repeats), row, "left_anti")
+    details = firsts.select(*keys, "url", *BASELINE_DETAILS, table_code(F.col("url")).alias("table_code"))
+    return attach(rows, details, keys)
 
 
 def with_manual_codes(tables: DataFrame, manual_codes: DataFrame) -> DataFrame:

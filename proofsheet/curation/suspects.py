@@ -62,7 +62,9 @@ def find_suspects(
     )
     keyed = unfold(rows, rows.columns, (_view(screen, scope) for screen in screens))
     is_common = F.coalesce(F.col("variant") == F.col("common_variant"), F.lit(False))
-    matched = keyed.join(store(_suspect_keys(keyed)), _KEY)
+    # Matched by values, a row needs no value but its reference, and leaves the others out of the shuffle.
+    compared = {name: F.when(F.col("screen") == BY_ID, F.col(name)) for name in PROTECTED if name != "reference"}
+    matched = keyed.withColumns(compared).join(store(_suspect_keys(keyed)), _KEY)
     fetched = store(matched.withColumn("is_common", is_common).drop("variant", "common_variant"))
     parts = (fetched.filter(F.col("screen") == screen) for screen in screens)
     return [Suspects(part.filter(~in_baseline), part.filter(in_baseline)) for part in parts]

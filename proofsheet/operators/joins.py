@@ -101,7 +101,7 @@ def flag_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: s
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Compute a column of distinct bigint ids now, and mark it for broadcast if they are few enough.
+    """Compute some distinct bigint ids now, and mark them for broadcast if they are few enough.
 
     This pays before a join with very wide rows, such as whole files. Left to itself, Spark would start to shuffle those
     before it learns how small their partner is.

@@ -14,7 +14,7 @@ from proofsheet.plans.outcome import Outcome
 from proofsheet.sinks.tables import write_table, write_tables
 from proofsheet.sinks.worklists import write_worklist
 from proofsheet.sources.tables import Tables
-from proofsheet.workspace import materialize
+from proofsheet.workspace import materialize, store
 
 
 def curate(tables: Tables, output: str) -> Outcome:
@@ -53,13 +53,16 @@ def reconcile_sheet(tables: Tables, output: str) -> Outcome:
 def build_catalog(tables: Tables, output: str) -> Outcome:
     """Store the catalog of printed tables, and the flaws in the two sources of its codes."""
     manual_codes = tables["manual_codes"]
-    stored = write_tables(
-        output,
-        catalog=catalog.build_catalog(printed_tables(tables), manual_codes),
-        inconsistent_baseline_tables=group_rules.inconsistent_baseline_tables(tables["baseline"]),
-        repeated_code_keys=group_rules.repeated_side_keys(manual_codes=manual_codes),
+    stored, _ = run_together(
+        tables.spark,
+        lambda: write_table(catalog.build_catalog(printed_tables(tables), manual_codes), f"{output}/catalog"),
+        lambda: write_tables(
+            output,
+            inconsistent_baseline_tables=group_rules.inconsistent_baseline_tables(tables["baseline"]),
+            repeated_code_keys=group_rules.repeated_side_keys(manual_codes=manual_codes),
+        ),
     )
-    return Outcome(stored["catalog"])
+    return Outcome(stored)
 
 
 def export_missing_codes(tables: Tables, output: str) -> Outcome:
@@ -111,10 +114,17 @@ def restore_sheet(tables: Tables, output: str) -> Outcome:
 
 def publish_release(tables: Tables, output: str) -> Outcome:
     """Publish the rows of all intact printed tables in one step, and store the other positioned rows apart."""
-    positioned = positioned_rows(tables["curated"])
-    held_back = write_table(release.held_back_rows(positioned), f"{output}/held_back")
-    printed = catalog.printed_tables(positioned, tables["baseline"])
-    notes = release.table_notes(printed, tables["manual_codes"], tables["table_comments"], tables["identifier_map"])
+    positioned = store(positioned_rows(tables["curated"]))
+
+    def table_notes() -> DataFrame:
+        printed = catalog.printed_tables(positioned, tables["baseline"])
+        return release.table_notes(printed, tables["manual_codes"], tables["table_comments"], tables["identifier_map"])
+
+    held_back, notes = run_together(
+        tables.spark,
+        lambda: write_table(release.held_back_rows(positioned), f"{output}/held_back"),
+        lambda: store(table_notes()),
+    )
     rows = release.released_rows(positioned, held_back, notes)
     return Outcome(write_table(rows, f"{output}/release"))
 

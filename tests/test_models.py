@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from proofsheet.literature import terms, text_models
+from proofsheet.literature import text_models
 from proofsheet.operators.reshape import small_table
 from proofsheet.plans import literature_jobs
 from proofsheet.queries import review, review_sql
@@ -127,10 +127,12 @@ def test_term_weights_reach_the_minimum_that_newtons_method_finds(spark, request
     assert {row.term: row.weight for row in fitted} == pytest.approx(dict(zip(names, weights)), abs=0.002)
 
 
-def test_a_term_list_too_long_to_inline_matches_the_same(spark, awkward_folder, monkeypatch):
-    monkeypatch.setattr(terms, "MAX_LISTED_STARTS", 2)
-    rows = review.exclusion_term_review(spark, awkward_folder).collect()
-    assert bag(rows) == bag(run_sql(review_sql.EXCLUSION_TERM_REVIEW, awkward_folder)[1])
+def test_thousands_of_terms_all_match(spark, tmp_path):
+    many = [{"term": f"word{number} ends"} for number in range(2500)]
+    folder = corpus(tmp_path, [(" ".join(row["term"] for row in many[::2]), 0), ("word1", 1)], exclusion_terms=many)
+    rows = review.exclusion_term_review(spark, folder).collect()
+    assert bag(rows) == bag(run_sql(review_sql.EXCLUSION_TERM_REVIEW, folder)[1])
+    assert sum(row.n_rejected for row in rows) == 1250
 
 
 def test_topics_recover_planted_fields(spark, tmp_path):
