@@ -1,6 +1,7 @@
 """Token ids as the ``tokenizers`` library gives them for a vocabulary file, without added special tokens."""
 
 import json
+from contextlib import suppress
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,8 +17,6 @@ ship_with_tasks(__name__)
 _BYTE_LEVEL_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # Such a vocabulary spells these bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# The pattern engine of tiktoken gives up on about twice as many blanks in a row.
-_MAX_FAST_CHARS = 500_000
 
 
 class Encoder:
@@ -36,8 +35,10 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``. The string of a special token inside it becomes that token."""
-        if self._fast is not None and len(text) <= _MAX_FAST_CHARS:
-            return self._fast.encode_to_numpy(text, allowed_special="all")
+        if self._fast is not None:
+            # The pattern engine of tiktoken gives up on about a million blanks in a row.
+            with suppress(ValueError):
+                return self._fast.encode_to_numpy(text, allowed_special="all")
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
