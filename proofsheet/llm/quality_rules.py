@@ -40,7 +40,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     ``base_failed`` tells that the text has too few words or too many repeated ones, as a null or empty one has.
     ``kept`` is true if it neither failed nor is ``depleted``. Lines are compared by their letters in lower case, with
-    all numbers alike. Rows with a null host form one host, and repeated rows count as one document.
+    all numbers alike. Rows with a null host form one host. Rows of a host that have the same text count as one
+    document, whatever their ids, so a page that was fetched many times does not become its own template.
     """
     return _judged(docs, rules).select(
         "doc.doc_id",
@@ -83,8 +84,9 @@ def _normalised(line: Column) -> Column:
 
 
 def _template_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    hosts = lines.groupBy("site").agg(F.count_distinct("doc").alias("host_docs"))
-    spread = lines.groupBy("site", "line_hash").agg(F.count_distinct("doc").alias("n_docs"))
+    n_texts = F.count_distinct("doc.content")
+    hosts = lines.groupBy("site").agg(n_texts.alias("host_docs"))
+    spread = lines.groupBy("site", "line_hash").agg(n_texts.alias("n_docs"))
     repeated = attach(spread.filter(F.col("n_docs") > rules.max_line_docs), hosts, ["site"], "inner")
     return store(repeated.filter(100 * F.col("n_docs") > rules.max_line_percent * F.col("host_docs")))
 

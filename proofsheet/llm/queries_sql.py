@@ -5,8 +5,11 @@ _LINES = r"""
     lines AS (
         SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]') AS has_word
         FROM (
-            SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_nr
-            FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+            SELECT doc_id, source, text_nr, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_nr
+            FROM (
+                SELECT *, dense_rank() OVER (ORDER BY text) AS text_nr, string_split(text, chr(10)) AS parts
+                FROM documents
+            )
         )
     )
 """
@@ -38,13 +41,13 @@ QUALITY_VERDICTS = rf"""
         GROUP BY doc_id
     ),
     normalised AS (
-        SELECT doc_id, [source] AS host, line,
+        SELECT doc_id, text_nr, [source] AS host, line,
             regexp_replace(regexp_replace(lower(line), '[^\pL\pN]+', '', 'g'), '[0-9]+', '0', 'g') AS content
         FROM lines WHERE has_word
     ),
     flagged AS (
-        SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY host, content) AS n_docs,
-            count(DISTINCT doc_id) OVER (PARTITION BY host) AS host_docs
+        SELECT *, count(DISTINCT text_nr) OVER (PARTITION BY host, content) AS n_docs,
+            count(DISTINCT text_nr) OVER (PARTITION BY host) AS host_docs
         FROM normalised
     ),
     by_lines AS (

@@ -53,5 +53,13 @@ def test_a_line_must_also_be_on_a_share_of_its_host(spark):
     assert (n_removed(19), n_removed(20)) == (4, 0)
 
 
+def test_copies_of_a_page_are_no_template_and_hide_none(spark):
+    page = f"{prose('heading', 5)}\n{prose('body', 40)}"
+    rows = [(number, f"{prose(number, 20)}\nshared", "host") for number in range(4)]
+    rows += [(number, page, "host") for number in range(4, 1000)]
+    kept = apply_quality_rules(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(number, prose(number, 20) if number < 4 else page) for number in range(1000)]
+
+
 def test_an_empty_table(spark):
     assert judge_documents(documents(spark, [])).collect() == []
