@@ -9,9 +9,9 @@ from math import sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.llm.corpus import document_key, join_per_document, whole_row
+from proofsheet.llm.corpus import document_key, first_document, join_per_document, whole_row
 from proofsheet.llm.lines import apply_removals, hashed_lines, lines_with_words, removals_by_document
-from proofsheet.operators.joins import keep_listed
+from proofsheet.operators.joins import attach, keep_listed
 from proofsheet.workspace import store
 
 # An estimate decides by itself only if it lies this many standard errors away from the threshold.
@@ -19,15 +19,26 @@ _STANDARD_ERRORS = 8
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 8, site: str = "source", sketch_bits: int = 10, drop_emptied: bool = False
+    docs: DataFrame,
+    min_sites: int = 8,
+    site: str = "source",
+    sketch_bits: int = 10,
+    drop_emptied: bool = False,
+    keep_first: bool = False,
 ) -> DataFrame:
     """The rows of ``docs``, without the lines that stand on at least ``min_sites`` distinct sites.
 
     Lines are equal if they differ only in outer white space. Blank lines stay, and so does a null or empty text. A row
     that loses its last word stays too, unless ``drop_emptied``. A null site is one site, and repeated rows add none.
+
+    An article that many sites mirror consists of such lines only. With ``keep_first``, each line stays in the document
+    of lowest id that has it, null ids coming last, so that the corpus keeps the article once.
     """
     lines = hashed_lines(docs, site, _trimmed)
     unwanted = keep_listed(lines, widespread_lines(lines, min_sites, sketch_bits), ["line_hash"])
+    if keep_first:
+        firsts = store(unwanted.groupBy("line_hash").agg(first_document()))
+        unwanted = attach(lines, firsts, ["line_hash"], "inner").filter(F.col("doc") != F.col("first"))
     rows = join_per_document(docs.select(document_key(site), whole_row()), removals_by_document(unwanted))
     if drop_emptied:
         n_lines = F.size(lines_with_words(F.col("row.text")))

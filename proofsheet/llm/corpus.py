@@ -28,6 +28,11 @@ def document_key(*also: str) -> Column:
     return F.struct(document_id(), F.xxhash64("text", *also).alias("content")).alias("doc")
 
 
+def first_document() -> Column:
+    """An aggregate, ``first``: the ``doc`` with the lowest id. Null ids come last, and equal ids go by their hashes."""
+    return F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc")).alias("first")
+
+
 def whole_row() -> Column:
     """``row``: all columns in one struct, where working columns cannot clash with them. Select ``row.*`` to undo it."""
     return F.struct("*").alias("row")

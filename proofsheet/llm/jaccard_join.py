@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.llm.blocks import Columns, map_groups, measure_texts, opens_run
-from proofsheet.llm.corpus import KEY_BYTES, document_key, document_text, whole_row
+from proofsheet.llm.corpus import KEY_BYTES, document_key, document_text, first_document, whole_row
 from proofsheet.llm.divide_skip import connecting_links
 from proofsheet.llm.words import ngram_hashes, word_hashes
 from proofsheet.operators.components import EDGES_PER_MERGE, component_roots
@@ -74,7 +74,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """One row of ``docs`` from each of its ``similarity_classes``: that with the lowest id, null ids coming last."""
     members = _members(docs, similarity).filter(F.col("n_shingles") > 0)
     documents = members.groupBy("root", "doc").agg(F.count("*").alias("n_rows"))
-    firsts = members.groupBy("root").agg(F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc")).alias("first"))
+    firsts = members.groupBy("root").agg(first_document())
     verdicts = attach(documents, firsts, ["root"], "inner").withColumn("stays", F.col("doc") == F.col("first"))
     loses_rows = ~F.col("stays") | (F.col("n_rows") > 1)
     affected = broadcast_if_small(verdicts.filter(loses_rows).select("doc", "stays"), KEY_BYTES)

@@ -10,7 +10,7 @@ SCHEMA = "doc_id bigint, text string, source string"
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "doc row row_id id node root site line line_nr line_hash removed_lines removed_chars n_words n_shingles kept stays "
-    "score held_out is_training spans rank start ids copies a.b"
+    "score held_out is_training spans rank start ids copies first a.b"
 ).split()
 
 

@@ -20,6 +20,21 @@ def test_spread_counts_and_frequency_does_not(spark):
     assert bag(remove_boilerplate(docs, 3, drop_emptied=True).select("doc_id", "text").collect()) == bag(expected)
 
 
+def test_the_first_document_with_a_line_may_keep_it(spark):
+    rows = [
+        (None, "title\nstory", "a"),
+        (1, "menu\nown news", "a"),
+        (2, "menu\ntitle\nstory", "b"),
+        (2, "menu\ntitle\nstory", "b"),
+        (3, "title\nstory\nmenu\na remark", None),
+        (4, None, "c"),
+    ]
+    cleaned = remove_boilerplate(documents(spark, rows), 3, drop_emptied=True, keep_first=True)
+    expected = [(1, "menu\nown news"), (2, "title\nstory"), (2, "title\nstory"), (3, "a remark"), (4, None)]
+    assert bag(cleaned.select("doc_id", "text").collect()) == bag(expected)
+    assert remove_boilerplate(documents(spark, []), keep_first=True).collect() == []
+
+
 def test_only_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [3, *range(990, 1010), 5000]
     lines = spark.createDataFrame([(n, n * site) for n in spreads for site in range(n)], "line_hash long, site long")
