@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that many sources share, and drop the documents that had no others."""
-    return _recount(remove_boilerplate(docs, drop_emptied=True))
+    """Leave a line that many sources share in its first document only, and drop the documents that had no others."""
+    return _recount(remove_boilerplate(docs, drop_emptied=True, keep_first=True))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
