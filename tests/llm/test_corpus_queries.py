@@ -83,7 +83,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         assert {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()} == {10 + number}
         docs = kept
-    assert sorted(docs.select("doc_id", "text").collect()) == [(number, prose(number, 80)) for number in range(10)]
+    expected = [rows[0][:2]] + [(number, prose(number, 80)) for number in range(1, 10)]
+    assert sorted(docs.select("doc_id", "text").collect()) == expected
+
+
+def test_a_much_copied_article_is_kept_once_and_whole(spark, tmp_path):
+    article = "\n".join(prose(f"paragraph {number}", 40) for number in range(5))
+    docs = documents(spark, [(number, article, f"site {number % 10}") for number in range(100)])
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / f"{name}.parquet"))
+        docs = read_table(spark, str(tmp_path), name)
+    assert docs.select("doc_id", "text").collect() == [(0, article)]
 
 
 @pytest.mark.parametrize(("rows", "packed"), [(odd_rows(), [None, 4, 5, 5, 7]), ([], [])], ids=["odd", "empty"])
