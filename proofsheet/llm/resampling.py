@@ -3,27 +3,34 @@
 The method is that of Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Target and raw
 text each get a bag-of-n-grams model over hashed words and word pairs. A document's weight is the ratio of its
 probabilities under the two. The k highest log weights plus Gumbel noise are a weighted sample without replacement.
+
+Words come in bursts, and one text that repeats a word a thousand times says nothing against that word. So only the
+first occurrence of an n-gram in a text counts as itself. Each later one counts as a *repeat* of a certain density.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.llm.blocks import Columns, measure_texts, text_blocks
+from proofsheet.llm.blocks import Columns, measure_texts, run_bounds, text_blocks
 from proofsheet.llm.corpus import document_key, document_text
-from proofsheet.llm.words import ngram_hashes, word_hashes
+from proofsheet.llm.words import mix, ngram_hashes, word_hashes
 from proofsheet.operators.ranking import number_rows
 from proofsheet.shipping import ship_with_tasks
 from proofsheet.workspace import store
 
 ship_with_tasks(__name__)
 
-# Words come in bursts, so a bucket's count may be off by this share, on top of its standard error, by mere chance.
-_CHANCE_SHARE = 0.3
+# Target and raw text differ in a bucket if its counts are this many standard errors, and this factor, apart.
+_STANDARD_ERRORS = 3
+_LEAST_FACTOR = 2
+# From this many occurrences on, repeats are told apart by their density alone.
+_MANY_OCCURRENCES = 8
 # The tasks' vectors of counts are added up in this many parts side by side.
 _N_PARTS = 64
 
@@ -36,17 +43,15 @@ class ImportanceModel:
 
 
 def fit_importance(raw: DataFrame, target: DataFrame, n_buckets: int = 1 << 20) -> ImportanceModel:
-    """Count the hashed n-grams of every ``text`` of both tables, repeated rows as often as they occur.
+    """Learn from every ``text`` of both tables, repeated rows as often as they occur.
 
-    The target model is the raw one, changed in each bucket only by what chance does not explain. Otherwise the noise of
-    a thousand ordinary words would drown the few that matter. Its normalising constant is left out, as that would add
-    the same for every word and so merely favour long texts. With an empty target set, all documents weigh the same.
+    A bucket's ratio is estimated from the numbers of texts that have it. The target model is the raw one, changed only
+    in the buckets where chance does not explain the difference, and normalised again. Otherwise the noise of a thousand
+    ordinary words would drown the few that matter. If either table is empty, all documents weigh the same.
     """
-    raw_counts, target_counts = _count_buckets(raw, n_buckets), _count_buckets(target, n_buckets)
-    expected = raw_counts * (target_counts.sum() / max(1, raw_counts.sum()))
-    by_chance = np.sqrt(expected + 1) + _CHANCE_SHARE * expected
-    trusted = target_counts - np.clip(target_counts - expected, -by_chance, by_chance)
-    return ImportanceModel(np.log((trusted + 1) / (expected + 1)))
+    if n_buckets < 2:
+        raise ValueError("n_buckets must be at least 2.")
+    return _estimate(_count_buckets(raw, n_buckets), _count_buckets(target, n_buckets))
 
 
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
@@ -62,8 +67,9 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def weigh(texts: pa.Array) -> Columns:
-        buckets, owners, n_words = _buckets(texts, len(log_ratios.value))
-        return n_words, np.bincount(owners, log_ratios.value[buckets], len(texts))
+        words, n_words = word_hashes(texts)
+        owners, buckets, counts = _features(words, n_words, len(log_ratios.value))
+        return n_words, np.bincount(owners, counts * log_ratios.value[buckets], len(texts))
 
     weighted = measure_texts(docs.select(document_key(), document_text()), weigh, "n_words bigint, log_weight double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc"), 12) + 0.5) / (1 << 52)
@@ -74,21 +80,60 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     return ranked.select("doc.doc_id", "n_words", "log_weight", "gumbel_key", "rank", is_selected.alias("selected"))
 
 
-def _buckets(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of all words and word pairs, the text that each stands in, and each text's number of words."""
-    words, n_words = word_hashes(texts)
-    pairs, n_pairs = ngram_hashes(words, n_words, 2)
-    word_owners, pair_owners = (np.repeat(np.arange(len(texts)), sizes) for sizes in (n_words, n_pairs))
-    is_pair = n_words[pair_owners] > 1
-    buckets = (np.concatenate([words, pairs[is_pair]]) % n_buckets).view(np.int64)
-    return buckets, np.concatenate([word_owners, pair_owners[is_pair]]), n_words
+def _estimate(raw_counts: np.ndarray, target_counts: np.ndarray) -> ImportanceModel:
+    if not (raw_counts.any() and target_counts.any()):
+        return ImportanceModel(np.zeros(len(raw_counts)))
+    raw_model = raw_counts / raw_counts.sum()
+    expected = raw_model * target_counts.sum()
+    # Anscombe's transform gives a Poisson count a standard error of 1.
+    deviations = 2 * (np.sqrt(target_counts + 3 / 8) - np.sqrt(expected + 3 / 8))
+    log_ratios = np.log((target_counts + 1) / (expected + 1))
+    log_ratios[(abs(deviations) <= _STANDARD_ERRORS) | (abs(log_ratios) <= np.log(_LEAST_FACTOR))] = 0
+    return ImportanceModel(log_ratios - np.log(raw_model @ np.exp(log_ratios)))
+
+
+class _Bag(NamedTuple):
+    """Distinct pairs of a text's number and a bucket, and how often the text has the bucket."""
+
+    owners: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
+
+
+def _bag(owners: np.ndarray, buckets: np.ndarray, n_buckets: int) -> _Bag:
+    pairs = np.sort(owners * n_buckets + buckets.view(np.int64))
+    bounds = run_bounds(pairs)
+    return _Bag(*np.divmod(pairs[bounds[:-1]], n_buckets), np.diff(bounds))
+
+
+def _features(words: np.ndarray, n_words: np.ndarray, n_buckets: int) -> _Bag:
+    """From ``word_hashes``, the buckets of all words, word pairs and repeats of either.
+
+    Words take the even buckets and pairs the odd ones, so that the many rare pairs do not blur a telling word.
+    """
+    bags = []
+    for width in (1, 2):
+        hashes, sizes = ngram_hashes(words, n_words, width)
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        is_whole = n_words[owners] >= width
+        ngrams = _bag(owners[is_whole], hashes[is_whole] % (n_buckets // 2) * 2 + (width - 1), n_buckets)
+        bags += [ngrams._replace(counts=np.ones_like(ngrams.counts)), _repeats(ngrams, width, n_words, n_buckets)]
+    return _Bag(*map(np.concatenate, zip(*bags)))
+
+
+def _repeats(ngrams: _Bag, width: int, n_words: np.ndarray, n_buckets: int) -> _Bag:
+    """All but the first occurrence of each n-gram, hashed by the magnitudes of its count and of its mean distance."""
+    owners, counts = ngrams.owners[ngrams.counts > 1], ngrams.counts[ngrams.counts > 1]
+    how_often, how_far = np.log2([np.minimum(counts, _MANY_OCCURRENCES), n_words[owners] / counts]).astype(np.uint64)
+    buckets = mix(width << 16 | how_often << 8 | how_far) % n_buckets
+    return _bag(np.repeat(owners, counts - 1), np.repeat(buckets, counts - 1), n_buckets)
 
 
 def _count_buckets(docs: DataFrame, n_buckets: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_buckets, np.int64)
         for block in text_blocks(batches):
-            np.add.at(counts, _buckets(block["text"], n_buckets)[0], 1)
+            np.add.at(counts, _features(*word_hashes(block["text"]), n_buckets).buckets, 1)
         yield pa.record_batch({"part": range(_N_PARTS), "counts": np.array_split(counts, _N_PARTS)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

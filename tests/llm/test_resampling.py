@@ -19,6 +19,24 @@ def test_held_out_documents_like_the_target_are_drawn(spark):
     assert sorted(row.doc_id for row in drawn.collect()) == list(range(200, 300, 2))
 
 
+def test_a_few_telling_words_and_stammering_count_but_length_does_not(spark):
+    # The flawed texts are made up: some have three unwanted words, and some repeat an ordinary word.
+    chance = random.Random(0)
+    ordinary, unwanted = prose("ordinary", 2000).split(), [f"unwanted{number}" for number in range(5)]
+
+    def text(number):
+        words = chance.choices(ordinary, k=chance.choice([50, 200, 1500]))
+        flaws = {0: chance.sample(unwanted, 3), 1: words[:1] * len(words)}
+        return " ".join(words + flaws.get(number % 8, []))
+
+    rows = [(number, text(number)) for number in range(1600)]
+    target = [row for row in rows[:1200] if row[0] % 8 > 1]
+    model = fit_importance(documents(spark, rows[:1200]), documents(spark, target))
+    drawn = resample(documents(spark, rows[1200:]), model, 0.75).filter("selected").collect()
+    assert len(drawn) == 300
+    assert sum(row.doc_id % 8 > 1 for row in drawn) >= 297
+
+
 def test_chances_are_in_proportion_to_the_weights(spark):
     # Two words and their pair are two more features than one word has, and so weigh three times as much.
     model = ImportanceModel(np.full(16, math.log(3) / 2))
