@@ -34,7 +34,8 @@ def map_blocks(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(compute(block), arrow_schema) for block in text_blocks(batches, block_bytes))
+        yield from (_as_batch(compute(block), arrow_schema) for block in text_blocks(batches, block_bytes))
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -75,10 +76,17 @@ def map_groups(
             bounds = run_bounds(batch[key].to_numpy())
             for start, stop in even_cuts(np.diff(bounds), block_rows):
                 yield _as_batch(compute(batch[bounds[start] : bounds[stop]]), arrow_schema)
+        _release_memory()
 
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would hold on to what the largest one needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by ``key``, so that none ends inside a group."""
     unfinished = []
