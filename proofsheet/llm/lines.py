@@ -19,20 +19,20 @@ def lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def hashed_lines(docs: DataFrame, site: str, normalise: Callable[[Column], Column]) -> DataFrame:
+def hashed_lines(
+    docs: DataFrame, site: str, normalise: Callable[[Column], Column], **measures: Callable[[Column], Column]
+) -> DataFrame:
     """A stored table of the lines that have a word: ``doc``, ``site``, ``line_nr``, ``line_hash`` and ``n_chars``.
 
-    Lines end at line feeds. All rows whose ``site`` is null count as one site.
+    Lines end at line feeds. All rows whose ``site`` is null count as one site. Each of ``measures`` adds a column.
     """
     # Hashed in a step of its own, as beside the generator the key would be computed again for every line.
     keyed = docs.select(document_key(site), F.xxhash64(site).alias("site"), document_text())
     lines = keyed.select("doc", "site", F.posexplode(F.split("text", "\n")).alias("line_nr", "line"))
     line = F.col("line")
-    return store(
-        lines.filter(line.rlike(WORD)).select(
-            "doc", "site", "line_nr", F.xxhash64(normalise(line)).alias("line_hash"), F.length(line).alias("n_chars")
-        )
-    )
+    columns = {"line_hash": F.xxhash64(normalise(line)), "n_chars": F.length(line)}
+    columns |= {name: measure(line) for name, measure in measures.items()}
+    return store(lines.filter(line.rlike(WORD)).withColumns(columns).drop("line"))
 
 
 def removals_by_document(unwanted: DataFrame) -> DataFrame:

@@ -23,7 +23,10 @@ class QualityRules:
     """The limits of the rules. A value exactly at its limit passes.
 
     A line is template if it stands on more than ``max_line_docs`` documents of its host, and also on more than
-    ``max_line_percent`` of those that have any word. A document is depleted if template lines make up more than
+    ``max_line_percent`` of those that have any word. That share spares short lines, which recur by chance on a large
+    host. A long line does not, so on more than ``max_long_line_docs`` documents it is template whatever its share. A
+    line is long if it has more than ``max_short_line_words`` runs of letters or, as not every script has spaces, more
+    than ``max_short_line_letters`` letters. A document is depleted if template lines make up more than
     ``max_removed_percent`` of its characters.
     """
 
@@ -33,6 +36,9 @@ class QualityRules:
     max_line_percent: float = 1.0
     max_removed_percent: int = 50
     host: str = "source"
+    max_long_line_docs: int = 10
+    max_short_line_words: int = 4
+    max_short_line_letters: int = 20
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -64,7 +70,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    lines = hashed_lines(docs, rules.host, _normalised)
+    lines = hashed_lines(docs, rules.host, _normalised, is_long=lambda line: _is_long(line, rules))
     removals = removals_by_document(keep_listed(lines, _template_lines(lines, rules), ["site", "line_hash"]))
     # As a generator's output, the statistics are computed once; no later filter can be rewritten to compute them again.
     measured = docs.select(document_key(rules.host), whole_row(), F.inline(F.array(text_statistics(document_text()))))
@@ -83,12 +89,21 @@ def _normalised(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", ""), "[0-9]+", "0")
 
 
+def _is_long(line: Column, rules: QualityRules) -> Column:
+    """The patterns stop at the first word or letter over the limit, and so read only the start of a paragraph."""
+    many_words = rf"(?:\P{{L}}*+\p{{L}}++){{{rules.max_short_line_words + 1}}}"
+    many_letters = rf"(?:\P{{L}}*+\p{{L}}){{{rules.max_short_line_letters + 1}}}"
+    return line.rlike(rf"\A(?:{many_words}|{many_letters})")
+
+
 def _template_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     n_texts = F.count_distinct("doc.content")
     hosts = lines.groupBy("site").agg(n_texts.alias("host_docs"))
-    spread = lines.groupBy("site", "line_hash").agg(n_texts.alias("n_docs"))
+    spread = lines.groupBy("site", "line_hash").agg(n_texts.alias("n_docs"), F.bool_or("is_long").alias("is_long"))
     repeated = attach(spread.filter(F.col("n_docs") > rules.max_line_docs), hosts, ["site"], "inner")
-    return store(repeated.filter(100 * F.col("n_docs") > rules.max_line_percent * F.col("host_docs")))
+    by_share = 100 * F.col("n_docs") > rules.max_line_percent * F.col("host_docs")
+    by_number = F.col("is_long") & (F.col("n_docs") > rules.max_long_line_docs)
+    return store(repeated.filter(by_share | by_number))
 
 
 def text_statistics(text: Column) -> Column:

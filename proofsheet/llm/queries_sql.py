@@ -47,13 +47,16 @@ QUALITY_VERDICTS = rf"""
     ),
     flagged AS (
         SELECT *, count(DISTINCT text_nr) OVER (PARTITION BY host, content) AS n_docs,
-            count(DISTINCT text_nr) OVER (PARTITION BY host) AS host_docs
+            count(DISTINCT text_nr) OVER (PARTITION BY host) AS host_docs,
+            bool_or(len(regexp_extract_all(line, '\pL+')) > 4 OR length(regexp_replace(line, '\PL+', '', 'g')) > 20)
+                OVER (PARTITION BY host, content) AS is_long,
+            n_docs > 3 AND (100 * n_docs > host_docs OR is_long AND n_docs > 10) AS is_template
         FROM normalised
     ),
     by_lines AS (
         SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
-            count(*) FILTER (n_docs > 3 AND 100 * n_docs > host_docs) AS n_removed_lines,
-            sum(length(line)) FILTER (n_docs > 3 AND 100 * n_docs > host_docs)::BIGINT AS removed_chars
+            count(*) FILTER (is_template) AS n_removed_lines,
+            sum(length(line)) FILTER (is_template)::BIGINT AS removed_chars
         FROM flagged GROUP BY doc_id
     ),
     counted AS (

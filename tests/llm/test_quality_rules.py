@@ -3,7 +3,10 @@
 import random
 from collections import Counter
 
+import duckdb
+
 from proofsheet.llm.quality_rules import QualityRules, apply_quality_rules, judge_documents
+from proofsheet.llm.queries_sql import QUALITY_VERDICTS
 from tests.llm.support import bag, documents, odd_rows, prose, words_of
 
 
@@ -53,6 +56,24 @@ def test_a_line_must_also_be_on_a_share_of_its_host(spark):
     assert (n_removed(19), n_removed(20)) == (4, 0)
 
 
+def test_template_pages_get_the_same_verdict_on_a_small_host_and_a_large_one(spark):
+    # The template is made up: a paragraph, five short words, and a line in a script without spaces.
+    template = f"{prose('footer', 30)}\nGo to the top now\n{'漢字' * 11}"
+    pages = [f"{prose(number, 12 if number < 6 else 90)}\n{template}" for number in range(11)]
+    rows = [(start + n, page, host) for start, host in ((0, "small"), (20, "large")) for n, page in enumerate(pages)]
+    expected = [(doc_id, 3, doc_id % 20 >= 6) for doc_id, _, _ in rows]
+    endings = ["And so it is."] * 15 + ["1 2 3 4 5 6"] * 15 + [prose("quotation", 20)] * 10 + [""] * 1960
+    rows += [(number, f"{prose(number, 12)}\n{ending}", "large") for number, ending in enumerate(endings, 100)]
+    expected += [(number, 0, True) for number in range(100, 2100)]
+
+    docs = documents(spark, rows).select("doc_id", "text", "source")
+    verdicts = judge_documents(docs).collect()
+    assert bag((row.doc_id, row.n_removed_lines, row.kept) for row in verdicts) == bag(expected)
+    with duckdb.connect() as database:
+        database.register("documents", docs.toArrow())
+        assert bag(database.execute(QUALITY_VERDICTS).fetchall()) == bag(verdicts)
+
+
 def test_copies_of_a_page_are_no_template_and_hide_none(spark):
     page = f"{prose('heading', 5)}\n{prose('body', 40)}"
     rows = [(number, f"{prose(number, 20)}\nshared", "host") for number in range(4)]
