@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from proofsheet.llm.boilerplate import remove_boilerplate
 from proofsheet.llm.corpus import read_table
 from proofsheet.llm.decontamination import drop_contaminated, with_long_lines
-from proofsheet.llm.jaccard_join import drop_near_copies
+from proofsheet.llm.jaccard_join import Similarity, drop_near_copies
 from proofsheet.llm.packing import pack_documents
 from proofsheet.llm.quality_rules import apply_quality_rules
 from proofsheet.llm.queries import PACKING_TOKENIZER, tokenizer_path
@@ -24,8 +24,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that many sources share in its first document only, and drop the documents that had no others."""
-    return _recount(remove_boilerplate(docs, drop_emptied=True, keep_first=True))
+    """Leave a line that many sources share in its first document only, and drop the documents that had no others.
+
+    Near copies of that first document go too, as the next stage would not know them once they were cut.
+    """
+    return _recount(remove_boilerplate(docs, drop_emptied=True, keep_first=True, drop_mirrors=Similarity()))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

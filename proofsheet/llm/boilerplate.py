@@ -5,13 +5,23 @@ Everything here is a built-in expression, and lines are counted by their hashes
 """
 
 from math import sqrt
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proofsheet.llm.corpus import document_key, first_document, join_per_document, whole_row
-from proofsheet.llm.lines import apply_removals, hashed_lines, lines_with_words, removals_by_document
-from proofsheet.operators.joins import attach, keep_listed
+from proofsheet.llm.corpus import (
+    KEY_BYTES,
+    WORD,
+    document_key,
+    document_text,
+    first_document,
+    join_per_document,
+    whole_row,
+)
+from proofsheet.llm.jaccard_join import Similarity
+from proofsheet.llm.lines import apply_removals, hashed_lines, let, lines_with_words, removals_by_document
+from proofsheet.operators.joins import attach, broadcast_if_small, flag_listed, keep_listed
 from proofsheet.workspace import store
 
 # An estimate decides by itself only if it lies this many standard errors away from the threshold.
@@ -25,6 +35,7 @@ def remove_boilerplate(
     sketch_bits: int = 10,
     drop_emptied: bool = False,
     keep_first: bool = False,
+    drop_mirrors: Similarity | None = None,
 ) -> DataFrame:
     """The rows of ``docs``, without the lines that stand on at least ``min_sites`` distinct sites.
 
@@ -33,13 +44,24 @@ def remove_boilerplate(
 
     An article that many sites mirror consists of such lines only. With ``keep_first``, each line stays in the document
     of lowest id that has it, null ids coming last, so that the corpus keeps the article once.
+
+    An edited mirror would be cut down to its edited lines, and then no longer be known for a copy. With
+    ``drop_mirrors``, a row goes altogether if, uncut, it is that similar to a document that keeps one of its lines.
     """
+    if drop_mirrors and not keep_first:
+        raise ValueError("drop_mirrors needs keep_first.")
     lines = hashed_lines(docs, site, _trimmed)
     unwanted = keep_listed(lines, widespread_lines(lines, min_sites, sketch_bits), ["line_hash"])
     if keep_first:
         firsts = store(unwanted.groupBy("line_hash").agg(first_document()))
         unwanted = attach(lines, firsts, ["line_hash"], "inner").filter(F.col("doc") != F.col("first"))
-    rows = join_per_document(docs.select(document_key(site), whole_row()), removals_by_document(unwanted))
+    removals = removals_by_document(unwanted)
+    if drop_mirrors:
+        mirrors = _mirrors(docs.select(document_key(site), document_text()), unwanted, drop_mirrors)
+        removals = flag_listed(removals, mirrors, ["doc"], "is_mirror")
+    rows = join_per_document(docs.select(document_key(site), whole_row()), removals)
+    if drop_mirrors:
+        rows = rows.filter(F.isnull("is_mirror") | ~F.col("is_mirror"))
     if drop_emptied:
         n_lines = F.size(lines_with_words(F.col("row.text")))
         rows = rows.filter(F.isnull("removed_lines") | (F.size("removed_lines") < n_lines))
@@ -67,5 +89,36 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return store(possible.filter(is_clear).withColumn("is_exact", F.lit(False)).unionByName(recounted))
 
 
+def _mirrors(texts: DataFrame, unwanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc`` that is similar to the ``first`` of one of its ``unwanted`` lines. A line makes one pair at most."""
+    pairs = store(unwanted.select("doc", "first").distinct())
+    paired = broadcast_if_small(pairs.select(F.explode(F.array("doc", "first")).alias("doc")).distinct(), KEY_BYTES)
+    compared = texts.join(paired, "doc", "left_semi").dropDuplicates(["doc"])
+    sets = store(compared.select("doc", F.inline(F.array(_shingle_set(F.col("text"), similarity.shingle_words)))))
+
+    def with_both(rows: DataFrame, name: str) -> DataFrame:
+        values = sets.select("doc", name)
+        return attach(attach(rows, values, ["doc"], "inner"), values.toDF("first", f"first_{name}"), ["first"], "inner")
+
+    size, first_size = F.col("size"), F.col("first_size")
+    may_link = 100 * F.least(size, first_size) >= similarity.min_percent * F.greatest(size, first_size)
+    candidates = store(with_both(pairs, "size").filter(may_link))
+    n_shared = F.size(F.array_intersect("shingles", "first_shingles")).cast("bigint")
+    links = (100 + similarity.min_percent) * n_shared >= similarity.min_percent * (size + first_size)
+    return store(with_both(candidates, "shingles").filter(links).select("doc"))
+
+
+def _shingle_set(text: Column, width: int) -> Column:
+    """A struct of the distinct hashed ``shingles`` and their ``size``. A text of under ``width`` words is one."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + step) for step in range(width))))
+
+    words = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    distinct = F.array_distinct(let(words, hashes))
+    return let(distinct, lambda found: F.struct(found.alias("shingles"), F.size(found).cast("bigint").alias("size")))
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\v\f\r"))

@@ -96,6 +96,17 @@ def test_a_much_copied_article_is_kept_once_and_whole(spark, tmp_path):
     assert docs.select("doc_id", "text").collect() == [(0, article)]
 
 
+def test_edited_mirrors_go_and_a_page_that_only_quotes_the_article_stays(spark, tmp_path):
+    lead, body, other = prose("lead", 60), prose("body", 140), prose("other", 140)
+    rows = [(number, f"{lead}\n{body}", f"site {number}") for number in range(8)]
+    rows += [(8, f"{lead}\n{body} updated", "a"), (None, f"Updated {lead}\n{body}", None)] * 2
+    docs = documents(spark, [*rows, (9, f"{lead}\n{other}", "a")])
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / f"{name}.parquet"))
+        docs = read_table(spark, str(tmp_path), name)
+    assert bag(docs.select("doc_id", "text").collect()) == bag([(0, f"{lead}\n{body}"), (9, other)])
+
+
 @pytest.mark.parametrize(("rows", "packed"), [(odd_rows(), [None, 4, 5, 5, 7]), ([], [])], ids=["odd", "empty"])
 def test_the_whole_pipeline_on_odd_tables(spark, tmp_path, rows, packed):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
