@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proofsheet.llm.blocks import Columns, expand_texts, offsets_of, ragged_positions
 from proofsheet.llm.corpus import KEY_BYTES, document_key, document_text, whole_row
 from proofsheet.llm.edit_distance import character_masks, substring_distance, substring_distances
+from proofsheet.llm.lines import lines_with_words
 from proofsheet.operators.joins import broadcast_if_small
 from proofsheet.shipping import broadcast_with_code, ship_with_tasks
 
@@ -85,13 +86,23 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = 10
     return docs.select(document_key(), whole_row()).join(leaking, "doc", "left_anti").select("row.*")
 
 
-def with_long_lines(items: DataFrame, min_letters: int = 60) -> DataFrame:
+def with_long_lines(items: DataFrame, min_letters: int = 60, min_joined_letters: int = 30) -> DataFrame:
     """The test items, and under the same ids those of their lines that are too long to turn up by chance.
 
     Line filters take the inner lines of a much-quoted item for boilerplate. Its other lines are then found this way.
+    Its first and last line then stand side by side, so they are also searched as one text. As they form no natural
+    phrase, ``min_joined_letters`` suffice for them.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: F.regexp_count(line, F.lit(r"[\p{L}\p{N}]")) >= min_letters)
-    return items.select("item_id", F.explode(F.array_distinct(F.array_append(lines, F.col("text")))).alias("text"))
+
+    def n_letters(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]"))
+
+    lines = lines_with_words(F.col("text"))
+    ends = F.concat_ws("\n", F.get(lines, 0), F.get(lines, F.size(lines) - 1))
+    long_ends = F.filter(F.array(ends), lambda text: (F.size(lines) > 2) & (n_letters(text) >= min_joined_letters))
+    long_lines = F.filter(lines, lambda line: n_letters(line) >= min_letters)
+    texts = F.array_distinct(F.concat(long_lines, long_ends, F.array("text")))
+    return items.select("item_id", F.explode(texts).alias("text"))
 
 
 def normalise(texts: pa.Array) -> list[str]:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from proofsheet.llm.boilerplate import remove_boilerplate
 from proofsheet.llm.decontamination import (
     PieceIndex,
     contamination_report,
@@ -102,6 +103,16 @@ def test_an_item_that_lost_its_inner_line_is_found_by_its_long_lines(spark):
     assert [row.doc_id for row in drop_contaminated(docs, with_long_lines(items)).collect()] == [2]
 
 
+def test_an_item_quoted_on_eight_sites_is_found_by_its_short_ends(spark):
+    first, last = prose("opening", 5), prose("closing", 5)
+    item = f"{first}\n{prose('middle', 30)}\n{last}"
+    items = benchmark(spark, [(1, item), (2, f"Question\n{prose('riddle', 30)}\nAnswer")])
+    rows = [(n, f"{prose(n, 20)} {item} {prose(n + 50, 20)}", f"site {n}") for n in range(8)]
+    rows += [(8, f"{first} {prose(8, 20)} {last}", "a"), (9, "Question\nAnswer", "a")]
+    cut = remove_boilerplate(documents(spark, rows), keep_first=True)
+    assert sorted(row.doc_id for row in drop_contaminated(cut, with_long_lines(items)).collect()) == [8, 9]
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "item")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "text")]), benchmark(spark, [])).count() == 1
