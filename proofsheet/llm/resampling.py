@@ -26,9 +26,8 @@ from proofsheet.workspace import store
 
 ship_with_tasks(__name__)
 
-# Target and raw text differ in a bucket if its counts are this many standard errors, and this factor, apart.
+# Target and raw text differ in a bucket only if its counts are this many standard errors apart.
 _STANDARD_ERRORS = 3
-_LEAST_FACTOR = 2
 # From this many occurrences on, repeats are told apart by their density alone.
 _MANY_OCCURRENCES = 8
 # The tasks' vectors of counts are added up in this many parts side by side.
@@ -42,16 +41,23 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
 
-def fit_importance(raw: DataFrame, target: DataFrame, n_buckets: int = 1 << 20) -> ImportanceModel:
+def fit_importance(
+    raw: DataFrame, target: DataFrame, n_buckets: int = 1 << 20, least_factor: float = 2
+) -> ImportanceModel:
     """Learn from every ``text`` of both tables, repeated rows as often as they occur.
 
     A bucket's ratio is estimated from the numbers of texts that have it. The target model is the raw one, changed only
     in the buckets where chance does not explain the difference, and normalised again. Otherwise the noise of a thousand
     ordinary words would drown the few that matter. If either table is empty, all documents weigh the same.
+
+    A bucket's two rates must also be more than ``least_factor`` apart, so that many slight shifts do not outweigh a few
+    telling words. Use 1 for a target that differs by moderate shifts alone; every proven difference then counts.
     """
     if n_buckets < 2:
         raise ValueError("n_buckets must be at least 2.")
-    return _estimate(_count_buckets(raw, n_buckets), _count_buckets(target, n_buckets))
+    if least_factor < 1:
+        raise ValueError("least_factor must be at least 1.")
+    return _estimate(_count_buckets(raw, n_buckets), _count_buckets(target, n_buckets), least_factor)
 
 
 def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
@@ -80,7 +86,7 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     return ranked.select("doc.doc_id", "n_words", "log_weight", "gumbel_key", "rank", is_selected.alias("selected"))
 
 
-def _estimate(raw_counts: np.ndarray, target_counts: np.ndarray) -> ImportanceModel:
+def _estimate(raw_counts: np.ndarray, target_counts: np.ndarray, least_factor: float) -> ImportanceModel:
     if not (raw_counts.any() and target_counts.any()):
         return ImportanceModel(np.zeros(len(raw_counts)))
     raw_model = raw_counts / raw_counts.sum()
@@ -88,7 +94,7 @@ def _estimate(raw_counts: np.ndarray, target_counts: np.ndarray) -> ImportanceMo
     # Anscombe's transform gives a Poisson count a standard error of 1.
     deviations = 2 * (np.sqrt(target_counts + 3 / 8) - np.sqrt(expected + 3 / 8))
     log_ratios = np.log((target_counts + 1) / (expected + 1))
-    log_ratios[(abs(deviations) <= _STANDARD_ERRORS) | (abs(log_ratios) <= np.log(_LEAST_FACTOR))] = 0
+    log_ratios[(abs(deviations) <= _STANDARD_ERRORS) | (abs(log_ratios) <= np.log(least_factor))] = 0
     return ImportanceModel(log_ratios - np.log(raw_model @ np.exp(log_ratios)))
 
 

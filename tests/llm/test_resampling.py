@@ -37,6 +37,17 @@ def test_a_few_telling_words_and_stammering_count_but_length_does_not(spark):
     assert sum(row.doc_id % 8 > 1 for row in drawn) >= 297
 
 
+def test_many_moderate_shifts_count_without_a_least_factor(spark):
+    # No word's rate in the target is as much as twice, or as little as half, its rate in all texts.
+    chance = random.Random(0)
+    words = [f"word{number}" for number in range(1000)]
+    weights = [2, 1] * 500, [1, 2] * 500
+    rows = [(n, " ".join(chance.choices(words, weights[n % 2], k=100))) for n in range(6200)]
+    model = fit_importance(documents(spark, rows[:6000]), documents(spark, rows[:6000:2]), least_factor=1)
+    drawn = resample(documents(spark, rows[6000:]), model, 0.5).filter("selected").collect()
+    assert sum(row.doc_id % 2 == 0 for row in drawn) >= 97
+
+
 def test_chances_are_in_proportion_to_the_weights(spark):
     # Two words and their pair are two more features than one word has, and so weigh three times as much.
     model = ImportanceModel(np.full(16, math.log(3) / 2))
