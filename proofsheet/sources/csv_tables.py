@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from proofsheet.operators.ranking import number_rows
 from proofsheet.operators.reshape import case, unfold
-from proofsheet.sources.decoding import column_positions, decode_in_place
+from proofsheet.sources.decoding import column_positions, decode_csv_lines
 from proofsheet.sources.layouts import LAYOUTS, MISSING_WORDS
 from proofsheet.workspace import materialize
 
@@ -19,8 +19,8 @@ def read_csv_table(spark: SparkSession, path: str, dataset: str, line_breaks_in_
     """Read CSV files into the typed rows of a ``dataset``, with ``row_ord`` in order of file name and line.
 
     Columns are found by header, and blank rows are dropped. A file that lacks a header or is not UTF-8 is an error, and
-    cells that do not fit their column are logged. A file whose cells may hold line breaks is read whole by one task.
-    Rule them out to have files of any size split; all files must then have the same first line.
+    cells that do not fit their column are logged. Files may have any size. One whose cells may hold line breaks streams
+    through one task. Rule them out to have files split; all files must then have the same first line.
     """
     rows = (_whole_files if line_breaks_in_cells else _split_files)(spark, path, dataset)
     numbered = number_rows(rows, ["place"], "row_ord")
@@ -29,11 +29,15 @@ def read_csv_table(spark: SparkSession, path: str, dataset: str, line_breaks_in_
 
 
 def _whole_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path).select("path", F.lit("csv").alias("kind"), "content")
-    decoded = materialize(decode_in_place(files, [dataset], {"csv": dataset}).drop("content"))
+    """Spark's CSV reader would change line breaks inside cells and mistake mixed line ends, so it only cuts lines."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), place, F.col("value").cast("binary").alias("line")
+    )
+    decoded = materialize(decode_csv_lines(lines, dataset))
     if unusable := decoded.filter(F.isnotnull("problem")).first():
         raise ValueError(f"{unusable.path}: {unusable.problem}")
-    if decoded.isEmpty():
+    if lines.isEmpty():
         raise ValueError(f"{path} is empty")
     return decoded.filter(F.isnotnull("dataset")).select(F.struct("path", "row_nr").alias("place"), "cells")
 

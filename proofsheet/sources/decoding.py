@@ -9,7 +9,7 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, chain, groupby
 from xml.etree.ElementTree import ParseError
@@ -29,6 +29,8 @@ ship_with_tasks(__name__)
 _HEADERS = {dataset: layout.headers for dataset, layout in LAYOUTS.items()}
 _MISSING = frozenset(MISSING_WORDS)
 _ROWS_PER_BATCH = 10_000
+# The longest string that Spark can hold.
+_MAX_CELL_CHARS = (1 << 31) - 1
 
 _RECORD_SCHEMA = pa.schema(
     {
@@ -78,6 +80,36 @@ def decode_in_place(files: DataFrame, datasets: Collection[str], csv_kinds: Mapp
     return files.mapInArrow(partial(_decode_batches, datasets, csv_kinds), schema)
 
 
+def decode_csv_lines(lines: DataFrame, dataset: str) -> DataFrame:
+    """Like ``decode_in_place``, for CSV files of any size, given as each binary ``line`` with ``path`` and ``place``.
+
+    A file streams through one task, and no records are held back. Those before a ``problem`` are therefore given too.
+    """
+    schema = StructType([lines.schema["path"], *from_arrow_schema(_RECORD_SCHEMA)])
+    ordered = lines.repartition(shuffle_partitions(lines), "path").sortWithinPartitions("path", "place")
+    return ordered.select("path", "line").mapInArrow(partial(_decode_lines, dataset), schema).drop("content")
+
+
+def _decode_lines(dataset: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(path: str, *records: dict) -> pa.RecordBatch:
+        return _record_batch(*records).add_column(0, "path", pa.repeat(path, len(records)))
+
+    csv.field_size_limit(_MAX_CELL_CHARS)
+    lines = chain.from_iterable(zip(batch["path"].to_pylist(), batch["line"].to_pylist()) for batch in batches)
+    for path, own in groupby(lines, key=lambda line: line[0]):
+        rows = ((1, cells) for cells in csv.reader(_text_lines(line for _, line in own)))
+        try:
+            for records in batched(_dataset_records(dataset, rows), _ROWS_PER_BATCH):
+                yield labelled(path, *records)
+        except (csv.Error, ValueError) as error:
+            yield labelled(path, {"problem": str(error)})
+
+
+def _text_lines(lines: Iterable[bytes]) -> Iterator[str]:
+    """Give back the line feeds at which a file was cut. A carriage return alone ends a line too."""
+    return (part.decode() for line in lines for part in (line + b"\n").splitlines(keepends=True))
+
+
 def _decode_batches(
     datasets: Collection[str], csv_kinds: Mapping[str, str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

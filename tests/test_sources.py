@@ -253,6 +253,17 @@ def test_split_csv_files_keep_their_row_order(spark, configure, tmp_path):
         read_csv_table(spark, str(tmp_path), "curated")
 
 
+def test_csv_files_with_line_breaks_may_be_larger_than_one_value(spark, configure, tmp_path):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "2k"})
+    cell, ends = "é\r\n\nb\r", ["\r\n", "\n", "\r"]
+    records = "".join(f'{pmid},,"{cell}"{ends[pmid % 3]}' for pmid in range(1, 500))
+    (tmp_path / "a.csv").write_bytes(f"pmid,reference_code,doi\r\n{records}".encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_bytes(b'"extra\ncolumn",doi,reference_code,pmid\n,last,,500')
+
+    rows = read_csv_table(spark, str(tmp_path), "identifier_map")
+    assert bag(rows.collect()) == bag((pmid, None, pmid, cell if pmid < 500 else "last") for pmid in range(1, 501))
+
+
 @pytest.mark.parametrize("line_breaks", [True, False], ids=["whole", "split"])
 def test_csv_tables_follow_the_rules_of_downloaded_files(spark, tmp_path, caplog, line_breaks):
     grid = [
