@@ -118,7 +118,7 @@ def near_reentered_rows(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
     """Pairs of an added row and a baseline row of the same publication and reaction that differ in one measurement."""
     keys = ["reference", "description"]
     added = sheet.filter(F.isnull("id")).dropna(subset=keys)
-    related = store(keep_listed(baseline.select("row_ord", *keys, *MEASUREMENTS), added, keys))
+    related = store(keep_listed(baseline.select("row_ord", *keys, *MEASUREMENTS), added.hint("shuffle_hash"), keys))
     pairs = pairs_differing_in_one(added, related, keys, MEASUREMENTS)
     return pairs.toDF("sheet_row", "baseline_row", "column_name", "sheet_value", "baseline_value")
 

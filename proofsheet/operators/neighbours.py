@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proofsheet.functions.predicates import differs
-from proofsheet.operators.joins import attach, pair_join
+from proofsheet.operators.joins import attach, join_null_safe, keep_listed, pair_join
 from proofsheet.operators.ranking import number_rows
 from proofsheet.operators.reshape import case, unfold
 from proofsheet.workspace import store
@@ -19,28 +19,51 @@ def pairs_differing_in_one(left: DataFrame, right: DataFrame, keys: Sequence[str
     """Pairs of rows that agree in ``keys`` and in all but exactly one of ``columns``, with null equal to null.
 
     Gives the two ``row_ord`` values as ``left_row`` and ``right_row``, then ``column_name``, ``left_value`` and
-    ``right_value``. Rows meet once per column, on all the other columns. Copies on the left take part as one, so the
-    work grows with the number of true pairs and not with the square of a group of equal rows.
+    ``right_value``. A row has one *view* per column, made of the keys and all the other columns, and rows meet on equal
+    views. Most views have no partner, so only their hashes are shuffled at first. Those whose hash occurs on both sides
+    are then compared by their values. Copies on the left take part as one, so the work grows with the number of true
+    pairs and not with the square of a group of equal rows.
     """
     content = [*keys, *columns]
-    left_views = left.select(*content).distinct().select(*content, _leave_one_out(columns, "left_value"))
-    right_views = right.select(F.col("row_ord").alias("right_row"), *keys, _leave_one_out(columns, "right_value"))
+    left, right = (rows.select("row_ord", *content) for rows in (left, right))
+    left_hashes, right_hashes = (_view_hashes(rows, keys, columns) for rows in (left, right))
+    # These lists grow with the input, so they are shuffled at every size. Hashing them spares sorting all the views.
+    right_hits = store(keep_listed(right_hashes, left_hashes.hint("shuffle_hash"), ["view_hash"]))
+    left_hits = keep_listed(left_hashes, right_hits.hint("shuffle_hash"), ["view_hash"])
+    left = store(_rows_with_hits(left, left_hits)).withColumnRenamed("row_ord", "left_row")
+    right = store(_rows_with_hits(right, right_hits)).withColumnRenamed("row_ord", "right_row")
+
+    left_views = _leave_one_out(left, content, columns, "left_value").distinct()
+    right_views = _leave_one_out(right, ["right_row", *keys], columns, "right_value")
     # Equal rows meet here too, but only once per distinct left row.
     near = pair_join(left_views, right_views, [*keys, "column_name", "others"])
     near = store(near.filter(differs(F.col("left_value"), F.col("right_value"))).drop("others"))
-    pairs = pair_join(left.select(F.col("row_ord").alias("left_row"), *content), near, content)
+    pairs = pair_join(left.select("left_row", *content), near, content)
     return pairs.select("left_row", "right_row", "column_name", "left_value", "right_value")
 
 
-def _leave_one_out(columns: Sequence[str], value_name: str) -> Column:
-    """Rows of a ``column_name``, its value, and the ``others`` as one struct."""
+def _view_hashes(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Rows of a ``row_ord``, the index of the column that is ``left_out``, and the ``view_hash`` of what remains."""
+    hashes = (F.xxhash64(F.lit(at), "_keys", *columns[:at], *columns[at + 1 :]) for at in range(len(columns)))
+    keyed = rows.withColumn("_keys", F.xxhash64(F.lit(0), *keys))
+    return keyed.select("row_ord", F.posexplode(F.array(*hashes)).alias("left_out", "view_hash"))
 
-    def view(name: str) -> Column:
+
+def _rows_with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows that have views among ``hits``, with the indexes of those views as ``_hits``."""
+    per_row = hits.groupBy("row_ord").agg(F.collect_set("left_out").alias("_hits"))
+    return join_null_safe(rows, per_row.hint("shuffle_hash"), ["row_ord"])
+
+
+def _leave_one_out(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], value_name: str) -> DataFrame:
+    """For each of a row's ``_hits``, the columns in ``keep``, a ``column_name``, its value, and the ``others``."""
+
+    def view(at: int, name: str) -> Column:
         rest = [other for other in columns if other != name]
-        others = F.struct(*(F.col(other).alias(f"_{at}") for at, other in enumerate(rest)))
-        return F.struct(F.lit(name).alias("column_name"), F.col(name).alias(value_name), others.alias("others"))
+        others = F.struct(*(F.col(other).alias(f"_{place}") for place, other in enumerate(rest)))
+        return case(F.array_contains("_hits", at), column_name=name, **{value_name: F.col(name)}, others=others)
 
-    return F.inline(F.array(*map(view, columns)))
+    return unfold(rows, keep, (view(at, name) for at, name in enumerate(columns)))
 
 
 def best_one_edit_away(unknown: DataFrame, known: DataFrame, text: str, weight: str) -> DataFrame:

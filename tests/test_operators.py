@@ -167,6 +167,39 @@ def test_copies_on_both_sides_do_not_multiply_the_search_for_near_pairs(spark):
     assert bag(differences.collect()) == bag([(7, "b", None, 1.0, 100_000)])
 
 
+def test_only_views_with_a_partner_are_joined_by_their_values(spark, monkeypatch):
+    joined_rows = []
+
+    def counting_join(left, right, keys):
+        joined_rows.append((left.count(), right.count()))
+        return joins.pair_join(left, right, keys)
+
+    monkeypatch.setattr(neighbours, "pair_join", counting_join)
+    right = table(spark, "row_ord key a b c", [(n, "same", n, n, n) for n in range(1, 501)])
+    left = table(spark, "row_ord key a b c", [(0, "same", 7, 0, 7), *((n, "same", -n, -n, n) for n in range(1, 501))])
+    pairs = neighbours.pairs_differing_in_one(left, right, ["key"], ["a", "b", "c"])
+    assert pairs.collect() == [(0, 7, "b", 0, 7)]
+    assert set(joined_rows) == {(1, 1)}
+
+
+def test_near_pairs_among_nulls_signed_zeros_and_repeated_row_numbers(spark):
+    """Hashes skip nulls, so that many of these views have equal hashes and different values."""
+    draw = random.Random(5)
+
+    def rows():
+        numbers = draw.choices([None, *range(40)], k=120)
+        return [(number, draw.choice(["x", None]), *draw.choices([None, 0.0, -0.0, 1.0], k=3)) for number in numbers]
+
+    left, right, expected = rows(), rows(), []
+    for one, other in product(left, right):
+        changes = [(name, old, new) for name, old, new in zip("abc", one[2:], other[2:]) if old != new]
+        if one[1] == other[1] and len(changes) == 1:
+            expected.append((one[0], other[0], *changes[0]))
+
+    frames = (table(spark, "row_ord key a b c", side) for side in (left, right))
+    assert bag(neighbours.pairs_differing_in_one(*frames, ["key"], ["a", "b", "c"]).collect()) == bag(expected)
+
+
 def test_lossy_counts_stay_within_their_error_and_drop_the_tail(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
     draw = random.Random(4)
